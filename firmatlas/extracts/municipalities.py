@@ -5,13 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import integer_code
 from firmatlas.geocoding.cascade import place, prepare
 from firmatlas.geocoding.coverage import logged_coverage
 from firmatlas.geocoding.fallback import fill_from_answers
 from firmatlas.geocoding.points import point_states, usable_points
 from firmatlas.operators.lookup import lookup
-from firmatlas.registry.municipalities import municipality_directory, report_refusals, resolve_requests
+from firmatlas.registry.municipalities import codes_in_use, municipality_directory, report_refusals, resolve_requests
 from firmatlas.registry.selection import in_municipalities
 from firmatlas.reporting import log_rows
 from firmatlas.schemas import ESTABLISHMENT_COLUMNS, GEOCODED_COLUMNS
@@ -42,9 +41,9 @@ def extract_municipalities(
     cannot be served are logged as errors and those without rows as warnings. The outputs of other
     municipalities stay as they are.
     """
-    populated = establishments.select("municipio").distinct().select(integer_code("municipio").alias("siafi")).distinct()
+    populated = codes_in_use(establishments).withColumn("has_rows", F.lit(True))
     resolved = resolve_requests(requests, municipality_map, point_states(points))
-    resolved = materialize(resolved.join(populated.withColumn("has_rows", F.lit(True)), "siafi", "left"), "requests")
+    resolved = materialize(resolved.join(populated, "siafi", "left"), "requests")
     report_refusals(resolved)
     _warn_of_empty(resolved.where("status = 'ok' AND has_rows IS NULL"))
     served = resolved.where("status = 'ok' AND has_rows")

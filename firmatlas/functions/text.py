@@ -13,12 +13,15 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Every accented Latin, Greek and Cyrillic capital, with the letter that it decomposes to.
-_BASE_LETTERS = {
+# Folding turns each accented capital into the letter that it decomposes to, and white space into a space.
+_FOLDED_FORMS = {
     letter: unicodedata.normalize("NFD", letter)[0]
     for letter in map(chr, range(0xC0, 0x2000))
     if letter.isupper() and len(unicodedata.normalize("NFD", letter)) > 1
-}
+} | dict.fromkeys(WHITE_SPACE, " ")
+
+# Accents that are written as characters of their own, which folding drops.
+_COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -33,7 +36,9 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 def digits(text: ColumnOrName) -> Column:
     """The ASCII digits of a text, in order: ``12-14`` gives ``1214`` and ``S/N`` the empty text."""
-    return F.regexp_replace(text, "[^0-9]+", "")
+    text = as_column(text)
+    # Most values are clean already, and finding that out costs a fraction of a replacement.
+    return F.when(text.rlike("[^0-9]"), F.regexp_replace(text, "[^0-9]+", "")).otherwise(text)
 
 
 def zero_pad(text: ColumnOrName, width: int) -> Column:
@@ -58,13 +63,13 @@ def non_blank(text: ColumnOrName) -> Column:
 
 def has_text(text: ColumnOrName) -> Column:
     """Whether the text holds anything but white space; null for null."""
-    return as_column(text).rlike(f"[^{WHITE_SPACE}]")
+    return as_column(text).rlike(r"(?U)\S")
 
 
 def folded(text: ColumnOrName) -> Column:
     """The form in which names are compared: trimmed, upper-cased, unaccented and single-spaced."""
-    unaccented = F.translate(F.upper(trimmed(text)), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.regexp_replace(F.regexp_replace(unaccented, r"\p{Mn}+", ""), f"[{WHITE_SPACE}]+", " ")
+    plain = F.translate(F.upper(text), "".join(_FOLDED_FORMS) + _COMBINING_ACCENTS, "".join(_FOLDED_FORMS.values()))
+    return F.regexp_replace(F.trim(plain), "  +", " ")
 
 
 def is_decimal(text: ColumnOrName) -> Column:

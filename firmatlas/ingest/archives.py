@@ -12,7 +12,7 @@ from firmatlas.sources.csv_files import field_count, record_fields
 from firmatlas.sources.zip_files import BLOCK_BYTES, archive_records, check_archives
 from firmatlas.storage import materialize_measured
 
-# The text that one task parses is a core's share of the whole, kept between these sizes.
+# By default, the text that one task parses is a core's share of the whole, kept between these sizes.
 MIN_TASK_BYTES = 16 * 2**20
 MAX_TASK_BYTES = 4 * 2**30
 
@@ -25,7 +25,7 @@ class CheckedArchives:
     or taken back. Damaged archives are logged, and ``manifest`` has the outcome for each.
     """
 
-    def __init__(self, archives: DataFrame, min_task_bytes: int = MIN_TASK_BYTES) -> None:
+    def __init__(self, archives: DataFrame, task_bytes: int | None = None) -> None:
         self._archives = archives.drop("landed_at", "size_bytes")
         self.manifest, measured = materialize_measured(
             check_archives(archives),
@@ -37,7 +37,7 @@ class CheckedArchives:
         )
         self.kinds = [kind for kind in KINDS if measured[kind]]
         share = measured["total_bytes"] // archives.sparkSession.sparkContext.defaultParallelism
-        self._task_bytes = min(max(share, min_task_bytes), MAX_TASK_BYTES)
+        self._task_bytes = task_bytes or min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
         self._tasks = measured["total_bytes"] // self._task_bytes + 1
         self._has_oversized = measured["largest_bytes"] > 2 * self._task_bytes
         if measured["failed"]:

@@ -20,6 +20,16 @@ def code_pairs(municipality_map: DataFrame) -> DataFrame:
     return valid_map_rows(municipality_map).select("siafi", "ibge").distinct()
 
 
+def codes_in_use(establishments: DataFrame) -> DataFrame:
+    """The distinct integer ``siafi`` codes of the establishments."""
+    return establishments.select("municipio").distinct().select(integer_code("municipio").alias("siafi")).distinct()
+
+
+def map_rows_in_use(municipality_map: DataFrame, establishments: DataFrame) -> DataFrame:
+    """The valid map rows whose registry code some establishment has. Codes that the map lacks are ignored."""
+    return valid_map_rows(municipality_map).join(codes_in_use(establishments), "siafi", "left_semi")
+
+
 def municipality_directory(municipality_map: DataFrame) -> DataFrame:
     """One row per ``ibge``, from its smallest map row: ``siafi``, ``municipio_nome``, ``map_uf`` and ``label``."""
     return (

@@ -19,6 +19,9 @@ MUNICIPALITY_FILE_COLUMNS = ("siafi", "ibge", "municipio_nome", "uf")
 
 _QUOTED_FIELD = r'(?<![^;])"[^"]*+(?:""[^"]*+)*+"?'
 
+# Spark's parser fails the job on a record with more fields, so surplus ones are cut from longer records first.
+_PARSER_FIELD_LIMIT = 20_480
+
 
 def read_registry_csv(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True) -> DataFrame:
     """Headerless files as text columns. Empty and missing fields are null, and surplus ones are dropped.
@@ -31,8 +34,10 @@ def read_registry_csv(spark: SparkSession, path: str, columns: Sequence[str], mu
 
 def record_fields(record: str, columns: Sequence[str]) -> Column:
     """For ``select``: a record's fields as columns, by the rules of :func:`read_registry_csv`."""
+    wanted_fields = F.regexp_extract(record, rf"\A(?:(?:{_QUOTED_FIELD})?+[^;]*+;?){{{len(columns)}}}", 0)
+    parsed = F.when(F.octet_length(record) < _PARSER_FIELD_LIMIT, F.col(record)).otherwise(wanted_fields)
     # A generator keeps later filters from being rewritten into a second parse of the record.
-    return F.inline(F.array(F.from_csv(record, text_schema(columns), DIALECT)))
+    return F.inline(F.array(F.from_csv(parsed, text_schema(columns), DIALECT)))
 
 
 def field_count(record: str) -> Column:

@@ -28,7 +28,7 @@ BLOCK_BYTES = 4 * 2**20
 
 # A quote opens a quoted field only at the start of the field; anywhere else it is plain text.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^;\n]*+'
-_RECORD = re.compile(rf"({_FIELD}(?:;{_FIELD})*+)(?:\n|\Z)")
+_RECORD = re.compile(f"{_FIELD}(?:;{_FIELD})*+")
 
 # What a cut, corrupt, encrypted or vanished archive raises. RuntimeError covers unsupported methods.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError)
@@ -56,19 +56,21 @@ def archive_records(archives: DataFrame) -> DataFrame:
 
 def split_records(member: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[list[str]]:
     """The records of a Latin-1 stream, block by block. Line ends outside quotes and empty lines are dropped."""
-    unfinished = ""
-    while block := member.read(max(block_bytes, len(unfinished))):
-        text = unfinished + block.decode("latin-1")
-        # The extra character makes the last record, whole or not, the one that reaches the end of the text.
-        *records, last, _ = _RECORD.findall(text + "?")
-        unfinished = last[:-1]
-        yield _without_line_ends(records)
-    if unfinished:
-        yield [unfinished]
-
-
-def _without_line_ends(records: list[str]) -> list[str]:
-    return [record.removesuffix("\r") for record in records if record not in ("", "\r")]
+    text = ""
+    while block := member.read(max(block_bytes, len(text))):
+        text += block.decode("latin-1")
+        records, start = [], 0
+        while (end := text.find("\n", start)) >= 0:
+            # Only a line with an odd number of quotes needs a closer look: it goes on, or has a stray one.
+            if text.count('"', start, end) % 2 and (end := _RECORD.match(text, start).end()) == len(text):
+                break
+            if record := text[start:end].removesuffix("\r"):
+                records.append(record)
+            start = end + 1
+        text = text[start:]
+        yield records
+    if text:
+        yield [text]
 
 
 def _without_content(archives: DataFrame) -> StructType:
