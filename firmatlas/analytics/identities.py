@@ -1,16 +1,18 @@
 """One identity for each real business, whatever tax IDs it has traded under.
 
 A business is one shop, office or plant. A tax ID stays the same business through renames and
-moves, and every name, address and contact that it ever had counts as evidence. Two tax IDs are the
-same business only if two independent facts agree, because a single one proves little: a bookkeeper's
-phone, an office block and a name like BAZAR are each shared by strangers.
+moves, and every trade name, address and contact that it ever had counts as evidence. Two tax IDs are
+the same business only if two independent facts agree, because a single one proves little: a
+bookkeeper's phone, an office block and a name like BAZAR are each shared by strangers.
 
 ``trade_name_at_address``
-    The same trade name, give or take one typo, at the same address: a shop registered twice.
+    The same trade name, give or take one typo, at the same address: a shop registered twice. For a
+    name that is rare in its municipality, the same street will do, or the same postcode and number.
 ``legal_name_at_address``
-    The same legal name, whatever the legal form, at the same address: a company set up anew.
+    Head offices with the same legal name, in any legal form, at one address: a company set up anew.
 ``name_and_contact``
-    Head offices with the same trade or legal name and the same phone or e-mail: set up anew elsewhere.
+    Head offices with the same trade or legal name and a phone or e-mail that few others have: a
+    company set up anew elsewhere.
 ``handover``
     At one address and contact, exactly one tax ID stops as exactly one other starts: a renamed successor.
 
@@ -23,11 +25,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.analytics.linkage import contacts
 from firmatlas.functions.address import is_town_wide, padded_municipality, plain_house_number, postcode
-from firmatlas.functions.identifiers import CNPJ_PARTS, company_root, full_cnpj
+from firmatlas.functions.identifiers import CNPJ_PARTS, company_root, contacts, full_cnpj
 from firmatlas.functions.text import digits, folded, non_empty
-from firmatlas.operators.components import edges_from_shared_keys, with_component
+from firmatlas.operators.components import edges_from_shared_keys, with_component_totals
 from firmatlas.operators.lookup import lookup
 from firmatlas.operators.typos import with_gapped_forms
 from firmatlas.registry.history import month_after
@@ -39,9 +40,15 @@ HEAD_OFFICE = "1"
 # In a shorter name, one different letter makes another name rather than a typo.
 MIN_LENGTH_FOR_TYPOS = 8
 
+# A name or contact with more holders than this is a common word's, a chain's or a bookkeeper's.
+MAX_HOLDERS_OF_RARE = 3
+
 # The abbreviations of legal form and size class with which legal names end.
 LEGAL_FORMS = r"(?: (?:& CIA|LTDA|S/A|S\.A|SA|EIRELI|EPP|MEI|ME|-)\.?){1,5}\z"
 
+_ADDRESS_COLUMNS = ("municipio", "cep", "logradouro", "numero")
+_CONTACT_COLUMNS = ("ddd1", "telefone_1", "email")
+
 
 def business_identities(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per tax ID of any month, with the business that it belongs to.
@@ -57,19 +64,22 @@ def business_identities(establishments: DataFrame, companies: DataFrame) -> Data
         F.max(F.when(is_active(), F.col("snapshot_month"))).alias("last_active_month"),
     )
     lives = materialize(lives, "tax-id-lives")
-    facts = _facts(rows, companies)
+    facts = materialize(_facts(rows), "identity-facts")
+    head_offices = materialize(lookup(facts.where("is_head_office"), _legal_names(companies), ["root"]), "head-offices")
     rules = {
         "trade_name_at_address": _same_trade_name_and_address(facts),
-        "legal_name_at_address": _same_legal_name_and_address(facts),
-        "name_and_contact": _same_name_and_contact(facts),
+        "legal_name_at_address": _same_legal_name_and_address(head_offices),
+        "name_and_contact": _same_name_and_contact(head_offices),
         "handover": _handovers(facts, lives, months),
     }
     links = (edges.select("a", "b", F.lit(rule).alias("rule")) for rule, edges in rules.items())
     links = materialize(reduce(DataFrame.unionByName, links).where("a != b").distinct(), "identity-links")
 
-    members = with_component(lives, "cnpj", links)
     seniority = F.struct("first_month", "cnpj")
-    businesses = members.groupBy("component").agg(
+    businesses = with_component_totals(
+        lives,
+        "cnpj",
+        links,
         F.min(seniority)["cnpj"].alias("business_id"),
         F.max(F.when(F.col("last_active_month").isin(months[-1:]), seniority))["cnpj"].alias("current_cnpj"),
         F.count("*").alias("tax_ids"),
@@ -79,36 +89,30 @@ def business_identities(establishments: DataFrame, companies: DataFrame) -> Data
         .groupBy("cnpj")
         .agg(F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("evidence"))
     )
-    return lookup(members.join(evidence, "cnpj", "left"), businesses, ["component"], "inner").select(
+    return businesses.join(evidence, "cnpj", "left").select(
         "cnpj", "business_id", "current_cnpj", "tax_ids", "first_month", "last_active_month", "evidence"
     )
 
 
-def _facts(rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each distinct state that a tax ID was seen in: its names, its ``contacts`` and two keys for its address."""
-    seen = rows.select(
+def _facts(rows: DataFrame) -> DataFrame:
+    """Each distinct way in which a tax ID was seen: its trade name, its ``contacts`` and keys for its address."""
+    # Most rows recur unchanged from month to month, so they are cleaned only after repeats are gone.
+    seen = rows.select("cnpj", "root", "matriz_filial", "nome_fantasia", *_ADDRESS_COLUMNS, *_CONTACT_COLUMNS)
+    cleaned = seen.distinct().select(
         "cnpj",
         "root",
         (F.col("matriz_filial") == HEAD_OFFICE).alias("is_head_office"),
-        "nome_fantasia",
-        "logradouro",
+        _letters(folded("nome_fantasia")).alias("trade_name"),
         padded_municipality().alias("municipio"),
         postcode().alias("cep"),
+        _letters(folded("logradouro")).alias("street"),
         F.nullif(plain_house_number(), F.lit("0")).alias("number"),
         contacts().alias("contacts"),
-    ).distinct()
-    # Either key survives an error in the other: a mistyped street, or a wrong postcode.
-    by_postcode = F.when(~is_town_wide("cep"), F.concat("cep", F.lit("|"), "number"))
-    by_street = F.concat("municipio", F.lit("|"), _letters(folded("logradouro")), F.lit("|"), F.coalesce("number", F.lit("")))
-    facts = lookup(seen, _legal_names(companies), ["root"]).select(
-        "cnpj",
-        "is_head_office",
-        _letters(folded("nome_fantasia")).alias("trade_name"),
-        "legal_names",
-        "contacts",
-        F.array(by_postcode, by_street).alias("addresses"),
     )
-    return materialize(facts, "identity-facts")
+    # Either key survives an error in the other: a mistyped street, or a wrong postcode.
+    by_postcode = F.when(~is_town_wide(), _key("cep", "number"))
+    by_street = _key("municipio", "street", F.coalesce("number", F.lit("none")))
+    return cleaned.withColumn("addresses", F.array(by_postcode, by_street))
 
 
 def _legal_names(companies: DataFrame) -> DataFrame:
@@ -116,57 +120,81 @@ def _legal_names(companies: DataFrame) -> DataFrame:
     dated = F.struct("snapshot_month", "razao_social")
     names = F.array_distinct(F.array(F.min(dated)["razao_social"], F.max(dated)["razao_social"]))
     stems = F.transform(names, lambda name: _letters(F.regexp_replace(folded(name), LEGAL_FORMS, "")))
-    return companies.where("razao_social IS NOT NULL").groupBy(company_root().alias("root")).agg(stems.alias("legal_names"))
-
-
-def _letters(name: Column) -> Column:
-    return non_empty(F.regexp_replace(name, r"[^\p{L}0-9]+", ""))
-
-
-def _each(facts: DataFrame, **arrays: Column | str) -> DataFrame:
-    """One row per combination of the arrays' non-null elements, each under its keyword."""
-    for name, values in arrays.items():
-        facts = facts.withColumn(name, F.explode(values)).where(F.isnotnull(name))
-    return facts
-
-
-def _edges_by(facts: DataFrame, *key: Column | str) -> DataFrame:
-    return edges_from_shared_keys(facts.select(F.struct(*key).alias("key"), F.col("cnpj").alias("node")))
+    named = companies.where("razao_social IS NOT NULL")
+    return named.groupBy(company_root().alias("root")).agg(stems.alias("legal_names"))
 
 
 def _same_trade_name_and_address(facts: DataFrame) -> DataFrame:
-    named = _each(facts.where("trade_name IS NOT NULL"), address="addresses").select("address", "trade_name", "cnpj")
-    tenant = F.xxhash64("cnpj")
-    shared = named.groupBy("address").agg((F.min(tenant) != F.max(tenant)).alias("is_shared")).where("is_shared")
-    named = lookup(named, shared, ["address"], "left_semi").distinct()
-    spelling = F.when(F.length("trade_name") >= MIN_LENGTH_FOR_TYPOS, F.col("gapped")).otherwise(F.xxhash64("trade_name"))
-    # LOJA 12 and LOJA 13 are neighbours, so a digit is never taken for a typo.
-    return _edges_by(with_gapped_forms(named.withColumn("numbers", digits("trade_name")), "trade_name"), "address", "numbers", spelling)
+    named, local_name = facts.where("trade_name IS NOT NULL"), ["municipio", "trade_name"]
+    is_common = F.count_distinct("cnpj") > F.least(F.count_distinct("root"), F.lit(MAX_HOLDERS_OF_RARE))
+    common = named.groupBy(*local_name).agg(is_common.alias("is_common")).where("is_common")
+    whereabouts = F.array_union("addresses", F.array(_key("cep", "number"), _key("municipio", "street")))
+    # One typo leaves one end of a name intact. LOJA 12 and LOJA 13 are neighbours, so digits must all agree.
+    end_length = F.lit(MIN_LENGTH_FOR_TYPOS // 2)
+    clues = _each(
+        lookup(named, materialize(common, "common-names"), local_name).withColumn("numbers", digits("trade_name")),
+        address=F.when(F.col("is_common"), F.col("addresses")).otherwise(whereabouts),
+        name_end=F.array(F.left("trade_name", end_length), F.right("trade_name", end_length)),
+    )
+    alike = _shared_by_several(clues, "address", "numbers", "name_end")
+    alike = materialize(alike.select("cnpj", "address", "numbers", "trade_name").distinct(), "alike-names")
+    allows_typo = F.length("trade_name") >= MIN_LENGTH_FOR_TYPOS
+    spelling = F.when(allows_typo, F.col("gapped")).otherwise(F.xxhash64("trade_name"))
+    return _edges_by(with_gapped_forms(alike, "trade_name"), "address", "numbers", spelling)
 
 
-def _same_legal_name_and_address(facts: DataFrame) -> DataFrame:
-    return _edges_by(_each(facts.where("is_head_office"), name="legal_names", address="addresses"), "name", "address")
+def _same_legal_name_and_address(head_offices: DataFrame) -> DataFrame:
+    return _edges_by(_each(head_offices, name="legal_names", address="addresses"), "name", "address")
 
 
-def _same_name_and_contact(facts: DataFrame) -> DataFrame:
+def _same_name_and_contact(head_offices: DataFrame) -> DataFrame:
+    reachable = _each(head_offices, contact="contacts")
+    holders = reachable.groupBy("contact").agg(F.count_distinct("root").alias("holders"))
+    common = materialize(holders.where(F.col("holders") > MAX_HOLDERS_OF_RARE), "common-contacts")
     names = F.array_append(F.coalesce("legal_names", F.array()), F.col("trade_name"))
-    return _edges_by(_each(facts.where("is_head_office"), name=names, contact="contacts"), "name", "contact")
+    return _edges_by(_each(lookup(reachable, common, ["contact"], "left_anti"), name=names), "name", "contact")
 
 
 def _handovers(facts: DataFrame, lives: DataFrame, months: Sequence[str]) -> DataFrame:
     """A tax ID stops in the month after its last active one, and starts in its first unless that opens the table."""
-    stops = lives.select("cnpj", month_after(months, "last_active_month").alias("month"), F.lit(False).alias("starts"))
-    starts = lives.where(F.col("first_month").isin(months[1:])).select(
-        "cnpj", F.col("first_month").alias("month"), F.lit(True).alias("starts")
-    )
-    events = lookup(facts, stops.where("month IS NOT NULL").unionByName(starts), ["cnpj"], "inner")
+    stops = lives.withColumns({"month": month_after(months, "last_active_month"), "starts": F.lit(False)})
+    starts = lives.withColumns({"month": F.col("first_month"), "starts": F.lit(True)})
+    events = stops.unionByName(starts).where(F.col("month").isin(months[1:]))
 
     def only(is_side: Column) -> Column:
         cnpj = F.when(is_side, F.col("cnpj"))
         return F.when(F.min(cnpj) == F.max(cnpj), F.min(cnpj))
 
     return (
-        _each(events, address="addresses", contact="contacts")
+        _each(lookup(facts, events, ["cnpj"], "inner"), address="addresses", contact="contacts")
         .groupBy("address", "contact", "month")
         .agg(only(~F.col("starts")).alias("a"), only(F.col("starts")).alias("b"))
     )
+
+
+def _edges_by(facts: DataFrame, *key: Column | str) -> DataFrame:
+    holders = _shared_by_several(facts, *key).select(F.struct(*key).alias("key"), F.col("cnpj").alias("node"))
+    return edges_from_shared_keys(holders)
+
+
+def _shared_by_several(facts: DataFrame, *key: Column | str) -> DataFrame:
+    """The rows whose key may also be another tax ID's. Most are not, and hashes are enough to tell."""
+    keyed, holder = facts.withColumn("clue", F.xxhash64(*key)), F.xxhash64("cnpj")
+    shared = keyed.groupBy("clue").agg((F.min(holder) != F.max(holder)).alias("is_shared")).where("is_shared")
+    return lookup(keyed, materialize(shared.select("clue"), "shared-clues"), ["clue"], "left_semi").drop("clue")
+
+
+def _each(facts: DataFrame, **arrays: Column | str) -> DataFrame:
+    """One row per combination of the arrays' non-null elements, each under its keyword."""
+    for name, values in arrays.items():
+        facts = facts.withColumn(name, F.explode(values)).where(F.isnotnull(name))
+    return facts
+
+
+def _key(*parts: Column | str) -> Column:
+    """The parts joined into one text; null if any is null."""
+    return F.concat(*(piece for part in parts for piece in (part, F.lit("|"))))
+
+
+def _letters(name: Column) -> Column:
+    return non_empty(F.regexp_replace(name, "[^A-Z0-9]+", ""))

@@ -1,12 +1,12 @@
 """Finding the same company or shop under different spellings and contacts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.address import postcode
-from firmatlas.functions.identifiers import company_root, email, phone
+from firmatlas.functions.identifiers import company_root, contacts
 from firmatlas.functions.text import folded, has_text
-from firmatlas.operators.components import edges_from_shared_keys, with_component
+from firmatlas.operators.components import edges_from_shared_keys, with_component_totals
 from firmatlas.operators.lookup import lookup
 from firmatlas.operators.similarity import similar_texts
 from firmatlas.operators.typos import closest_names
@@ -14,11 +14,6 @@ from firmatlas.registry.selection import is_valid_entry
 from firmatlas.storage import materialize
 
 
-def contacts() -> Column:
-    """A registry row's phone and e-mail address as an array; an absent one is null."""
-    return F.array(F.concat(F.lit("tel:"), phone()), F.concat(F.lit("mailto:"), email()))
-
-
 def companies_by_name(id_list: DataFrame, companies: DataFrame) -> DataFrame:
     """For each name of a list row that has no valid tax ID, the companies with that name, allowing one typo.
 
@@ -27,7 +22,9 @@ def companies_by_name(id_list: DataFrame, companies: DataFrame) -> DataFrame:
     typed = id_list.where(~is_valid_entry() & has_text("company_name")).select(folded("company_name").alias("typed"))
     typed = materialize(typed.distinct(), "typed-names")
     named = companies.where(F.isnotnull("cnpj_basico") & has_text("razao_social"))
-    named = materialize(named.select(folded("razao_social").alias("known"), company_root().alias("root")), "legal-names")
+    named = materialize(
+        named.select(folded("razao_social").alias("known"), company_root().alias("root")), "legal-names"
+    )
     matches = (
         lookup(named, closest_names(typed, named), ["known"], "inner")
         .groupBy("typed", "edits")
@@ -42,9 +39,8 @@ def contact_groups(establishments: DataFrame) -> DataFrame:
     """One row per company ``root``, with the group that shared phones and e-mail addresses tie it into."""
     rows = establishments.where("cnpj_basico IS NOT NULL").withColumn("root", company_root())
     edges = edges_from_shared_keys(rows.select(F.explode(contacts()).alias("key"), F.col("root").alias("node")))
-    members = with_component(rows.select("root").distinct(), "root", edges)
-    groups = members.groupBy("component").agg(F.min("root").alias("group_root"), F.count("*").alias("group_size"))
-    return lookup(members, groups, ["component"], "inner").select("root", "group_root", "group_size")
+    totals = (F.min("root").alias("group_root"), F.count("*").alias("group_size"))
+    return with_component_totals(rows.select("root").distinct(), "root", edges, *totals)
 
 
 def lookalike_names(establishments: DataFrame, threshold: float = 0.7) -> DataFrame:

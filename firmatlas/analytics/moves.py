@@ -5,27 +5,28 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.geo import in_range, metres, position
 from firmatlas.functions.text import integer_code
-from firmatlas.geocoding.cascade import in_postcodes_of, municipal_points, place
+from firmatlas.geocoding.cascade import municipal_points, place_selection
 from firmatlas.registry.history import address_changes
-from firmatlas.storage import materialize
 
 _FLOW = ("snapshot_month", "from_municipio", "to_municipio")
 
 
-def flows_between_municipalities(establishments: DataFrame, points: DataFrame, municipality_map: DataFrame) -> DataFrame:
+def flows_between_municipalities(
+    establishments: DataFrame, points: DataFrame, municipality_map: DataFrame
+) -> DataFrame:
     """Per month and pair of municipalities: the moves, those located at both ends, and their mean distance.
 
     Only the two addresses of each move are geocoded, never the whole registry.
     """
-    moves = address_changes(establishments).withColumns(
-        {"from_municipio": F.col("old.municipio"), "to_municipio": F.col("new.municipio")}
+    ends = (
+        address_changes(establishments)
+        .withColumns({"from_municipio": F.col("old.municipio"), "to_municipio": F.col("new.municipio")})
+        .where("from_municipio != to_municipio")
+        .select(*_FLOW, "cnpj", F.posexplode(F.array("old", "new")).alias("end", "address"))
+        .select(*_FLOW, "cnpj", "end", "address.*")
+        .withColumn("siafi", integer_code("municipio"))
     )
-    ends = moves.where("from_municipio != to_municipio").select(
-        *_FLOW, "cnpj", F.posexplode(F.array("old", "new")).alias("end", "address")
-    )
-    ends = ends.select(*_FLOW, "cnpj", "end", integer_code("address.municipio").alias("siafi"), "address.cep", "address.numero")
-    ends = materialize(ends, "move-ends")
-    placed = place(ends, in_postcodes_of(municipal_points(points, municipality_map), ends))
+    placed = place_selection(ends, municipal_points(points, municipality_map))
     origin, destination = (F.min(F.when(in_range() & (F.col("end") == end), position())) for end in (0, 1))
     return (
         placed.groupBy(*_FLOW, "cnpj")

@@ -9,7 +9,7 @@ from firmatlas.functions.address import padded_municipality
 from firmatlas.functions.geo import coordinates, grid_cell, in_range, metres, position
 from firmatlas.functions.identifiers import root_of
 from firmatlas.operators.centres import geometric_medians, k_means
-from firmatlas.operators.components import with_component
+from firmatlas.operators.components import with_component_totals
 from firmatlas.operators.lookup import lookup
 from firmatlas.storage import materialize
 
@@ -24,7 +24,9 @@ def sites_of(geocoded: DataFrame, **attributes: Column) -> DataFrame:
     ``is_exact`` tells whether some row has it from an exact match. Each of ``attributes`` becomes a
     column with its smallest value over the tax ID's rows, placed or not.
     """
-    candidate = F.when(in_range(), F.struct(position().alias("position"), (F.col("stage") != "exact").alias("is_rough")))
+    candidate = F.when(
+        in_range(), F.struct(position().alias("position"), (F.col("stage") != "exact").alias("is_rough"))
+    )
     sites = (
         geocoded.where("cnpj IS NOT NULL")
         .groupBy("cnpj")
@@ -86,15 +88,14 @@ def dense_districts(sites: DataFrame, cells_per_degree: int = 256, min_sites: in
         .withColumn("b", F.col("a") + F.col("offset"))
         .join(dense.select(F.col("cell").alias("b")), "b", "left_semi")
     )
-    cells = with_component(dense, "cell", touching)
-    districts = cells.groupBy("component").agg(
+    return with_component_totals(
+        dense,
+        "cell",
+        touching,
         F.min(F.struct(F.col("cell_y").alias("district_y"), F.col("cell_x").alias("district_x"))).alias("corner"),
         F.count("*").alias("district_cells"),
         F.sum("sites").alias("district_sites"),
-    )
-    return lookup(cells, districts, ["component"], "inner").select(
-        "cell_y", "cell_x", "sites", "corner.*", "district_cells", "district_sites"
-    )
+    ).select("cell_y", "cell_x", "sites", "corner.*", "district_cells", "district_sites")
 
 
 def business_centres(geocoded: DataFrame) -> DataFrame:

@@ -18,7 +18,11 @@ def competitors(sites: DataFrame, listed: DataFrame, count: int = 3, radius_m: f
     probes = sites.join(listed, "cnpj", "left_semi")
     found = nearest_within(probes, sites.withColumnRenamed("cnpj", "target"), radius_m, count, ["division"], "root")
     return lookup(probes, found, ["division", "root", "position"], "inner").select(
-        "cnpj", F.col("rank").alias("competitor_rank"), F.col("target").alias("competitor_cnpj"), "division", "distance_m"
+        "cnpj",
+        F.col("rank").alias("competitor_rank"),
+        F.col("target").alias("competitor_cnpj"),
+        "division",
+        "distance_m",
     )
 
 
@@ -32,7 +36,11 @@ def catchments(sites: DataFrame, listed: DataFrame, points: DataFrame, radius_m:
     targets = weighted(sites, 1, 0).unionByName(weighted(distinct_addresses(points).where(in_range()), 0, 1))
     nearby = sum_within(probes, targets, ["sites", "addresses"], radius_m)
     return lookup(probes, nearby, ["position"], "inner").select(
-        "cnpj", "latitude", "longitude", (F.col("sites") - 1).alias("nearby_sites"), F.col("addresses").alias("nearby_addresses")
+        "cnpj",
+        "latitude",
+        "longitude",
+        (F.col("sites") - 1).alias("nearby_sites"),
+        F.col("addresses").alias("nearby_addresses"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.identifiers import company_root
-from firmatlas.geocoding.cascade import geocode
+from firmatlas.geocoding.cascade import municipal_points, municipal_rows, place_selection
 from firmatlas.geocoding.coverage import logged_coverage
 from firmatlas.geocoding.fallback import fill_from_answers
 from firmatlas.geocoding.states import geocode_by_state
@@ -38,7 +38,9 @@ def extract_listed_establishments(
     selected = materialize(with_listed_cnpj(establishments.select(*ESTABLISHMENT_COLUMNS), listed), "listed-rows")
     placed = fill_from_answers(geocode_by_state(selected, points, municipality_map), answers)
     with logged_coverage(placed, ESTABLISHMENT_OUTPUT_NAME) as counted:
-        return write_output(counted.select(*GEOCODED_COLUMNS), f"{folder}/{ESTABLISHMENT_OUTPUT}", ESTABLISHMENT_OUTPUT_NAME)
+        return write_output(
+            counted.select(*GEOCODED_COLUMNS), f"{folder}/{ESTABLISHMENT_OUTPUT}", ESTABLISHMENT_OUTPUT_NAME
+        )
 
 
 def extract_listed_companies(companies: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
@@ -51,5 +53,6 @@ def branches_of_listed(
     establishments: DataFrame, listed: DataFrame, points: DataFrame, municipality_map: DataFrame
 ) -> DataFrame:
     """All establishments of the companies that own a listed tax ID, geocoded, with ``root`` and ``is_listed``."""
-    branches = materialize(with_listed_root(establishments, listed), "listed-branches")
-    return flag_listed(geocode(branches, points, municipality_map), listed).withColumn("root", company_root())
+    branches = flag_listed(municipal_rows(with_listed_root(establishments, listed)), listed)
+    placed = place_selection(branches, municipal_points(points, municipality_map))
+    return placed.drop("siafi").withColumn("root", company_root())

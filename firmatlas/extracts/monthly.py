@@ -52,7 +52,9 @@ class MonthlyInputs:
                 raise ValueError(f"Output {output} needs {', '.join(absent)}")
 
 
-def run_month(inputs: MonthlyInputs, base_folder: str, outputs: Sequence[str] = OUTPUTS, month: str = LATEST) -> DataFrame:
+def run_month(
+    inputs: MonthlyInputs, base_folder: str, outputs: Sequence[str] = OUTPUTS, month: str = LATEST
+) -> DataFrame:
     """Convert the archives that ``outputs`` need and write those outputs, all under the month's folder.
 
     Running it again skips converted archives, retries failed ones and replaces the outputs. Returns

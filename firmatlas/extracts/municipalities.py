@@ -1,6 +1,7 @@
 """Extracts with one output per municipality, each in a subfolder ``label=ESTAB_<name>_<ibge>``."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from firmatlas.geocoding.points import point_states, usable_points
 from firmatlas.operators.lookup import lookup
 from firmatlas.registry.municipalities import codes_in_use, municipality_directory, report_refusals, resolve_requests
 from firmatlas.registry.selection import in_municipalities
-from firmatlas.reporting import log_rows
+from firmatlas.reporting import log, log_rows
 from firmatlas.schemas import ESTABLISHMENT_COLUMNS, GEOCODED_COLUMNS
 from firmatlas.sources.outputs import grouped_for_writing, read_partitions, write_partitions
-from firmatlas.storage import materialize
+from firmatlas.storage import allows_accented_names, materialize
 
 MUNICIPALITY_OUTPUT = "municipio"
 SPLIT_OUTPUT = "by_municipality"
@@ -46,30 +47,40 @@ def extract_municipalities(
     resolved = materialize(resolved.join(populated, "siafi", "left"), "requests")
     report_refusals(resolved)
     _warn_of_empty(resolved.where("status = 'ok' AND has_rows IS NULL"))
-    served = resolved.where("status = 'ok' AND has_rows")
+    served = _with_subfolder(resolved.where("status = 'ok' AND has_rows"), folder)
 
-    rows = in_municipalities(establishments.select(*ESTABLISHMENT_COLUMNS), served.select("siafi", "ibge", "label"))
+    rows = in_municipalities(establishments.select(*ESTABLISHMENT_COLUMNS), served.select("siafi", "ibge", "subfolder"))
     placed = fill_from_answers(place(prepare(rows), requested_points(points, served), scope="ibge"), answers)
-    path = f"{folder}/{MUNICIPALITY_OUTPUT}"
-    with logged_coverage(grouped_for_writing(placed, "label"), MUNICIPALITY_OUTPUT) as counted:
-        output = counted.select(*GEOCODED_COLUMNS, "label")
-        write_partitions(output, path, ["label"])
-    stored = read_partitions(output.sparkSession, path, output.schema)
-    return lookup(stored, served.select("label", "ibge"), ["label"], "inner").select("ibge", "label", *GEOCODED_COLUMNS)
+    with logged_coverage(grouped_for_writing(placed, "subfolder"), MUNICIPALITY_OUTPUT) as counted:
+        stored = _write_subfolders(counted, GEOCODED_COLUMNS, f"{folder}/{MUNICIPALITY_OUTPUT}", keep_others=True)
+    return lookup(stored, served, ["subfolder"], "inner").select("ibge", "label", *GEOCODED_COLUMNS)
 
 
 def split_municipalities(establishments: DataFrame, municipality_map: DataFrame, folder: str) -> DataFrame:
     """Write every municipality's establishments unchanged, replacing the last split; return each ``row_count``."""
-    directory = municipality_directory(municipality_map)
-    rows = in_municipalities(establishments, directory.select("siafi", "label")).select(*ESTABLISHMENT_COLUMNS, "label")
-    path = f"{folder}/{SPLIT_OUTPUT}"
-    write_partitions(grouped_for_writing(rows, "label"), path, ["label"], keep_others=False)
-    stored = read_partitions(rows.sparkSession, path, rows.schema).groupBy("label").count()
-    sizes = directory.join(stored, "label", "left").select("ibge", "label", F.zeroifnull("count").alias("row_count"))
-    sizes = materialize(sizes, "split-sizes")
+    directory = _with_subfolder(municipality_directory(municipality_map), folder)
+    rows = in_municipalities(establishments.select(*ESTABLISHMENT_COLUMNS), directory.select("siafi", "subfolder"))
+    rows = grouped_for_writing(rows, "subfolder")
+    stored = _write_subfolders(rows, ESTABLISHMENT_COLUMNS, f"{folder}/{SPLIT_OUTPUT}", keep_others=False)
+    sizes = directory.join(stored.groupBy("subfolder").count(), "subfolder", "left")
+    sizes = materialize(sizes.select("ibge", "label", F.zeroifnull("count").alias("row_count")), "split-sizes")
     _warn_of_empty(sizes.where("row_count = 0"))
     return sizes
 
 
+def _with_subfolder(municipalities: DataFrame, folder: str) -> DataFrame:
+    if allows_accented_names(municipalities.sparkSession, folder):
+        return municipalities.withColumn("subfolder", F.col("label"))
+    log.warning("The locale is not UTF-8, so accented letters in folder names under %s are written as '_'", folder)
+    return municipalities.withColumn("subfolder", F.regexp_replace("label", "[^ -~]", "_"))
+
+
+def _write_subfolders(rows: DataFrame, columns: Sequence[str], path: str, keep_others: bool) -> DataFrame:
+    """Write ``columns`` by ``subfolder``, and return everything that is then stored at ``path``."""
+    output = rows.select(*columns, F.col("subfolder").alias("label"))
+    write_partitions(output, path, ["label"], keep_others)
+    return read_partitions(rows.sparkSession, path, output.schema).withColumnRenamed("label", "subfolder")
+
+
 def _warn_of_empty(municipalities: DataFrame) -> None:
     log_rows(logging.WARNING, "Municipalities without establishments, not written", municipalities.select("label"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import ColumnOrName, digits, matches, non_blank, trimmed, zero_pad
+from firmatlas.functions.text import ColumnOrName, digits, integer_code, matches, non_blank, trimmed, zero_pad
 
 CNPJ_PARTS = ("cnpj_basico", "cnpj_ordem", "cnpj_dv")
 CNPJ_LENGTH = 14
@@ -28,9 +28,14 @@ def root_of(cnpj: ColumnOrName) -> Column:
     return F.substring(cnpj, 1, ROOT_LENGTH)
 
 
-def has_right_check_digits(cnpj: ColumnOrName) -> Column:
-    """Whether the last two of 14 digits are the modulo-11 check digits of those before them."""
-    values = [F.ascii(F.substring(cnpj, place + 1, 1)) - ord("0") for place in range(CNPJ_LENGTH)]
+def cnpj_number(cnpj: ColumnOrName) -> Column:
+    """A tax ID of exactly 14 digits as an integer; otherwise null."""
+    return F.when(F.length(cnpj) == CNPJ_LENGTH, integer_code(cnpj))
+
+
+def has_right_check_digits(number: str) -> Column:
+    """Whether the last two digits of a tax ID, in the named integer column, are its modulo-11 check digits."""
+    values = [F.expr(f"{number} DIV {10**power} % 10") for power in reversed(range(CNPJ_LENGTH))]
 
     def check_digit(before: list[Column]) -> Column:
         weighted = (value * (2 + step % 8) for step, value in enumerate(reversed(before)))
@@ -56,12 +61,11 @@ def division() -> Column:
     return F.substring(activity_code("cnae_principal"), 1, 2)
 
 
-def phone() -> Column:
-    """A registry row's first phone as ``area-number``; null if a part is missing or the number is all zeros."""
-    is_real = F.col("ddd1").rlike("[0-9]") & F.col("telefone_1").rlike("[1-9]")
-    return F.when(is_real, F.concat_ws("-", digits("ddd1"), digits("telefone_1")))
-
+def contacts() -> Column:
+    """A registry row's first phone and its e-mail address, cleaned, as an array in which an absent one is null.
 
-def email() -> Column:
-    """A registry row's e-mail address, trimmed and lower-cased; null if blank."""
-    return F.lower(non_blank("email"))
+    A phone needs digits in both its parts, and a number that is not all zeros.
+    """
+    has_phone = F.col("ddd1").rlike("[0-9]") & F.col("telefone_1").rlike("[1-9]")
+    phone = F.when(has_phone, F.concat_ws(":", F.lit("tel"), digits("ddd1"), digits("telefone_1")))
+    return F.array(phone, F.concat(F.lit("mailto:"), F.lower(non_blank("email"))))

@@ -16,8 +16,13 @@ from firmatlas.functions.text import digits, integer_code
 from firmatlas.geocoding.points import usable_points, with_registry_code
 from firmatlas.operators.lookup import lookup
 from firmatlas.operators.neighbours import closer_neighbour, with_neighbours
+from firmatlas.storage import materialize_measured
 
 MUNICIPAL_POSTCODE = ("siafi", "cep")
+LACKS_NUMBER = "(numero IS NULL OR numero = '')"
+
+# Up to this many rows, an 8-byte hash of each one's postcode is broadcast.
+FEW_ROWS = 1_000_000
 
 
 def prepare(establishments: DataFrame) -> DataFrame:
@@ -35,11 +40,6 @@ def municipal_points(points: DataFrame, municipality_map: DataFrame) -> DataFram
     return with_registry_code(usable_points(points), municipality_map)
 
 
-def in_postcodes_of(points: DataFrame, rows: DataFrame) -> DataFrame:
-    """The usable points in the postcodes of prepared ``rows``. For few rows this spares shuffling most points."""
-    return lookup(points, rows.select("cep").distinct(), ["cep"], "left_semi")
-
-
 def match_numbers(rows: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct ``keys`` and ``numero`` of ``rows``, with what the points of those keys know of it.
 
@@ -75,6 +75,19 @@ def place(rows: DataFrame, points: DataFrame, scope: str = "siafi") -> DataFrame
     return placed.select(*rows.columns, "stage", "latitude", "longitude")
 
 
+def place_selection(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """:func:`place` for municipal rows that are costly to work out and may be few.
+
+    They are written once and counted. If they are few, the points are cut down to their postcodes
+    before any is shuffled.
+    """
+    rows, measured = materialize_measured(rows, "selected-rows", rows=F.count("*"))
+    if measured["rows"] <= FEW_ROWS:
+        postcodes = rows.select(F.xxhash64("cep").alias("wanted_postcode"))
+        points = points.join(F.broadcast(postcodes), F.xxhash64("cep") == F.col("wanted_postcode"), "left_semi")
+    return place(rows, points)
+
+
 def geocode(establishments: DataFrame, points: DataFrame, municipality_map: DataFrame) -> DataFrame:
     """Place each establishment against the points of its own municipality."""
     return place(municipal_rows(establishments), municipal_points(points, municipality_map)).drop("siafi")
@@ -113,4 +126,4 @@ def unplaced(rows: DataFrame, points: DataFrame) -> DataFrame:
     """
     postcodes = points.select(*MUNICIPAL_POSTCODE).distinct().withColumn("postcode_has_points", F.lit(True))
     flagged = lookup(rows, postcodes, MUNICIPAL_POSTCODE).fillna({"postcode_has_points": False})
-    return flagged.where("NOT postcode_has_points OR numero IS NULL OR numero = ''")
+    return flagged.where(f"NOT postcode_has_points OR {LACKS_NUMBER}")

@@ -57,7 +57,9 @@ def answer_cache(responses: DataFrame, accept: Column | None = None) -> DataFram
 
     The aggregates do not depend on the order of the rows, so this also serves a stream.
     """
-    newest_first = F.struct(-F.unix_micros("fetched_at"), "latitude", "longitude", F.col("fetched_at").alias("answered_at"))
+    newest_first = F.struct(
+        -F.unix_micros("fetched_at"), "latitude", "longitude", F.col("fetched_at").alias("answered_at")
+    )
     return (
         parse_replies(responses, accept)
         .groupBy("query_text")
@@ -127,4 +129,6 @@ def backlog(missed: DataFrame, responses: DataFrame) -> DataFrame:
 def _json_degrees(name: str) -> Column:
     """A JSON number or decimal string as a double; null for any other JSON value."""
     value, kind = F.col(name), F.schema_of_variant(name)
-    return F.when(kind == "STRING", decimal_value(value.try_cast("string"))).when(kind != "BOOLEAN", value.try_cast("double"))
+    return F.when(kind == "STRING", decimal_value(value.try_cast("string"))).when(
+        kind != "BOOLEAN", value.try_cast("double")
+    )

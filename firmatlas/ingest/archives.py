@@ -60,7 +60,9 @@ class CheckedArchives:
 
     def rows(self, kind: str) -> DataFrame:
         """Every record of one kind in its full layout, with the month, archive and member that it came from."""
-        return self.records([kind]).select(record_fields("record", RECORD_LAYOUTS[kind]), *ORIGIN_COLUMNS, "member_name")
+        return self.records([kind]).select(
+            record_fields("record", RECORD_LAYOUTS[kind]), *ORIGIN_COLUMNS, "member_name"
+        )
 
     def audit(self) -> DataFrame:
         """Per archive: whether it is readable, its size, and the irregular records that parsing lets through."""

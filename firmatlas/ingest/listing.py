@@ -10,13 +10,17 @@ from firmatlas.functions.text import matches
 from firmatlas.operators.lookup import lookup
 from firmatlas.reporting import log_rows
 from firmatlas.schemas import KINDS
+from firmatlas.sources.tables import EVERY_NEW_FILE
 
 MONTH_PATTERN = "[0-9]{4}-[0-9]{2}"
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def landed_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in the ``YYYY-MM`` subfolders of ``folder``, as paths. No content is read."""
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+
+def landed_archives(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
+    """The non-empty files in the ``YYYY-MM`` subfolders of ``folder``, as paths. No content is read."""
+    reader = spark.readStream.options(**EVERY_NEW_FILE) if as_stream else spark.read
+    files = reader.load(folder, format="binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     return files.select(
         F.col("path").alias("href"),
         _parent_name("path").alias("snapshot_month"),

@@ -23,7 +23,7 @@ PRIOR_SIGHTINGS = 5.0
 
 @dataclass(frozen=True)
 class ActivityModel:
-    """``evidence`` has a ``log_lift`` per ``word`` and ``division`` seen together, and that division's ``log_share``."""
+    """``evidence`` has a ``log_lift`` per ``word`` and ``division`` seen together, and the latter's ``log_share``."""
 
     evidence: DataFrame
     commonest_division: str | None
@@ -34,7 +34,9 @@ class ActivityModel:
         examples = materialize(examples.select("trade_name", "division").distinct(), "activity-examples")
         # Divisions have two digits, so there are at most a hundred.
         sizes = dict(examples.groupBy("division").count().collect())
-        shares = F.create_map(*(F.lit(item) for code, size in sizes.items() for item in (code, size / sum(sizes.values()))))
+        shares = F.create_map(
+            *(F.lit(item) for code, size in sizes.items() for item in (code, size / sum(sizes.values())))
+        )
         share = shares.cast("map<string, double>")[F.col("division")]
         evidence = (
             examples.select(_words().alias("word"), "division")

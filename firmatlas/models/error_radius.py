@@ -65,7 +65,11 @@ def _with_classes(rows: DataFrame) -> DataFrame:
     )
     postcodes = (
         rows.groupBy(*POSTCODE_KEY)
-        .agg(F.sum("example").alias("examples"), F.sum("wild").alias("wilds"), F.floor(F.log2(F.count("*"))).alias("size_class"))
+        .agg(
+            F.sum("example").alias("examples"),
+            F.sum("wild").alias("wilds"),
+            F.floor(F.log2(F.count("*"))).alias("size_class"),
+        )
         .withColumn("is_town_wide", is_town_wide())
     )
     postcodes = materialize(postcodes, "postcode-wildness")

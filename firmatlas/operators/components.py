@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.operators.lookup import lookup
@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     passes = []
     while True:
-        edges, measured = materialize_measured(edges.where("a != b").select("a", "b").distinct(), "edges", edges=F.count("*"))
+        edges, measured = materialize_measured(
+            edges.where("a != b").select("a", "b").distinct(), "edges", edges=F.count("*")
+        )
         if measured["edges"] <= edges_per_chunk:
             break
         both_ways = edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
@@ -49,15 +51,19 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 def edges_from_shared_keys(holders: DataFrame) -> DataFrame:
     """Edges that connect all ``node`` values with the same ``key``: a star per key, never all its pairs."""
-    holders = materialize(holders.select("key", "node").dropna().distinct(), "key-holders")
+    holders = holders.select("key", "node").where("key IS NOT NULL AND node IS NOT NULL").distinct()
     hubs = holders.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("nodes")).where("nodes > 1")
-    return lookup(holders, hubs, ["key"], "inner").select("key", F.col("node").alias("a"), "b")
+    return lookup(holders, hubs, ["key"], "inner").select(F.col("node").alias("a"), "b")
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component`` to ``nodes``. A node without edges is its own component."""
+def with_component_totals(nodes: DataFrame, node: str, edges: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add to each row of ``nodes`` the aggregates over all rows of its component. ``node`` is their unique key."""
     labels = connected_components(edges).withColumnRenamed("node", node)
-    return nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+    members = nodes.join(labels, node, "left")
+    linked = members.where("component IS NOT NULL")
+    totalled = lookup(linked, linked.groupBy("component").agg(*aggregates), ["component"], "inner").drop("component")
+    # Most nodes are alone. They need no join, and leaving them out keeps the table of totals small.
+    return members.where("component IS NULL").groupBy(*nodes.columns).agg(*aggregates).unionByName(totalled)
 
 
 def _merge_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:

@@ -23,5 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if differing:
         raise TypeError(f"Join keys differ in type between the two sides: {', '.join(differing)}")
     key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("key_hash", key_hash).join(table.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
+    joined = rows.withColumn("key_hash", key_hash).join(
+        table.withColumn("key_hash", key_hash), ["key_hash", *keys], how
+    )
     return joined.drop("key_hash")

@@ -20,6 +20,9 @@ from firmatlas.storage import materialize, materialize_measured
 # A signature is lengthened when it would cost this many comparisons per row that lengthening adds.
 COMPARISONS_PER_ROW = 32
 
+# Any order of trigrams gives the same pairs. Rarest first pays for itself only in groups larger than this.
+_SMALL_GROUP = 100
+
 _LONGEST_SIGNATURE = 5
 _TOLERANCE = 1e-9
 
@@ -51,20 +54,23 @@ def similar_texts(
 
 
 def _profiles(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct text: an ``id``, its ``trigrams`` from rare to common, and a 64-bit ``mask`` of them."""
-    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...)).")))
-    distinct = materialize(texts.select(*keys, "text").distinct(), "texts")
-    pieces = distinct.withColumn("trigram", F.explode(trigrams))
+    """One row per distinct text: an ``id``, its ``trigrams`` in its group's order, and a 64-bit ``mask`` of them."""
+    distinct = materialize(texts.select(*keys, "text").distinct(), "texts").where(F.length("text") >= 3)
+    cut = distinct.withColumn("trigrams", F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))."))))
+    large_groups = distinct.groupBy(*keys).count().where(F.col("count") > _SMALL_GROUP)
+    large_groups = materialize(large_groups.select(*keys), "large-groups")
+
+    alphabetical = lookup(cut, large_groups, keys, "left_anti").withColumn("trigrams", F.sort_array("trigrams"))
+    pieces = lookup(cut, large_groups, keys, "left_semi").withColumn("trigram", F.explode_outer("trigrams"))
     frequencies = materialize(pieces.groupBy("trigram").count(), "trigram-frequencies")
-    profiles = (
+    rarest_first = (
         lookup(pieces, frequencies, ["trigram"], "inner")
         .groupBy(*keys, "text")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"),
-            F.bit_xor(F.expr("shiftleft(1L, hash(trigram) & 63)")).alias("mask"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"))
     )
-    return materialize(profiles.withColumn("id", F.monotonically_increasing_id()), "trigram-profiles")
+    mask = F.expr("aggregate(trigrams, 0L, (mask, trigram) -> mask ^ shiftleft(1L, hash(trigram) & 63))")
+    profiles = alphabetical.unionByName(rarest_first).withColumns({"mask": mask, "id": F.monotonically_increasing_id()})
+    return materialize(profiles, "trigram-profiles")
 
 
 def _signatures(profiles: DataFrame, keys: Sequence[str], threshold: float, comparisons_per_row: float) -> DataFrame:
@@ -74,7 +80,7 @@ def _signatures(profiles: DataFrame, keys: Sequence[str], threshold: float, comp
         "mask",
         "trigrams",
         F.size("trigrams").alias("size"),
-        F.xxhash64(F.lit(0), *keys).alias("signature"),
+        F.xxhash64(*keys).alias("signature"),
         F.lit(0).alias("skipped"),
     )
     may_skip = _spare_trigrams(threshold)
@@ -110,7 +116,9 @@ def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     """The distinct ID pairs that share a signature and pass the cheap tests of position and mask."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("signature", *(F.col(part).alias(f"{name}_{part}") for part in ("id", "size", "skipped", "mask")))
+        return rows.select(
+            "signature", *(F.col(part).alias(f"{name}_{part}") for part in ("id", "size", "skipped", "mask"))
+        )
 
     small_size, large_size = F.col("small_size"), F.col("large_size")
     must_share = (small_size + large_size) * (threshold / (1 + threshold)) - _TOLERANCE

@@ -97,7 +97,8 @@ def expand_list_to_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All active branches of the companies in the user's list, geocoded."""
     tables = Tables(spark, data_dir)
     rows = current(tables.establishments).select(*CNPJ_PARTS, "matriz_filial", "uf", "municipio", "cep", "numero")
-    return branches_of_listed(rows, listed_cnpjs(tables.cnpj_list), tables.address_points, tables.municipality_map).select(
+    branches = branches_of_listed(rows, load_listed(tables.cnpj_list), tables.address_points, tables.municipality_map)
+    return branches.select(
         "root", "cnpj", "matriz_filial", "is_listed", "uf", "municipio", "stage", "latitude", "longitude"
     )
 
@@ -111,7 +112,8 @@ def reconcile_cnpj_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed tax ID, whether the extract finds it and, if not, why."""
     tables = Tables(spark, data_dir)
     month = latest_month(tables.establishments)
-    return explain_listed(listed_cnpjs(tables.cnpj_list), in_month(tables.establishments, month), in_month(tables.companies, month))
+    listed = load_listed(tables.cnpj_list)
+    return explain_listed(listed, in_month(tables.establishments, month), in_month(tables.companies, month))
 
 
 def selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.functions.address import address_text, name_text
+from firmatlas.functions.identifiers import CNPJ_PARTS
 from firmatlas.geocoding import cascade, coverage, fallback, refinements, states
 from firmatlas.geocoding.incremental import GeocodedRegistry
 from firmatlas.registry.selection import active, current
@@ -32,7 +33,9 @@ def geocode_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest known house number in each establishment's postcode, and how far off it is."""
     tables = Tables(spark, data_dir)
     matched = cascade.nearest_matches(active(tables.establishments), tables.address_points, tables.municipality_map)
-    return matched.select("snapshot_month", "cnpj", "cep", "numero", "matched_number", "number_gap", "latitude", "longitude")
+    return matched.select(
+        "snapshot_month", "cnpj", "cep", "numero", "matched_number", "number_gap", "latitude", "longitude"
+    )
 
 
 def geocode_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,14 +67,25 @@ def geocode_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_by_area_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """A coarse position for establishments that the cascade missed: the centre of their postcode or municipality."""
     tables = Tables(spark, data_dir)
-    placed = refinements.place_at_area_centre(current(tables.establishments), tables.address_points, tables.municipality_map)
+    placed = refinements.place_at_area_centre(
+        current(tables.establishments), tables.address_points, tables.municipality_map
+    )
     return placed.select("cnpj", "municipio", "cep", "area", "latitude", "longitude", "points_used")
 
 
 def geocode_by_street_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """A position for establishments with a wrong or missing postcode, by street name with up to one typo."""
     tables = Tables(spark, data_dir)
-    return refinements.place_by_street(current(tables.establishments), tables.address_points, tables.municipality_map)
+    placed = refinements.place_by_street(_current_addresses(tables), tables.address_points, tables.municipality_map)
+    return placed.select("cnpj", "numero", "street", "edits", "matched_number", "latitude", "longitude")
+
+
+def geocode_best_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most precise position that any method finds for each current establishment, labelled by method."""
+    tables = Tables(spark, data_dir)
+    rows, answers = _current_addresses(tables), fallback.best_answers(tables.geocoder_responses)
+    placed = refinements.place_by_any_means(rows, tables.address_points, tables.municipality_map, answers)
+    return placed.select(*_PLACED)
 
 
 def upsert_geocoded_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,10 +141,14 @@ def approx_number_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return coverage.number_gap_quantiles(matched)
 
 
+def _current_addresses(tables: Tables) -> DataFrame:
+    """Only the columns that geocoding reads, since Spark cannot prune through a written table."""
+    return current(tables.establishments).select(*CNPJ_PARTS, "municipio", "cep", *fallback.TEXT_COLUMNS)
+
+
 def _with_fallback(tables: Tables) -> DataFrame:
-    placed = cascade.geocode(current(tables.establishments), tables.address_points, tables.municipality_map)
-    needed = placed.select("cnpj", "cep", *fallback.TEXT_COLUMNS, "stage", "latitude", "longitude")
-    return fallback.fill_from_answers(needed, fallback.best_answers(tables.geocoder_responses))
+    placed = cascade.geocode(_current_addresses(tables), tables.address_points, tables.municipality_map)
+    return fallback.fill_from_answers(placed.drop(*CNPJ_PARTS), fallback.best_answers(tables.geocoder_responses))
 
 
 def _publish(placed: DataFrame, output_dir: str | None, name: str) -> DataFrame:

@@ -50,7 +50,9 @@ def write_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def write_by_municipality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each requested municipality's establishments without geocoding them, and return the sizes."""
     tables = Tables(spark, data_dir)
-    return split_municipalities(_current(tables), _requested_map(tables), output_dir or scratch_folder(spark, "extracts"))
+    return split_municipalities(
+        _current(tables), _requested_map(tables), output_dir or scratch_folder(spark, "extracts")
+    )
 
 
 def lookup_ibge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +139,8 @@ def fill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = cascade.exact_matches(_current(tables), tables.address_points, tables.municipality_map)
     stage = F.when(F.isnull("latitude"), "none").otherwise("exact").alias("stage")
     placed = matched.select("cnpj", *fallback.TEXT_COLUMNS, stage, "latitude", "longitude")
-    return fallback.fill_from_answers(placed, fallback.best_answers(tables.geocoder_responses)).drop(*fallback.TEXT_COLUMNS)
+    filled = fallback.fill_from_answers(placed, fallback.best_answers(tables.geocoder_responses))
+    return filled.drop(*fallback.TEXT_COLUMNS)
 
 
 def union_vertical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +208,9 @@ def _requested_map(tables: Tables) -> DataFrame:
 
 
 def _requested_points(tables: Tables) -> DataFrame:
-    resolved = resolve_requests(tables.municipality_requests, tables.municipality_map, point_states(tables.address_points))
+    resolved = resolve_requests(
+        tables.municipality_requests, tables.municipality_map, point_states(tables.address_points)
+    )
     return requested_points(tables.address_points, materialize(resolved.where("status = 'ok'"), "requests"))
 
 

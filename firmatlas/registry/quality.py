@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.address import POSTCODE_LENGTH, state
-from firmatlas.functions.identifiers import CNPJ_PARTS, company_root, full_cnpj, has_right_check_digits
-from firmatlas.functions.text import digits, integer_code, matches
+from firmatlas.functions.identifiers import CNPJ_PARTS, cnpj_number, company_root, full_cnpj, has_right_check_digits
+from firmatlas.functions.text import digits, integer_code
 from firmatlas.operators.lookup import lookup
 from firmatlas.registry.municipalities import valid_map_rows
 from firmatlas.schemas import ABROAD, RAW_ESTABLISHMENT_COLUMNS
@@ -18,20 +18,22 @@ def flag_faults(establishments: DataFrame, municipality_map: DataFrame) -> DataF
     """Add ``cnpj`` and a non-null flag for each of ``FAULTS``. Addresses abroad are not judged."""
     places = valid_map_rows(municipality_map).select("siafi", F.col("uf").alias("state"), F.lit(True).alias("is_known"))
     keyed = establishments.withColumns({"cnpj": full_cnpj(), "siafi": integer_code("municipio"), "state": state()})
-    is_well_formed = matches("cnpj", "[0-9]{14}").eqNullSafe(True)
+    keyed = keyed.withColumn("cnpj_number", cnpj_number("cnpj"))
     has_postcode = (F.col("cep").rlike("[1-9]") & (F.length(digits("cep")) <= POSTCODE_LENGTH)).eqNullSafe(True)
     is_domestic = ~F.col("state").eqNullSafe(ABROAD)
     return lookup(keyed, places.distinct(), ["siafi", "state"]).select(
         *establishments.columns,
         "cnpj",
-        (~is_well_formed).alias("bad_cnpj"),
-        F.when(is_well_formed, ~has_right_check_digits("cnpj")).otherwise(False).alias("bad_check_digits"),
+        F.isnull("cnpj_number").alias("bad_cnpj"),
+        has_right_check_digits("cnpj_number").eqNullSafe(False).alias("bad_check_digits"),
         (is_domestic & ~has_postcode).alias("bad_postcode"),
         (is_domestic & F.isnull("is_known")).alias("bad_municipality"),
     )
 
 
-def quarantine_faulty(establishments: DataFrame, municipality_map: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_faulty(
+    establishments: DataFrame, municipality_map: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
     """Write every row to one of two outputs, and return both.
 
     ``accepted`` holds the sound rows unchanged, and ``quarantine`` the others whole, with their flags.
@@ -53,7 +55,10 @@ def integrity_report(establishments: DataFrame, companies: DataFrame) -> DataFra
         .groupBy("snapshot_month", "cnpj")
         .agg(F.count("*").alias("rows"), (F.min("digest") != F.max("digest")).alias("is_conflicting"))
         .groupBy("snapshot_month")
-        .agg(F.count_if(F.col("rows") > 1).alias("repeated_cnpjs"), F.count_if("is_conflicting").alias("conflicting_cnpjs"))
+        .agg(
+            F.count_if(F.col("rows") > 1).alias("repeated_cnpjs"),
+            F.count_if("is_conflicting").alias("conflicting_cnpjs"),
+        )
     )
 
     def roots(table: DataFrame, is_company: bool) -> DataFrame:

@@ -88,23 +88,21 @@ def in_municipalities(establishments: DataFrame, municipalities: DataFrame) -> D
 def rows_kept_per_file(establishments: DataFrame, municipalities: DataFrame, listed: DataFrame) -> DataFrame:
     """For each source file: all rows, the active ones, and those of them that each extract would select."""
     requested = municipalities.select("siafi", F.lit(True).alias("is_requested")).distinct()
-    rows = establishments.select(
-        *ORIGIN_COLUMNS, is_active().alias("is_active"), integer_code("municipio").alias("siafi"), full_cnpj().alias("cnpj")
-    )
+    rows = establishments.withColumns({"siafi": integer_code("municipio"), "cnpj": full_cnpj()})
     return (
         flag_listed(lookup(rows, requested, ["siafi"]), listed)
         .groupBy(*ORIGIN_COLUMNS)
         .agg(
             F.count("*").alias("raw_rows"),
-            F.count_if("is_active").alias("active_rows"),
-            F.count_if(F.col("is_active") & F.col("is_requested")).alias("municipality_rows"),
-            F.count_if(F.col("is_active") & F.col("is_listed")).alias("listed_rows"),
+            F.count_if(is_active()).alias("active_rows"),
+            F.count_if(is_active() & F.col("is_requested")).alias("municipality_rows"),
+            F.count_if(is_active() & F.col("is_listed")).alias("listed_rows"),
         )
     )
 
 
 def explain_listed(listed: DataFrame, establishments: DataFrame, companies: DataFrame) -> DataFrame:
-    """For each listed tax ID, how much of it one month's registry knows: active, not_active, company_only or unknown."""
+    """Each listed tax ID's ``status`` in one month's registry: active, not_active, company_only or unknown."""
     found = (
         with_listed_cnpj(establishments, listed)
         .groupBy(full_cnpj().alias("cnpj"))

@@ -14,6 +14,9 @@ from firmatlas.schemas import text_schema
 DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
 ENCODING = "ISO-8859-1"
 
+# Unless given another, the parser takes a NUL before a quote for an escape. No Latin-1 text has this character.
+_PARSER_OPTIONS = DIALECT | {"charToEscapeQuoteEscaping": "\N{REPLACEMENT CHARACTER}"}
+
 # Fields of the municipality code file, by position.
 MUNICIPALITY_FILE_COLUMNS = ("siafi", "ibge", "municipio_nome", "uf")
 
@@ -29,7 +32,7 @@ def read_registry_csv(spark: SparkSession, path: str, columns: Sequence[str], mu
     Files known to have no line breaks inside fields can be read with ``multiline=False``, which lets
     Spark split each among many tasks.
     """
-    return spark.read.csv(path, text_schema(columns), encoding=ENCODING, multiLine=multiline, **DIALECT)
+    return spark.read.csv(path, text_schema(columns), encoding=ENCODING, multiLine=multiline, **_PARSER_OPTIONS)
 
 
 def record_fields(record: str, columns: Sequence[str]) -> Column:
@@ -37,7 +40,7 @@ def record_fields(record: str, columns: Sequence[str]) -> Column:
     wanted_fields = F.regexp_extract(record, rf"\A(?:(?:{_QUOTED_FIELD})?+[^;]*+;?){{{len(columns)}}}", 0)
     parsed = F.when(F.octet_length(record) < _PARSER_FIELD_LIMIT, F.col(record)).otherwise(wanted_fields)
     # A generator keeps later filters from being rewritten into a second parse of the record.
-    return F.inline(F.array(F.from_csv(parsed, text_schema(columns), DIALECT)))
+    return F.inline(F.array(F.from_csv(parsed, text_schema(columns), _PARSER_OPTIONS)))
 
 
 def field_count(record: str) -> Column:
@@ -51,9 +54,12 @@ def read_municipality_file(spark: SparkSession, path: str) -> DataFrame:
     Rows whose codes are no integers are logged as errors and left out.
     """
     rows = spark.read.csv(
-        path, text_schema(MUNICIPALITY_FILE_COLUMNS), header=True, encoding=ENCODING, multiLine=True, **DIALECT
+        path, text_schema(MUNICIPALITY_FILE_COLUMNS), header=True, encoding=ENCODING, multiLine=True, **_PARSER_OPTIONS
     )
-    codes = {"siafi": integer_code("siafi"), "ibge": F.when(matches("ibge", "-?[0-9]+"), F.col("ibge").try_cast("long"))}
+    codes = {
+        "siafi": integer_code("siafi"),
+        "ibge": F.when(matches("ibge", "-?[0-9]+"), F.col("ibge").try_cast("long")),
+    }
     is_valid = codes["siafi"].isNotNull() & codes["ibge"].isNotNull()
     log_rows(logging.ERROR, f"Municipality codes in {path} that are no integers", rows.where(~is_valid))
-    return rows.where(is_valid).withColumns(codes)
+    return rows.where(is_valid).withColumns(codes).fillna("")

@@ -50,7 +50,9 @@ def _sheet_rows(workbook: zipfile.ZipFile) -> Iterator[dict[str, str | None]]:
     shared_texts = [_joined_text(item) for item in _elements(workbook, "xl/sharedStrings.xml", "si")]
     for row in _elements(workbook, _active_sheet(workbook), "row"):
         cells = {cell.get("r", letter).rstrip("0123456789"): cell for letter, cell in zip(LIST_COLUMNS, row)}
-        yield {name: _cell_text(cells[letter], shared_texts) for letter, name in LIST_COLUMNS.items() if letter in cells}
+        yield {
+            name: _cell_text(cells[letter], shared_texts) for letter, name in LIST_COLUMNS.items() if letter in cells
+        }
 
 
 def _active_sheet(workbook: zipfile.ZipFile) -> str:

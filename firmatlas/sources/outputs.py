@@ -40,7 +40,9 @@ def write_partitions(rows: DataFrame, path: str, columns: Sequence[str], keep_ot
         writer.parquet(path, mode="overwrite", partitionBy=list(columns), compression=COMPRESSION)
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType | str, subfolders: Sequence[str] = ()) -> DataFrame:
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, subfolders: Sequence[str] = ()
+) -> DataFrame:
     """A partitioned table, or some of its subfolders. The schema keeps codes in folder names as text."""
     # By default Spark lists every subfolder in a task of its own.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

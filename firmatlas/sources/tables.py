@@ -17,7 +17,9 @@ from firmatlas.storage import has_data_files
 TABLE_SCHEMAS = {
     "establishments": text_schema((*RAW_ESTABLISHMENT_COLUMNS, *ORIGIN_COLUMNS)),
     "companies": text_schema((*COMPANY_COLUMNS, *ORIGIN_COLUMNS)),
-    "registry_archives": "href string, snapshot_month string, archive_name string, landed_at timestamp, zip_bytes binary",
+    "registry_archives": (
+        "href string, snapshot_month string, archive_name string, landed_at timestamp, zip_bytes binary"
+    ),
     "file_listing": "href string, entry_name string, is_dir boolean, size_bytes bigint",
     "municipality_map": "siafi string, ibge bigint, municipio_nome string, uf string",
     "municipality_requests": "ibge bigint, uf string",
@@ -27,6 +29,9 @@ TABLE_SCHEMAS = {
     ),
 }
 
+# By default a stream passes over a new file whose time stamp is a week older than the newest.
+EVERY_NEW_FILE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A Parquet file or folder. No files is an error, never an empty table."""
@@ -93,7 +98,8 @@ class Tables:
         """A table as a stream of its files, present and future."""
         # As a pattern the name may stand for a single file; a plain path would have to be a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **EVERY_NEW_FILE)
+        return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{name}.parquet", TABLE_SCHEMAS.get(name))

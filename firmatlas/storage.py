@@ -8,16 +8,33 @@ when its files are measured to be small.
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_block_folder: ContextVar[str | None] = ContextVar("scratch folder of the enclosing block", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path that all executors can reach. It lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """A new path that all executors can reach. It lasts as long as the application or :func:`brief_scratch` block."""
+    parent = _block_folder.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def brief_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made in this block at its end, so that a long run does not pile them up."""
+    folder = scratch_folder(spark, "block")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -58,6 +75,12 @@ def has_data_files(spark: SparkSession, location: str) -> bool:
     return False
 
 
+def allows_accented_names(spark: SparkSession, folder: str) -> bool:
+    """Whether names under ``folder`` may go beyond ASCII. On a local disk, the JVM needs a UTF-8 locale for that."""
+    file_system, _ = _resolve(spark, folder)
+    return file_system.getUri().getScheme() != "file" or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

@@ -50,7 +50,9 @@ class GeocoderHealth(_StoredAggregate):
     ``forget_after``, such as ``"30 days"``, the state is bounded and rows later than that are ignored.
     """
 
-    schema = "hour_start timestamp, requests bigint, http_errors bigint, accepted bigint, late_rows bigint, hit_rate double"
+    schema = (
+        "hour_start timestamp, requests bigint, http_errors bigint, accepted bigint, late_rows bigint, hit_rate double"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
         super().__init__(spark, folder)

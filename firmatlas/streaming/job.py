@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from firmatlas.storage import session_settings
+from firmatlas.storage import brief_scratch, session_settings
 
 
 class StreamingJob(ABC):
@@ -39,7 +39,7 @@ class StreamingJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_and_tidy)
         )
         # State is never repartitioned, so Spark's fixed default of 200 partitions suits no cluster.
         name = "spark.sql.shuffle.partitions"
@@ -51,3 +51,7 @@ class StreamingJob(ABC):
         """Process all input that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with brief_scratch(self.spark):
+            self.write_batch(batch, batch_id)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.identifiers import full_cnpj
-from firmatlas.geocoding.cascade import municipal_rows
-from firmatlas.geocoding.incremental import StandingPoints
+from firmatlas.geocoding.cascade import municipal_rows, place_selection
 from firmatlas.ingest.listing import with_kind
 from firmatlas.ingest.store import RegistryStore
 from firmatlas.operators.lookup import lookup
@@ -46,25 +45,27 @@ class ArchiveIngest(StreamingJob):
 
 
 class EstablishmentGeocoder(StreamingJob):
-    """Geocodes active establishments as they arrive, and appends them to a table by month."""
+    """Geocodes active establishments against municipal ``points`` as they arrive, into a table by month."""
 
     schema = (
         "snapshot_month string, cnpj string, uf string, municipio string, cep string, numero string, "
         "stage string, latitude double, longitude double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, points: StandingPoints) -> None:
+    def __init__(self, spark: SparkSession, folder: str, points: DataFrame) -> None:
         super().__init__(spark, folder)
         self.points = points
         self.table_path = f"{self.folder}/geocoded"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Keep and clean the active rows. Only the columns selected here are read from the files."""
-        return municipal_rows(active(stream)).select("snapshot_month", "cnpj", "uf", "municipio", "siafi", "cep", "numero")
+        return municipal_rows(active(stream)).select(
+            "snapshot_month", "cnpj", "uf", "municipio", "siafi", "cep", "numero"
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Each batch has its own subfolder in each month, which a repeat replaces."""
-        placed = self.points.place(materialize(batch, "arrived-rows")).drop("siafi")
+        placed = place_selection(batch, self.points).drop("siafi")
         write_partitions(placed.withColumn("batch", F.lit(batch_id)), self.table_path, ["snapshot_month", "batch"])
 
     def result(self) -> DataFrame:
@@ -94,7 +95,9 @@ class Watchlist(StreamingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Reduce each row to a sighting of a tax ID."""
-        return stream.select(full_cnpj().alias("cnpj"), F.col("snapshot_month").alias("month"), is_active().alias("was_active"))
+        return stream.select(
+            full_cnpj().alias("cnpj"), F.col("snapshot_month").alias("month"), is_active().alias("was_active")
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's sightings of listed IDs with what the table held of those IDs before it."""
@@ -111,7 +114,9 @@ class Watchlist(StreamingJob):
         )
         changes = F.filter(
             "seen_in",
-            lambda month, index: F.array_contains("active_in", month) != F.array_contains("active_in", F.get("seen_in", index - 1)),
+            lambda month, index: F.array_contains("active_in", month) != F.array_contains(
+                "active_in", F.get("seen_in", index - 1)
+            ),
         )
         status = merged.select(
             "cnpj",

@@ -120,7 +120,9 @@ def hit(latitude: float, longitude: float) -> str:
 def csv_text(rows: Sequence[dict]) -> str:
     """Establishments or companies as the publisher writes them."""
     layout = COMPANY_COLUMNS if rows and "razao_social" in rows[0] else RAW_ESTABLISHMENT_COLUMNS
-    return "".join(";".join('"' + (row.get(name) or "").replace('"', '""') + '"' for name in layout) + "\n" for row in rows)
+    return "".join(
+        ";".join('"' + (row.get(name) or "").replace('"', '""') + '"' for name in layout) + "\n" for row in rows
+    )
 
 
 def zipped(*members: str, compression: int = zipfile.ZIP_DEFLATED) -> bytes:
@@ -148,13 +150,73 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     pick = draw.choice
     months = ["2025-09", "2025-11", "2025-12", "2026-01"]
     roots = [*range(1, 40), "7", "12", "123456789", "1.2", "", None]
-    numbers = ["5", "7", "007", "10", "Nº 10", "15", "20", "12-14", "0", "000", "9000", "70000", "9" * 22, "S/N", "", None]
-    postcodes = ["01001010", "1001010", "01001-010", "79002000", "79002000", "79002010", "010010109", "SEM CEP", "", None]
-    streets = ["DAS FLORES", "das  flores\xa0", "DAS FLORE", "DOS FLORES", "SÃO JOÃO", "SAO JOAO", "SAO JOAOS", "A", " ", None]
-    names = ["PADARIA ESTRELA", "Padaria  Estrela", "PADARIA ESTRELAS", "AÇAÍ 1º", "ACAI 1O", "AAA", "AAAA", "AB", "\t", None]
+    numbers = [
+        "5",
+        "7",
+        "007",
+        "10",
+        "Nº 10",
+        "15",
+        "20",
+        "12-14",
+        "0",
+        "000",
+        "9000",
+        "70000",
+        "9" * 22,
+        "S/N",
+        "",
+        None,
+    ]
+    postcodes = [
+        "01001010",
+        "1001010",
+        "01001-010",
+        "79002000",
+        "79002000",
+        "79002010",
+        "010010109",
+        "SEM CEP",
+        "",
+        None,
+    ]
+    streets = [
+        "DAS FLORES",
+        "das  flores\xa0",
+        "DAS FLORE",
+        "DOS FLORES",
+        "SÃO JOÃO",
+        "SAO JOAO",
+        "SAO JOAOS",
+        "A",
+        " ",
+        None,
+    ]
+    names = [
+        "PADARIA ESTRELA",
+        "Padaria  Estrela",
+        "PADARIA ESTRELAS",
+        "AÇAÍ 1º",
+        "ACAI 1O",
+        "AAA",
+        "AAAA",
+        "AB",
+        "\t",
+        None,
+    ]
     legal_names = ["AÇO FORTE LTDA", "ACO FORTE LTDA", "ACO FORT LTDA", "AÇO NORTE LTDA", "B", 'C; "D"', " ", None]
-    texts = [f"RUA DAS FLORES {tail}Brasil" for tail in ("MS ", "10 MS ", "7 SP ", "")] + ["PADARIA ESTRELA", "AAA", "AB"]
-    bodies = [hit(-20.5003, -54.5007), hit(-20.501, -54.5), hit(-95, -54), hit(2.8, -60.7), "[]", "<html>", '{"lat":-1}', None]
+    texts = [f"RUA DAS FLORES {tail}Brasil" for tail in ("MS ", "10 MS ", "7 SP ", "")]
+    texts += ["PADARIA ESTRELA", "AAA", "AB"]
+    bodies = [
+        hit(-20.5003, -54.5007),
+        hit(-20.501, -54.5),
+        hit(-95, -54),
+        hit(2.8, -60.7),
+        "[]",
+        "<html>",
+        '{"lat":-1}',
+        None,
+    ]
 
     def coordinate(near: float) -> str | None:
         odd = [None, "", "N/D", "-20,5", "1e1", "0", "95.5", "+2.75", " -20.5"]
@@ -178,7 +240,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
             municipio=pick(["0900", "0900", "900", "00900", "0901", "0902", "0903", "9999", "N/D", "900\n", "", None]),
             ddd1=pick(["67", "(67)", "6", "", None]),
             telefone_1=pick(["0000-0000", None, str(draw.randrange(150))]),
-            email=pick([None, " ", f"Conta{draw.randrange(200)}@firma.example ", f"conta{draw.randrange(200)}@firma.example"]),
+            email=pick(
+                [None, " ", f"Conta{draw.randrange(200)}@firma.example ", f"conta{draw.randrange(200)}@firma.example"]
+            ),
             snapshot_month=pick([*months, months[-1]]),
             archive_name=pick(["Estabelecimentos0.zip", "ESTABELECIMENTOS1.ZIP"]),
         )
@@ -209,7 +273,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     ]
     entries = [*map(cnpj, range(1, 45, 2)), "00.000.002/0002-00", "CNPJ", "1000100", cnpj(4) + ".0", cnpj(90), None]
     replies = [
-        reply(pick(texts), pick(bodies), pick([200, 200, 429, None]), pick([0, 1, 59, 60, 600]), pick([0, 10, 11, 7000]))
+        reply(
+            pick(texts), pick(bodies), pick([200, 200, 429, None]), pick([0, 1, 59, 60, 600]), pick([0, 10, 11, 7000])
+        )
         for _ in range(40)
     ]
     archives = [
@@ -220,7 +286,15 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         archive("Empresas0.zip", companies[:5], month="2025-10"),
         archive("Socios0.zip", zipped("1;2\n")),
     ]
-    listed = ["2026-02/", "2025-13/", "x2026-03/", "old/2026-02/", "2026-04", "2026-02/EmpreEstabele.zip", "2026-02/a/Empre.zip"]
+    listed = [
+        "2026-02/",
+        "2025-13/",
+        "x2026-03/",
+        "old/2026-02/",
+        "2026-04",
+        "2026-02/EmpreEstabele.zip",
+        "2026-02/a/Empre.zip",
+    ]
     listed += ["2025-13/Estabele.txt", "2025-09/empresas.ZIP", "2026-02/Estabelecimentos2.zip", "2026-02/Empresas0.zip"]
     return {
         "establishments": establishments + establishments[:60] + unmapped_state,
@@ -243,10 +317,23 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "municipality_requests": [
             {"ibge": 5000000 + code, "uf": uf}
-            for code, uf in [(1, "SP"), (1, "ms"), (2, "MS"), (2, "MS"), (3, "sp"), (4, "AC"), (5, "MS"), (6, "MS"), (7, "MS")]
+            for code, uf in [
+                (1, "SP"),
+                (1, "ms"),
+                (2, "MS"),
+                (2, "MS"),
+                (3, "sp"),
+                (4, "AC"),
+                (5, "MS"),
+                (6, "MS"),
+                (7, "MS"),
+            ]
         ],
         "cnpj_list": [{"raw_value": pick(entries), "company_name": None} for _ in range(60)]
-        + [{"raw_value": "?", "company_name": name} for name in ["aço  forte ltda", "ACO MORTE LTDA", "X", "NENHUMA", " "]],
+        + [
+            {"raw_value": "?", "company_name": name}
+            for name in ["aço  forte ltda", "ACO MORTE LTDA", "X", "NENHUMA", " "]
+        ],
         "geocoder_responses": replies + replies[:8],
     }
 

@@ -44,7 +44,8 @@ def test_gap_quantiles_have_nearly_the_right_rank(spark, folder):
 
 
 def test_business_centres_are_nearly_the_best(spark, folder):
-    query = "SELECT padded_municipio, list([latitude, longitude]) FROM geocoded WHERE is_latest AND in_range GROUP BY ALL"
+    query = """SELECT padded_municipio, list([latitude, longitude]) FROM geocoded
+               WHERE is_latest AND in_range GROUP BY ALL"""
     located = dict(sql_rows(folder, with_shared_tables(query)))
     centres = spatial.municipality_business_centre(spark, folder).collect()
     assert sorted(row.municipio for row in centres) == sorted(located)
@@ -67,5 +68,7 @@ def test_territories_cover_every_site_and_are_stable(spark, folder):
     for members in states.values():
         centres = {territory: centre for _, territory, centre in members}
         assert sorted(centres) == list(range(1, min(8, len({place for place, _, _ in members})) + 1))
-        strays = sum(min(math.dist(place, c) for c in centres.values()) < math.dist(place, own) for place, _, own in members)
+        strays = sum(
+            min(math.dist(place, c) for c in centres.values()) < math.dist(place, own) for place, _, own in members
+        )
         assert strays <= 0.02 * len(members)

@@ -15,7 +15,19 @@ from firmatlas.plans.sql import statement
 from firmatlas.schemas import COMPANIES, COMPANY_COLUMNS, ESTABLISHMENTS, GEOCODED_COLUMNS
 from firmatlas.sources.tables import Tables
 from tests.comparison import assert_same_rows, sql_rows
-from tests.tables import NEXT_TOWN, TOWN, archive, cnpj, company, csv_text, establishment, point, table, write_tables, zipped
+from tests.tables import (
+    NEXT_TOWN,
+    TOWN,
+    archive,
+    cnpj,
+    company,
+    csv_text,
+    establishment,
+    point,
+    table,
+    write_tables,
+    zipped,
+)
 
 TOWN_FOLDER, NEXT_TOWN_FOLDER = "label=ESTAB_SÃO_JOÃO-SUL_5000001", "label=ESTAB_VILA_NOVA_5000002"
 
@@ -43,10 +55,13 @@ def test_municipality_extract_replaces_only_what_is_requested(spark, tmp_path, c
 
     folder = tmp_path / "out" / "municipio"
     assert second.select("ibge", "latitude").collect() == [(5000001, -1.0)] * 3
-    assert {name: len(pq.read_table(folder / name)) for name in subfolders(folder)} == {TOWN_FOLDER: 3, NEXT_TOWN_FOLDER: 1}
+    sizes = {name: len(pq.read_table(folder / name)) for name in subfolders(folder)}
+    assert sizes == {TOWN_FOLDER: 3, NEXT_TOWN_FOLDER: 1}
     written = pq.read_metadata(next((folder / TOWN_FOLDER).glob("*.parquet")))
     assert (tuple(written.schema.names), written.row_group(0).column(0).compression) == (GEOCODED_COLUMNS, "SNAPPY")
-    for message in ("Unknown IBGE codes: 42", "no point file: AC 5000002", "ESTAB_DESERTA", "0 by exact number, 3 with nearest"):
+    for message in (
+        "Unknown IBGE codes: 42", "no point file: AC 5000002", "ESTAB_DESERTA", "0 by exact number, 3 with nearest"
+    ):
         assert message in caplog.text
 
 
@@ -60,7 +75,9 @@ def test_split_leaves_nothing_of_the_last_one(spark, tmp_path):
 
 
 def test_extracts_without_matches_keep_their_columns(spark, tmp_path):
-    tables = write_tables(tmp_path / "in", establishments=[establishment(1)], companies=[company(1)], cnpj_list=[{"raw_value": cnpj(2)}])
+    tables = write_tables(
+        tmp_path / "in", establishments=[establishment(1)], companies=[company(1)], cnpj_list=[{"raw_value": cnpj(2)}]
+    )
     out = tmp_path / "out"
     assert extraction.extract_establishments_by_cnpj(spark, tables, str(out)).isEmpty()
     assert extraction.extract_companies_by_cnpj(spark, tables, str(out)).isEmpty()
@@ -81,7 +98,9 @@ def test_monthly_run_equals_the_extracts_of_its_registry_and_can_be_repeated(spa
     first = extraction.monthly_run(spark, awkward_dir, str(tmp_path / "base")).collect()
     second = extraction.monthly_run(spark, awkward_dir, str(tmp_path / "base")).collect()
 
-    converted = shutil.copytree(awkward_dir, tmp_path / "converted", ignore=shutil.ignore_patterns("establishments.*", "companies.*"))
+    converted = shutil.copytree(
+        awkward_dir, tmp_path / "converted", ignore=shutil.ignore_patterns("establishments.*", "companies.*")
+    )
     for name, kind in [("establishments", ESTABLISHMENTS), ("companies", COMPANIES)]:
         RegistryStore(spark, str(tmp_path / "base")).read(kind, "2026-02").write.parquet(f"{converted}/{name}.parquet")
     expected = sql_rows(
@@ -113,7 +132,9 @@ def test_monthly_run_converts_only_what_its_outputs_need(spark, tmp_path):
 
 def test_command_line_runs_a_month_from_folders_of_files(spark, tmp_path, capsys):
     (tmp_path / "zips" / "2026-02").mkdir(parents=True)
-    (tmp_path / "zips" / "2026-02" / "Estabelecimentos0.zip").write_bytes(zipped(csv_text([establishment(1), establishment(2)])))
+    (tmp_path / "zips" / "2026-02" / "Estabelecimentos0.zip").write_bytes(
+        zipped(csv_text([establishment(1), establishment(2)]))
+    )
     (tmp_path / "codes.csv").write_bytes("a;b;c;d\n0900;5000001;SÃO JOÃO/SUL;MS\n".encode("latin-1"))
     (tmp_path / "ids.csv").write_text(cnpj(2))
     pq.write_table(pa.Table.from_pylist([point("10", -20.5, -54.5)]), tmp_path / "coord_MS.parquet")

@@ -23,10 +23,6 @@ CASES = {
     "amount": (text.registry_amount, {"5000,25": Decimal("5000.25"), "5000": None, "1" * 17 + ",00": None}),
     "house_number": (address.plain_house_number, {"Nº 0120": "120", "000": "0", "S/N": None}),
     "activities": (identifiers.activity_codes, {"47, 1 ,x,47,12345678": ["0000001", "0000047"], "": [], None: []}),
-    "check_digits": (
-        identifiers.has_right_check_digits,
-        {"11222333000181": True, "11222333000180": False, "11222333000171": False, "00000000000000": True},
-    ),
     "label": (lambda name: address.municipality_label(name, F.lit(51)), {"São João/Sul": "ESTAB_São_João-Sul_51"}),
 }
 
@@ -41,7 +37,17 @@ def test_function_of_one_text(spark, name):
 def test_tax_id_is_padded_never_cut_and_null_with_a_missing_part(spark):
     parts = [("1", "1", "9"), ("123456789", "0001", "91"), ("1", None, "91")]
     rows = frame(spark, "cnpj_basico string, cnpj_ordem string, cnpj_dv string", parts)
-    assert [row[0] for row in rows.select(identifiers.full_cnpj()).collect()] == ["00000001000109", "123456789000191", None]
+    assert [row[0] for row in rows.select(identifiers.full_cnpj()).collect()] == [
+        "00000001000109",
+        "123456789000191",
+        None,
+    ]
+
+
+def test_both_check_digits_must_be_right(spark):
+    expected = {11222333000181: True, 11222333000180: False, 11222333000171: False, 0: True}
+    numbers = frame(spark, "number long", [(number,) for number in expected])
+    assert dict(numbers.select("number", identifiers.has_right_check_digits("number")).collect()) == expected
 
 
 def test_address_text_leaves_out_blank_parts(spark):
@@ -51,7 +57,13 @@ def test_address_text_leaves_out_blank_parts(spark):
 
 
 def test_distances_on_the_globe(spark):
-    pairs = [(0.0, 0.0, 0.0, 1.0), (0.0, 179.5, 0.0, -179.5), (8.0, 0.0, -8.0, 180.0), (5.0, 5.0, 5.0, 5.0), (None, None, 1.0, 1.0)]
+    pairs = [
+        (0.0, 0.0, 0.0, 1.0),
+        (0.0, 179.5, 0.0, -179.5),
+        (8.0, 0.0, -8.0, 180.0),
+        (5.0, 5.0, 5.0, 5.0),
+        (None, None, 1.0, 1.0),
+    ]
     rows = frame(spark, "a double, b double, c double, d double", pairs)
     found = [row[0] for row in rows.select(metres(position("a", "b"), position("c", "d"))).collect()]
     assert found == [pytest.approx(111_194.93), pytest.approx(111_194.93), pytest.approx(20_015_086.8), 0, None]

@@ -67,9 +67,18 @@ def test_state_pools_include_neighbours_and_skip_uncovered_rows(spark, caplog):
         establishment(4, uf=" MS", municipio="9999", numero="99"),
         *(establishment(5, uf=uf, numero="Nº 1") for uf in ("EX", "AC", None)),
     ]
-    points = [point("10", -1, -41), point("14", -2, -42, cod_municipio=NEXT_TOWN["ibge"]), point("99", -3, -43, cod_municipio=None)]
+    points = [
+        point("10", -1, -41),
+        point("14", -2, -42, cod_municipio=NEXT_TOWN["ibge"]),
+        point("99", -3, -43, cod_municipio=None),
+    ]
     placed = geocode_by_state(*inputs(spark, rows, points)).select("cnpj", "numero", "stage", "latitude")
-    expected = [(cnpj(1), "14", "exact", -2.0), (cnpj(2), "", "none", None), (cnpj(3), "14", "nearest", -1.0), (cnpj(4), "99", "exact", -3.0)]
+    expected = [
+        (cnpj(1), "14", "exact", -2.0),
+        (cnpj(2), "", "none", None),
+        (cnpj(3), "14", "nearest", -1.0),
+        (cnpj(4), "99", "exact", -3.0),
+    ]
     assert_same_rows(placed.collect(), expected + [(None, "Nº 1", "skipped", None)] * 3)
     assert caplog.messages[-1].endswith(": AC")
 
@@ -81,9 +90,23 @@ def test_replies_are_parsed_strictly(spark):
         "accepted": [f"[{good}]", f' [\n{good} , 3, "x"] ', '[{"lon":-0.2e1,"x":1,"x":[],"lat":-15E-1}]'],
         "empty": ["[]", " [ ]\n"],
         "rejected": [hit(2.8, -60), hit(0, -60), hit(-1, 0.0)],
-        "malformed": [None, "", "oops", good, f"[{good}", f"[{good}] x", f"[{good}]]", f"[{good}],1", f"[{good},]", "[] []"]
+        "malformed": [
+            None,
+            "",
+            "oops",
+            good,
+            f"[{good}",
+            f"[{good}] x",
+            f"[{good}]]",
+            f"[{good}],1",
+            f"[{good},]",
+            "[] []",
+        ]
         + [f"[[{good}]]", f"[{{}},{good}]", "[null]", f"[{good}]".replace('"', "'"), '["{\\"lat\\":-1,\\"lon\\":-1}"]']
-        + [f'[{{"lat":{value},"lon":-2}}]' for value in ('"-1e1"', '"-1,5"', "true", "null", "NaN", "[-1]", '"NaN"', "-01")],
+        + [
+            f'[{{"lat":{value},"lon":-2}}]'
+            for value in ('"-1e1"', '"-1,5"', "true", "null", "NaN", "[-1]", '"NaN"', "-01")
+        ],
     }
     replies = [reply(outcome, body) for outcome, bodies in outcomes.items() for body in bodies]
     replies += [reply("http_error", f"[{good}]", status) for status in (None, 429)]
@@ -98,7 +121,10 @@ def test_acceptance_can_be_widened_to_the_north(spark):
 
 
 def test_fallback_tries_address_then_name_and_never_overwrites(spark):
-    rows = [establishment(root, nome_fantasia=" PADARIA ", numero="10", cep=None, logradouro=street) for root, street in enumerate("AB")]
+    rows = [
+        establishment(root, nome_fantasia=" PADARIA ", numero="10", cep=None, logradouro=street)
+        for root, street in enumerate("AB")
+    ]
     rows += [establishment(2, nome_fantasia="PADARIA"), establishment(3, nome_fantasia="padaria", cep=None)]
     replies = [
         reply("RUA A 10 MS Brasil", hit(-9, -9)),
@@ -114,7 +140,8 @@ def test_fallback_tries_address_then_name_and_never_overwrites(spark):
 
 
 def test_coverage_of_nothing_is_a_total_of_zero(spark):
-    assert coverage_by_state(frame(spark, "uf string, stage string", [])).collect() == [("total", None, 0, 0, 0, 0, 0.0)]
+    coverage = coverage_by_state(frame(spark, "uf string, stage string", []))
+    assert coverage.collect() == [("total", None, 0, 0, 0, 0, 0.0)]
 
 
 def test_merging_resumes_and_geocodes_only_what_changed(spark, tmp_path, caplog):

@@ -31,10 +31,13 @@ def identities(spark):
         establishment(7, nome_fantasia="BAR VELHO", numero="7", ddd1="67", telefone_1="37777777", **DECEMBER),
         establishment(7, nome_fantasia="BAR VELHO", numero="7", situacao_cadastral="08"),
         establishment(8, nome_fantasia="BISTRÔ", numero="7", ddd1="67", telefone_1="3777-7777"),
+        # Registered twice in one street, once without a house number.
+        establishment(9, nome_fantasia="LANCHONETE TUCANO", numero="9", **DECEMBER),
+        establishment(10, nome_fantasia="LANCHONETE TUKANO", numero="S/N"),
         # Strangers who share an office block and a bookkeeper, a common name, or nearly a name.
         *(establishment(root, nome_fantasia="****", numero="20", **BOOKKEEPER, **DECEMBER) for root in (20, 21)),
         establishment(22, numero="20", **BOOKKEEPER),
-        *(establishment(root, nome_fantasia="BAZAR", numero=str(root)) for root in (23, 24)),
+        *(establishment(root, nome_fantasia="BAZAR", numero=str(root), **BOOKKEEPER) for root in range(40, 44)),
         *(establishment(root, nome_fantasia=f"QUIOSQUE {root}", numero="25") for root in (25, 26)),
         *(establishment(root, nome_fantasia=name, numero="27") for root, name in [(27, "BAR A"), (28, "BAR B")]),
         # Two shops of one chain.
@@ -48,7 +51,13 @@ def identities(spark):
 
 @pytest.mark.parametrize(
     ("first", "second", "current", "rule"),
-    [(1, 2, 1, "trade_name_at_address"), (3, 4, 4, "legal_name_at_address"), (5, 6, 6, "name_and_contact"), (7, 8, 8, "handover")],
+    [
+        (1, 2, 1, "trade_name_at_address"),
+        (3, 4, 4, "legal_name_at_address"),
+        (5, 6, 6, "name_and_contact"),
+        (7, 8, 8, "handover"),
+        (9, 10, 10, "trade_name_at_address"),
+    ],
 )
 def test_two_agreeing_facts_make_one_business(identities, first, second, current, rule):
     for root in (first, second):
@@ -58,7 +67,7 @@ def test_two_agreeing_facts_make_one_business(identities, first, second, current
 
 def test_one_shared_fact_does_not(identities):
     strangers = [row for row in identities.values() if row.cnpj >= cnpj(20)]
-    assert len(strangers) == 11
+    assert len(strangers) == 13
     assert all((row.business_id, row.tax_ids, row.evidence) == (row.cnpj, 1, None) for row in strangers)
 
 

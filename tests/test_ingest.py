@@ -45,7 +45,9 @@ def stored_files(folder):
 
 
 def test_raw_scans_match_pythons_readers(spark, sample_dir, sample_archives, caplog):
-    assert_same_rows(ingestion.scan_registry_archives(spark, sample_dir).collect(), raw_rows(sample_archives, ESTABLISHMENTS))
+    assert_same_rows(
+        ingestion.scan_registry_archives(spark, sample_dir).collect(), raw_rows(sample_archives, ESTABLISHMENTS)
+    )
     assert_same_rows(steps.scan_zip_csv(spark, sample_dir).collect(), raw_rows(sample_archives, COMPANIES))
     assert all(name in caplog.text for _, name, _, members in sample_archives if members is None)
 
@@ -59,7 +61,10 @@ def test_latest_month_is_stored_with_active_establishments_only(spark, sample_di
     assert_same_rows(ingestion.ingest_companies(spark, sample_dir).collect(), companies)
 
     origins = [row[-1] for row in establishments + companies]
-    statuses = [(month, name, kind, "failed" if found is None else "converted", origins.count(name)) for month, name, kind, found in latest]
+    statuses = [
+        (month, name, kind, "failed" if found is None else "converted", origins.count(name))
+        for month, name, kind, found in latest
+    ]
     assert_same_rows(ingestion.ingest_snapshot(spark, sample_dir).collect(), statuses)
 
 
@@ -79,7 +84,9 @@ def test_audit_counts_irregular_records(spark, sample_dir, sample_archives):
 
 
 def test_second_run_skips_converted_retries_failed_and_takes_new(spark, tmp_path):
-    sound = archive("Estabelecimentos0.zip", [establishment(1), establishment(1), establishment(2, situacao_cadastral="2")])
+    sound = archive(
+        "Estabelecimentos0.zip", [establishment(1), establishment(1), establishment(2, situacao_cadastral="2")]
+    )
     empty, hopeless = archive("Empresas0.zip", zipped("")), archive("Empresas1.zip", b"made-up junk")
     refetched = archive("Estabelecimentos1.zip", [establishment(3)])
     cut = refetched | {"zip_bytes": refetched["zip_bytes"][:40]}
@@ -116,7 +123,12 @@ def test_rows_of_a_stopped_run_stay_hidden_and_are_replaced(spark, tmp_path):
 
 
 def test_archives_are_streamed_from_a_folder(spark, tmp_path):
-    files = {"2026-01/Empresas0.zip": 1, "2026-02/Empresas 100%.ZIP": 2, "2026-02/old/Empresas0.zip": 3, "2026-02/Socios.zip": 4}
+    files = {
+        "2026-01/Empresas0.zip": 1,
+        "2026-02/Empresas 100%.ZIP": 2,
+        "2026-02/old/Empresas0.zip": 3,
+        "2026-02/Socios.zip": 4,
+    }
     for name, root in files.items():
         path = tmp_path / "landing zone" / name
         path.parent.mkdir(parents=True, exist_ok=True)

@@ -13,7 +13,7 @@ from firmatlas.plans import prediction
 from firmatlas.plans.sql import with_shared_tables
 from firmatlas.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import cnpj, establishment, table
+from tests.tables import cnpj, establishment, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,8 @@ def large_dir():
 def test_activity_is_predicted_far_better_than_by_the_commonest(spark, large_dir):
     rows = prediction.predict_activity_from_name(spark, large_dir).toPandas()
     held_out = rows[rows.data_split == "test"]
-    assert (held_out.division == held_out.predicted_division).mean() >= 2 * held_out.division.value_counts(normalize=True).max()
+    accuracy = (held_out.division == held_out.predicted_division).mean()
+    assert accuracy >= 2 * held_out.division.value_counts(normalize=True).max()
     assert set(rows.predicted_division) <= set(rows[rows.data_split == "train"].division)
 
 
@@ -36,7 +37,13 @@ def test_activity_ignores_the_labels_of_held_out_rows(spark):
     rows += [establishment(root, nome_fantasia=f"PADARIA {root}", cnae_principal="9999999") for root in (10, 15, 20)]
     rows.append(establishment(25, nome_fantasia="***", cnae_principal="9999999"))
     found = {row.cnpj: row[3:] for row in predict_divisions(table(spark, "establishments", rows)).collect()}
-    assert [found.get(cnpj(root)) for root in (1, 7, 8, 10, 25)] == [("train", "10"), ("unlabelled", "10"), None, ("test", "10"), ("test", "56")]
+    assert [found.get(cnpj(root)) for root in (1, 7, 8, 10, 25)] == [
+        ("train", "10"),
+        ("unlabelled", "10"),
+        None,
+        ("test", "10"),
+        ("test", "56"),
+    ]
 
 
 def test_closure_risk_ranks_drop_outs_higher_and_is_calibrated(spark, large_dir):
@@ -58,7 +65,23 @@ def test_closure_risk_does_not_depend_on_the_latest_month(spark, awkward_dir):
     is_earlier = F.col("snapshot_month") < "2026-01"
     all_closed = tables.establishments.withColumn("situacao_cadastral", F.when(is_earlier, F.col("situacao_cadastral")))
     rescored = backtest_closure_risk(all_closed, tables.companies.where(is_earlier))
-    assert dict(rescored.select("cnpj", "risk").collect()) == pytest.approx(dict(scored.select("cnpj", "risk").collect()))
+    assert dict(rescored.select("cnpj", "risk").collect()) == pytest.approx(
+        dict(scored.select("cnpj", "risk").collect())
+    )
+
+
+def test_forecast_carries_past_drop_outs_over_to_current_establishments(spark, tmp_path):
+    bars, clinics = range(100), range(100, 200)
+
+    def month(name, roots):
+        codes = {root: "5611204" if root in bars else "8630503" for root in roots}
+        return [establishment(root, cnae_principal=code, snapshot_month=name) for root, code in codes.items()]
+
+    survivors = [*bars[60:], *clinics[5:]]
+    folder = write_tables(tmp_path, establishments=month("2025-12", range(200)) + month("2026-01", survivors))
+    risks = dict(prediction.forecast_closure(spark, folder).collect())
+    assert sorted(risks) == list(map(cnpj, survivors))
+    assert risks[cnpj(bars[-1])] > 2 * risks[cnpj(clinics[-1])]
 
 
 def test_closure_risk_with_little_history(spark):
@@ -84,7 +107,9 @@ def test_error_radius_covers_nine_in_ten_and_beats_a_constant(spark, large_dir):
 
 def test_error_radius_ignores_the_errors_of_held_out_rows(spark, awkward_dir):
     scored = prediction.predict_geocode_error(spark, awkward_dir)
-    assert_matches_sql(scored.drop("data_split", "radius_m"), awkward_dir, with_shared_tables("SELECT * FROM holdout_errors"))
+    assert_matches_sql(
+        scored.drop("data_split", "radius_m"), awkward_dir, with_shared_tables("SELECT * FROM holdout_errors")
+    )
     assert scored.where("radius_m IS NULL OR radius_m < 0").isEmpty()
 
     spoiled = scored.withColumn("error_m", F.when(F.col("data_split") == "test", 1e6).otherwise(F.col("error_m")))

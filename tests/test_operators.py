@@ -39,16 +39,24 @@ def test_lookup_refuses_keys_whose_hashes_would_differ(spark):
 def test_neighbours_match_brute_force(spark, draw, strict, block_width):
     values = [*map(float, range(-20, 60)), 1e6, 1e22, 1e300]
     entries = [
-        (number, draw.choice("aaaaaabbc" + "defghijk"[number % 8]), draw.choice(values), draw.choice([None, None, None, 1, 2]))
+        (
+            number,
+            draw.choice("aaaaaabbc" + "defghijk"[number % 8]),
+            draw.choice(values),
+            draw.choice([None, None, None, 1, 2]),
+        )
         for number in range(500)
     ]
-    rows = frame(spark, "id int, key string, value double, point int", entries).withColumn("wanted", F.col("id") % 4 > 0)
+    rows = frame(spark, "id int, key string, value double, point int", entries)
+    rows = rows.withColumn("wanted", F.col("id") % 4 > 0)
     found = with_neighbours(rows, ["key"], strict, block_width).select("id", "below", "above", closer_neighbour())
 
     expected = {}
     for number, key, value, _ in entries:
         points = [(v, p) for _, k, v, p in entries if k == key and p is not None and not (strict and v == value)]
-        below = min((point for point in points if point[0] <= value), key=lambda point: (-point[0], point[1]), default=None)
+        below = min(
+            (point for point in points if point[0] <= value), key=lambda point: (-point[0], point[1]), default=None
+        )
         above = min((point for point in points if point[0] >= value), default=None)
         closer = min(points, key=lambda point: (abs(point[0] - value), -point[0], point[1]), default=None)
         if number % 4:
@@ -58,7 +66,10 @@ def test_neighbours_match_brute_force(spark, draw, strict, block_width):
 
 @pytest.mark.parametrize("accuracy", [30, 10_000])
 def test_quantiles_are_exact_for_groups_of_every_size(spark, draw, accuracy):
-    groups = {size: [draw.choice([0.5, draw.random(), draw.random()]) for _ in range(size)] for size in [*range(1, 72), 3333, 20_000]}
+    groups = {
+        size: [draw.choice([0.5, draw.random(), draw.random()]) for _ in range(size)]
+        for size in [*range(1, 72), 3333, 20_000]
+    }
     rows = frame(spark, "key int, value double", [(key, value) for key, values in groups.items() for value in values])
     wanted = {"median": Quantile("value", 0.5), "p90": Quantile("value", 0.9), "p10": Quantile("value", 0.1)}
     found = exact_quantiles(rows.repartition(5), ["key"], wanted, F.max("value").alias("largest"), accuracy=accuracy)
@@ -84,23 +95,29 @@ def scattered_positions(draw, count):
 
 @pytest.mark.parametrize("capacity", [12, 1000])
 def test_sums_within_a_radius_match_brute_force(spark, draw, capacity):
-    probes, targets = scattered_positions(draw, 150), [(place, draw.randint(1, 3)) for place in scattered_positions(draw, 600)]
-    found = sum_within(
-        frame(spark, POSITION, [(place,) for place in probes]), frame(spark, f"{POSITION}, n int", targets), ["n"], 200, capacity
-    )
+    probes, targets = scattered_positions(draw, 150), [
+        (place, draw.randint(1, 3)) for place in scattered_positions(draw, 600)
+    ]
+    probe_rows = frame(spark, POSITION, [(place,) for place in probes])
+    found = sum_within(probe_rows, frame(spark, f"{POSITION}, n int", targets), ["n"], 200, capacity)
     expected = {probe: sum(n for place, n in targets if great_circle(probe, place) <= 200) for probe in probes}
     assert {tuple(row.position): row.n for row in found.collect()} == {probe: n for probe, n in expected.items() if n}
 
 
 @pytest.mark.parametrize(("capacity", "owner"), [(12, "owner"), (12, None), (1000, "owner")])
 def test_nearest_targets_match_brute_force(spark, draw, capacity, owner):
-    places = [(place, draw.choice("xy"), draw.choice("aaaabc"), number) for number, place in enumerate(scattered_positions(draw, 600))]
+    places = [
+        (place, draw.choice("xy"), draw.choice("aaaabc"), number)
+        for number, place in enumerate(scattered_positions(draw, 600))
+    ]
     rows = frame(spark, f"{POSITION}, key string, owner string, target int", places)
     found = nearest_within(rows.where("target < 150"), rows.where("target >= 100"), 250, 3, ["key"], owner, capacity)
 
     expected = set()
     for probe, key, own, _ in places[:150]:
-        rivals = sorted((great_circle(probe, p), n) for p, k, o, n in places[100:] if k == key and not (owner and o == own))
+        rivals = sorted(
+            (great_circle(probe, p), n) for p, k, o, n in places[100:] if k == key and not (owner and o == own)
+        )
         ranked = enumerate((number for distance, number in rivals[:3] if distance <= 250), start=1)
         expected |= {(probe, key, owner and own, rank, number) for rank, number in ranked}
     actual = [(tuple(row.position), row.key, owner and row.owner, row.rank, row.target) for row in found.collect()]
@@ -112,11 +129,14 @@ def test_names_within_one_edit_match_brute_force(spark, draw):
         return [(draw.choice([1, 2]), "".join(draw.choices("ABº😀", k=draw.randint(1, 6)))) for _ in range(count)]
 
     typed, known = [*names(200), (1, "AB" * 300 + "C")], [*names(300), (1, "AB" * 300)]
-    found = closest_names(frame(spark, "key int, typed string", typed), frame(spark, "key int, known string", known), ["key"])
+    found = closest_names(
+        frame(spark, "key int, typed string", typed), frame(spark, "key int, known string", known), ["key"]
+    )
     expected = {
         (key, name, other, int(name != other))
         for (key, name), (other_key, other) in itertools.product(set(typed), set(known))
-        if key == other_key and abs(len(name) - len(other)) <= 1 and edit_distance(name, other) == ((key, name) not in known)
+        if key == other_key and abs(len(name) - len(other)) <= 1
+        if edit_distance(name, other) == ((key, name) not in known)
     }
     assert_same_rows(found.collect(), expected)
 
@@ -124,11 +144,18 @@ def test_names_within_one_edit_match_brute_force(spark, draw):
 @pytest.mark.parametrize(("threshold", "comparisons_per_row"), [(0.7, 32), (0.7, 0), (0.5, 1)])
 def test_similar_texts_match_brute_force(spark, draw, threshold, comparisons_per_row):
     stems = ["PADARIA ESTRELA", "PADARIA DO SOL", "BAR", "AAA", "😀😀 LOJA", ""]
-    texts = {(draw.choice("aab"), draw.choice(stems) + "".join(draw.choices("AB ", k=draw.randint(0, 6)))) for _ in range(400)}
-    found = similar_texts(frame(spark, "key string, text string", [*texts, *texts]), ["key"], threshold, comparisons_per_row)
+    texts = {
+        (draw.choice("aab"), draw.choice(stems) + "".join(draw.choices("AB ", k=draw.randint(0, 6))))
+        for _ in range(400)
+    }
+    found = similar_texts(
+        frame(spark, "key string, text string", [*texts, *texts]), ["key"], threshold, comparisons_per_row
+    )
 
     pieces = {text: {text[start : start + 3] for start in range(len(text) - 2)} for _, text in texts}
-    pairs = ((key, a, b) for (key, a), (other, b) in itertools.combinations(sorted(texts), 2) if key == other and pieces[a])
+    pairs = (
+        (key, a, b) for (key, a), (other, b) in itertools.combinations(sorted(texts), 2) if key == other and pieces[a]
+    )
     scored = [(key, a, b, len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b])) for key, a, b in pairs]
     assert_same_rows(found.collect(), [pair for pair in scored if pair[3] >= threshold])
 
@@ -148,6 +175,7 @@ def test_components_of_chains_stars_and_cycles(spark, draw, edges_per_chunk):
 
 
 def test_geometric_medians_are_within_tolerance(spark, draw):
+    town = [(draw.gauss(-20, 0.01), draw.gauss(-54, 0.01)) for _ in range(3000)]
     groups = {
         "one position": [(0.1, 0.7)] * 3,
         "two positions": [(0.0, 0.0), (1.0, 1.0)],
@@ -155,14 +183,18 @@ def test_geometric_medians_are_within_tolerance(spark, draw):
         "triangle": [(0.0, 0.0), (0.0, 1.0), (0.8, 0.5)],
         "heavy corner": [(0.0, 0.0)] * 14 + [(1.0, 0.0)] * 10 + [(0.0, 1.0)] * 10,
         "street": [(step / 1000, step / 500 + draw.gauss(0, 1e-7)) for step in range(200)],
-        "town with strays": [(draw.gauss(-20, 0.01), draw.gauss(-54, 0.01)) for _ in range(3000)] + [(0.0, 0.0), (20.0, 54.0)],
-        "tight villages": [(draw.gauss(y, 1e-3), draw.gauss(x, 1e-3)) for y, x in [(0, 0), (0, 0), (1, 0), (0, 1)] * 100],
+        "town with strays": [*town, (0.0, 0.0), (20.0, 54.0)],
+        "tight villages": [
+            (draw.gauss(y, 1e-3), draw.gauss(x, 1e-3)) for y, x in [(0, 0), (0, 0), (1, 0), (0, 1)] * 100
+        ],
     }
     rows = frame(spark, f"key string, {POSITION}", [(key, place) for key, places in groups.items() for place in places])
     found = {row.key: row for row in geometric_medians(rows, ["key"]).collect()}
     for key, places in groups.items():
         assert found[key].group_rows == len(places)
-        assert found[key].mean_distance == pytest.approx(np.mean([math.dist(place, found[key].centre) for place in places]))
+        assert found[key].mean_distance == pytest.approx(
+            np.mean([math.dist(place, found[key].centre) for place in places])
+        )
         assert found[key].mean_distance <= least_mean_distance(places) * 1.0005, key
     assert (found["one position"].centre, found["one position"].mean_distance) == ((0.1, 0.7), 0)
 
@@ -170,7 +202,9 @@ def test_geometric_medians_are_within_tolerance(spark, draw):
 def test_k_means_finds_planted_clusters_and_fills_every_cluster(spark, draw):
     towns = [(3.0 * step, step % 3) for step in range(8)]
     groups = {
-        "towns": [(draw.gauss(y, 0.01), draw.gauss(x, 0.01)) for size, (y, x) in enumerate(towns) for _ in range(2**size)],
+        "towns": [
+            (draw.gauss(y, 0.01), draw.gauss(x, 0.01)) for size, (y, x) in enumerate(towns) for _ in range(2**size)
+        ],
         "three positions": [(0.0, 0.0), (0.0, 1.0), (5.0, 5.0)] * 4,
         "specks far apart": [(y + step * 1e-6, 0.0) for y in (-60, 60) for step in range(12)],
         "even": [(draw.random(), draw.random()) for _ in range(3000)],
@@ -185,8 +219,13 @@ def test_k_means_finds_planted_clusters_and_fills_every_cluster(spark, draw):
         assert len(members) == len(places)
         assert sorted(centres) == list(range(1, min(8, len(set(places))) + 1))
         for cluster, centre in centres.items():
-            assert tuple(centre) == pytest.approx(np.mean([row.position for row in members if row.cluster == cluster], axis=0))
-        strays = sum(min(math.dist(row.position, c) for c in centres.values()) < math.dist(row.position, row.centre) for row in members)
+            assert tuple(centre) == pytest.approx(
+                np.mean([row.position for row in members if row.cluster == cluster], axis=0)
+            )
+        strays = sum(
+            min(math.dist(row.position, c) for c in centres.values()) < math.dist(row.position, row.centre)
+            for row in members
+        )
         assert strays <= 0.005 * len(members)
         costs[key] = np.mean([math.dist(row.position, row.centre) ** 2 for row in members])
     assert costs["towns"] < 2.5e-4

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firmatlas.operators.lookup import lookup
 from firmatlas.operators.ranking import first_per_group
 from firmatlas.plans import geocoding, registry
-from firmatlas.storage import materialize, scratch_folder, session_settings
+from firmatlas.storage import brief_scratch, has_data_files, materialize, scratch_folder, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -44,7 +44,12 @@ def test_first_rows_are_chosen_before_the_shuffle(spark, capsys):
 
 
 @pytest.mark.parametrize(
-    "job", [geocoding.geocode_nearest, geocoding.geocode_interpolated, registry.snapshot_changes, registry.activity_rollup]
+    "job", [
+        geocoding.geocode_nearest,
+        geocoding.geocode_interpolated,
+        registry.snapshot_changes,
+        registry.activity_rollup,
+    ]
 )
 def test_plan_stays_in_the_jvm_forms_no_pairs_and_prunes_its_scans(spark, sample_dir, capsys, job):
     plan = final_plan(job(spark, sample_dir), capsys)
@@ -64,6 +69,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_brief_scratch_removes_only_what_was_made_in_it(spark):
+    lasting = materialize(spark.range(3), "numbers").inputFiles()[0]
+    with brief_scratch(spark):
+        brief = materialize(spark.range(3), "numbers").inputFiles()[0]
+    assert has_data_files(spark, lasting) and not has_data_files(spark, brief)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -24,7 +24,8 @@ ODD_CSV = (
     '"06";"two\nlines";"nel\x85"\n07; padded ;\n#08;12" pipe;\\\n"09";"";"last"'
 )
 
-csv_fields = st.text('a;"\r\n\x85ç\\ ').map(lambda text: '"' + text.replace('"', '""') + '"') | st.text("aç\x85 \\", min_size=1)
+quoted_fields = st.text('a;"\r\n\x85ç\\ ').map(lambda text: '"' + text.replace('"', '""') + '"')
+csv_fields = quoted_fields | st.text("aç\x85 \\", min_size=1)
 
 
 @given(
@@ -43,10 +44,14 @@ def test_zipped_records_are_parsed_like_pythons_csv_reader(spark):
     draw = random.Random(3)
 
     def field():
-        quoted = "".join(draw.choices('a;"\r\n\x85ç\\ \t#', k=draw.randint(0, 5)))
-        return draw.choice(['"' + quoted.replace('"', '""') + '"', "".join(draw.choices("aç\\ #", k=draw.randint(0, 3)))])
-
-    noise = "".join(";".join(field() for _ in range(draw.randint(1, 5))) + draw.choice(["\n", "\r\n"]) for _ in range(3000))
+        quoted = "".join(draw.choices('a;"\r\n\x85ç\\ \t#\x00\x1aÿ', k=draw.randint(0, 5)))
+        return draw.choice(
+            ['"' + quoted.replace('"', '""') + '"', "".join(draw.choices("aç\\ #\x00", k=draw.randint(0, 3)))]
+        )
+
+    noise = "".join(
+        ";".join(field() for _ in range(draw.randint(1, 5))) + draw.choice(["\n", "\r\n"]) for _ in range(3000)
+    )
     wide = ";".join(["x"] * 30_000)
     archives = frame(spark, "href string, zip_bytes binary", [("a.zip", zipped(ODD_CSV, "", noise, wide))])
     found = archive_records(archives).select(record_fields("record", "abc"), field_count("record"))
@@ -61,7 +66,13 @@ def test_a_lone_carriage_return_is_text(spark):
 
 def test_damage_anywhere_in_an_archive_is_found(spark):
     sound = zipped("first;member\n", "second;member\n", compression=zipfile.ZIP_STORED)
-    contents = {"sound": sound, "no members": zipped(), "cut": sound[:-30], "empty": b"", "flipped": sound.replace(b"second", b"secomd")}
+    contents = {
+        "sound": sound,
+        "no members": zipped(),
+        "cut": sound[:-30],
+        "empty": b"",
+        "flipped": sound.replace(b"second", b"secomd"),
+    }
     checked = check_archives(frame(spark, "href string, zip_bytes binary", list(contents.items())))
     found = {row.href: (row.members, row.unpacked_bytes, bool(row.error)) for row in checked.collect()}
     assert found == dict.fromkeys(contents, (None, None, True)) | {"sound": (2, 27, False), "no members": (0, 0, False)}
@@ -69,8 +80,12 @@ def test_damage_anywhere_in_an_archive_is_found(spark):
 
 def test_no_damaged_byte_stops_the_check(spark):
     sound = zipped("some;fields\n" * 20, "more\n")
-    damaged = [sound[:at] + bytes([sound[at] ^ flip]) + sound[at + 1 :] for at in range(len(sound)) for flip in (1, 8, 255)]
-    archives = frame(spark, "href string, zip_bytes binary", [(str(number), content) for number, content in enumerate(damaged)])
+    damaged = [
+        sound[:at] + bytes([sound[at] ^ flip]) + sound[at + 1 :] for at in range(len(sound)) for flip in (1, 8, 255)
+    ]
+    archives = frame(
+        spark, "href string, zip_bytes binary", [(str(number), content) for number, content in enumerate(damaged)]
+    )
     assert len(check_archives(archives).collect()) == len(damaged)
 
 
@@ -82,14 +97,29 @@ def test_unpacked_files_follow_the_same_rules(spark, tmp_path):
 
 def test_municipality_file_is_read_by_position(spark, tmp_path, caplog):
     path = tmp_path / "codes.csv"
-    path.write_bytes('ibge;siafi;Nome;Estado\n0900;5000001;"SÃO JOÃO; SUL";MS\n9X;5000002;ERRADA;MS\n'.encode("latin-1"))
+    path.write_bytes(
+        'ibge;siafi;Nome;Estado\n0900;5000001;"SÃO JOÃO; SUL";MS\n9X;5000002;ERRADA;MS\n'.encode("latin-1")
+    )
     assert read_municipality_file(spark, str(path)).collect() == [(900, 5000001, "SÃO JOÃO; SUL", "MS")]
     assert "9X" in caplog.text
 
 
 def test_point_files_of_different_types_become_one_table(spark, tmp_path):
-    as_numbers = {"COD_MUNICIPIO": ["51"], "CEP": [79002000.0], "NUM_ENDERECO": [7], "LATITUDE": [-20.5], "LONGITUDE": [-54.5], "X": [1]}
-    as_text = {"cod_municipio": [35], "cep": ["01001-000"], "num_endereco": ["SN"], "latitude": ["-23,5"], "longitude": ["-46"]}
+    as_numbers = {
+        "COD_MUNICIPIO": ["51"],
+        "CEP": [79002000.0],
+        "NUM_ENDERECO": [7],
+        "LATITUDE": [-20.5],
+        "LONGITUDE": [-54.5],
+        "X": [1],
+    }
+    as_text = {
+        "cod_municipio": [35],
+        "cep": ["01001-000"],
+        "num_endereco": ["SN"],
+        "latitude": ["-23,5"],
+        "longitude": ["-46"],
+    }
     pq.write_table(pa.table(as_numbers), tmp_path / "coord_MS.parquet")
     pq.write_table(pa.table(as_text | {"logradouro": ["DA SÉ"]}), tmp_path / "coord_SP.parquet")
 
@@ -120,8 +150,9 @@ def test_id_list_from_the_active_sheet_of_a_workbook(spark, tmp_path):
         '<sheets><sheet r:id="a"/><sheet r:id="b"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="worksheets/one.xml"/>'
         '<Relationship Id="b" Target="worksheets/two.xml"/></Relationships>',
-        "xl/sharedStrings.xml": '<sst xmlns="m"><si><t>CNPJ</t></si><si><r><t>Aço </t></r><r><t>Forte</t></r></si></sst>',
-        "xl/worksheets/one.xml": '<worksheet xmlns="m"><sheetData><row><c r="A1"><v>1</v></c></row></sheetData></worksheet>',
+        "xl/sharedStrings.xml": '<sst xmlns="m"><si><t>CNPJ</t></si>'
+        '<si><r><t>Aço </t></r><r><t>Forte</t></r></si></sst>',
+        "xl/worksheets/one.xml": '<worksheet xmlns="m"><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>',
         "xl/worksheets/two.xml": '<worksheet xmlns="m"><sheetData><row><c r="A1" t="s"><v>0</v></c></row>'
         '<row><c r="A2"><v>1.1222333000181E13</v></c><c r="C2"><v>5</v></c></row>'
         '<row><c r="B3" t="s"><v>1</v></c></row>'

@@ -1,10 +1,12 @@
 """Streams reach the batch result whatever the order of arrival, and across stops and restarts."""
 
+import os
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from firmatlas.ingest.listing import landed_archives
 from firmatlas.plans import streams
 from firmatlas.plans.sql import statement
 from firmatlas.sources.tables import Tables
@@ -12,7 +14,7 @@ from firmatlas.streaming.geocoder import GeocoderCache, GeocoderHealth
 from firmatlas.streaming.keyed_table import KeyedTable
 from firmatlas.streaming.registry import ArchiveIngest, EstablishmentGeocoder, Watchlist
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import NOON, awkward_rows, frame, reply, write_tables
+from tests.tables import NOON, awkward_rows, company, csv_text, frame, reply, write_tables, zipped
 
 
 def deliver_with_a_stop(spark, tmp_path, monkeypatch, job, job_class, source):
@@ -51,7 +53,9 @@ def test_restarted_stream_neither_loses_nor_doubles_rows(spark, tmp_path, monkey
 
 
 def test_each_landed_archive_is_converted_once(spark, tmp_path, monkeypatch):
-    result, _ = deliver_with_a_stop(spark, tmp_path, monkeypatch, streams.stream_archive_ingest, ArchiveIngest, "registry_archives")
+    result, _ = deliver_with_a_stop(
+        spark, tmp_path, monkeypatch, streams.stream_archive_ingest, ArchiveIngest, "registry_archives"
+    )
     active_rows = sum(row["situacao_cadastral"] == "02" for row in awkward_rows()["establishments"][:350])
     expected = [
         ("2026-02", "ESTABELE", 2, 1, active_rows, NOON.replace(minute=5)),
@@ -61,10 +65,23 @@ def test_each_landed_archive_is_converted_once(spark, tmp_path, monkeypatch):
     assert_same_rows(result.collect(), expected)
 
 
+def test_archives_are_picked_up_from_a_landing_folder_however_old(spark, tmp_path):
+    job = ArchiveIngest(spark, str(tmp_path / "store"))
+    (tmp_path / "landing" / "2026-02").mkdir(parents=True)
+    for number, days_old in enumerate([0, 400]):
+        path = tmp_path / "landing" / "2026-02" / f"Empresas{number}.zip"
+        path.write_bytes(zipped(csv_text([company(number)])))
+        os.utime(path, (0, NOON.timestamp() - days_old * 86_400))
+        result = job.catch_up(landed_archives(spark, str(tmp_path / "landing"), as_stream=True))
+    assert_same_rows(result.collect(), [("2026-02", "EMPRE", 2, 0, 2, NOON)])
+
+
 def test_health_with_bounded_state_ignores_only_what_is_too_late(spark, tmp_path):
     job = GeocoderHealth(spark, str(tmp_path / "out"), forget_after="1 day")
     for minutes in ([0, 10_000], [1, 10_000, 10_001]):
-        folder = write_tables(tmp_path / "in", geocoder_responses=[reply("text", "[]", minute=minute) for minute in minutes])
+        folder = write_tables(
+            tmp_path / "in", geocoder_responses=[reply("text", "[]", minute=minute) for minute in minutes]
+        )
         result = job.catch_up(Tables(spark, folder).stream("geocoder_responses"))
     assert [row.requests for row in result.orderBy("hour_start").collect()] == [1, 2]
 
