@@ -7,6 +7,7 @@ SELECT g.cnpj, g.uf, g.municipio, g.cep, g.numero,
        coalesce(s.latitude, g.latitude, p.latitude, m.latitude) AS latitude,
        coalesce(s.longitude, g.longitude, p.longitude, m.longitude) AS longitude
 FROM fully_geocoded g
-LEFT JOIN street_matches s USING (siafi, street, numero)
+LEFT JOIN street_matches s ON s.siafi = g.siafi AND s.numero = g.numero
+                          AND s.street = if(g.stage IN ('exact', 'nearest'), NULL, g.street)
 LEFT JOIN area_centres p ON p.siafi = g.siafi AND p.cep = g.cep
 LEFT JOIN (SELECT * FROM area_centres WHERE cep IS NULL) m ON m.siafi = g.siafi
