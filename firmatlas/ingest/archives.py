@@ -55,7 +55,8 @@ class CheckedArchives:
             return self._records_of(readable)
         is_oversized = F.col("unpacked_bytes") > 2 * self._task_bytes
         stretch = F.floor(F.col("block") / max(self._task_bytes // BLOCK_BYTES // 4, 1))
-        dealt = self._records_of(readable.where(is_oversized)).repartition(self._tasks, "href", stretch)
+        task = F.pmod(F.hash("href") + stretch, self._tasks).cast("int")
+        dealt = self._records_of(readable.where(is_oversized)).repartitionById(self._tasks, task)
         return self._records_of(readable.where(~is_oversized)).unionByName(dealt)
 
     def rows(self, kind: str) -> DataFrame:

@@ -1,0 +1,24 @@
+"""Removal of repeated rows from a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from firmatlas.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each batch of some thousand rows, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no partial step and sends every copy of a row to one task.
+    Thinning first keeps a row that was logged millions of times from swamping that task.
+    """
+    return rows.mapInArrow(_distinct_batches, rows.schema)
+
+
+def _distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

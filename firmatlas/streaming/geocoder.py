@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.geocoding.fallback import answer_cache, parse_replies
+from firmatlas.operators.repeats import thin_repeats
 from firmatlas.streaming.job import StreamingJob
 from firmatlas.streaming.keyed_table import KeyedTable
 
@@ -60,14 +61,13 @@ class GeocoderHealth(_StoredAggregate):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Drop repeats, then aggregate by the hour of the request."""
+        digest = F.unhex(F.sha2(F.to_json(F.struct("query_text", "response_body", "http_status")), 256)).alias("digest")
+        replies = thin_repeats(parse_replies(stream).select("fetched_at", "logged_at", digest, "outcome"))
         if self.forget_after:
-            stream = stream.withWatermark("fetched_at", self.forget_after)
-        digest = F.unhex(F.sha2(F.to_json(F.struct("query_text", "response_body", "http_status")), 256))
+            replies = replies.withWatermark("fetched_at", self.forget_after)
         is_late = F.col("logged_at") > F.col("fetched_at") + F.expr(f"INTERVAL {LATE_AFTER}")
         return (
-            parse_replies(stream)
-            .select("fetched_at", "logged_at", digest.alias("digest"), "outcome")
-            .dropDuplicates(["fetched_at", "logged_at", "digest"])
+            replies.dropDuplicates(["fetched_at", "logged_at", "digest"])
             .groupBy(F.window("fetched_at", "1 hour"))
             .agg(
                 F.count("*").alias("requests"),

@@ -7,6 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmatlas.storage import brief_scratch, session_settings
 
+# State grows with the number of keys, so it is kept on the executors' disks rather than on their heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """A stream that is written batch by batch into ``folder``.
@@ -41,10 +49,13 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._write_and_tidy)
         )
-        # State is never repartitioned, so Spark's fixed default of 200 partitions suits no cluster.
-        name = "spark.sql.shuffle.partitions"
-        partitions = self.spark.conf.get(name, None) or str(2 * self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {name: partitions}):
+        defaults = {
+            # State is never repartitioned, so Spark's fixed 200 partitions would suit few clusters.
+            "spark.sql.shuffle.partitions": str(2 * self.spark.sparkContext.defaultParallelism),
+            **_STATE_ON_DISK,
+        }
+        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+        with session_settings(self.spark, unset):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
