@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK_WIDTH = 4096
@@ -28,34 +28,27 @@ def with_neighbours(
     No pairs are formed and no task sorts a whole key. The number line is cut into blocks that are
     swept separately, and only each block's two outermost points travel to the other blocks.
     """
-    entries = entries.withColumn("block", _block(F.col("value"), block_width))
+    others = [name for name in entries.columns if name not in (*keys, "value", "point", "wanted")]
+    # With the other columns packed, both readers below need the same ones, and Spark shuffles once for the two.
+    blocks = entries.select(
+        *keys,
+        _block(F.col("value"), block_width).alias("block"),
+        "value",
+        "point",
+        F.when(F.col("wanted"), F.struct(*others)).alias("wanted"),
+    ).repartition(*keys, "block")
     sweep = Window.partitionBy(*keys, "block").orderBy("value", F.col("point").asc_nulls_last())
-    value, mark, latest = F.col("value"), F.col("mark"), F.col("latest")
-
-    opens_value = ~F.lag("value").over(sweep).eqNullSafe(value)
-    swept = entries.withColumn("mark", F.when(opens_value, _valued_point())).withColumns(
-        {
-            "latest": F.last("mark", ignorenulls=True).over(sweep.rowsBetween(Window.unboundedPreceding, 0)),
-            "one_back": F.expr("lag(mark, 1) IGNORE NULLS").over(sweep),
-            "two_back": F.expr("lag(mark, 2) IGNORE NULLS").over(sweep),
-            "one_ahead": F.expr("lead(mark, 1) IGNORE NULLS").over(sweep),
-        }
-    )
-    at_own_value = latest["value"] == value
-    if strict:
-        below = F.when(at_own_value & mark.isNull(), F.col("two_back")).otherwise(F.col("one_back"))
-        above = F.col("one_ahead")
-    else:
-        below = latest
-        above = F.when(at_own_value, latest).otherwise(F.col("one_ahead"))
-
+    swept = _sweep_strictly(blocks, sweep) if strict else _sweep(blocks, sweep)
     return (
-        swept.where("wanted")
-        .join(_points_outside_blocks(entries, keys), [*keys, "block"], "left")
+        swept.where("wanted IS NOT NULL")
+        .join(_points_outside_blocks(blocks, keys), [*keys, "block"], "left")
         .select(
-            *(name for name in entries.columns if name not in ("block", "wanted")),
-            F.coalesce(below, "below_block").alias("below"),
-            F.coalesce(above, "above_block").alias("above"),
+            *keys,
+            "wanted.*",
+            "value",
+            "point",
+            F.coalesce("below", "below_block").alias("below"),
+            F.coalesce("above", "above_block").alias("above"),
         )
     )
 
@@ -70,6 +63,34 @@ def _valued_point() -> Column:
     return F.when(F.isnotnull("point"), F.struct("value", "point"))
 
 
+def _highest_point() -> Column:
+    return F.min_by(_valued_point(), F.when(F.isnotnull("point"), F.struct(-F.col("value"), "point")))
+
+
+def _sweep(entries: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """The neighbours within a block. Points sort before the entries that only ask for their value."""
+    swept = entries.withColumn("mark", _valued_point()).withColumns(
+        {
+            "below": _highest_point().over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "ahead": F.expr("lead(mark) IGNORE NULLS").over(in_order),
+        }
+    )
+    return swept.withColumn("above", F.expr("if(below.value = value, below, ahead)"))
+
+
+def _sweep_strictly(entries: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """The neighbours of other values within a block. Only the first point of each value is marked."""
+    opens_value = ~F.lag("value").over(in_order).eqNullSafe(F.col("value"))
+    swept = entries.withColumn("mark", F.when(opens_value, _valued_point())).withColumns(
+        {
+            "one_back": F.expr("lag(mark, 1) IGNORE NULLS").over(in_order),
+            "two_back": F.expr("lag(mark, 2) IGNORE NULLS").over(in_order),
+            "above": F.expr("lead(mark) IGNORE NULLS").over(in_order),
+        }
+    )
+    return swept.withColumn("below", F.expr("if(one_back.value = value, two_back, one_back)"))
+
+
 def _block(value: Column, width: float) -> Column:
     """A block number that never decreases as the value grows."""
     stretched = F.signum(value) * F.log1p(F.abs(value) / (width * _EVEN_BLOCKS)) * _EVEN_BLOCKS
@@ -78,11 +99,10 @@ def _block(value: Column, width: float) -> Column:
 
 def _points_outside_blocks(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each block with a wanted entry, the closest points in the blocks before and after it."""
-    descending = F.when(F.isnotnull("point"), F.struct(-F.col("value"), "point"))
     blocks = entries.groupBy(*keys, "block").agg(
         F.min(_valued_point()).alias("lowest"),
-        F.min_by(_valued_point(), descending).alias("highest"),
-        F.max("wanted").alias("wanted"),
+        _highest_point().alias("highest"),
+        (F.count("wanted") > 0).alias("wanted"),
     )
     in_order = Window.partitionBy(*keys).orderBy("block")
     outside = blocks.select(

@@ -45,7 +45,10 @@ def record_fields(record: str, columns: Sequence[str]) -> Column:
 
 def field_count(record: str) -> Column:
     """The number of fields in a record, empty ones included."""
-    return F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, ""), F.lit(";")) + 1
+    # Few records have a ';' inside quotes, and only those need their quoted fields taken out.
+    is_plain = matches(record, '"[^";]*+"(?:;"[^";]*+")*+')
+    bare = F.when(is_plain, F.col(record)).otherwise(F.regexp_replace(record, _QUOTED_FIELD, ""))
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(";"))) + 1
 
 
 def read_municipality_file(spark: SparkSession, path: str) -> DataFrame:

@@ -58,9 +58,10 @@ def test_plan_stays_in_the_jvm_forms_no_pairs_and_prunes_its_scans(spark, sample
     assert scans and all("EqualTo(situacao_cadastral,02)" in scan and "email" not in scan for scan in scans)
 
 
-def test_nearest_number_search_reads_the_points_once(spark, sample_dir, capsys):
+def test_nearest_number_search_reads_and_shuffles_the_points_once(spark, sample_dir, capsys):
     plan = final_plan(geocoding.geocode_nearest(spark, sample_dir), capsys)
     assert len(re.findall("FileScan.*address_points.parquet", plan)) == 1
+    assert re.search("ReusedExchange.*block", plan)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
