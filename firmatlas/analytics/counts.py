@@ -83,6 +83,5 @@ def catch_all_postcodes(establishments: DataFrame, min_share: float = 0.0015) ->
     addressed = establishments.where("cep IS NOT NULL")
     totals = materialize(addressed.groupBy("snapshot_month").agg(F.count("*").alias("month_rows")), "month-totals")
     counts = addressed.groupBy("snapshot_month", postcode().alias("cep")).agg(F.count("*").alias("estimated_rows"))
-    return lookup(counts, totals, ["snapshot_month"], "inner").where(
-        F.col("estimated_rows") >= F.col("month_rows") * min_share
-    )
+    shares = lookup(counts, totals, ["snapshot_month"], "inner")
+    return shares.where(F.col("estimated_rows") >= F.col("month_rows") * min_share)

@@ -24,9 +24,8 @@ def sites_of(geocoded: DataFrame, **attributes: Column) -> DataFrame:
     ``is_exact`` tells whether some row has it from an exact match. Each of ``attributes`` becomes a
     column with its smallest value over the tax ID's rows, placed or not.
     """
-    candidate = F.when(
-        in_range(), F.struct(position().alias("position"), (F.col("stage") != "exact").alias("is_rough"))
-    )
+    is_rough = F.col("stage") != "exact"
+    candidate = F.when(in_range(), F.struct(position().alias("position"), is_rough.alias("is_rough")))
     sites = (
         geocoded.where("cnpj IS NOT NULL")
         .groupBy("cnpj")

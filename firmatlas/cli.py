@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas import plans
+from firmatlas.extracts.id_lists import ESTABLISHMENT_OUTPUT
 from firmatlas.extracts.monthly import OUTPUTS, REQUIRED_INPUTS, MonthlyInputs, run_month
 from firmatlas.ingest.listing import landed_archives
 from firmatlas.ingest.store import LATEST
@@ -90,12 +91,14 @@ def _refuse_incomplete(parser: argparse.ArgumentParser, options: argparse.Namesp
 
 def _monthly_inputs(spark: SparkSession, options: argparse.Namespace) -> MonthlyInputs:
     """Open only the inputs that the chosen outputs need."""
+    needs_one_state = options.state and ESTABLISHMENT_OUTPUT not in options.outputs
+    states = [options.state] if needs_one_state else None
     readers = {
         "requests": lambda: spark.createDataFrame(
             [(code, options.state) for code in options.municipalities], TABLE_SCHEMAS["municipality_requests"]
         ),
         "id_list": lambda: read_id_list(spark, options.id_list),
-        "points": lambda: read_point_files(spark, options.points_dir or options.base_dir),
+        "points": lambda: read_point_files(spark, options.points_dir or options.base_dir, states),
         "municipality_map": lambda: read_municipality_file(spark, options.municipality_file),
     }
     needed = {name for output in options.outputs for name in REQUIRED_INPUTS[output]}

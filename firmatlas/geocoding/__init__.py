@@ -1 +1 @@
-"""Giving establishments coordinates, and judging how good those are."""
+"""Giving establishments coordinates, and measuring how good those are."""

@@ -129,6 +129,5 @@ def backlog(missed: DataFrame, responses: DataFrame) -> DataFrame:
 def _json_degrees(name: str) -> Column:
     """A JSON number or decimal string as a double; null for any other JSON value."""
     value, kind = F.col(name), F.schema_of_variant(name)
-    return F.when(kind == "STRING", decimal_value(value.try_cast("string"))).when(
-        kind != "BOOLEAN", value.try_cast("double")
-    )
+    from_string = decimal_value(value.try_cast("string"))
+    return F.when(kind == "STRING", from_string).when(kind != "BOOLEAN", value.try_cast("double"))

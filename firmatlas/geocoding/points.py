@@ -14,7 +14,7 @@ ADDRESS_KEY = ("cod_municipio", "cep", "house_number")
 
 
 def usable_points(points: DataFrame) -> DataFrame:
-    """The points that have a house number and two numeric coordinates. Sign and range are not judged.
+    """The points that have a house number and two numeric coordinates. Sign and range are not checked.
 
     ``cep`` is cleaned, the coordinates become doubles, and ``house_number`` and ``position`` are added.
     """

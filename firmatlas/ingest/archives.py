@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.reporting import log_rows
@@ -16,6 +16,8 @@ from firmatlas.storage import materialize_measured
 MIN_TASK_BYTES = 16 * 2**20
 MAX_TASK_BYTES = 4 * 2**30
 
+_IDENTITY = ("href", "kind", *ORIGIN_COLUMNS)
+
 
 class CheckedArchives:
     """Archives, each with its ``kind``, whose checksums have been verified.
@@ -26,38 +28,39 @@ class CheckedArchives:
     """
 
     def __init__(self, archives: DataFrame, task_bytes: int | None = None) -> None:
-        self._archives = archives.drop("landed_at", "size_bytes")
-        self.manifest, measured = materialize_measured(
-            check_archives(archives),
+        self._with_content = archives if "zip_bytes" in archives.columns else None
+        self.manifest, self._totals = materialize_measured(
+            check_archives(_one_per_task(archives) if self._with_content is None else archives),
             "archive-manifest",
+            archives=F.count("*"),
             failed=F.count("error"),
-            total_bytes=F.sum("unpacked_bytes"),
+            all_bytes=F.sum("unpacked_bytes"),
             largest_bytes=F.max("unpacked_bytes"),
             **{kind: F.count_if(F.col("kind") == kind) for kind in KINDS},
         )
-        self.kinds = [kind for kind in KINDS if measured[kind]]
-        share = measured["total_bytes"] // archives.sparkSession.sparkContext.defaultParallelism
+        self.kinds = [kind for kind in KINDS if self._totals[kind]]
+        self._cores = archives.sparkSession.sparkContext.defaultParallelism
+        share = self._totals["all_bytes"] // self._cores
         self._task_bytes = task_bytes or min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
-        self._tasks = measured["total_bytes"] // self._task_bytes + 1
-        self._has_oversized = measured["largest_bytes"] > 2 * self._task_bytes
-        if measured["failed"]:
+        if self._totals["failed"]:
             failed = self.manifest.where("error IS NOT NULL").select("href", "error")
-            log_rows(logging.WARNING, f"{measured['failed']} unreadable archives", failed)
+            log_rows(logging.WARNING, f"{self._totals['failed']} unreadable archives", failed)
 
     def records(self, kinds: Sequence[str]) -> DataFrame:
         """The unparsed records of the readable archives of these kinds.
 
-        Only one task can inflate an archive. Most are parsed right there, without a shuffle; the
-        records of one that is much larger than a task's share are dealt out to other tasks.
+        Only one task can inflate an archive. Most are parsed right there; the records of one that
+        is much larger than a task's share are dealt out to other tasks.
         """
-        readable = self.manifest.where(F.isnull("error") & F.col("kind").isin(*kinds))
-        if not self._has_oversized:
-            return self._records_of(readable)
-        is_oversized = F.col("unpacked_bytes") > 2 * self._task_bytes
+        size_limit = 2 * self._task_bytes
+        ordinary = archive_records(self._selected(kinds, F.col("unpacked_bytes") <= size_limit))
+        if self._totals["largest_bytes"] <= size_limit:
+            return ordinary
+        oversized = archive_records(self._selected(kinds, F.col("unpacked_bytes") > size_limit))
+        tasks = self._totals["all_bytes"] // self._task_bytes
         stretch = F.floor(F.col("block") / max(self._task_bytes // BLOCK_BYTES // 4, 1))
-        task = F.pmod(F.hash("href") + stretch, self._tasks).cast("int")
-        dealt = self._records_of(readable.where(is_oversized)).repartitionById(self._tasks, task)
-        return self._records_of(readable.where(~is_oversized)).unionByName(dealt)
+        task = F.pmod(F.hash("href") + stretch, tasks).cast("int")
+        return ordinary.unionByName(oversized.repartitionById(tasks, task))
 
     def rows(self, kind: str) -> DataFrame:
         """Every record of one kind in its full layout, with the month, archive and member that it came from."""
@@ -89,5 +92,18 @@ class CheckedArchives:
             *(F.when(is_readable, F.zeroifnull(name)).alias(name) for name in tallies),
         )
 
-    def _records_of(self, entries: DataFrame) -> DataFrame:
-        return archive_records(self._archives.join(entries, ["href", "kind"], "left_semi"))
+    def _selected(self, kinds: Sequence[str], has_size: Column) -> DataFrame:
+        """The archives of these kinds that meet a condition on their unpacked size, spread over the cores."""
+        is_of_kinds = F.col("kind").isin(*kinds)
+        if self._with_content is None:
+            return _one_per_task(self.manifest.where(is_of_kinds & has_size).select(*_IDENTITY))
+        others = self.manifest.where(~has_size.eqNullSafe(True))
+        selected = self._with_content.where(is_of_kinds).join(others, "href", "left_anti")
+        selected = selected.select(*_IDENTITY, "zip_bytes")
+        # A table that gives every core a full task is already split well enough by its scan.
+        return selected if self._task_bytes == MAX_TASK_BYTES else selected.repartition(self._cores)
+
+
+def _one_per_task(paths: DataFrame) -> DataFrame:
+    """Spark sizes tasks by their input, and a path is a few bytes however large its archive."""
+    return paths.repartitionByRange(max(paths.count(), 1), "href")

@@ -110,9 +110,8 @@ class RegistryStore:
         subfolders = matching_paths(self.spark, self.folder, f"snapshot_month={month_pattern}/kind={kind}")
         if not subfolders:
             return empty_table(self.spark, schema)
-        return lookup(
-            read_partitions(self.spark, self.folder, schema, subfolders), self._converted(), ARCHIVE_KEY, "left_semi"
-        )
+        rows = read_partitions(self.spark, self.folder, schema, subfolders)
+        return lookup(rows, self._converted().where(F.col("kind") == kind), ARCHIVE_KEY, "left_semi")
 
     def _converted(self) -> DataFrame:
         return self._log().where("status = 'converted'").select(*ARCHIVE_KEY)

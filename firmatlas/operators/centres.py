@@ -88,9 +88,7 @@ def k_means(rows: DataFrame, keys: Sequence[str], k: int, stray_share: float = 0
     return (
         lookup(rows, solutions.select(*keys, "anchors", "means"), keys, "inner")
         .withColumn("cluster", cluster)
-        .select(
-            *rows.columns, (F.col("cluster") + 1).alias("cluster"), F.col("means")[F.col("cluster")].alias("centre")
-        )
+        .select(*rows.columns, F.expr("cluster + 1 AS cluster"), F.expr("means[cluster] AS centre"))
     )
 
 
@@ -109,13 +107,11 @@ def _first_anchors(positions: DataFrame, keys: Sequence[str], count: int) -> Dat
 
 def _closest_of(places: Column | str) -> Column:
     """``distance`` and ``index`` of the array element that is closest to the row's position."""
-    return F.array_min(
-        F.transform(
-            places, lambda place, index: F.struct(
-                degrees_apart("position", place).alias("distance"), index.alias("index")
-            )
-        )
-    )
+
+    def measured(place: Column, index: Column) -> Column:
+        return F.struct(degrees_apart("position", place).alias("distance"), index.alias("index"))
+
+    return F.array_min(F.transform(places, measured))
 
 
 def _polar_cells(positions: DataFrame, anchors: DataFrame, keys: Sequence[str], cell_angle: float) -> DataFrame:

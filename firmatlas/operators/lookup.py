@@ -22,8 +22,5 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     differing = [key for key in keys if row_types[key] != table_types[key]]
     if differing:
         raise TypeError(f"Join keys differ in type between the two sides: {', '.join(differing)}")
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("key_hash", key_hash).join(
-        table.withColumn("key_hash", key_hash), ["key_hash", *keys], how
-    )
-    return joined.drop("key_hash")
+    rows, table = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return rows.join(table, ["key_hash", *keys], how).drop("key_hash")

@@ -1,4 +1,4 @@
-"""Jobs that clean, summarise and judge the address points."""
+"""Jobs that clean, summarise and assess the address points."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -15,7 +15,7 @@ FAULTS = ("bad_cnpj", "bad_check_digits", "bad_postcode", "bad_municipality")
 
 
 def flag_faults(establishments: DataFrame, municipality_map: DataFrame) -> DataFrame:
-    """Add ``cnpj`` and a non-null flag for each of ``FAULTS``. Addresses abroad are not judged."""
+    """Add ``cnpj`` and a non-null flag for each of ``FAULTS``. Addresses abroad are not checked."""
     places = valid_map_rows(municipality_map).select("siafi", F.col("uf").alias("state"), F.lit(True).alias("is_known"))
     keyed = establishments.withColumns({"cnpj": full_cnpj(), "siafi": integer_code("municipio"), "state": state()})
     keyed = keyed.withColumn("cnpj_number", cnpj_number("cnpj"))

@@ -2,7 +2,8 @@
 
 An archive is a row with ``href``, its location, and optionally ``zip_bytes``, its content. Without
 content the task opens ``href`` itself and streams it, so an archive may be of any size. Python only
-inflates members and finds where records end; fields are parsed by Spark.
+inflates members and finds where records end; fields are parsed by Spark. Archives are read in the
+partitions that they come in.
 """
 
 import io
@@ -41,7 +42,7 @@ def check_archives(archives: DataFrame) -> DataFrame:
     ``error``. The error is null for a readable archive, and the counts are null for any other.
     """
     schema = _without_content(archives).add("members", "long").add("unpacked_bytes", "long").add("error", "string")
-    return _spread(archives).mapInArrow(_check_batches, schema)
+    return archives.mapInArrow(_check_batches, schema)
 
 
 def archive_records(archives: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def archive_records(archives: DataFrame) -> DataFrame:
     ``record``. ``block`` numbers the stretches of a few megabytes in which an archive is read.
     """
     schema = _without_content(archives).add("member_name", "string").add("block", "long").add("record", "string")
-    return _spread(archives).mapInArrow(_record_batches, schema)
+    return archives.mapInArrow(_record_batches, schema)
 
 
 def split_records(member: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[list[str]]:
@@ -77,14 +78,6 @@ def _without_content(archives: DataFrame) -> StructType:
     return StructType([field for field in archives.schema if field.name != "zip_bytes"])
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """One task per archive that is only a path. Archives with content move only if cores would sit idle."""
-    if "zip_bytes" not in archives.columns:
-        return archives.repartition(max(archives.count(), 1))
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    return archives if archives.rdd.getNumPartitions() >= 2 * cores else archives.repartition(cores)
-
-
 @contextmanager
 def _members(archive: pa.RecordBatch) -> Iterator[Iterator[tuple[str, BinaryIO]]]:
     """The files inside one archive row, each as its name and an open stream."""

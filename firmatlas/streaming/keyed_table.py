@@ -27,9 +27,8 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of ``changes``, which has each key once. Repeating a batch is harmless."""
         if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            changes = _newest(
-                self._versions(self._batches(batch_id)).unionByName(changes.withColumn("batch", F.lit(batch_id)))
-            )
+            earlier = self._versions(self._batches(batch_id))
+            changes = _newest(earlier.unionByName(changes.withColumn("batch", F.lit(batch_id))))
         write_output(changes, self.folder, f"batch={batch_id}")
 
     def read(self, before_batch: int | None = None) -> DataFrame:

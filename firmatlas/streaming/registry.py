@@ -1,6 +1,6 @@
 """Streaming jobs over arriving archives and registry rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.identifiers import full_cnpj
@@ -59,9 +59,8 @@ class EstablishmentGeocoder(StreamingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Keep and clean the active rows. Only the columns selected here are read from the files."""
-        return municipal_rows(active(stream)).select(
-            "snapshot_month", "cnpj", "uf", "municipio", "siafi", "cep", "numero"
-        )
+        rows = municipal_rows(active(stream))
+        return rows.select("snapshot_month", "cnpj", "uf", "municipio", "siafi", "cep", "numero")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Each batch has its own subfolder in each month, which a repeat replaces."""
@@ -112,24 +111,25 @@ class Watchlist(StreamingJob):
             F.sort_array(F.collect_set("month")).alias("seen_in"),
             F.sort_array(F.collect_set(F.when(F.col("was_active"), F.col("month")))).alias("active_in"),
         )
-        changes = F.filter(
-            "seen_in",
-            lambda month, index: F.array_contains("active_in", month) != F.array_contains(
-                "active_in", F.get("seen_in", index - 1)
-            ),
-        )
-        status = merged.select(
-            "cnpj",
-            F.size("seen_in").cast("long").alias("months_seen"),
-            F.array_max("seen_in").alias("last_month"),
-            F.array_contains("active_in", F.array_max("seen_in")).alias("is_active"),
-            F.size(changes).cast("long").alias("status_changes"),
-            F.array_max(changes).alias("last_change_month"),
-            "seen_in",
-            "active_in",
-        )
-        self.table.upsert(status, batch_id)
+        self.table.upsert(_with_status(merged), batch_id)
 
     def result(self) -> DataFrame:
         """One row per listed tax ID that was ever seen."""
         return self.table.read().drop("seen_in", "active_in")
+
+
+def _with_status(sightings: DataFrame) -> DataFrame:
+    def was_active(month: Column) -> Column:
+        return F.array_contains("active_in", month)
+
+    changes = F.filter("seen_in", lambda month, index: was_active(month) != was_active(F.get("seen_in", index - 1)))
+    return sightings.select(
+        "cnpj",
+        F.size("seen_in").cast("long").alias("months_seen"),
+        F.array_max("seen_in").alias("last_month"),
+        was_active(F.array_max("seen_in")).alias("is_active"),
+        F.size(changes).cast("long").alias("status_changes"),
+        F.array_max(changes).alias("last_change_month"),
+        "seen_in",
+        "active_in",
+    )

@@ -140,6 +140,14 @@ def test_archives_are_streamed_from_a_folder(spark, tmp_path):
     assert found.collect() == [("00000002", "2026-02", "Empresas 100%.ZIP")]
 
 
+def test_each_archive_in_a_folder_gets_a_task_of_its_own(spark, tmp_path):
+    (tmp_path / "2026-02").mkdir()
+    for number in range(12):
+        (tmp_path / "2026-02" / f"Empresas{number}.zip").write_bytes(zipped(csv_text([company(number)])))
+    rows = CheckedArchives(with_kind(landed_archives(spark, str(tmp_path)))).rows(COMPANIES)
+    assert len(set(rows.select(F.spark_partition_id()).collect())) == 12
+
+
 def test_month_without_usable_archives_is_an_error(spark, tmp_path):
     archives = table(spark, "registry_archives", [archive("Empresas0.zip", b"made-up junk")])
     store = RegistryStore(spark, str(tmp_path))
