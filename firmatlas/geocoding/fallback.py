@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.address import ADDRESS_PARTS, address_text, name_text
 from firmatlas.functions.geo import coordinates, position
-from firmatlas.functions.text import decimal_value, matches
+from firmatlas.functions.text import decimal_value
 from firmatlas.operators.lookup import lookup
 from firmatlas.storage import materialize
 
@@ -19,7 +19,6 @@ HTTP_OK = 200
 TEXT_COLUMNS = (*ADDRESS_PARTS, "nome_fantasia")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_SPACE = r"[ \t\r\n]*"
 
 
 def parse_replies(responses: DataFrame, accept: Column | None = None) -> DataFrame:
@@ -33,22 +32,23 @@ def parse_replies(responses: DataFrame, accept: Column | None = None) -> DataFra
         accept = (F.col("latitude") < 0) & (F.col("longitude") < 0)
     body = F.col("response_body")
     # JSON readers stop at the end of the first value. Reaching a marker after the body shows that it is whole.
-    marked = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>", _STRICT_JSON)
-    is_list_of_hits = body.rlike(rf"\A{_JSON_SPACE}\[{_JSON_SPACE}\{{") & (F.get(marked, 1) == "end")
-    first_hit = F.from_json(F.get_json_object(body, "$[0]"), "lat variant, lon variant")
+    marked = F.from_json(F.concat(F.lit("["), body, F.lit(',["end"]]')), "array<array<string>>", _STRICT_JSON)
+    hits = F.expr("if(get(marked, 1) = array('end'), get(marked, 0), NULL)")
+    first_hit = F.when(body.rlike(r"\A\s*\[\s*\{"), F.from_json(F.get(hits, 0), "lat variant, lon variant"))
     outcome = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
-        .when(matches(body, rf"{_JSON_SPACE}\[{_JSON_SPACE}\]{_JSON_SPACE}"), "empty")
+        .when(F.array_size(hits) == 0, "empty")
         .when(F.isnull("latitude") | F.isnull("longitude"), "malformed")
         .when(accept, "accepted")
         .otherwise("rejected")
     )
     return (
-        responses.withColumn("hit", F.when(is_list_of_hits, first_hit))
+        responses.withColumn("marked", marked)
+        .withColumn("hit", first_hit)
         .withColumns({"latitude": _json_degrees("hit.lat"), "longitude": _json_degrees("hit.lon")})
         .withColumn("outcome", outcome)
         .withColumns(coordinates(F.when(F.col("outcome") == "accepted", position())))
-        .drop("hit")
+        .drop("marked", "hit")
     )
 
 
