@@ -18,9 +18,10 @@ _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
 
 def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the output ``name`` and return it as stored. An empty output keeps its columns."""
+    """Replace the output ``name``, mark it with _SUCCESS and return it as stored. An empty one keeps its columns."""
     path = f"{folder}/{name}"
-    rows.write.parquet(path, mode="overwrite", compression=COMPRESSION)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, mode="overwrite", compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from firmatlas.schemas import (
     require_columns,
     text_schema,
 )
-from firmatlas.storage import has_data_files
+from firmatlas.storage import has_data_files, is_file
 
 TABLE_SCHEMAS = {
     "establishments": text_schema((*RAW_ESTABLISHMENT_COLUMNS, *ORIGIN_COLUMNS)),
@@ -96,10 +96,12 @@ class Tables:
 
     def stream(self, name: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
         """A table as a stream of its files, present and future."""
-        # As a pattern the name may stand for a single file; a plain path would have to be a folder.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
+        path = f"{self.folder}/{name}.parquet"
+        if is_file(self.spark, path):
+            # A stream's path must be a folder or a pattern, so a single file is named by a pattern of one.
+            path = f"{self.folder}/{{{name}.parquet}}"
         reader = self.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **EVERY_NEW_FILE)
-        return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+        return reader.schema(TABLE_SCHEMAS[name]).parquet(path)
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{name}.parquet", TABLE_SCHEMAS.get(name))

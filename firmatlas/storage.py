@@ -63,6 +63,12 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a single file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def has_data_files(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a data file or holds one at any depth. Markers such as _SUCCESS are none."""
     file_system, path = _resolve(spark, location)

@@ -4,7 +4,7 @@ import os
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from firmatlas.ingest.listing import landed_archives
 from firmatlas.plans import streams
@@ -76,6 +76,19 @@ def test_archives_are_picked_up_from_a_landing_folder_however_old(spark, tmp_pat
     assert_same_rows(result.collect(), [("2026-02", "EMPRE", 2, 0, 2, NOON)])
 
 
+def test_table_partitioned_by_month_keeps_its_months_in_a_stream(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    tables.establishments.write.parquet(f"{tmp_path}/establishments.parquet", partitionBy="snapshot_month")
+    tables.cnpj_list.write.parquet(f"{tmp_path}/cnpj_list.parquet")
+    result = streams.stream_watchlist_status(spark, str(tmp_path))
+    assert_matches_sql(result, awkward_dir, statement("stream_watchlist_status"))
+
+
+def test_stream_of_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="geocoder_responses"):
+        streams.stream_geocoder_cache(spark, str(tmp_path))
+
+
 def test_health_with_bounded_state_ignores_only_what_is_too_late(spark, tmp_path):
     job = GeocoderHealth(spark, str(tmp_path / "out"), forget_after="1 day")
     for minutes in ([0, 10_000], [1, 10_000, 10_001]):
