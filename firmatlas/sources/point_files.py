@@ -1,5 +1,7 @@
 """Address points, supplied as one Parquet data set per state named ``coord_<UF>.parquet``."""
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
 
@@ -10,7 +12,7 @@ from pyspark.sql.types import DataType, FractionalType, StringType
 from firmatlas.functions.text import decimal_value
 from firmatlas.schemas import POINT_COLUMNS, require_columns
 from firmatlas.sources.tables import read_table
-from firmatlas.storage import matching_paths
+from firmatlas.storage import empty_table, matching_paths
 
 FILE_PREFIX = "coord_"
 FILE_SUFFIX = ".parquet"
@@ -30,22 +32,26 @@ def states_with_files(spark: SparkSession, folder: str) -> list[str]:
 def read_point_files(spark: SparkSession, folder: str, states: Iterable[str] | None = None) -> DataFrame:
     """The point files of the given states, or of all, as one table with the columns of ``POINT_SCHEMA``.
 
-    Suppliers store codes and coordinates as text or as numbers, so each file is converted on its
-    own. A missing file or required column is an error. Of any further columns only the street name
-    is kept.
+    Suppliers store codes and coordinates as text or as numbers. Files of the same types are read
+    and converted in one scan. A missing file or required column is an error. Of any further columns
+    only the street name is kept.
     """
     states = states_with_files(spark, folder) if states is None else sorted({state.upper() for state in states})
-    parts = [_read_state(spark, folder, state) for state in states]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], POINT_SCHEMA)
+    paths_by_schema = defaultdict(list)
+    for state in states:
+        path = f"{folder}/{FILE_PREFIX}{state}{FILE_SUFFIX}"
+        points = read_table(spark, path)
+        require_columns(points, POINT_COLUMNS, path)
+        paths_by_schema[points.schema].append(path)
+    parts = [_converted(spark.read.schema(schema).parquet(*paths)) for schema, paths in paths_by_schema.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, POINT_SCHEMA)
 
 
-def _read_state(spark: SparkSession, folder: str, state: str) -> DataFrame:
-    path = f"{folder}/{FILE_PREFIX}{state}{FILE_SUFFIX}"
-    points = read_table(spark, path)
-    require_columns(points, POINT_COLUMNS, path)
+def _converted(points: DataFrame) -> DataFrame:
     stored = {field.name.lower(): field.dataType for field in points.schema}
+    state_in_path = f"/{FILE_PREFIX}([^/]*){re.escape(FILE_SUFFIX)}(?:/|$)"
     return points.select(
-        F.lit(state).alias("uf"),
+        F.url_decode(F.regexp_extract("_metadata.file_path", state_in_path, 1)).alias("uf"),
         F.col("cod_municipio").try_cast("long").alias("cod_municipio"),
         *(_as_text(name, stored[name]).alias(name) for name in ("cep", "num_endereco")),
         *(_as_degrees(name, stored[name]).alias(name) for name in ("latitude", "longitude")),
