@@ -42,6 +42,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
             "least(component, parent) AS a", "greatest(component, parent) AS b"
         )
 
+    # What is left has been counted and fits in one chunk.
     labels = _merge_chunks(edges.coalesce(1), len(passes), edges_per_chunk)
     for parents in reversed(passes):
         labelled = lookup(parents, labels.withColumnRenamed("node", "parent"), ["parent"])
