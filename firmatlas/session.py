@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Registry rows compress well and cost much to clean, so even a few megabytes deserve several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    "spark.sql.files.openCostInBytes": "512KB",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
