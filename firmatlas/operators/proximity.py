@@ -25,6 +25,9 @@ CUBE_CAPACITY = 128
 _AXES = ("x", "y", "z")
 _SPLITS_PER_AXIS = 4
 
+# Another level pays only if some cube holds more than this many times its capacity.
+_TOLERATED_CROWDING = 3
+
 # Covers floating-point error in the bounds, so that only the exact distance decides a close call.
 _SLACK_M = 1e-6
 
@@ -134,7 +137,7 @@ def _drop_outranked(entries: DataFrame, probe: Sequence[str], count: int) -> Dat
 def _levels(
     targets: DataFrame, keys: Sequence[str], radius_m: float, capacity: int, summaries: Sequence[Column]
 ) -> Iterator[_Level]:
-    """Split crowded cubes until none is left. ``summaries`` aggregate the targets of an inner cube."""
+    """Split crowded cubes while that pays. ``summaries`` aggregate the targets of an inner cube."""
     side = _top_side(radius_m)
     place = _cartesian("target_position")
     box = {f"{end}_{axis}": place[axis] for axis in _AXES for end in ("min", "max")}
@@ -144,9 +147,9 @@ def _levels(
     while True:
         sizes = members.groupBy(*cube_key).count()
         crowded, measured = materialize_measured(
-            sizes.where(F.col("count") > capacity).drop("count"), "crowded-cubes", cubes=F.count("*")
+            sizes.where(F.col("count") > capacity), "crowded-cubes", fullest=F.max("count")
         )
-        if not measured["cubes"] or side < _SLACK_M:
+        if measured["fullest"] <= _TOLERATED_CROWDING * capacity or side < _SLACK_M:
             yield _Level(members.withColumns({**box, "inner_cube": F.lit(None).cast("long")}), True)
             return
         side /= _SPLITS_PER_AXIS

@@ -10,6 +10,7 @@ crowd and loses no pair.
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,6 @@ from pyspark.sql import functions as F
 from firmatlas.operators.lookup import lookup
 from firmatlas.storage import materialize, materialize_measured
 
-# A signature is lengthened when it would cost this many comparisons per row that lengthening adds.
-COMPARISONS_PER_ROW = 32
-
 # Any order of trigrams gives the same pairs. Rarest first pays for itself only in groups larger than this.
 _SMALL_GROUP = 100
 
@@ -27,8 +25,17 @@ _LONGEST_SIGNATURE = 5
 _TOLERANCE = 1e-9
 
 
+class Crowding(NamedTuple):
+    """When lengthening signatures pays. It changes the cost of the join and never its result."""
+
+    # A signature is crowded if it would cost more comparisons than this per row that lengthening it adds.
+    comparisons_per_row: float = 32
+    # So many comparisons under all crowded signatures together take less time than another pass.
+    negligible_comparisons: float = 50e6
+
+
 def similar_texts(
-    texts: DataFrame, keys: Sequence[str], threshold: float, comparisons_per_row: float = COMPARISONS_PER_ROW
+    texts: DataFrame, keys: Sequence[str], threshold: float, crowding: Crowding = Crowding()
 ) -> DataFrame:
     """Every pair of different texts with equal ``keys`` whose trigram sets are at least this similar.
 
@@ -42,7 +49,7 @@ def similar_texts(
     def side(name: str) -> DataFrame:
         return profiles.select(F.col("id").alias(f"{name}_id"), F.struct(*keys, "text", "trigrams").alias(name))
 
-    candidates = _candidates(_signatures(profiles, keys, threshold, comparisons_per_row), threshold)
+    candidates = _candidates(_signatures(profiles, keys, threshold, crowding), threshold)
     pairs = lookup(lookup(candidates, side("small"), ["small_id"], "inner"), side("large"), ["large_id"], "inner")
     shared = F.size(F.array_intersect("small.trigrams", "large.trigrams"))
     return pairs.select(
@@ -73,7 +80,7 @@ def _profiles(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(profiles, "trigram-profiles")
 
 
-def _signatures(profiles: DataFrame, keys: Sequence[str], threshold: float, comparisons_per_row: float) -> DataFrame:
+def _signatures(profiles: DataFrame, keys: Sequence[str], threshold: float, crowding: Crowding) -> DataFrame:
     """The signatures under which each text is compared. ``skipped`` counts the trigrams guessed not to be shared."""
     growing = profiles.select(
         "id",
@@ -100,11 +107,11 @@ def _signatures(profiles: DataFrame, keys: Sequence[str], threshold: float, comp
             F.sum(may_skip - F.col("skipped") + 1).alias("longer_rows"),
         )
         crowded, measured = materialize_measured(
-            costs.where(F.col("comparisons") > F.col("longer_rows") * comparisons_per_row).select("signature"),
+            costs.where(F.col("comparisons") > F.col("longer_rows") * crowding.comparisons_per_row),
             "crowded-signatures",
-            signatures=F.count("*"),
+            comparisons=F.sum("comparisons"),
         )
-        if not measured["signatures"]:
+        if measured["comparisons"] <= crowding.negligible_comparisons:
             break
         settled.append(lookup(signatures, crowded, ["signature"], "left_anti"))
         in_crowds = lookup(signatures, crowded, ["signature"], "left_semi")

@@ -74,6 +74,14 @@ def test_split_leaves_nothing_of_the_last_one(spark, tmp_path):
     assert subfolders(tmp_path / "out" / "by_municipality") == [NEXT_TOWN_FOLDER]
 
 
+def test_labels_keep_their_accents_where_folder_names_cannot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("firmatlas.extracts.municipalities.allows_accented_names", lambda *_: False)
+    tables = write_tables(tmp_path / "in", establishments=[establishment(1)], municipality_map=[TOWN])
+    sizes = extraction.split_by_municipality(spark, tables, str(tmp_path))
+    assert sizes.collect() == [(5000001, "ESTAB_SÃO_JOÃO-SUL_5000001", 1)]
+    assert subfolders(tmp_path / "by_municipality") == ["label=ESTAB_S_O_JO_O-SUL_5000001"]
+
+
 def test_extracts_without_matches_keep_their_columns(spark, tmp_path):
     tables = write_tables(
         tmp_path / "in", establishments=[establishment(1)], companies=[company(1)], cnpj_list=[{"raw_value": cnpj(2)}]

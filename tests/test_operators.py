@@ -15,7 +15,7 @@ from firmatlas.operators.lookup import lookup
 from firmatlas.operators.neighbours import closer_neighbour, with_neighbours
 from firmatlas.operators.proximity import nearest_within, sum_within
 from firmatlas.operators.quantiles import Quantile, exact_quantiles
-from firmatlas.operators.similarity import similar_texts
+from firmatlas.operators.similarity import Crowding, similar_texts
 from firmatlas.operators.typos import closest_names
 from tests.brute_force import edit_distance, great_circle, least_mean_distance
 from tests.comparison import assert_same_rows
@@ -148,9 +148,8 @@ def test_similar_texts_match_brute_force(spark, draw, threshold, comparisons_per
         (draw.choice("aab"), draw.choice(stems) + "".join(draw.choices("AB ", k=draw.randint(0, 6))))
         for _ in range(400)
     }
-    found = similar_texts(
-        frame(spark, "key string, text string", [*texts, *texts]), ["key"], threshold, comparisons_per_row
-    )
+    rows = frame(spark, "key string, text string", [*texts, *texts])
+    found = similar_texts(rows, ["key"], threshold, Crowding(comparisons_per_row, negligible_comparisons=0))
 
     pieces = {text: {text[start : start + 3] for start in range(len(text) - 2)} for _, text in texts}
     pairs = (
