@@ -39,8 +39,8 @@ def extract_municipalities(
     """Geocode and write each requested municipality's establishments; return them with ``ibge`` and ``label``.
 
     Each municipality uses only its own points, then the geocoder ``answers`` if given. Requests that
-    cannot be served are logged as errors and those without rows as warnings. The outputs of other
-    municipalities stay as they are.
+    cannot be served are logged as errors and those without rows as warnings. Their earlier outputs,
+    and those of other municipalities, stay as they are and are not returned.
     """
     populated = codes_in_use(establishments).withColumn("has_rows", F.lit(True))
     resolved = resolve_requests(requests, municipality_map, point_states(points))

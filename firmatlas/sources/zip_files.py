@@ -9,6 +9,7 @@ partitions that they come in.
 import io
 import lzma
 import re
+import time
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,9 @@ ship_with_tasks(__name__)
 
 BLOCK_BYTES = 4 * 2**20
 
+# Storage may fail for a moment, so an archive is tried again after each of these pauses before it counts as failed.
+RETRY_PAUSES_S = (1, 5)
+
 # A quote opens a quoted field only at the start of the field; anywhere else it is plain text.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^;\n]*+'
 _RECORD = re.compile(f"{_FIELD}(?:;{_FIELD})*+")
@@ -100,18 +104,34 @@ def _with_origin(archive: pa.RecordBatch, rows: int, **columns: pa.Array) -> pa.
     return pa.record_batch({**origin, **columns})
 
 
+def _unpacked_size(archive: pa.RecordBatch) -> tuple[int, int]:
+    """The number of members and of their bytes. Reading a member to its end verifies its checksum."""
+    count = size = 0
+    with _members(archive) as members:
+        for _, member in members:
+            count += 1
+            while block := member.read(BLOCK_BYTES):
+                size += len(block)
+    return count, size
+
+
+def _unpacked_size_with_retries(archive: pa.RecordBatch) -> tuple[int, int]:
+    pauses = () if "zip_bytes" in archive.schema.names else RETRY_PAUSES_S
+    for pause in pauses:
+        try:
+            return _unpacked_size(archive)
+        except (OSError, zipfile.BadZipFile):
+            # A failed read of the archive's directory is reported as a bad file.
+            time.sleep(pause)
+    return _unpacked_size(archive)
+
+
 def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for archive in _archive_rows(batches):
-        count = size = 0
-        error = None
+        count = size = error = None
         try:
-            with _members(archive) as members:
-                for _, member in members:
-                    count += 1
-                    while block := member.read(BLOCK_BYTES):
-                        size += len(block)
+            count, size = _unpacked_size_with_retries(archive)
         except _UNREADABLE as problem:
-            count = size = None
             error = f"{type(problem).__name__}: {problem}"
         yield _with_origin(
             archive,

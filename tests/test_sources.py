@@ -3,6 +3,7 @@
 import io
 import random
 import zipfile
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -89,6 +90,16 @@ def test_no_damaged_byte_stops_the_check(spark):
     assert len(check_archives(archives).collect()) == len(damaged)
 
 
+def test_a_passing_storage_error_is_retried_and_a_lasting_one_reported(spark, tmp_path, monkeypatch):
+    late, content = tmp_path / "late.zip", zipped("a;b\n")
+    # The file is missing at the first attempt, and appears during the pause.
+    monkeypatch.setattr("firmatlas.sources.zip_files.time", SimpleNamespace(sleep=lambda _: late.write_bytes(content)))
+    paths = frame(spark, "href string", [(str(late),), (str(tmp_path / "gone.zip"),)]).coalesce(1)
+    recovered, lost = check_archives(paths).collect()
+    assert (recovered.members, recovered.error) == (1, None)
+    assert lost.error.startswith("FileNotFoundError")
+
+
 def test_unpacked_files_follow_the_same_rules(spark, tmp_path):
     (tmp_path / "part.csv").write_bytes(ODD_CSV.replace("\r\n", "\n").encode("latin-1"))
     found = read_registry_csv(spark, str(tmp_path), "abc")
