@@ -15,14 +15,12 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from firmatlas.workers import ship_with_tasks
+from firmatlas.workers import open_location, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -88,8 +86,7 @@ def _members(archive: pa.RecordBatch) -> Iterator[Iterator[tuple[str, BinaryIO]]
     if "zip_bytes" in archive.schema.names:
         source = io.BytesIO(archive["zip_bytes"][0].as_py())
     else:
-        location = re.sub("^s3[an]:", "s3:", archive["href"][0].as_py())
-        file_system, path = FileSystem.from_uri(location if location.startswith("/") else quote(location, safe=":/@"))
+        file_system, path = open_location(archive["href"][0].as_py())
         source = file_system.open_input_file(path)
     with source, zipfile.ZipFile(source) as packed:
         yield ((member.filename, packed.open(member)) for member in packed.infolist() if not member.is_dir())

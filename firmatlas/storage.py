@@ -15,6 +15,9 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# Once a table is written, the shuffle files behind it need not wait for garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _block_folder: ContextVar[str | None] = ContextVar("scratch folder of the enclosing block", default=None)
 
 
@@ -37,10 +40,11 @@ def brief_scratch(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table, cut from its lineage."""
     folder = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
+    with session_settings(frame.sparkSession, RELEASE_SHUFFLES):
+        frame.write.parquet(folder, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

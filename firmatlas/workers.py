@@ -1,13 +1,25 @@
 """Support for the few functions that run in Python on executors."""
 
+import re
 import sys
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so that executors need not install this package.
 
-    The functions that are sent may use only their own module and third-party packages.
+    The functions that are sent may use only third-party packages and modules that are sent too.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def open_location(location: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and the path in it for a location as Spark spells it."""
+    location = re.sub("^s3[an]:", "s3:", location)
+    return FileSystem.from_uri(location if location.startswith("/") else quote(location, safe=":/@"))
+
+
+ship_with_tasks(__name__)
