@@ -14,13 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import cut_bytes, flat_bytes, map_slices, once_per_worker
-from firmatlas.llm.tokens import Encode, Tokenizer, token_ids
+from firmatlas.llm.tokens import Encode, Tokenizer, array_encoder, token_ids
 from firmatlas.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,7 +36,7 @@ _SLICE_BYTES = 4 * 2**20
 class ByteBpe:
     """Encoder and decoder for ``ranks``, which must number its tokens from 0 and hold all 256 single bytes.
 
-    Both work on columns, row by row, so repeated rows, other columns and empty tables need no care.
+    They work on columns, row by row, so repeated rows, other columns and empty tables need no care.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = GPT2_PATTERN) -> None:
@@ -67,6 +67,22 @@ class ByteBpe:
 
         return decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's packed 32-bit ``ids`` and the bytes ``decoded`` from them, in one pass."""
+        encoder = once_per_worker(partial(array_encoder, self.tokenizer, 4))
+        vocabulary = once_per_worker(partial(_token_bytes, self.model))
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder()(texts)
+            both = [values.cast(pa.binary()) for values in (ids, _decode(vocabulary(), 4, ids))]
+            return pa.StructArray.from_arrays(both, ["ids", "decoded"])
+
+        @F.arrow_udf("struct<ids: binary, decoded: binary>")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            return map_slices(there_and_back, texts, _SLICE_BYTES)
+
+        return round_trip(text)
+
 
 def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     """The content of a sentencepiece model file in which each token's id is its rank."""
@@ -102,14 +118,15 @@ def _as_letters(data: bytes) -> str:
 
 def _load_encoder(model: bytes, pattern: str) -> Encode:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pre_tokens = regex.compile(pattern).finditer
+    # This engine classes characters by the same Unicode version as tiktoken does; the regex module is ahead of it.
+    pre_tokens = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True).pre_tokenize_str
     # A pre-token that is itself in the vocabulary is one token, even if no chain of merges leads to it.
     pieces = processor.id_to_piece(list(range(processor.unk_id())))
     merged = processor.encode(pieces, num_threads=1)
     unreachable = {piece: [rank] for rank, piece in enumerate(pieces) if merged[rank] != [rank]}
 
     def encode(texts: list[str]) -> list[list[int]]:
-        split = [[_as_letters(match[0].encode()) for match in pre_tokens(text)] for text in texts]
+        split = [[_as_letters(match.encode()) for match, _ in pre_tokens(text)] for text in texts]
         ids = iter(processor.encode([piece for text in split for piece in text], num_threads=1))
         return [[rank for piece in text for rank in unreachable.get(piece, next(ids))] for text in split]
 

@@ -1,9 +1,11 @@
 """Small DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmatlas.storage import materialize_measured
 
@@ -30,3 +32,10 @@ def side_table(table: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """Store and count a table of short rows that will be joined to a large one; see :func:`broadcast_if_few`."""
     stored, measured = materialize_measured(table, purpose, rows=F.count("*"))
     return broadcast_if_few(stored, measured["rows"]), measured["rows"]
+
+
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A side table of the given rows. Unlike one from ``createDataFrame``, it needs no Python on executors."""
+    names = StructType.fromDDL(schema).names
+    records = F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])), f"array<struct<{schema}>>")
+    return broadcast_if_few(spark.range(0, 1, numPartitions=1).select(F.inline(records)), len(rows))

@@ -5,6 +5,7 @@ and a worker runs the tokenizer only on the spans that it does not remember.
 """
 
 import os
+import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -25,7 +26,8 @@ ship_with_tasks(__name__)
 
 Encode = Callable[[list[str]], Sequence[Sequence[int]]]
 
-_SLICE_BYTES = 6 * 2**20
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_SLICE_BYTES = 8 * 2**20
 _REMEMBERED_SPANS = 800_000
 _TEXTS_PER_CALL = 4096
 
@@ -49,17 +51,21 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def json_tokenizer(path: str, word_local: bool = False) -> Tokenizer:
-    """A tokenizer file of the ``tokenizers`` library, adding no special tokens. Executors need not have the file."""
+    """A tokenizer file of the ``tokenizers`` library, adding no special tokens. Executors need not have the file.
+
+    ``word_local`` here also promises that a run of Latin letters is one pre-token, normalised letter by letter.
+    That holds for the GPT-2 and CLIP families.
+    """
     definition = Path(path).read_text(encoding="utf-8")
     size = tokenizers.Tokenizer.from_str(definition).get_vocab_size()
-    return Tokenizer(partial(_load_json, definition), size, word_local)
+    return Tokenizer(partial(_load_json, definition, word_local), size, word_local)
 
 
 def token_ids(text: Column, tokenizer: Tokenizer, id_bytes: int = 4) -> Column:
     """The packed ids of a whole text, ``id_bytes`` bytes each. A null or empty text has none."""
     if tokenizer.vocabulary_size > 256**id_bytes:
         raise ValueError(f"{tokenizer.vocabulary_size} ids do not fit in {id_bytes} bytes")
-    encoder = once_per_worker(partial(_array_encoder, tokenizer, id_bytes))
+    encoder = once_per_worker(partial(array_encoder, tokenizer, id_bytes))
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
@@ -68,6 +74,12 @@ def token_ids(text: Column, tokenizer: Tokenizer, id_bytes: int = 4) -> Column:
     return encode(text)
 
 
+def array_encoder(tokenizer: Tokenizer, id_bytes: int) -> Callable[[pa.Array], pa.Array]:
+    """Load the tokenizer in this process, as a function from an array of texts to one of packed ids."""
+    encode = partial(_packed_ids, tokenizer.load(), id_bytes)
+    return SpanMemory(encode) if tokenizer.word_local else encode
+
+
 class SpanMemory:
     """Encodes texts span by span, remembering the ids of up to ``capacity`` spans between calls."""
 
@@ -90,25 +102,34 @@ class SpanMemory:
         return cut_bytes(packed, id_bounds[np.searchsorted(span_bounds, text_bounds)])
 
 
-def _load_json(definition: str) -> Encode:
+def _load_json(definition: str, word_local: bool) -> Encode:
     tokenizer = tokenizers.Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # Spark already runs one task a core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    merge = tokenizer.model.tokenize
+    prepared = {code: _model_input(tokenizer, chr(code)) for code in range(256)} if word_local else None
 
+    def encode(text: str) -> list[int]:
+        # Most of the library's time goes into tracking offsets, which a plain word can go without.
+        if prepared and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in merge(text.translate(prepared))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-def _array_encoder(tokenizer: Tokenizer, id_bytes: int) -> Callable[[pa.Array], pa.Array]:
-    encode = partial(_packed_ids, tokenizer.load(), id_bytes)
-    return SpanMemory(encode) if tokenizer.word_local else encode
+    return lambda texts: [encode(text) for text in texts]
+
+
+def _model_input(tokenizer: tokenizers.Tokenizer, character: str) -> str:
+    """What normalisation and pre-tokenization make of one character."""
+    normalised = tokenizer.normalizer.normalize_str(character) if tokenizer.normalizer else character
+    return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised))
 
 
 def _packed_ids(encode: Encode, id_bytes: int, texts: pa.Array) -> pa.Array:
     texts = cut_bytes(*flat_bytes(texts))
     parts = [texts[:0]]
     for start in range(0, len(texts), _TEXTS_PER_CALL):
-        ids = encode([text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL].to_pylist()])
+        some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False)
+        ids = encode([text.decode(errors="replace") for text in some])
         bounds = np.cumsum([0, *map(len, ids)]) * id_bytes
         parts.append(cut_bytes(np.fromiter(chain.from_iterable(ids), f"<u{id_bytes}"), bounds))
     return pa.concat_arrays(parts)
