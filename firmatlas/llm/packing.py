@@ -1,5 +1,6 @@
 """Mixture-controlled packing: every training window holds the sources in their target proportions."""
 
+import math
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -88,7 +89,7 @@ def _plan_queues(sources: DataFrame, weights: Mapping[str | None, float] | None,
     if weights is None:
         return visiting_order([(name, tokens, tokens) for name, tokens in supplies])
     step = sum(weights.values()) / _WEIGHT_STEPS
-    return visiting_order([(name, tokens, max(1, round(weights.get(name, 0) / step))) for name, tokens in supplies])
+    return visiting_order([(name, tokens, math.ceil(weights.get(name, 0) / step)) for name, tokens in supplies])
 
 
 def _queue_number(names: list[str | None], source: Column) -> Column:

@@ -22,12 +22,14 @@ class Queue:
 
 
 def visiting_order(supplies: Sequence[tuple[str | None, int, int]]) -> tuple[Queue, ...]:
-    """Queues for (name, tokens, positive weight), in the order in which they run dry.
+    """Queues for (name, tokens, weight), in the order in which they run dry. Those of weight 0 get what is left.
 
     In that order the share of a dry queue passes to the remaining ones in proportion to their weights.
     """
-    ordered = sorted(supplies, key=lambda supply: (Fraction(supply[1], supply[2]), supply[2], repr(supply[0])))
-    return tuple(Queue(*supply, sum(later[2] for later in ordered[at:])) for at, supply in enumerate(ordered))
+    weighted = (supply for supply in supplies if supply[2])
+    ordered = sorted(weighted, key=lambda supply: (Fraction(supply[1], supply[2]), supply[2], repr(supply[0])))
+    queues = (Queue(*supply, sum(later[2] for later in ordered[at:])) for at, supply in enumerate(ordered))
+    return *queues, *(Queue(name, tokens, 1, 1) for name, tokens, weight in supplies if not weight)
 
 
 class DeficitRoundRobin:
@@ -67,7 +69,8 @@ def sent_by(queues: Sequence[Queue], queue_numbers: np.ndarray, positions: np.nd
     for at, queue in reversed(list(enumerate(queues))):
         own, later = queue_numbers == at, queue_numbers > at
         needed[own] = -(-needed[own] * queue.price // queue.weight)
-        if later.any():
-            in_proportion = (needed[later] - 1) * queue.price // (queue.price - queue.weight) + 1
-            needed[later] = np.minimum(in_proportion, needed[later] + queue.tokens)
+        passed_on = needed[later] + queue.tokens
+        if later_weight := queue.price - queue.weight:
+            passed_on = np.minimum(passed_on, (needed[later] - 1) * queue.price // later_weight + 1)
+        needed[later] = passed_on
     return needed.astype(np.int64)
