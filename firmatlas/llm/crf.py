@@ -40,8 +40,8 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> Marginal
 def fit(
     chains: list[tuple[np.ndarray, np.ndarray]],
     features: int,
-    epochs: int = 10,
-    rate: float = 0.7,
+    epochs: int = 6,
+    rate: float = 1.0,
     penalty: float = 0.02,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Feature and transition weights that maximise the likelihood of the labels, by AdaGrad with an L2 penalty.

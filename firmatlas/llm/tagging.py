@@ -12,8 +12,8 @@ from firmatlas.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A word's features are itself and these slices of it, which carry what is learnt over to other forms of a stem.
-_SLICES = ((0, None), (0, 3), (0, 4), (0, 5), (0, 6), (-4, None))
+# A word's features are itself and ever shorter beginnings, which carry what is learnt to other forms of a stem.
+_SLICE_ENDS = (None, 7, 6, 5, 4, 3)
 _UPDATES_PER_EPOCH = 16
 
 
@@ -88,8 +88,8 @@ def fit_tagger(chain: TokenChain, labels: np.ndarray) -> Tagger:
 
 
 def word_slices(words: pa.Array) -> list[pa.Array]:
-    """The features of ``words``, one array for each slice."""
-    return [pc.utf8_slice_codeunits(words, start, stop) for start, stop in _SLICES]
+    """The features of ``words``, one array for each slice, the most specific first."""
+    return [pc.utf8_slice_codeunits(words, 0, end) for end in _SLICE_ENDS]
 
 
 def _word_bytes(data: np.ndarray) -> np.ndarray:

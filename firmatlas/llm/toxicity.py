@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import map_slices, once_per_worker
-from firmatlas.llm.crf import UNLABELLED
 from firmatlas.llm.frames import broadcast_if_few
-from firmatlas.llm.tagging import Tagger, TokenChain, fit_tagger, word_slices
+from firmatlas.llm.tagging import Tagger, TokenChain, fit_tagger
+from firmatlas.llm.weak_labels import infer_token_labels
 from firmatlas.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -65,18 +65,21 @@ def fit_on_documents(
     return fit_tagger(chain, infer_token_labels(chain, sample["toxic"].to_numpy() == 1))
 
 
-def toxicity(text: Column, tagger: Tagger) -> Column:
+def toxicity(text: Column, tagger: Tagger, lone_word_reach: float = 100) -> Column:
     """A struct of a whole text's ``score`` and offending ``spans`` (``start``, ``end``, ``probability``).
 
-    The score is the highest marginal of any token, so length alone never raises it. A span is a run of tokens whose
-    marginals reach 0.5, in code points with the end excluded. A null or wordless text scores 0 and has no spans.
-    Rows are scored each on their own, so repeats, other columns and empty tables need no care.
+    A span is a run of tokens whose marginals reach 0.5, in code points with the end excluded. The score lies between
+    the two highest marginals, so length alone never raises it, and two toxic tokens anywhere condemn a text. A lone
+    one may be a homonym or a quotation: it suffices in up to ``lone_word_reach`` words, and counts ever less beyond.
+
+    A null or wordless text scores 0 and has no spans. Rows are scored each on their own, so repeats, other columns
+    and empty tables need no care.
     """
     model = once_per_worker(lambda: tagger)
 
     @F.arrow_udf("struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>")
     def judge(texts: pa.Array) -> pa.Array:
-        return map_slices(partial(_judge, model()), texts, _SLICE_BYTES)
+        return map_slices(partial(_judge, model(), lone_word_reach), texts, _SLICE_BYTES)
 
     return judge(F.make_valid_utf8(text))
 
@@ -86,32 +89,6 @@ def drop_toxic(documents: DataFrame, tagger: Tagger, threshold: float = 0.5) ->
     return documents.where(toxicity(documents["text"], tagger)["score"] < threshold)
 
 
-def infer_token_labels(chain: TokenChain, toxic: np.ndarray) -> np.ndarray:
-    """Token labels that explain which texts are ``toxic``.
-
-    Every token of a clean text is clean. Each toxic text blames the one word or word part in it that is least
-    likely to be so frequent in toxic texts by chance. Tokens with a part that two texts blame are toxic. Other words
-    of toxic texts are clean if a clean text has them too, and otherwise left for the field to decide.
-    """
-    tokens = np.flatnonzero(chain.word < len(chain.words))
-    texts, words = np.divmod(np.unique(chain.text[tokens].astype(np.int64) << 32 | chain.word[tokens]), 2**32)
-    parts, evidence = [], []
-    for part in word_slices(chain.words):
-        numbers = part.dictionary_encode().indices.to_numpy()
-        parts.append(numbers + sum(map(len, evidence)))
-        evidence.append(_evidence(texts, numbers[words], toxic))
-    parts, evidence = np.stack(parts, axis=1), np.concatenate(evidence)
-
-    strongest = parts[np.arange(len(parts)), evidence[parts].argmax(axis=1)]
-    suspects, accusers = strongest[words[toxic[texts]]], texts[toxic[texts]]
-    ranked = np.lexsort((suspects, -evidence[suspects], accusers))
-    blamed = suspects[ranked[np.unique(accusers[ranked], return_index=True)[1]]]
-    guilty = ((np.bincount(blamed, minlength=len(evidence)) >= 2) & (evidence > 0))[parts].any(axis=1)
-    in_clean = np.bincount(words[~toxic[texts]], minlength=len(parts)) > 0
-    word_labels = np.append(np.select([guilty, in_clean], [1, 0], UNLABELLED), 0).astype(np.int8)
-    return word_labels[chain.word] * toxic[chain.text]
-
-
 def _within_bytes(drawn: DataFrame, strata: WindowSpec, limit: int) -> pa.Table:
     """Fetch from each stratum of a bounded draw the texts of lowest ``lot`` that fit in ``limit`` bytes."""
     sized = drawn.withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
@@ -120,21 +97,23 @@ def _within_bytes(drawn: DataFrame, strata: WindowSpec, limit: int) -> pa.Table:
     return fitting.withColumn("total", total).where(F.col("total") <= limit).toArrow().sort_by("lot")
 
 
-def _evidence(texts: np.ndarray, parts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each part, the log likelihood ratio that the texts with it are more often toxic than others; else 0."""
-    texts, parts = np.divmod(np.unique(texts << 32 | parts), 2**32)
-    having, having_toxic = np.bincount(parts), np.bincount(parts, toxic[texts])
-    prior, share = (toxic.sum() + 0.5) / (len(toxic) + 1), (having_toxic + 0.01) / (having + 0.02)
-    ratio = having_toxic * np.log(share / prior) + (having - having_toxic) * np.log((1 - share) / (1 - prior))
-    return np.where(share > max(prior, 0.9), ratio, 0)
-
-
-def _judge(tagger: Tagger, texts: pa.Array) -> pa.Array:
+def _judge(tagger: Tagger, lone_word_reach: float, texts: pa.Array) -> pa.Array:
     chain = TokenChain(texts)
     marginals = np.where(chain.word < len(chain.words), tagger.marginals(chain), 0)
-    scores = np.maximum.reduceat(marginals, np.searchsorted(chain.text, np.arange(len(texts))))
+    scores = _scores(marginals, chain.text, lone_word_reach)
     first, after = np.flatnonzero(np.diff(marginals >= _SPAN_MARGINAL, prepend=False)).reshape(-1, 2).T
     found = (*chain.offsets(first, after - 1), np.maximum.reduceat(marginals, first))
     spans = pa.StructArray.from_arrays([pa.array(values) for values in found], ["start", "end", "probability"])
     by_text = pa.ListArray.from_arrays(np.searchsorted(chain.text[first], np.arange(len(texts) + 1)), spans)
     return pa.StructArray.from_arrays([pa.array(scores), by_text], ["score", "spans"])
+
+
+def _scores(marginals: np.ndarray, text: np.ndarray, lone_word_reach: float) -> np.ndarray:
+    firsts = np.flatnonzero(np.diff(text, prepend=-1))
+    highest = np.maximum.reduceat(marginals, firsts)
+    peaks = np.flatnonzero(marginals == highest[text])
+    others = marginals.copy()
+    others[peaks[np.searchsorted(peaks, firsts)]] = 0
+    second = np.maximum.reduceat(others, firsts)
+    words = np.diff(firsts, append=len(text)) - 1
+    return second + (highest - second) / (1 + words / lone_word_reach)
