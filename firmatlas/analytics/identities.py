@@ -11,8 +11,8 @@ bookkeeper's phone, an office block and a name like BAZAR are each shared by str
 ``legal_name_at_address``
     Head offices with the same legal name, in any legal form, at one address: a company set up anew.
 ``name_and_contact``
-    Head offices with the same trade or legal name and a phone or e-mail that few others have: a
-    company set up anew elsewhere.
+    Head offices with the same trade or legal name and a phone, fax or e-mail, both so rare among strangers
+    that chance would hardly bring them together: a company set up anew elsewhere, however often.
 ``handover``
     At one address and contact, exactly one tax ID stops as exactly one other starts: a renamed successor.
 
@@ -20,13 +20,15 @@ The other branches of a company or a chain are businesses of their own.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.address import is_town_wide, padded_municipality, plain_house_number, postcode
-from firmatlas.functions.identifiers import CNPJ_PARTS, company_root, contacts, full_cnpj
+from firmatlas.functions.identifiers import CNPJ_PARTS, PHONES, company_root, contacts, full_cnpj
 from firmatlas.functions.text import digits, folded, non_empty
 from firmatlas.operators.components import edges_from_shared_keys, with_component_totals
 from firmatlas.operators.lookup import lookup
@@ -37,20 +39,28 @@ from firmatlas.storage import materialize
 
 HEAD_OFFICE = "1"
 
-# In a shorter name, one different letter makes another name rather than a typo.
-MIN_LENGTH_FOR_TYPOS = 8
-
-# A name or contact with more holders than this is a common word's, a chain's or a bookkeeper's.
-MAX_HOLDERS_OF_RARE = 3
-
 # The abbreviations of legal form and size class with which legal names end.
 LEGAL_FORMS = r"(?: (?:& CIA|LTDA|S/A|S\.A|SA|EIRELI|EPP|MEI|ME|-)\.?){1,5}\z"
 
 _ADDRESS_COLUMNS = ("municipio", "cep", "logradouro", "numero")
-_CONTACT_COLUMNS = ("ddd1", "telefone_1", "email")
+_CONTACT_COLUMNS = (*chain(*PHONES), "email")
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """How strong a likeness must be to count."""
 
+    # In a shorter name, one different letter makes another name rather than a typo.
+    letters_per_typo: int = 8
+    # A name that more tax IDs of a municipality have is a common word or a chain's, and needs the full address.
+    holders_of_rare_name: int = 3
+    # The greatest number of strangers that may be expected to have both a name and a contact by chance.
+    chance_matches: float = 0.002
+    # More companies than this that are active at once under one name and contact are a franchise.
+    active_at_once: int = 3
 
-def business_identities(establishments: DataFrame, companies: DataFrame) -> DataFrame:
+
+def business_identities(establishments: DataFrame, companies: DataFrame, needed: Evidence = Evidence()) -> DataFrame:
     """One row per tax ID of any month, with the business that it belongs to.
 
     ``business_id`` is the business's tax ID that was seen first, so it does not change when a successor
@@ -66,10 +76,11 @@ def business_identities(establishments: DataFrame, companies: DataFrame) -> Data
     lives = materialize(lives, "tax-id-lives")
     facts = materialize(_facts(rows), "identity-facts")
     head_offices = materialize(lookup(facts.where("is_head_office"), _legal_names(companies), ["root"]), "head-offices")
+    still_active = lives.where(F.col("last_active_month").isin(months[-1:]))
     rules = {
-        "trade_name_at_address": _same_trade_name_and_address(facts),
+        "trade_name_at_address": _same_trade_name_and_address(facts, needed),
         "legal_name_at_address": _same_legal_name_and_address(head_offices),
-        "name_and_contact": _same_name_and_contact(head_offices),
+        "name_and_contact": _same_name_and_contact(head_offices, still_active, needed),
         "handover": _handovers(facts, lives, months),
     }
     links = (edges.select("a", "b", F.lit(rule).alias("rule")) for rule, edges in rules.items())
@@ -107,7 +118,7 @@ def _facts(rows: DataFrame) -> DataFrame:
         postcode().alias("cep"),
         _letters(folded("logradouro")).alias("street"),
         F.nullif(plain_house_number(), F.lit("0")).alias("number"),
-        contacts().alias("contacts"),
+        contacts(PHONES).alias("contacts"),
     )
     # Either key survives an error in the other: a mistyped street, or a wrong postcode.
     by_postcode = F.when(~is_town_wide(), _key("cep", "number"))
@@ -116,21 +127,18 @@ def _facts(rows: DataFrame) -> DataFrame:
 
 
 def _legal_names(companies: DataFrame) -> DataFrame:
-    """Each company's oldest and newest name without its legal form: those that it shares with a forerunner or heir."""
-    dated = F.struct("snapshot_month", "razao_social")
-    names = F.array_distinct(F.array(F.min(dated)["razao_social"], F.max(dated)["razao_social"]))
-    stems = F.transform(names, lambda name: _letters(F.regexp_replace(folded(name), LEGAL_FORMS, "")))
-    named = companies.where("razao_social IS NOT NULL")
-    return named.groupBy(company_root().alias("root")).agg(stems.alias("legal_names"))
+    """One row per ``root`` and ``legal_name`` that it ever had, without its legal form."""
+    names = companies.where("razao_social IS NOT NULL").select(company_root().alias("root"), "razao_social").distinct()
+    return names.select("root", _letters(F.regexp_replace(folded("razao_social"), LEGAL_FORMS, "")).alias("legal_name"))
 
 
-def _same_trade_name_and_address(facts: DataFrame) -> DataFrame:
+def _same_trade_name_and_address(facts: DataFrame, needed: Evidence) -> DataFrame:
     named, local_name = facts.where("trade_name IS NOT NULL"), ["municipio", "trade_name"]
-    is_common = F.count_distinct("cnpj") > F.least(F.count_distinct("root"), F.lit(MAX_HOLDERS_OF_RARE))
+    is_common = F.count_distinct("cnpj") > F.least(F.count_distinct("root"), F.lit(needed.holders_of_rare_name))
     common = named.groupBy(*local_name).agg(is_common.alias("is_common")).where("is_common")
     whereabouts = F.array_union("addresses", F.array(_key("cep", "number"), _key("municipio", "street")))
     # One typo leaves one end of a name intact. LOJA 12 and LOJA 13 are neighbours, so digits must all agree.
-    end_length = F.lit(MIN_LENGTH_FOR_TYPOS // 2)
+    end_length = F.lit(needed.letters_per_typo // 2)
     clues = _each(
         lookup(named, materialize(common, "common-names"), local_name).withColumn("numbers", digits("trade_name")),
         address=F.when(F.col("is_common"), F.col("addresses")).otherwise(whereabouts),
@@ -138,21 +146,30 @@ def _same_trade_name_and_address(facts: DataFrame) -> DataFrame:
     )
     alike = _shared_by_several(clues, "address", "numbers", "name_end")
     alike = materialize(alike.select("cnpj", "address", "numbers", "trade_name").distinct(), "alike-names")
-    allows_typo = F.length("trade_name") >= MIN_LENGTH_FOR_TYPOS
+    allows_typo = F.length("trade_name") >= needed.letters_per_typo
     spelling = F.when(allows_typo, F.col("gapped")).otherwise(F.xxhash64("trade_name"))
     return _edges_by(with_gapped_forms(alike, "trade_name"), "address", "numbers", spelling)
 
 
 def _same_legal_name_and_address(head_offices: DataFrame) -> DataFrame:
-    return _edges_by(_each(head_offices, name="legal_names", address="addresses"), "name", "address")
-
-
-def _same_name_and_contact(head_offices: DataFrame) -> DataFrame:
-    reachable = _each(head_offices, contact="contacts")
-    holders = reachable.groupBy("contact").agg(F.count_distinct("root").alias("holders"))
-    common = materialize(holders.where(F.col("holders") > MAX_HOLDERS_OF_RARE), "common-contacts")
-    names = F.array_append(F.coalesce("legal_names", F.array()), F.col("trade_name"))
-    return _edges_by(_each(lookup(reachable, common, ["contact"], "left_anti"), name=names), "name", "contact")
+    return _edges_by(_each(head_offices, name=F.array("legal_name"), address="addresses"), "name", "address")
+
+
+def _same_name_and_contact(head_offices: DataFrame, still_active: DataFrame, needed: Evidence) -> DataFrame:
+    """A bookkeeper's phone counts beside a unique name, and a common name beside a phone that no stranger has."""
+    flagged = lookup(head_offices, still_active.select("cnpj", F.lit(True).alias("is_active")), ["cnpj"])
+    clues = _each(flagged, contact="contacts", name=F.array("legal_name", "trade_name"))
+    clues = materialize(clues.select("name", "contact", "root", "cnpj", "is_active").distinct(), "contact-clues")
+    active_roots = F.count_distinct(F.when(F.col("is_active"), F.col("root"))).alias("active_roots")
+    pairs = _shared_by_several(clues, "name", "contact").groupBy("name", "contact")
+    pairs = pairs.agg(F.count_distinct("root").alias("roots"), active_roots)
+    for clue in ("name", "contact"):
+        pairs = lookup(pairs, clues.groupBy(clue).agg(F.count_distinct("root").alias(f"{clue}_roots")), [clue])
+    companies = clues.select("root").distinct().count()
+    by_chance = F.expr("(name_roots - roots + 1D) * (contact_roots - roots)") / max(companies, 1)
+    telling = pairs.where((by_chance <= needed.chance_matches) & (F.col("active_roots") <= needed.active_at_once))
+    held = materialize(lookup(clues, telling, ["name", "contact"], "left_semi"), "telling-clues")
+    return edges_from_shared_keys(held.select(F.struct("name", "contact").alias("key"), F.col("cnpj").alias("node")))
 
 
 def _handovers(facts: DataFrame, lives: DataFrame, months: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tax IDs (CNPJ), activity codes (CNAE) and contact details."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -12,6 +13,9 @@ CNPJ_PARTS = ("cnpj_basico", "cnpj_ordem", "cnpj_dv")
 CNPJ_LENGTH = 14
 ROOT_LENGTH = 8
 
+# The columns with the area code and number of the first phone, the second and the fax.
+PHONES = (("ddd1", "telefone_1"), ("ddd2", "telefone_2"), ("ddd_fax", "fax"))
+
 
 def company_root() -> Column:
     """The company that a registry row belongs to: ``cnpj_basico`` padded to 8."""
@@ -61,11 +65,14 @@ def division() -> Column:
     return F.substring(activity_code("cnae_principal"), 1, 2)
 
 
-def contacts() -> Column:
-    """A registry row's first phone and its e-mail address, cleaned, as an array in which an absent one is null.
+def contacts(phones: Sequence[tuple[str, str]] = PHONES[:1]) -> Column:
+    """A registry row's ``phones`` and its e-mail address, cleaned, as an array in which an absent one is null.
 
     A phone needs digits in both its parts, and a number that is not all zeros.
     """
-    has_phone = F.col("ddd1").rlike("[0-9]") & F.col("telefone_1").rlike("[1-9]")
-    phone = F.when(has_phone, F.concat_ws(":", F.lit("tel"), digits("ddd1"), digits("telefone_1")))
-    return F.array(phone, F.concat(F.lit("mailto:"), F.lower(non_blank("email"))))
+
+    def phone(area: str, number: str) -> Column:
+        is_given = F.col(area).rlike("[0-9]") & F.col(number).rlike("[1-9]")
+        return F.when(is_given, F.concat_ws(":", F.lit("tel"), digits(area), digits(number)))
+
+    return F.array(*(phone(*columns) for columns in phones), F.concat(F.lit("mailto:"), F.lower(non_blank("email"))))

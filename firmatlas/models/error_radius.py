@@ -28,8 +28,8 @@ WILD_M_PER_NUMBER = 5
 PRIOR_EXAMPLES = 8
 WILDNESS_CLASS_LIMITS = (0.02, 0.05, 0.1, 0.2, 0.5)
 
-# A class with fewer examples takes the radius of the next coarser grouping.
-MIN_EXAMPLES = 50
+# A class's radius is drawn towards that of the next coarser grouping as if by this many examples.
+COARSER_EXAMPLES = 10
 GROUPINGS = (("wildness_class", "gap_class"), ("wildness_class",), ())
 
 
@@ -40,17 +40,19 @@ def error_radii(errors: DataFrame, confidence: float = 0.9) -> DataFrame:
     class_keys = [F.concat_ws("/", F.lit(depth), *grouping) for depth, grouping in enumerate(GROUPINGS)]
     radii = (
         rows.where("data_split = 'train'")
-        .select(F.posexplode(F.array(*class_keys)).alias("depth", "class"), "error_m")
-        .groupBy("depth", "class")
-        .agg(F.percentile_approx("error_m", confidence).alias("class_radius"), F.count("*").alias("examples"))
-        .where((F.col("examples") >= MIN_EXAMPLES) | (F.col("depth") == len(GROUPINGS) - 1))
+        .select(F.explode(F.array(*class_keys)).alias("class"), "error_m")
+        .groupBy("class")
+        .agg(F.percentile_approx("error_m", confidence).alias("class_radius"), F.count("*").alias("class_size"))
     )
-    radii = materialize(radii.select("class", "class_radius"), "class-radii")
+    radii = materialize(radii, "class-radii")
 
+    # Radii span orders of magnitude, so they are blended as logarithms.
+    trust = F.col("class_size") / (F.col("class_size") + COARSER_EXAMPLES)
+    blended = F.expm1(trust * F.log1p("class_radius") + (1 - trust) * F.log1p("radius_m"))
     rows = rows.withColumn("radius_m", F.lit(None).cast("double"))
-    for class_key in class_keys:
+    for class_key in reversed(class_keys):
         rows = lookup(rows.withColumn("class", class_key), radii, ["class"])
-        rows = rows.withColumn("radius_m", F.coalesce("radius_m", "class_radius")).drop("class_radius")
+        rows = rows.withColumn("radius_m", F.coalesce(blended, "radius_m", "class_radius")).drop(*radii.columns)
     return rows.select(*errors.columns, "data_split", F.coalesce("radius_m", _wild_beyond()).alias("radius_m"))
 
 

@@ -4,10 +4,9 @@ Both work on a bounded summary of each group, after Har-Peled and Mazumdar (2004
 positions into the cells of a polar grid whose cells grow with the distance from an anchor, so their
 number does not depend on the number of rows. A task solves the problem on those weighted cells, and
 Spark checks the solution against all the real positions. A group that fails the check is summarised
-again with its solution as the anchor, where the grid is finest.
+again, on a finer grid and with its solution as the anchor. No unconfirmed solution is ever returned.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -19,14 +18,14 @@ from pyspark.sql import functions as F
 from firmatlas.functions.geo import degrees_apart, position
 from firmatlas.operators.lookup import lookup
 from firmatlas.operators.ranking import first_per_group
-from firmatlas.reporting import log_rows
 from firmatlas.storage import materialize, materialize_measured
 from firmatlas.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _POSITION = "struct<latitude: double, longitude: double>"
-_MAX_PASSES = 8
+_PASSES_BEFORE_FAILING = 20
+_GRID_REFINEMENT = 0.9
 _MAX_STEPS = 500
 _K_MEANS_STARTS = 6
 
@@ -38,8 +37,8 @@ def geometric_medians(rows: DataFrame, keys: Sequence[str], tolerance: float = 5
     """
     positions = _weighted_positions(rows, keys)
 
-    def attempt(anchors: DataFrame) -> DataFrame:
-        cells = _polar_cells(positions, anchors, keys, cell_angle=tolerance**0.5)
+    def attempt(anchors: DataFrame, cell_scale: float) -> DataFrame:
+        cells = _polar_cells(positions, anchors, keys, cell_angle=cell_scale * tolerance**0.5)
         solved = _solve_groups(cells, keys, partial(_median_of_cells, tolerance / 4), "least_possible double")
         distance = degrees_apart("position", F.col("anchors")[0])
         return (
@@ -63,8 +62,8 @@ def k_means(rows: DataFrame, keys: Sequence[str], k: int, stray_share: float = 0
     positions = _weighted_positions(rows, keys)
     cluster = _closest_of("anchors")["index"]
 
-    def attempt(anchors: DataFrame) -> DataFrame:
-        cells = _polar_cells(positions, anchors, keys, cell_angle=1 / 8)
+    def attempt(anchors: DataFrame, cell_scale: float) -> DataFrame:
+        cells = _polar_cells(positions, anchors, keys, cell_angle=cell_scale / 8)
         solved = _solve_groups(cells, keys, partial(_k_means_of_cells, k), "is_sharp boolean")
         mean = position(_weighted_mean(F.col("position.latitude")), _weighted_mean(F.col("position.longitude")))
         means = (
@@ -152,18 +151,19 @@ def _solve_groups(cells: DataFrame, keys: Sequence[str], solve: Callable[..., di
     return materialize(solved, "centres")
 
 
-def _repeat_until_good(attempt: Callable[[DataFrame], DataFrame], anchors: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _repeat_until_good(
+    attempt: Callable[[DataFrame, float], DataFrame], anchors: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Each group's first attempt that ``is_good``. Only the others are tried again."""
     finished = []
-    for passes_left in reversed(range(_MAX_PASSES)):
-        tried, measured = materialize_measured(attempt(anchors), "checked-centres", open=F.count_if(~F.col("is_good")))
-        if not measured["open"] or not passes_left:
-            break
+    for earlier_passes in range(_PASSES_BEFORE_FAILING):
+        tried = attempt(anchors, _GRID_REFINEMENT**earlier_passes)
+        tried, measured = materialize_measured(tried, "checked-centres", open=F.count_if(F.expr("is_good IS NOT TRUE")))
         finished.append(tried.where("is_good"))
-        anchors = tried.where("NOT is_good").select(*keys, "anchors")
-    if measured["open"]:
-        log_rows(logging.WARNING, "Centres not confirmed within tolerance", tried.where("NOT is_good").select(*keys))
-    return reduce(DataFrame.unionByName, finished, tried)
+        if not measured["open"]:
+            return reduce(DataFrame.unionByName, finished)
+        anchors = tried.where("is_good IS NOT TRUE").select(*keys, "anchors")
+    raise ArithmeticError(f"No centre was confirmed for {measured['open']} groups, such as {anchors.first()}")
 
 
 def _solve_group(cells: pa.Table, keys: Sequence[str], solve: Callable[..., dict]) -> pa.Table:

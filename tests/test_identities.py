@@ -78,3 +78,16 @@ def test_every_tax_id_gets_one_identity_and_none_snowballs(spark, sample_dir):
     assert sorted((row.cnpj,) for row in found) == sorted(tax_ids)
     assert all(row.tax_ids == sizes[row.business_id] for row in found)
     assert 1 < max(sizes.values()) <= 10
+
+
+def test_no_evidence_is_left_out(spark):
+    fax = {"ddd_fax": "67", "fax": "31111111", "nome_fantasia": "GRÁFICA FÊNIX"}
+    franchise = {"email": "sede@rede.example", "nome_fantasia": "REDE LUA"}
+    rows = [establishment(1), establishment(2)]
+    rows += [establishment(root, numero=str(root), situacao_cadastral="08", **fax) for root in range(11, 16)]
+    rows += [establishment(root, numero=str(root), **franchise) for root in range(21, 26)]
+    names = {"2025-11": "PRIMEIRA", "2025-12": "DO MEIO", "2026-01": "ÚLTIMA"}
+    companies = [company(1, razao_social=name, snapshot_month=month) for month, name in names.items()]
+    companies.append(company(2, razao_social="DO MEIO LTDA"))
+    found = business_identities(table(spark, "establishments", rows), table(spark, "companies", companies)).collect()
+    assert {row.business_id: row.tax_ids for row in found if row.tax_ids > 1} == {cnpj(1): 2, cnpj(11): 5}

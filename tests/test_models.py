@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firmatlas.models.activity import predict_divisions
-from firmatlas.models.closure import backtest_closure_risk
+from firmatlas.models.activity import ActivityModel, predict_divisions
+from firmatlas.models.closure import backtest_closure_risk, closure_risk
 from firmatlas.models.error_radius import error_radii
 from firmatlas.plans import prediction
 from firmatlas.plans.sql import with_shared_tables
 from firmatlas.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import cnpj, establishment, table, write_tables
+from tests.tables import cnpj, establishment, frame, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +115,20 @@ def test_error_radius_ignores_the_errors_of_held_out_rows(spark, awkward_dir):
     spoiled = scored.withColumn("error_m", F.when(F.col("data_split") == "test", 1e6).otherwise(F.col("error_m")))
     rescored = error_radii(spoiled.drop("data_split", "radius_m"))
     assert_same_rows(rescored.drop("error_m").collect(), scored.drop("error_m").collect())
+
+
+def test_a_word_seen_once_counts(spark):
+    examples = [("BAR A", "56"), ("BAR B", "56"), ("OFICINA", "45")]
+    model = ActivityModel.fit(frame(spark, "trade_name string, division string", examples))
+    assert model.predict(frame(spark, "trade_name string", [("NOVA OFICINA",)])).first().predicted_division == "45"
+
+
+def test_the_rarest_of_many_categories_counts(spark):
+    kinds = {root: str(root // 2) for root in range(1200)}
+    december = {"snapshot_month": "2025-12"}
+    before = [establishment(root, matriz_filial=kinds.get(root, "rare"), **december) for root in range(1201)]
+    after = [establishment(root, matriz_filial=kinds[root]) for root in kinds if root % 10]
+    after += [establishment(2000, matriz_filial="rare"), establishment(2001, matriz_filial="unseen")]
+    rows = table(spark, "establishments", before + after)
+    risks = dict(closure_risk(rows, table(spark, "companies", []), ["2025-12", "2026-01"]).collect())
+    assert risks[cnpj(2000)] > 1.05 * risks[cnpj(2001)]

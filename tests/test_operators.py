@@ -229,3 +229,10 @@ def test_k_means_finds_planted_clusters_and_fills_every_cluster(spark, draw):
         costs[key] = np.mean([math.dist(row.position, row.centre) ** 2 for row in members])
     assert costs["towns"] < 2.5e-4
     assert costs["specks far apart"] < 2e-12
+
+
+def test_an_unconfirmed_centre_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr("firmatlas.operators.centres._PASSES_BEFORE_FAILING", 1)
+    rows = frame(spark, "key int, position struct<latitude: double, longitude: double>", [(1, (0.0, 0.0))])
+    with pytest.raises(ArithmeticError, match="1 groups"):
+        k_means(rows, ["key"], 2, stray_share=-1)
