@@ -1,12 +1,23 @@
-"""What lies near a place: competitors, neighbours and known addresses."""
+"""What lies near a place: competitors, neighbours, services and known addresses."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.geo import coordinates, in_range
+from firmatlas.functions.geo import coordinates, in_range, position
 from firmatlas.geocoding.points import ADDRESS_KEY, distinct_addresses
 from firmatlas.operators.lookup import lookup
 from firmatlas.operators.proximity import nearest_within, sum_within
+from firmatlas.operators.quantiles import Quantile, exact_quantiles
+from firmatlas.storage import materialize_measured
+
+# The divisions of retail, education and health.
+SERVICES = ("47", "85", "86")
+
+# Most addresses have a provider nearby, so the search widens only for the rest. The last radius spans the globe.
+_SEARCH_RADII_M = (1_000, 100_000, 21_000_000)
 
 
 def competitors(sites: DataFrame, listed: DataFrame, count: int = 3, radius_m: float = 5_000) -> DataFrame:
@@ -50,3 +61,40 @@ def nearest_addresses(answers: DataFrame, points: DataFrame, radius_m: float = 2
     addresses = distinct_addresses(points).where(in_range()).select(F.struct(*ADDRESS_KEY).alias("target"), "position")
     found = nearest_within(answers.where(in_range()), addresses, radius_m)
     return lookup(answers, found, ["position"]).select("query_text", "latitude", "longitude", "target.*", "distance_m")
+
+
+def service_distances(placed: DataFrame, points: DataFrame, services: Sequence[str] = SERVICES) -> DataFrame:
+    """For each known address and ``division`` of ``services``, the ``distance_m`` to the closest provider.
+
+    Providers are the ``placed`` rows with that ``division``, however far. The distance is null if there is none.
+    """
+    serving = placed.where(F.col("division").isin(*services) & in_range())
+    providers = serving.select("division", position().alias("target"))
+    providers, measured = materialize_measured(providers.distinct(), "providers", offered=F.collect_set("division"))
+    providers = providers.withColumn("position", F.col("target"))
+    addresses = distinct_addresses(points).where(in_range()).select(*ADDRESS_KEY, "position")
+    wanted = addresses.withColumn("division", F.explode(F.lit(list(services))))
+    is_offered = F.col("division").isin(list(measured["offered"] or ()))
+
+    settled, waiting = [wanted.where(~is_offered).withColumn("distance_m", F.lit(None))], wanted.where(is_offered)
+    for radius_m in _SEARCH_RADII_M:
+        found = nearest_within(waiting, providers, radius_m, keys=["division"], capacity=32).drop("rank", "target")
+        tried, measured = materialize_measured(
+            lookup(waiting, found, ["division", "position"]), "service-search", left=F.count_if(F.isnull("distance_m"))
+        )
+        settled.append(tried.where("distance_m IS NOT NULL"))
+        if not measured["left"]:
+            break
+        waiting = tried.where("distance_m IS NULL").drop("distance_m")
+    return reduce(DataFrame.unionByName, settled).select(*ADDRESS_KEY, "position.*", "division", "distance_m")
+
+
+def access_by_municipality(distances: DataFrame) -> DataFrame:
+    """Per municipality and division of :func:`service_distances`: addresses, those within 1 km, median and p90."""
+    keys = ["cod_municipio", "division"]
+    quantiles = {"median_distance_m": Quantile("distance_m", 0.5), "p90_distance_m": Quantile("distance_m", 0.9)}
+    counts = distances.groupBy(*keys).agg(
+        F.count("*").alias("addresses"), F.count_if(F.col("distance_m") <= 1_000).alias("within_1km")
+    )
+    spread = exact_quantiles(distances.where("distance_m IS NOT NULL"), keys, quantiles)
+    return counts.join(spread.select(*keys, *quantiles), keys, "left")

@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas import plans
-from firmatlas.extracts.id_lists import ESTABLISHMENT_OUTPUT
 from firmatlas.extracts.monthly import OUTPUTS, REQUIRED_INPUTS, MonthlyInputs, run_month
 from firmatlas.ingest.listing import landed_archives
 from firmatlas.ingest.store import LATEST
@@ -19,7 +18,7 @@ from firmatlas.session import build_session
 from firmatlas.sources.csv_files import read_municipality_file
 from firmatlas.sources.id_lists import read_id_list
 from firmatlas.sources.outputs import write_output
-from firmatlas.sources.point_files import read_point_files
+from firmatlas.sources.point_files import PointFiles
 from firmatlas.sources.tables import TABLE_SCHEMAS, read_table
 
 ROWS_SHOWN = 20
@@ -54,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _refuse_incomplete(parser, options)
         inputs = _monthly_inputs(build_session(), options)
         summary = run_month(inputs, options.base_dir, options.outputs, options.month)
-        summary.orderBy("output_kind", "output_name").show(ROWS_SHOWN, truncate=False)
+        summary.orderBy("output_kind", "output_name").show(summary.count(), truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -91,14 +90,12 @@ def _refuse_incomplete(parser: argparse.ArgumentParser, options: argparse.Namesp
 
 def _monthly_inputs(spark: SparkSession, options: argparse.Namespace) -> MonthlyInputs:
     """Open only the inputs that the chosen outputs need."""
-    needs_one_state = options.state and ESTABLISHMENT_OUTPUT not in options.outputs
-    states = [options.state] if needs_one_state else None
     readers = {
         "requests": lambda: spark.createDataFrame(
             [(code, options.state) for code in options.municipalities], TABLE_SCHEMAS["municipality_requests"]
         ),
         "id_list": lambda: read_id_list(spark, options.id_list),
-        "points": lambda: read_point_files(spark, options.points_dir or options.base_dir, states),
+        "points": lambda: PointFiles(spark, options.points_dir or options.base_dir),
         "municipality_map": lambda: read_municipality_file(spark, options.municipality_file),
     }
     needed = {name for output in options.outputs for name in REQUIRED_INPUTS[output]}

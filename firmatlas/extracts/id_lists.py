@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmatlas.functions.address import state
 from firmatlas.functions.identifiers import company_root
 from firmatlas.geocoding.cascade import municipal_points, municipal_rows, place_selection
 from firmatlas.geocoding.coverage import logged_coverage
 from firmatlas.geocoding.fallback import fill_from_answers
 from firmatlas.geocoding.states import geocode_by_state
 from firmatlas.registry.selection import flag_listed, listed_cnpjs, with_listed_cnpj, with_listed_root
-from firmatlas.reporting import log
-from firmatlas.schemas import COMPANY_COLUMNS, ESTABLISHMENT_COLUMNS, GEOCODED_COLUMNS
+from firmatlas.reporting import log, reporting_to
+from firmatlas.schemas import ABROAD, COMPANY_COLUMNS, ESTABLISHMENT_COLUMNS, GEOCODED_COLUMNS
 from firmatlas.sources.outputs import write_output
-from firmatlas.storage import materialize, materialize_measured
+from firmatlas.sources.point_files import PointFiles, PointSource
+from firmatlas.storage import brief_scratch, materialize_measured
 
 # Each output's subfolder, and its name within that subfolder.
 ESTABLISHMENT_OUTPUT, ESTABLISHMENT_OUTPUT_NAME = "cnpj_estab", "ESTAB_CNPJ"
@@ -29,18 +31,22 @@ def load_listed(id_list: DataFrame) -> DataFrame:
 def extract_listed_establishments(
     establishments: DataFrame,
     listed: DataFrame,
-    points: DataFrame,
+    points: PointSource,
     municipality_map: DataFrame,
-    answers: DataFrame | None,
+    responses: DataFrame | None,
     folder: str,
 ) -> DataFrame:
-    """Geocode the listed establishments state by state, then from ``answers`` if given; write and return them."""
-    selected = materialize(with_listed_cnpj(establishments.select(*ESTABLISHMENT_COLUMNS), listed), "listed-rows")
-    placed = fill_from_answers(geocode_by_state(selected, points, municipality_map), answers)
-    with logged_coverage(placed, ESTABLISHMENT_OUTPUT_NAME) as counted:
-        return write_output(
-            counted.select(*GEOCODED_COLUMNS), f"{folder}/{ESTABLISHMENT_OUTPUT}", ESTABLISHMENT_OUTPUT_NAME
-        )
+    """Geocode the listed establishments state by state, then from ``responses`` if given; write and return them."""
+    with brief_scratch(establishments.sparkSession), reporting_to(folder):
+        selected = with_listed_cnpj(establishments.select(*ESTABLISHMENT_COLUMNS), listed)
+        selected, measured = materialize_measured(selected, "listed-rows", rows=F.count("*"))
+        if isinstance(points, PointFiles):
+            points = points.read(selected.select(state().alias("uf")).where(F.col("uf") != ABROAD))
+        placed = fill_from_answers(geocode_by_state(selected, points, municipality_map, measured["rows"]), responses)
+        with logged_coverage(placed, ESTABLISHMENT_OUTPUT_NAME) as counted:
+            return write_output(
+                counted.select(*GEOCODED_COLUMNS), f"{folder}/{ESTABLISHMENT_OUTPUT}", ESTABLISHMENT_OUTPUT_NAME
+            )
 
 
 def extract_listed_companies(companies: DataFrame, listed: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The monthly run: from landed archives to the extracts, restartable at any point."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,9 +17,12 @@ from firmatlas.extracts.id_lists import (
     load_listed,
 )
 from firmatlas.extracts.municipalities import MUNICIPALITY_OUTPUT, extract_municipalities
-from firmatlas.geocoding.fallback import best_answers
 from firmatlas.ingest.store import LATEST, RegistryStore
+from firmatlas.reporting import reporting_to
 from firmatlas.schemas import COMPANIES, ESTABLISHMENTS
+from firmatlas.sources.outputs import write_output
+from firmatlas.sources.point_files import PointSource
+from firmatlas.storage import brief_scratch
 
 # For each output: the kind of archive that it is made from, and the other inputs that it needs.
 SOURCE_KINDS = {MUNICIPALITY_OUTPUT: ESTABLISHMENTS, ESTABLISHMENT_OUTPUT: ESTABLISHMENTS, COMPANY_OUTPUT: COMPANIES}
@@ -29,6 +32,7 @@ REQUIRED_INPUTS = {
     COMPANY_OUTPUT: ("id_list",),
 }
 OUTPUTS = tuple(SOURCE_KINDS)
+SUMMARY_OUTPUT = "summary"
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,7 @@ class MonthlyInputs:
     archives: DataFrame
     requests: DataFrame | None = None
     id_list: DataFrame | None = None
-    points: DataFrame | None = None
+    points: PointSource | None = None
     municipality_map: DataFrame | None = None
     geocoder_responses: DataFrame | None = None
 
@@ -58,20 +62,24 @@ def run_month(
     """Convert the archives that ``outputs`` need and write those outputs, all under the month's folder.
 
     Running it again skips converted archives, retries failed ones and replaces the outputs. Returns
-    one row per written output, with its ``row_count`` and ``located_count`` as read back.
+    one row per written output, with its ``row_count`` and ``located_count`` as read back. That summary is
+    stored beside the outputs, and whatever was refused, empty or unreadable under ``reports``.
     """
     inputs.check(outputs)
     store = RegistryStore(inputs.archives.sparkSession, base_folder)
     kinds = sorted({SOURCE_KINDS[output] for output in outputs})
-    month = store.ingest_month(inputs.archives, kinds, month)
-    registry = {kind: store.read(kind, month) for kind in kinds}
-    folder = f"{store.month_folder(month)}/outputs"
+    with brief_scratch(store.spark), reporting_to(store.folder):
+        month = store.ingest_month(inputs.archives, kinds, month)
+        folder = f"{store.month_folder(month)}/outputs"
+        summary = _write_outputs(inputs, {kind: store.read(kind, month) for kind in kinds}, outputs, folder)
+        return write_output(summary.select(F.lit(month).alias("snapshot_month"), "*"), folder, SUMMARY_OUTPUT)
 
-    listed = load_listed(inputs.id_list) if {ESTABLISHMENT_OUTPUT, COMPANY_OUTPUT} & set(outputs) else None
-    uses_geocoder = ESTABLISHMENTS in kinds and inputs.geocoder_responses is not None
-    answers = best_answers(inputs.geocoder_responses) if uses_geocoder else None
-    geocoding = (inputs.points, inputs.municipality_map, answers)
 
+def _write_outputs(
+    inputs: MonthlyInputs, registry: Mapping[str, DataFrame], outputs: Sequence[str], folder: str
+) -> DataFrame:
+    listed = load_listed(inputs.id_list) if {ESTABLISHMENT_OUTPUT, COMPANY_OUTPUT} & set(outputs) else None
+    geocoding = (inputs.points, inputs.municipality_map, inputs.geocoder_responses)
     summaries = []
     if MUNICIPALITY_OUTPUT in outputs:
         stored = extract_municipalities(registry[ESTABLISHMENTS], inputs.requests, *geocoding, folder)
@@ -82,7 +90,7 @@ def run_month(
     if COMPANY_OUTPUT in outputs:
         stored = extract_listed_companies(registry[COMPANIES], listed, folder)
         summaries.append(_summary(stored, COMPANY_OUTPUT, COMPANY_OUTPUT_NAME))
-    return reduce(DataFrame.unionByName, summaries).select(F.lit(month).alias("snapshot_month"), "*")
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def _summary(stored: DataFrame, kind: str, name: str | None = None) -> DataFrame:

@@ -3,84 +3,151 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.geocoding.cascade import place, prepare
-from firmatlas.geocoding.coverage import logged_coverage
+from firmatlas.geocoding.coverage import CUMULATIVE_STAGES, logged_coverage, stage_counts
 from firmatlas.geocoding.fallback import fill_from_answers
-from firmatlas.geocoding.points import point_states, usable_points
+from firmatlas.geocoding.points import in_point_scope, point_states, usable_points
 from firmatlas.operators.lookup import lookup
-from firmatlas.registry.municipalities import codes_in_use, municipality_directory, report_refusals, resolve_requests
-from firmatlas.registry.selection import in_municipalities
-from firmatlas.reporting import log, log_rows
+from firmatlas.registry.municipalities import municipality_directory, report_refusals, resolve_requests
+from firmatlas.registry.selection import in_chosen_municipalities, in_municipalities
+from firmatlas.reporting import report_rows, reporting_to
 from firmatlas.schemas import ESTABLISHMENT_COLUMNS, GEOCODED_COLUMNS
-from firmatlas.sources.outputs import grouped_for_writing, read_partitions, write_partitions
-from firmatlas.storage import allows_accented_names, materialize
+from firmatlas.sources.outputs import (
+    grouped_for_writing,
+    read_current_partitions,
+    read_partitions,
+    retire_partitions,
+    write_output,
+    write_partitions,
+)
+from firmatlas.sources.point_files import PointFiles, PointSource
+from firmatlas.storage import allows_accented_names, brief_scratch, local_table, materialize
 
 MUNICIPALITY_OUTPUT = "municipio"
 SPLIT_OUTPUT = "by_municipality"
+ACCOUNT_OUTPUT = "municipality_account"
 
 
-def requested_points(points: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The usable points of each resolved request's municipality in its state's file, scoped by ``ibge``."""
+def requested_points(points: PointSource, resolved: DataFrame) -> DataFrame:
+    """The points of each resolved request's municipality in its state's file, scoped by ``ibge``.
+
+    Only those states' files are opened, and the codes are filters at the scan.
+    """
     wanted = resolved.select(F.col("point_uf").alias("uf"), F.col("ibge").alias("cod_municipio"), "ibge")
-    return lookup(usable_points(points), wanted, ["uf", "cod_municipio"], "inner")
+    opened = points.read(wanted) if isinstance(points, PointFiles) else points
+    return in_point_scope(opened, wanted)
 
 
 def extract_municipalities(
     establishments: DataFrame,
     requests: DataFrame,
-    points: DataFrame,
+    points: PointSource,
     municipality_map: DataFrame,
-    answers: DataFrame | None,
+    responses: DataFrame | None,
     folder: str,
 ) -> DataFrame:
     """Geocode and write each requested municipality's establishments; return them with ``ibge`` and ``label``.
 
-    Each municipality uses only its own points, then the geocoder ``answers`` if given. Requests that
-    cannot be served are logged as errors and those without rows as warnings. Their earlier outputs,
-    and those of other municipalities, stay as they are and are not returned.
+    Each municipality uses only its own points, then the geocoder's ``responses`` if given. Requests that cannot
+    be served are reported as errors. Those without rows are warned of, and their earlier outputs are retired.
+    All other earlier outputs stay as they are and are not returned.
     """
-    populated = codes_in_use(establishments).withColumn("has_rows", F.lit(True))
-    resolved = resolve_requests(requests, municipality_map, point_states(points))
-    resolved = materialize(resolved.join(populated, "siafi", "left"), "requests")
-    report_refusals(resolved)
-    _warn_of_empty(resolved.where("status = 'ok' AND has_rows IS NULL"))
-    served = _with_subfolder(resolved.where("status = 'ok' AND has_rows"), folder)
-
-    rows = in_municipalities(establishments.select(*ESTABLISHMENT_COLUMNS), served.select("siafi", "ibge", "subfolder"))
-    placed = fill_from_answers(place(prepare(rows), requested_points(points, served), scope="ibge"), answers)
-    with logged_coverage(grouped_for_writing(placed, "subfolder"), MUNICIPALITY_OUTPUT) as counted:
-        stored = _write_subfolders(counted, GEOCODED_COLUMNS, f"{folder}/{MUNICIPALITY_OUTPUT}", keep_others=True)
-    return lookup(stored, served, ["subfolder"], "inner").select("ibge", "label", *GEOCODED_COLUMNS)
+    with brief_scratch(establishments.sparkSession), reporting_to(folder):
+        _, served = _resolve(requests, points, municipality_map)
+        placed = _geocoded(establishments, served, requested_points(points, served), responses)
+        with logged_coverage(grouped_for_writing(placed, "label"), MUNICIPALITY_OUTPUT) as counted:
+            stored = _write_outputs(counted, GEOCODED_COLUMNS, served, f"{folder}/{MUNICIPALITY_OUTPUT}")
+    return lookup(stored, served, ["label"], "inner").select("ibge", "label", *GEOCODED_COLUMNS)
 
 
-def split_municipalities(establishments: DataFrame, municipality_map: DataFrame, folder: str) -> DataFrame:
-    """Write every municipality's establishments unchanged, replacing the last split; return each ``row_count``."""
-    directory = _with_subfolder(municipality_directory(municipality_map), folder)
-    rows = in_municipalities(establishments.select(*ESTABLISHMENT_COLUMNS), directory.select("siafi", "subfolder"))
-    rows = grouped_for_writing(rows, "subfolder")
-    stored = _write_subfolders(rows, ESTABLISHMENT_COLUMNS, f"{folder}/{SPLIT_OUTPUT}", keep_others=False)
-    sizes = directory.join(stored.groupBy("subfolder").count(), "subfolder", "left")
-    sizes = materialize(sizes.select("ibge", "label", F.zeroifnull("count").alias("row_count")), "split-sizes")
-    _warn_of_empty(sizes.where("row_count = 0"))
-    return sizes
+def account_for_requests(
+    establishments: DataFrame,
+    requests: DataFrame,
+    points: PointSource,
+    municipality_map: DataFrame,
+    responses: DataFrame | None,
+    folder: str,
+) -> DataFrame:
+    """Write and return, for every request, what :func:`extract_municipalities` makes of it.
 
+    The ``status`` is unknown_code or no_point_file, with null counts, or else empty or extracted. The counts are
+    its rows, those located after each stage, its ``point_rows``, and ``loaded_points``: their usable addresses.
+    """
+    with brief_scratch(establishments.sparkSession), reporting_to(folder):
+        resolved, served = _resolve(requests, points, municipality_map)
+        own_points = requested_points(points, served)
+        placed = _geocoded(establishments, served, own_points, responses)
+        addresses = usable_points(own_points).select("ibge", "cep", "house_number").distinct()
+        account = (
+            resolved.join(placed.groupBy("ibge").agg(*stage_counts("row_count")), "ibge", "left")
+            .join(own_points.groupBy("ibge").agg(F.count("*").alias("point_rows")), "ibge", "left")
+            .join(addresses.groupBy("ibge").agg(F.count("*").alias("loaded_points")), "ibge", "left")
+        )
+        is_served = F.col("status") == "ok"
+        status = F.when(~is_served, F.col("status")).when(F.isnull("row_count"), "empty").otherwise("extracted")
+        names = ("row_count", *CUMULATIVE_STAGES, "point_rows", "loaded_points")
+        counts = (F.when(is_served, F.zeroifnull(name)).alias(name) for name in names)
+        account = account.select("ibge", "point_uf", "label", status.alias("status"), *counts)
+        return write_output(account, folder, ACCOUNT_OUTPUT)
+
+
+def split_municipalities(
+    establishments: DataFrame, municipality_map: DataFrame, folder: str, requests: DataFrame | None = None
+) -> DataFrame:
+    """Write municipalities' establishments unchanged, and return each ``row_count``.
 
-def _with_subfolder(municipalities: DataFrame, folder: str) -> DataFrame:
-    if allows_accented_names(municipalities.sparkSession, folder):
-        return municipalities.withColumn("subfolder", F.col("label"))
-    log.warning("The locale is not UTF-8, so accented letters in folder names under %s are written as '_'", folder)
-    return municipalities.withColumn("subfolder", F.regexp_replace("label", "[^ -~]", "_"))
+    Without ``requests`` the whole country replaces the last split. With them, only their outputs are replaced.
+    """
+    rows, directory = establishments.select(*ESTABLISHMENT_COLUMNS), municipality_directory(municipality_map)
+    is_partial = requests is not None
+    directory = local_table(directory.join(requests, "ibge", "left_semi") if is_partial else directory)
+    rows = (in_chosen_municipalities if is_partial else in_municipalities)(rows, directory.select("siafi", "label"))
+    with reporting_to(folder):
+        grouped, path = grouped_for_writing(rows, "label"), f"{folder}/{SPLIT_OUTPUT}"
+        stored = _write_outputs(grouped, ESTABLISHMENT_COLUMNS, directory, path, keep_others=is_partial)
+    sizes = directory.join(stored.groupBy("label").count(), "label", "left")
+    return sizes.select("ibge", "label", F.zeroifnull("count").alias("row_count"))
+
+
+def read_municipalities(spark: SparkSession, folder: str, output: str = MUNICIPALITY_OUTPUT) -> DataFrame:
+    """The rows, with their ``label``, of all outputs that any run has left in ``folder`` and none has retired."""
+    return read_current_partitions(spark, f"{folder}/{output}", "label")
+
+
+def _resolve(requests: DataFrame, points: PointSource, municipality_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All requests with their status, and those that can be served, which the code table bounds in number."""
+    states = points.states() if isinstance(points, PointFiles) else point_states(points)
+    resolved = materialize(resolve_requests(requests, municipality_map, states), "requests")
+    report_refusals(resolved)
+    return resolved, local_table(resolved.where("status = 'ok'").select("ibge", "siafi", "point_uf", "label"))
 
 
-def _write_subfolders(rows: DataFrame, columns: Sequence[str], path: str, keep_others: bool) -> DataFrame:
-    """Write ``columns`` by ``subfolder``, and return everything that is then stored at ``path``."""
-    output = rows.select(*columns, F.col("subfolder").alias("label"))
-    write_partitions(output, path, ["label"], keep_others)
-    return read_partitions(rows.sparkSession, path, output.schema).withColumnRenamed("label", "subfolder")
+def _geocoded(
+    establishments: DataFrame, served: DataFrame, points: DataFrame, responses: DataFrame | None
+) -> DataFrame:
+    rows = in_chosen_municipalities(establishments.select(*ESTABLISHMENT_COLUMNS), served.drop("point_uf"))
+    return fill_from_answers(place(prepare(rows), usable_points(points), scope="ibge"), responses)
 
 
-def _warn_of_empty(municipalities: DataFrame) -> None:
-    log_rows(logging.WARNING, "Municipalities without establishments, not written", municipalities.select("label"))
+def _write_outputs(
+    rows: DataFrame, columns: Sequence[str], expected: DataFrame, path: str, keep_others: bool = True
+) -> DataFrame:
+    """Write ``columns`` by ``label`` and return them as stored. ``expected`` labels without rows are reported."""
+    spark = rows.sparkSession
+    if not allows_accented_names(spark, path):
+        raise OSError(f"Folder names under {path} have accents; start Spark with a UTF-8 locale such as C.UTF-8")
+    seen = Observation()
+    output = rows.select(*columns, "label")
+    write_partitions(output.observe(seen, F.collect_set("label").alias("labels")), path, ["label"], keep_others)
+    empty = sorted({row.label for row in expected.collect()} - set(seen.get.get("labels") or ()))
+    stored = read_partitions(spark, path, output.schema)
+    if not empty:
+        return stored
+    retired = retire_partitions(spark, path, "label", empty)
+    absent = spark.createDataFrame(pa.table({"label": empty, "retired": [label in retired for label in empty]}))
+    report_rows(logging.WARNING, "empty_municipalities", "Municipalities without establishments, not written", absent)
+    return stored.join(absent, "label", "left_anti")

@@ -87,6 +87,18 @@ def integer_code(text: ColumnOrName) -> Column:
     return F.when(matches(text, "[0-9]+"), as_column(text).try_cast("long"))
 
 
+def signed_integer(text: ColumnOrName) -> Column:
+    """An optional sign and digits as a 64-bit integer; otherwise null."""
+    return F.when(matches(text, "[+-]?[0-9]+"), as_column(text).try_cast("long"))
+
+
+def strict_integer(name: str) -> Column:
+    """A column of text or numbers as 64-bit integers. Null stays null, and any other non-integer fails the job."""
+    column, value = F.col(name), F.col(name).try_cast("long")
+    problem = F.raise_error(F.concat(F.lit(f"{name} is no integer: "), column.cast("string")))
+    return F.when(column.isNull() | (value == column.try_cast("double")), value).otherwise(problem)
+
+
 def registry_date(text: ColumnOrName) -> Column:
     """A real ``YYYYMMDD`` date from the year 1800 on; otherwise null."""
     text = as_column(text)

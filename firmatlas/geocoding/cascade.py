@@ -76,16 +76,17 @@ def place(rows: DataFrame, points: DataFrame, scope: str = "siafi") -> DataFrame
 
 
 def place_selection(rows: DataFrame, points: DataFrame) -> DataFrame:
-    """:func:`place` for municipal rows that are costly to work out and may be few.
-
-    They are written once and counted. If they are few, the points are cut down to their postcodes
-    before any is shuffled.
-    """
+    """:func:`place` for municipal rows that are costly to work out and may be few. They are written once."""
     rows, measured = materialize_measured(rows, "selected-rows", rows=F.count("*"))
-    if measured["rows"] <= FEW_ROWS:
-        postcodes = rows.select(F.xxhash64("cep").alias("wanted_postcode"))
-        points = points.join(F.broadcast(postcodes), F.xxhash64("cep") == F.col("wanted_postcode"), "left_semi")
-    return place(rows, points)
+    return place(rows, in_postcodes_of(points, rows, measured["rows"]))
+
+
+def in_postcodes_of(points: DataFrame, rows: DataFrame, row_count: int) -> DataFrame:
+    """If the prepared ``rows`` are few, only the points of their postcodes, so that no other is shuffled."""
+    if row_count > FEW_ROWS:
+        return points
+    postcodes = rows.select(F.xxhash64("cep").alias("wanted_postcode"))
+    return points.join(F.broadcast(postcodes), F.xxhash64("cep") == F.col("wanted_postcode"), "left_semi")
 
 
 def geocode(establishments: DataFrame, points: DataFrame, municipality_map: DataFrame) -> DataFrame:

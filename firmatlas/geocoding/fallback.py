@@ -31,9 +31,12 @@ def parse_replies(responses: DataFrame, accept: Column | None = None) -> DataFra
     if accept is None:
         accept = (F.col("latitude") < 0) & (F.col("longitude") < 0)
     body = F.col("response_body")
-    # JSON readers stop at the end of the first value. Reaching a marker after the body shows that it is whole.
-    marked = F.from_json(F.concat(F.lit("["), body, F.lit(',["end"]]')), "array<array<string>>", _STRICT_JSON)
-    hits = F.expr("if(get(marked, 1) = array('end'), get(marked, 0), NULL)")
+    # JSON readers stop at the end of the first value. Reaching a marker after the body shows that it is whole,
+    # and a body cannot bring that marker itself, as it is the body's own digest.
+    marker = F.md5(body)
+    wrapped = F.concat(F.lit("["), body, F.lit(',["'), marker, F.lit('"]]'))
+    marked = F.from_json(wrapped, "array<array<string>>", _STRICT_JSON)
+    hits = F.when(F.get("marked", 1) == F.array(marker), F.get("marked", 0))
     first_hit = F.when(body.rlike(r"\A\s*\[\s*\{"), F.from_json(F.get(hits, 0), "lat variant, lon variant"))
     outcome = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
@@ -78,16 +81,21 @@ def best_answers(responses: DataFrame, accept: Column | None = None) -> DataFram
     return materialize(answered.select("query_text", position().alias("answer")), "geocoder-answers")
 
 
-def fill_from_answers(placed: DataFrame, answers: DataFrame | None) -> DataFrame:
+def fill_from_answers(placed: DataFrame, responses: DataFrame | None, accept: Column | None = None) -> DataFrame:
     """Give rows at stage none the answer for their address (stage address), else for their name (stage name).
 
-    ``placed`` must have the ``TEXT_COLUMNS``. ``answers`` comes from :func:`best_answers`, and ``None``
-    turns this stage off. The rows are written once, so that only the unplaced go through the two joins.
+    ``placed`` must have the ``TEXT_COLUMNS``. ``responses`` is the geocoder's log, and ``None`` turns this stage
+    off. The rows are written once, so that only the unplaced go through the joins, and only the replies to their
+    texts are parsed.
     """
-    if answers is None:
+    if responses is None:
         return placed
     placed = materialize(placed, "placed-rows")
     missed = placed.where("stage = 'none'")
+    # Hashes stand in for the texts: a reply that matches by chance is parsed and then not used.
+    asked = missed.select(F.explode(F.array(F.xxhash64(address_text()), F.xxhash64(name_text()))).alias("text_hash"))
+    needed = lookup(responses.withColumn("text_hash", F.xxhash64("query_text")), asked, ["text_hash"], "left_semi")
+    answers = best_answers(needed, accept)
     for stage, text in (("address", address_text()), ("name", name_text())):
         is_filled = F.isnull("latitude") & F.isnotnull("answer")
         missed = lookup(missed.withColumn("query_text", text), answers, ["query_text"])

@@ -1,11 +1,11 @@
 """Address points: the addresses whose coordinates are known."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.address import has_house_number, postcode
 from firmatlas.functions.geo import coordinates, position
-from firmatlas.functions.text import digits, is_decimal
+from firmatlas.functions.text import digits, is_decimal, strict_integer
 from firmatlas.operators.lookup import lookup
 from firmatlas.registry.municipalities import code_pairs
 from firmatlas.schemas import POINT_COLUMNS, require_columns
@@ -13,18 +13,40 @@ from firmatlas.schemas import POINT_COLUMNS, require_columns
 ADDRESS_KEY = ("cod_municipio", "cep", "house_number")
 
 
+def with_integer_codes(points: DataFrame) -> DataFrame:
+    """The points with ``cod_municipio`` as an integer. A code that is none is an error, never a lost point."""
+    require_columns(points, POINT_COLUMNS, "The table of address points")
+    is_integral = points.select("cod_municipio").dtypes[0][1] in ("int", "bigint")
+    code = F.col("cod_municipio").cast("long") if is_integral else strict_integer("cod_municipio")
+    return points.withColumn("cod_municipio", code)
+
+
+def in_point_scope(points: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each point with the ``wanted`` rows of its ``uf`` and ``cod_municipio``, which the code table bounds in number.
+
+    Their values are also given to the scan as literals, so that it skips the other files and row groups.
+    """
+    scope = wanted.select("uf", "cod_municipio").collect()
+    codes = ", ".join(f"{row.cod_municipio:d}L" for row in scope) or "NULL"
+    in_states = with_integer_codes(points.where(F.col("uf").isin(sorted({row.uf for row in scope}))))
+    return lookup(in_states.where(f"cod_municipio IN ({codes})"), wanted, ["uf", "cod_municipio"], "inner")
+
+
+def has_coordinates(points: DataFrame) -> Column:
+    """Whether both coordinates are decimal texts or finite numbers, whichever ``points`` stores."""
+    stored = points.select("latitude", "longitude").dtypes
+    north, east = (is_decimal(name) if kind == "string" else F.abs(name) < float("inf") for name, kind in stored)
+    return north & east
+
+
 def usable_points(points: DataFrame) -> DataFrame:
     """The points that have a house number and two numeric coordinates. Sign and range are not checked.
 
     ``cep`` is cleaned, the coordinates become doubles, and ``house_number`` and ``position`` are added.
     """
-    require_columns(points, POINT_COLUMNS, "The table of address points")
-    usable = points.where(has_house_number("num_endereco"))
-    for name, stored_type in points.select("latitude", "longitude").dtypes:
-        usable = usable.where(is_decimal(name) if stored_type == "string" else F.abs(name) < float("inf"))
+    usable = with_integer_codes(points).where(has_house_number("num_endereco") & has_coordinates(points))
     return usable.withColumns(
         {
-            "cod_municipio": F.col("cod_municipio").try_cast("long"),
             "cep": postcode(),
             "house_number": digits("num_endereco"),
             "latitude": F.col("latitude").try_cast("double"),

@@ -3,20 +3,20 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmatlas.reporting import log_rows
+from firmatlas.reporting import report_rows
 from firmatlas.schemas import KINDS, ORIGIN_COLUMNS, RECORD_LAYOUTS
 from firmatlas.sources.csv_files import field_count, record_fields
-from firmatlas.sources.zip_files import BLOCK_BYTES, archive_records, check_archives
+from firmatlas.sources.zip_files import BLOCK_BYTES, archive_records, check_archives, one_per_task
 from firmatlas.storage import materialize_measured
 
 # By default, the text that one task parses is a core's share of the whole, kept between these sizes.
 MIN_TASK_BYTES = 16 * 2**20
 MAX_TASK_BYTES = 4 * 2**30
 
-_IDENTITY = ("href", "kind", *ORIGIN_COLUMNS)
+_IDENTITY = ("href", "archive_id", "kind", *ORIGIN_COLUMNS)
 
 
 class CheckedArchives:
@@ -24,16 +24,18 @@ class CheckedArchives:
 
     A damaged archive may show its fault only in its last byte. Verifying first, which is far cheaper
     than parsing, means that such an archive gives no rows at all and that nothing has to be staged
-    or taken back. Damaged archives are logged, and ``manifest`` has the outcome for each.
+    or taken back. Damaged archives are reported, and ``manifest`` has the outcome for each.
     """
 
     def __init__(self, archives: DataFrame, task_bytes: int | None = None) -> None:
+        self._identity = [name for name in _IDENTITY if name in archives.columns]
         self._with_content = archives if "zip_bytes" in archives.columns else None
         self.manifest, self._totals = materialize_measured(
-            check_archives(_one_per_task(archives) if self._with_content is None else archives),
+            check_archives(one_per_task(archives) if self._with_content is None else archives),
             "archive-manifest",
             archives=F.count("*"),
             failed=F.count("error"),
+            unclosed=F.sum("unclosed_members"),
             all_bytes=F.sum("unpacked_bytes"),
             largest_bytes=F.max("unpacked_bytes"),
             **{kind: F.count_if(F.col("kind") == kind) for kind in KINDS},
@@ -44,19 +46,33 @@ class CheckedArchives:
         self._task_bytes = task_bytes or min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
         if self._totals["failed"]:
             failed = self.manifest.where("error IS NOT NULL").select("href", "error")
-            log_rows(logging.WARNING, f"{self._totals['failed']} unreadable archives", failed)
-
-    def records(self, kinds: Sequence[str]) -> DataFrame:
-        """The unparsed records of the readable archives of these kinds.
+            report_rows(logging.WARNING, "unreadable_archives", "Unreadable archives", failed)
+        if self._totals["unclosed"]:
+            unclosed = self.manifest.where("unclosed_members > 0").select("href", "unclosed_members")
+            report_rows(logging.WARNING, "unclosed_quotes", "Archives with members that end inside a quote", unclosed)
+
+    def groups(self, kind: str, group_bytes: int) -> list[Column]:
+        """Conditions that part the archives of a kind into ranges of ``href`` with about ``group_bytes`` of text."""
+        if self._totals["all_bytes"] <= group_bytes:
+            return [F.lit(True)]
+        earlier = Window.partitionBy("kind").orderBy("href").rowsBetween(Window.unboundedPreceding, -1)
+        group = F.floor(F.zeroifnull(F.sum("unpacked_bytes").over(earlier)) / group_bytes)
+        numbered = self.manifest.where(F.col("kind") == kind).withColumn("group", group)
+        ranges = numbered.groupBy("group").agg(F.min("href"), F.max("href")).collect()
+        return [F.col("href").between(first, last) for _, first, last in sorted(ranges)]
+
+    def records(self, kinds: Sequence[str], group: Column | None = None) -> DataFrame:
+        """The unparsed records of the readable archives of these kinds, or of one of their :meth:`groups`.
 
         Only one task can inflate an archive. Most are parsed right there; the records of one that
         is much larger than a task's share are dealt out to other tasks.
         """
+        wanted = F.col("kind").isin(*kinds) & (F.lit(True) if group is None else group)
         size_limit = 2 * self._task_bytes
-        ordinary = archive_records(self._selected(kinds, F.col("unpacked_bytes") <= size_limit))
+        ordinary = archive_records(self._selected(wanted, F.col("unpacked_bytes") <= size_limit))
         if self._totals["largest_bytes"] <= size_limit:
             return ordinary
-        oversized = archive_records(self._selected(kinds, F.col("unpacked_bytes") > size_limit))
+        oversized = archive_records(self._selected(wanted, F.col("unpacked_bytes") > size_limit))
         tasks = self._totals["all_bytes"] // self._task_bytes
         stretch = F.floor(F.col("block") / max(self._task_bytes // BLOCK_BYTES // 4, 1))
         task = F.pmod(F.hash("href") + stretch, tasks).cast("int")
@@ -92,18 +108,12 @@ class CheckedArchives:
             *(F.when(is_readable, F.zeroifnull(name)).alias(name) for name in tallies),
         )
 
-    def _selected(self, kinds: Sequence[str], has_size: Column) -> DataFrame:
-        """The archives of these kinds that meet a condition on their unpacked size, spread over the cores."""
-        is_of_kinds = F.col("kind").isin(*kinds)
+    def _selected(self, wanted: Column, has_size: Column) -> DataFrame:
+        """The wanted archives that meet a condition on their unpacked size, spread over the cores."""
         if self._with_content is None:
-            return _one_per_task(self.manifest.where(is_of_kinds & has_size).select(*_IDENTITY))
+            return one_per_task(self.manifest.where(wanted & has_size).select(*self._identity))
         others = self.manifest.where(~has_size.eqNullSafe(True))
-        selected = self._with_content.where(is_of_kinds).join(others, "href", "left_anti")
-        selected = selected.select(*_IDENTITY, "zip_bytes")
+        selected = self._with_content.where(wanted).join(others, "href", "left_anti")
+        selected = selected.select(*self._identity, "zip_bytes")
         # A table that gives every core a full task is already split well enough by its scan.
         return selected if self._task_bytes == MAX_TASK_BYTES else selected.repartition(self._cores)
-
-
-def _one_per_task(paths: DataFrame) -> DataFrame:
-    """Spark sizes tasks by their input, and a path is a few bytes however large its archive."""
-    return paths.repartitionByRange(max(paths.count(), 1), "href")

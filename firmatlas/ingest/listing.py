@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.text import matches
 from firmatlas.operators.lookup import lookup
-from firmatlas.reporting import log_rows
+from firmatlas.reporting import report_rows
 from firmatlas.schemas import KINDS
 from firmatlas.sources.tables import EVERY_NEW_FILE
 
@@ -48,7 +48,7 @@ def published_months(listing: DataFrame) -> DataFrame:
 
 
 def published_archives(listing: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The archives of each kind that lie directly in a month's folder. Months that lack a kind are logged."""
+    """The archives of each kind that lie directly in a month's folder. Months that lack a kind are reported."""
     files = _files(listing).where(matches("snapshot_month", MONTH_PATTERN))
     archives = of_kinds(files, kinds).select("href", "kind", "snapshot_month", "archive_name", "size_bytes")
 
@@ -59,7 +59,7 @@ def published_archives(listing: DataFrame, kinds: Sequence[str] = KINDS) -> Data
         .agg(F.array_except(F.lit(list(kinds)), F.collect_set("kind")).alias("kinds"))
         .select("snapshot_month", F.explode("kinds").alias("kind"))
     )
-    log_rows(logging.WARNING, "Months without archives of a kind", lacking)
+    report_rows(logging.WARNING, "incomplete_months", "Months without archives of a kind", lacking)
     return archives
 
 

@@ -10,13 +10,17 @@ from firmatlas.ingest.archives import CheckedArchives
 from firmatlas.ingest.listing import of_kinds
 from firmatlas.operators.lookup import lookup
 from firmatlas.registry.selection import active, in_month, latest_month
-from firmatlas.reporting import log
-from firmatlas.schemas import ESTABLISHMENTS, KINDS, ORIGIN_COLUMNS, STORED_LAYOUTS, text_schema
+from firmatlas.reporting import log, reporting_to
+from firmatlas.schemas import ESTABLISHMENTS, KINDS, ORIGIN_COLUMNS, RECORD_LAYOUTS, STORED_LAYOUTS, text_schema
+from firmatlas.sources.csv_files import record_fields
 from firmatlas.sources.outputs import read_partitions, write_partitions
 from firmatlas.storage import empty_table, has_data_files, matching_paths
 
 LATEST = "latest"
-ARCHIVE_KEY = ["snapshot_month", "kind", "archive_name"]
+ARCHIVE_KEY = ["snapshot_month", "kind", "archive_name", "archive_id"]
+
+# By default, progress is saved after this much text for each core.
+GROUP_BYTES_PER_CORE = 2**30
 
 _LOG_SCHEMA = (
     "snapshot_month string, kind string, archive_name string, href string, "
@@ -27,17 +31,19 @@ _LOG_SCHEMA = (
 class RegistryStore:
     """A folder of active establishments and companies, filled one archive at a time::
 
-        snapshot_month=2026-02/kind=ESTABELE/archive_name=Estabelecimentos0.zip/*.parquet
+        snapshot_month=2026-02/kind=ESTABELE/archive_name=Estabelecimentos0.zip/archive_id=.../*.parquet
         archive_log/*.parquet
 
+    An archive is identified by its ``href``, whose digest is its id; two may share a month and a name.
     An archive's rows are moved into place first and logged as converted afterwards. Readers see only
     logged archives, and a later run replaces whatever an unlogged one left behind. A run can
     therefore stop at any moment without losing, doubling or half-publishing an archive. Only one
     run may write to a store at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, group_bytes: int | None = None) -> None:
         self.spark = spark
+        self.group_bytes = group_bytes or GROUP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         self.folder = str(folder).rstrip("/")
         self._log_path = f"{self.folder}/archive_log"
 
@@ -48,10 +54,12 @@ class RegistryStore:
     def ingest(self, archives: DataFrame) -> DataFrame:
         """Convert those of ``archives``, each with its ``kind``, that the store lacks.
 
-        Returns each archive's key with its ``status`` in this run: converted, failed or skipped.
+        They are written and logged in groups of about ``group_bytes`` of text, so a stop loses the work of one
+        group at most. Returns each archive's key with its ``status`` in this run: converted, failed or skipped.
         """
-        done = self._converted()
-        pending = CheckedArchives(archives.join(done, ARCHIVE_KEY, "left_anti"))
+        archives, done = _with_id(archives), self._converted()
+        with reporting_to(self.folder):
+            pending = CheckedArchives(archives.join(done, ARCHIVE_KEY, "left_anti"))
         attempts = pending.manifest.select(
             *ARCHIVE_KEY,
             "href",
@@ -61,10 +69,10 @@ class RegistryStore:
             F.current_timestamp().alias("attempted_at"),
         )
         for kind in pending.kinds:
-            rows = active(pending.rows(kind)) if kind == ESTABLISHMENTS else pending.rows(kind)
-            stored = rows.select(*STORED_LAYOUTS[kind], *ORIGIN_COLUMNS, F.lit(kind).alias("kind"))
-            write_partitions(stored, self.folder, ARCHIVE_KEY)
-            attempts.where(F.col("kind") == kind).hint("rebalance").write.parquet(self._log_path, mode="append")
+            for group in pending.groups(kind, self.group_bytes):
+                self._store(kind, pending.records([kind], group))
+                finished = attempts.where((F.col("kind") == kind) & group)
+                finished.hint("rebalance").write.parquet(self._log_path, mode="append")
 
         skipped = archives.join(done, ARCHIVE_KEY, "left_semi").select(*ARCHIVE_KEY, F.lit("skipped").alias("status"))
         return attempts.select(*ARCHIVE_KEY, "status").unionByName(skipped)
@@ -105,6 +113,11 @@ class RegistryStore:
             .select(*ARCHIVE_KEY, "last.*", F.zeroifnull("count").alias("stored_rows"))
         )
 
+    def _store(self, kind: str, records: DataFrame) -> None:
+        rows = records.select(record_fields("record", RECORD_LAYOUTS[kind]), *ARCHIVE_KEY)
+        kept = active(rows) if kind == ESTABLISHMENTS else rows
+        write_partitions(kept.select(*STORED_LAYOUTS[kind], *ARCHIVE_KEY), self.folder, ARCHIVE_KEY)
+
     def _rows(self, kind: str, month_pattern: str) -> DataFrame:
         schema = text_schema((*STORED_LAYOUTS[kind], *ARCHIVE_KEY))
         subfolders = matching_paths(self.spark, self.folder, f"snapshot_month={month_pattern}/kind={kind}")
@@ -119,8 +132,8 @@ class RegistryStore:
     def _log(self) -> DataFrame:
         """The log as it stands now; attempts that are appended later do not show in the returned frame."""
         if not has_data_files(self.spark, self._log_path):
-            return empty_table(self.spark, _LOG_SCHEMA)
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
+            return _with_id(empty_table(self.spark, _LOG_SCHEMA))
+        return _with_id(self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path))
 
 
 def compare_runs(store: RegistryStore, first: DataFrame, second: DataFrame) -> DataFrame:
@@ -128,8 +141,9 @@ def compare_runs(store: RegistryStore, first: DataFrame, second: DataFrame) -> D
     return (
         second.withColumnRenamed("status", "second_status")
         .join(first, ARCHIVE_KEY, "left")
-        .join(store.status().select(*ARCHIVE_KEY, "stored_rows"), ARCHIVE_KEY, "left")
+        .join(store.status().select(*ARCHIVE_KEY, "href", "stored_rows"), ARCHIVE_KEY, "left")
         .select(
+            "href",
             *ORIGIN_COLUMNS,
             "kind",
             F.coalesce("status", F.lit("absent")).alias("first_status"),
@@ -137,3 +151,7 @@ def compare_runs(store: RegistryStore, first: DataFrame, second: DataFrame) -> D
             "stored_rows",
         )
     )
+
+
+def _with_id(archives: DataFrame) -> DataFrame:
+    return archives.withColumn("archive_id", F.md5("href"))

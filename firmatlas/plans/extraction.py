@@ -10,10 +10,9 @@ from firmatlas.extracts.id_lists import (
     load_listed,
 )
 from firmatlas.extracts.monthly import MonthlyInputs, run_month
-from firmatlas.extracts.municipalities import extract_municipalities, split_municipalities
+from firmatlas.extracts.municipalities import account_for_requests, extract_municipalities, split_municipalities
 from firmatlas.functions.identifiers import CNPJ_PARTS
 from firmatlas.geocoding.cascade import geocode
-from firmatlas.geocoding.fallback import best_answers
 from firmatlas.registry.municipalities import municipality_directory
 from firmatlas.registry.selection import (
     active,
@@ -52,7 +51,20 @@ def extract_by_municipality(spark: SparkSession, data_dir: str, output_dir: str
         tables.municipality_requests,
         tables.address_points,
         tables.municipality_map,
-        best_answers(tables.geocoder_responses),
+        tables.geocoder_responses,
+        output_dir or scratch_folder(spark, "extracts"),
+    )
+
+
+def municipality_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each requested municipality's size or reason for absence, its points, and the rows located by each stage."""
+    tables = Tables(spark, data_dir)
+    return account_for_requests(
+        current(tables.establishments),
+        tables.municipality_requests,
+        tables.address_points,
+        tables.municipality_map,
+        tables.geocoder_responses,
         output_dir or scratch_folder(spark, "extracts"),
     )
 
@@ -65,7 +77,7 @@ def extract_establishments_by_cnpj(spark: SparkSession, data_dir: str, output_di
         load_listed(tables.cnpj_list),
         tables.address_points,
         tables.municipality_map,
-        best_answers(tables.geocoder_responses),
+        tables.geocoder_responses,
         output_dir or scratch_folder(spark, "extracts"),
     )
 

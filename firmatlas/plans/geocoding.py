@@ -83,8 +83,8 @@ def geocode_by_street_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_best_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most precise position that any method finds for each current establishment, labelled by method."""
     tables = Tables(spark, data_dir)
-    rows, answers = _current_addresses(tables), fallback.best_answers(tables.geocoder_responses)
-    placed = refinements.place_by_any_means(rows, tables.address_points, tables.municipality_map, answers)
+    rows, responses = _current_addresses(tables), tables.geocoder_responses
+    placed = refinements.place_by_any_means(rows, tables.address_points, tables.municipality_map, responses)
     return placed.select(*_PLACED)
 
 
@@ -148,7 +148,7 @@ def _current_addresses(tables: Tables) -> DataFrame:
 
 def _with_fallback(tables: Tables) -> DataFrame:
     placed = cascade.geocode(_current_addresses(tables), tables.address_points, tables.municipality_map)
-    return fallback.fill_from_answers(placed.drop(*CNPJ_PARTS), fallback.best_answers(tables.geocoder_responses))
+    return fallback.fill_from_answers(placed.drop(*CNPJ_PARTS), tables.geocoder_responses)
 
 
 def _publish(placed: DataFrame, output_dir: str | None, name: str) -> DataFrame:

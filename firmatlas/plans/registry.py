@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.analytics import counts
+from firmatlas.analytics.survival import survival_curves
 from firmatlas.registry import history, quality
-from firmatlas.registry.selection import active, current
+from firmatlas.registry.selection import active, current, in_latest_month
 from firmatlas.schemas import ORIGIN_COLUMNS
 from firmatlas.sources.tables import Tables
 from firmatlas.storage import scratch_folder
@@ -52,3 +53,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catch-all postcodes that hold a large share of a month's rows, where number matching means little."""
     return counts.catch_all_postcodes(active(Tables(spark, data_dir).establishments))
+
+
+def establishment_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line of business, the share of establishments that survive each year of age."""
+    return survival_curves(in_latest_month(Tables(spark, data_dir).establishments))

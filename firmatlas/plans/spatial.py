@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.analytics.moves import flows_between_municipalities
 from firmatlas.analytics.sites import business_centres, dense_districts, footprints, grid_counts, sites_of, territories
-from firmatlas.analytics.surroundings import catchments, competitors, nearest_addresses
+from firmatlas.analytics.surroundings import (
+    access_by_municipality,
+    catchments,
+    competitors,
+    nearest_addresses,
+    service_distances,
+)
 from firmatlas.functions.address import state
 from firmatlas.functions.identifiers import division
 from firmatlas.geocoding.cascade import geocode
 from firmatlas.geocoding.fallback import best_answers
 from firmatlas.registry.selection import current, listed_cnpjs
+from firmatlas.sources.outputs import write_output
 from firmatlas.sources.tables import Tables
+from firmatlas.storage import brief_scratch, scratch_folder
 
 
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +64,15 @@ def reverse_geocode_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_addresses(best_answers(tables.geocoder_responses), tables.address_points)
 
 
+def service_access(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each address's distance to the closest shop, school and health service, and sum it up by municipality."""
+    tables, folder = Tables(spark, data_dir), output_dir or scratch_folder(spark, "service-access")
+    with brief_scratch(spark):
+        distances = service_distances(_geocoded(tables).withColumn("division", division()), tables.address_points)
+        stored = write_output(distances, folder, "service_distances")
+    return access_by_municipality(stored)
+
+
 def relocation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between municipalities from month to month, and how far the establishments went."""
     tables = Tables(spark, data_dir)

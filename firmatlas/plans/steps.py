@@ -18,7 +18,7 @@ from firmatlas.registry.municipalities import map_rows_in_use, municipality_dire
 from firmatlas.schemas import ABROAD, COMPANIES, COMPANY_COLUMNS, ESTABLISHMENT_COLUMNS
 from firmatlas.sources.outputs import write_output
 from firmatlas.sources.tables import Tables
-from firmatlas.storage import materialize, scratch_folder
+from firmatlas.storage import local_table, scratch_folder
 
 
 def scan_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,8 @@ def write_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def write_by_municipality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each requested municipality's establishments without geocoding them, and return the sizes."""
     tables = Tables(spark, data_dir)
-    return split_municipalities(
-        _current(tables), _requested_map(tables), output_dir or scratch_folder(spark, "extracts")
-    )
+    folder = output_dir or scratch_folder(spark, "extracts")
+    return split_municipalities(_current(tables), tables.municipality_map, folder, tables.municipality_requests)
 
 
 def lookup_ibge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +70,9 @@ def lookup_siafi(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current establishments of the requested municipalities, each with the IBGE code that selected it."""
     tables = Tables(spark, data_dir)
-    requested = municipality_directory(_requested_map(tables))
-    return selection.in_municipalities(_current(tables), requested).select("ibge", *ESTABLISHMENT_COLUMNS)
+    directory = municipality_directory(tables.municipality_map)
+    requested = local_table(directory.join(tables.municipality_requests, "ibge", "left_semi"))
+    return selection.in_chosen_municipalities(_current(tables), requested).select("ibge", *ESTABLISHMENT_COLUMNS)
 
 
 def municipality_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def fill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = cascade.exact_matches(_current(tables), tables.address_points, tables.municipality_map)
     stage = F.when(F.isnull("latitude"), "none").otherwise("exact").alias("stage")
     placed = matched.select("cnpj", *fallback.TEXT_COLUMNS, stage, "latitude", "longitude")
-    filled = fallback.fill_from_answers(placed, fallback.best_answers(tables.geocoder_responses))
+    filled = fallback.fill_from_answers(placed, tables.geocoder_responses)
     return filled.drop(*fallback.TEXT_COLUMNS)
 
 
@@ -177,7 +177,7 @@ def compose_cnpj(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_casts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address point's house number and coordinates as text, and as the numbers read from it or null."""
+    """Each point's house number and coordinates read as numbers or null, and its code read strictly as an integer."""
     return Tables(spark, data_dir).address_points.select(
         "num_endereco",
         "latitude",
@@ -185,6 +185,7 @@ def numeric_casts(spark: SparkSession, data_dir: str) -> DataFrame:
         text.decimal_value(text.digits("num_endereco")).alias("number_value"),
         text.decimal_value("latitude").alias("latitude_value"),
         text.decimal_value("longitude").alias("longitude_value"),
+        text.strict_integer("cod_municipio").alias("municipality_code"),
     )
 
 
@@ -203,15 +204,11 @@ def _current(tables: Tables) -> DataFrame:
     return selection.current(tables.establishments).select(*ESTABLISHMENT_COLUMNS)
 
 
-def _requested_map(tables: Tables) -> DataFrame:
-    return tables.municipality_map.join(tables.municipality_requests, "ibge", "left_semi")
-
-
 def _requested_points(tables: Tables) -> DataFrame:
     resolved = resolve_requests(
         tables.municipality_requests, tables.municipality_map, point_states(tables.address_points)
     )
-    return requested_points(tables.address_points, materialize(resolved.where("status = 'ok'"), "requests"))
+    return usable_points(requested_points(tables.address_points, local_table(resolved.where("status = 'ok'"))))
 
 
 def _spellings(rows: DataFrame, column: str) -> DataFrame:

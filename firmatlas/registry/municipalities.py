@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.address import municipality_label
 from firmatlas.functions.text import integer_code
-from firmatlas.reporting import log_rows
+from firmatlas.reporting import report_rows
 
 
 def valid_map_rows(municipality_map: DataFrame) -> DataFrame:
@@ -59,7 +59,6 @@ def resolve_requests(requests: DataFrame, municipality_map: DataFrame, point_sta
 
 
 def report_refusals(resolved: DataFrame) -> None:
-    """Log as errors the resolved requests that cannot be served."""
-    log_rows(logging.ERROR, "Unknown IBGE codes", resolved.where("status = 'unknown_code'").select("ibge"))
-    no_points = resolved.where("status = 'no_point_file'").select("point_uf", "ibge")
-    log_rows(logging.ERROR, "Requests whose state has no point file", no_points)
+    """Report as errors the resolved requests that cannot be served."""
+    refused = resolved.where("status != 'ok'").select("status", "ibge", "point_uf")
+    report_rows(logging.ERROR, "refused_requests", "Requests with an unknown code or no point file", refused)

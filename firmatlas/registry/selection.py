@@ -85,6 +85,18 @@ def in_municipalities(establishments: DataFrame, municipalities: DataFrame) -> D
     return lookup(establishments.withColumn("siafi", integer_code("municipio")), municipalities, ["siafi"], "inner")
 
 
+def in_chosen_municipalities(establishments: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """:func:`in_municipalities` for a part of the code table, whose codes are also given to the scan as a filter.
+
+    A code may be written with any number of leading zeros. Spellings with up to three are listed, the rare
+    longer ones all pass, and the join decides.
+    """
+    codes = sorted({code for (code,) in municipalities.select("siafi").collect()})
+    spellings = ", ".join(f"'{'0' * zeros}{code:d}'" for code in codes for zeros in range(4)) or "NULL"
+    candidates = establishments.where(f"municipio IN ({spellings}) OR startswith(municipio, '0000')")
+    return in_municipalities(candidates, municipalities)
+
+
 def rows_kept_per_file(establishments: DataFrame, municipalities: DataFrame, listed: DataFrame) -> DataFrame:
     """For each source file: all rows, the active ones, and those of them that each extract would select."""
     requested = municipalities.select("siafi", F.lit(True).alias("is_requested")).distinct()

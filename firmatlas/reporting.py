@@ -1,19 +1,45 @@
-"""Log messages about rows that need a person's attention."""
+"""Reports of rows that need a person's attention: written whole as tables, and announced in the log."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from firmatlas.sources.outputs import write_output
+from firmatlas.storage import shared_folder
 
 log = logging.getLogger("firmatlas")
 
-EXAMPLES_PER_MESSAGE = 25
+REPORTS = "reports"
+EXAMPLES_PER_MESSAGE = 10
+
+_job_folder: ContextVar[str | None] = ContextVar("output folder of the enclosing job", default=None)
+
+
+@contextmanager
+def reporting_to(folder: str) -> Iterator[None]:
+    """Put the reports of this block under ``folder``/reports, unless an enclosing block has chosen a place."""
+    outer = _job_folder.set(_job_folder.get() or folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(outer)
+
 
+def report_rows(level: int, name: str, headline: str, rows: DataFrame) -> None:
+    """If there are ``rows``, write them all as a new table, and log their number, its path and some examples.
 
-def log_rows(level: int, headline: str, rows: DataFrame) -> None:
-    """Log one message that names the first few ``rows``, or nothing if there are none."""
-    if not log.isEnabledFor(level):
+    The table is ``reports/<name>/<unique id>`` in the job's output folder, or without one in shared storage.
+    """
+    examples = rows.orderBy(*rows.columns).take(EXAMPLES_PER_MESSAGE)
+    if not examples:
         return
-    examples = rows.orderBy(*rows.columns).take(EXAMPLES_PER_MESSAGE + 1)
-    if examples:
-        named = "; ".join(" ".join(map(str, row)) for row in examples[:EXAMPLES_PER_MESSAGE])
-        log.log(level, "%s: %s%s", headline, named, "; and more" if len(examples) > EXAMPLES_PER_MESSAGE else "")
+    folder, report_id = f"{_job_folder.get() or shared_folder(rows.sparkSession)}/{REPORTS}/{name}", uuid4().hex
+    written = Observation()
+    write_output(rows.observe(written, F.count("*").alias("rows")), folder, report_id)
+    named = "; ".join(" ".join(map(str, row)) for row in examples)
+    log.log(level, "%s: %s (all %d are in %s/%s)", headline, named, written.get["rows"], folder, report_id)

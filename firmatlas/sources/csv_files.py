@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import integer_code, matches
-from firmatlas.reporting import log_rows
+from firmatlas.reporting import report_rows
 from firmatlas.schemas import text_schema
+from firmatlas.sources.zip_files import file_records, one_per_task
 
 # Fields are separated by ';'. A quote inside quotes is doubled, and a backslash is plain text.
 DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
@@ -29,10 +30,13 @@ _PARSER_FIELD_LIMIT = 20_480
 def read_registry_csv(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True) -> DataFrame:
     """Headerless files as text columns. Empty and missing fields are null, and surplus ones are dropped.
 
-    Files known to have no line breaks inside fields can be read with ``multiline=False``, which lets
-    Spark split each among many tasks.
+    Records are found as in archives, so their line ends may be mixed. Files known to have no line breaks
+    inside fields can be read with ``multiline=False``, which lets Spark split each among many tasks.
     """
-    return spark.read.csv(path, text_schema(columns), encoding=ENCODING, multiLine=multiline, **_PARSER_OPTIONS)
+    if not multiline:
+        return spark.read.csv(path, text_schema(columns), encoding=ENCODING, **_PARSER_OPTIONS)
+    files = spark.read.load(path, format="binaryFile").select(F.col("path").alias("href"))
+    return file_records(one_per_task(files)).select(record_fields("record", columns))
 
 
 def record_fields(record: str, columns: Sequence[str]) -> Column:
@@ -54,7 +58,7 @@ def field_count(record: str) -> Column:
 def read_municipality_file(spark: SparkSession, path: str) -> DataFrame:
     """The municipality code file, by position whatever its header says, with both codes as integers.
 
-    Rows whose codes are no integers are logged as errors and left out.
+    Rows whose codes are no integers are reported as errors and left out.
     """
     rows = spark.read.csv(
         path, text_schema(MUNICIPALITY_FILE_COLUMNS), header=True, encoding=ENCODING, multiLine=True, **_PARSER_OPTIONS
@@ -64,5 +68,5 @@ def read_municipality_file(spark: SparkSession, path: str) -> DataFrame:
         "ibge": F.when(matches("ibge", "-?[0-9]+"), F.col("ibge").try_cast("long")),
     }
     is_valid = codes["siafi"].isNotNull() & codes["ibge"].isNotNull()
-    log_rows(logging.ERROR, f"Municipality codes in {path} that are no integers", rows.where(~is_valid))
+    report_rows(logging.ERROR, "bad_map_codes", f"Codes in {path} that are no integers", rows.where(~is_valid))
     return rows.where(is_valid).withColumns(codes).fillna("")

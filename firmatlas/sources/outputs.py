@@ -5,13 +5,15 @@ to Spark's overwrite mode, and nothing else in the caller's folder is touched.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmatlas.storage import session_settings
+from firmatlas.storage import create_marker, matching_paths, session_settings
 
 COMPRESSION = "snappy"
+RETIRED_MARKER = "_RETIRED"
 
 # Opening a file costs a writer more than a few kilobytes of rows do, so small writes keep all cores.
 _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
@@ -49,3 +51,24 @@ def read_partitions(
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with session_settings(spark, listing):
         return spark.read.schema(schema).option("basePath", path).parquet(*(subfolders or [path]))
+
+
+def retire_partitions(spark: SparkSession, path: str, column: str, values: Sequence[str]) -> set[str]:
+    """Mark the subfolders of these values as out of date, and return the values that have one.
+
+    Nothing is deleted. Writing a subfolder anew clears its mark.
+    """
+    stored = {unquote(found.rpartition("=")[2]): found for found in matching_paths(spark, path, f"{column}=*")}
+    retired = stored.keys() & set(values)
+    for value in retired:
+        create_marker(spark, f"{stored[value]}/{RETIRED_MARKER}")
+    return retired
+
+
+def read_current_partitions(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """A partitioned table without its retired subfolders. It is an error if none is left."""
+    retired = {marker.rpartition("/")[0] for marker in matching_paths(spark, path, f"{column}=*/{RETIRED_MARKER}")}
+    current = [subfolder for subfolder in matching_paths(spark, path, f"{column}=*") if subfolder not in retired]
+    if not current:
+        raise FileNotFoundError(f"No current output at {path}")
+    return spark.read.option("basePath", path).parquet(*current)

@@ -3,13 +3,16 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, StringType
 
 from firmatlas.functions.text import decimal_value
+from firmatlas.geocoding.points import with_integer_codes
 from firmatlas.schemas import POINT_COLUMNS, require_columns
 from firmatlas.sources.tables import read_table
 from firmatlas.storage import empty_table, matching_paths
@@ -23,6 +26,36 @@ POINT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class PointFiles:
+    """A folder of point files, of which a job opens only those that it turns out to need."""
+
+    spark: SparkSession
+    folder: str
+
+    def states(self) -> DataFrame:
+        """Each ``uf`` that has a file. No file is opened."""
+        names = pa.array(states_with_files(self.spark, self.folder), pa.string())
+        return self.spark.createDataFrame(pa.table({"uf": names}))
+
+    def among(self, wanted: DataFrame) -> list[str]:
+        """The values of ``uf`` in ``wanted`` that have a file."""
+        present = wanted.where(F.col("uf").isin(states_with_files(self.spark, self.folder)))
+        return sorted(row.uf for row in present.select("uf").distinct().collect())
+
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """The points of the states in ``wanted``; see :func:`read_point_files`."""
+        return read_point_files(self.spark, self.folder, self.among(wanted))
+
+
+PointSource = DataFrame | PointFiles
+
+
+def point_file(folder: str, state: str) -> str:
+    """Where a state's points are stored."""
+    return f"{folder}/{FILE_PREFIX}{state}{FILE_SUFFIX}"
+
+
 def states_with_files(spark: SparkSession, folder: str) -> list[str]:
     """The states that have a point file in ``folder``."""
     names = (path.rsplit("/", 1)[1] for path in matching_paths(spark, folder, f"{FILE_PREFIX}*{FILE_SUFFIX}"))
@@ -33,26 +66,32 @@ def read_point_files(spark: SparkSession, folder: str, states: Iterable[str] | N
     """The point files of the given states, or of all, as one table with the columns of ``POINT_SCHEMA``.
 
     Suppliers store codes and coordinates as text or as numbers. Files of the same types are read
-    and converted in one scan. A missing file or required column is an error. Of any further columns
-    only the street name is kept.
+    and converted in one scan. A missing file or required column is an error, and so is a
+    municipality code that is no integer. Of any further columns only the street name is kept.
     """
     states = states_with_files(spark, folder) if states is None else sorted({state.upper() for state in states})
+    parts = [_converted(with_integer_codes(points)) for points in stored_points(spark, folder, states)]
+    return reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, POINT_SCHEMA)
+
+
+def stored_points(spark: SparkSession, folder: str, states: Iterable[str]) -> list[DataFrame]:
+    """The states' files as they are stored, with ``uf`` from their names: one scan for all files of the same types."""
     paths_by_schema = defaultdict(list)
-    for state in states:
-        path = f"{folder}/{FILE_PREFIX}{state}{FILE_SUFFIX}"
+    for path in (point_file(folder, state) for state in states):
         points = read_table(spark, path)
         require_columns(points, POINT_COLUMNS, path)
         paths_by_schema[points.schema].append(path)
-    parts = [_converted(spark.read.schema(schema).parquet(*paths)) for schema, paths in paths_by_schema.items()]
-    return reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, POINT_SCHEMA)
+    state_in_path = f"/{FILE_PREFIX}([^/]*){re.escape(FILE_SUFFIX)}(?:/|$)"
+    state = F.url_decode(F.regexp_extract("_metadata.file_path", state_in_path, 1))
+    scans = (spark.read.schema(schema).parquet(*paths) for schema, paths in paths_by_schema.items())
+    return [points.withColumn("uf", state) for points in scans]
 
 
 def _converted(points: DataFrame) -> DataFrame:
     stored = {field.name.lower(): field.dataType for field in points.schema}
-    state_in_path = f"/{FILE_PREFIX}([^/]*){re.escape(FILE_SUFFIX)}(?:/|$)"
     return points.select(
-        F.url_decode(F.regexp_extract("_metadata.file_path", state_in_path, 1)).alias("uf"),
-        F.col("cod_municipio").try_cast("long").alias("cod_municipio"),
+        "uf",
+        "cod_municipio",
         *(_as_text(name, stored[name]).alias(name) for name in ("cep", "num_endereco")),
         *(_as_degrees(name, stored[name]).alias(name) for name in ("latitude", "longitude")),
         (F.col("logradouro") if "logradouro" in stored else F.lit(None)).cast("string").alias("logradouro"),

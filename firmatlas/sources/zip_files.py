@@ -1,4 +1,4 @@
-"""A distributed scan of ZIP archives of text, which Spark's own readers cannot open.
+"""A distributed scan of CSV records, mostly from ZIP archives, which Spark's own readers cannot open.
 
 An archive is a row with ``href``, its location, and optionally ``zip_bytes``, its content. Without
 content the task opens ``href`` itself and streams it, so an archive may be of any size. Python only
@@ -31,7 +31,9 @@ RETRY_PAUSES_S = (1, 5)
 
 # A quote opens a quoted field only at the start of the field; anywhere else it is plain text.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^;\n]*+'
-_RECORD = re.compile(f"{_FIELD}(?:;{_FIELD})*+")
+_RECORD = re.compile(f"({_FIELD}(?:;{_FIELD})*+)(\n?)")
+
+_COUNTS = ("members", "unpacked_bytes", "unclosed_members")
 
 # What a cut, corrupt, encrypted or vanished archive raises. RuntimeError covers unsupported methods.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError)
@@ -40,11 +42,14 @@ _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError
 def check_archives(archives: DataFrame) -> DataFrame:
     """Unpack every archive to verify its checksums.
 
-    The result has each archive's columns, without its content, and ``members``, ``unpacked_bytes`` and
-    ``error``. The error is null for a readable archive, and the counts are null for any other.
+    The result has each archive's columns, without its content, and ``members``, ``unpacked_bytes``,
+    ``unclosed_members`` (those that end inside a quoted field) and ``error``. The error is null for a readable
+    archive, and the counts are null for any other.
     """
-    schema = _without_content(archives).add("members", "long").add("unpacked_bytes", "long").add("error", "string")
-    return archives.mapInArrow(_check_batches, schema)
+    schema = _without_content(archives)
+    for name in _COUNTS:
+        schema.add(name, "long")
+    return archives.mapInArrow(_check_batches, schema.add("error", "string"))
 
 
 def archive_records(archives: DataFrame) -> DataFrame:
@@ -57,25 +62,63 @@ def archive_records(archives: DataFrame) -> DataFrame:
     return archives.mapInArrow(_record_batches, schema)
 
 
+def file_records(files: DataFrame) -> DataFrame:
+    """One ``record`` per CSV record of the unpacked files at each ``href``."""
+    return files.select("href").mapInArrow(_file_batches, "record string")
+
+
+def one_per_task(paths: DataFrame) -> DataFrame:
+    """Give each ``href`` a task. Spark sizes tasks by their input, and a path is a few bytes however large its file."""
+    return paths.repartitionByRange(max(paths.count(), 1), "href")
+
+
 def split_records(member: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[list[str]]:
-    """The records of a Latin-1 stream, block by block. Line ends outside quotes and empty lines are dropped."""
+    """The records of a Latin-1 stream, block by block. Line ends outside quotes and empty lines are dropped.
+
+    A quoted field that never closes runs to the end of the stream; see :class:`QuoteTracker`.
+    """
     text = ""
     while block := member.read(max(block_bytes, len(text))):
-        text += block.decode("latin-1")
-        records, start = [], 0
-        while (end := text.find("\n", start)) >= 0:
-            # Only a line with an odd number of quotes needs a closer look: it goes on, or has a stray one.
-            if text.count('"', start, end) % 2 and (end := _RECORD.match(text, start).end()) == len(text):
-                break
-            if record := text[start:end].removesuffix("\r"):
-                records.append(record)
-            start = end + 1
-        text = text[start:]
-        yield records
+        lines = _RECORD.findall(text + block.decode("latin-1"))
+        text = "".join(line for line, line_end in lines[-2:] if not line_end)
+        yield [record for line, line_end in lines if line_end and (record := line.removesuffix("\r"))]
     if text:
         yield [text]
 
 
+class QuoteTracker:
+    """Tells whether a stream ends inside a quoted field, from a look at the end of each block.
+
+    An even run of quotes changes nothing. An odd one at the start of a field opens or closes a quoted field,
+    and after any other odd one none is open, so only the runs behind the last of those matter.
+    """
+
+    def __init__(self) -> None:
+        self._is_open = False
+        self._tail = b"\n"
+
+    def read(self, block: bytes) -> None:
+        """Take in the next block."""
+        whole = self._tail + block
+        text = whole.rstrip(b'"')
+        self._tail = text[-1:] + b'"' * ((len(whole) - len(text)) % 2)
+        flips, start = False, len(text)
+        while (end := text.rfind(b'"', 0, start) + 1) > 0:
+            start = end
+            while text[start - 1] == ord('"'):
+                start -= 1
+            if (end - start) % 2 and text[start - 1] not in b";\n":
+                self._is_open = False
+                break
+            flips ^= (end - start) % 2 == 1
+        self._is_open ^= flips
+
+    def ends_inside(self) -> bool:
+        """Whether a quoted field is open once all blocks have been read."""
+        self.read(b"\n")
+        return self._is_open
+
+
 def _without_content(archives: DataFrame) -> StructType:
     return StructType([field for field in archives.schema if field.name != "zip_bytes"])
 
@@ -101,18 +144,21 @@ def _with_origin(archive: pa.RecordBatch, rows: int, **columns: pa.Array) -> pa.
     return pa.record_batch({**origin, **columns})
 
 
-def _unpacked_size(archive: pa.RecordBatch) -> tuple[int, int]:
-    """The number of members and of their bytes. Reading a member to its end verifies its checksum."""
-    count = size = 0
+def _unpacked_size(archive: pa.RecordBatch) -> tuple[int, int, int]:
+    """The counts of an archive. Reading a member to its end verifies its checksum."""
+    count = size = unclosed = 0
     with _members(archive) as members:
         for _, member in members:
             count += 1
+            quotes = QuoteTracker()
             while block := member.read(BLOCK_BYTES):
                 size += len(block)
-    return count, size
+                quotes.read(block)
+            unclosed += quotes.ends_inside()
+    return count, size, unclosed
 
 
-def _unpacked_size_with_retries(archive: pa.RecordBatch) -> tuple[int, int]:
+def _unpacked_size_with_retries(archive: pa.RecordBatch) -> tuple[int, int, int]:
     pauses = () if "zip_bytes" in archive.schema.names else RETRY_PAUSES_S
     for pause in pauses:
         try:
@@ -125,18 +171,20 @@ def _unpacked_size_with_retries(archive: pa.RecordBatch) -> tuple[int, int]:
 
 def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for archive in _archive_rows(batches):
-        count = size = error = None
+        counts, error = [None] * len(_COUNTS), None
         try:
-            count, size = _unpacked_size_with_retries(archive)
+            counts = _unpacked_size_with_retries(archive)
         except _UNREADABLE as problem:
             error = f"{type(problem).__name__}: {problem}"
-        yield _with_origin(
-            archive,
-            1,
-            members=pa.array([count], pa.int64()),
-            unpacked_bytes=pa.array([size], pa.int64()),
-            error=pa.array([error], pa.string()),
-        )
+        columns = {name: pa.array([count], pa.int64()) for name, count in zip(_COUNTS, counts)}
+        yield _with_origin(archive, 1, **columns, error=pa.array([error], pa.string()))
+
+
+def _file_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file_system, path in (open_location(href) for batch in batches for href in batch["href"].to_pylist()):
+        with file_system.open_input_stream(path) as stream:
+            for records in split_records(stream):
+                yield pa.record_batch({"record": pa.array(records, pa.string())})
 
 
 def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

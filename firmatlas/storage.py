@@ -23,7 +23,7 @@ _block_folder: ContextVar[str | None] = ContextVar("scratch folder of the enclos
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that all executors can reach. It lasts as long as the application or :func:`brief_scratch` block."""
-    parent = _block_folder.get() or _application_folder(spark, _shared_folder(spark))
+    parent = _block_folder.get() or _application_folder(spark, shared_folder(spark))
     return f"{parent}/{purpose}-{uuid4().hex}"
 
 
@@ -56,6 +56,11 @@ def materialize_measured(frame: DataFrame, purpose: str, **measures: Column) ->
     return table, {name: observed.get(name) or 0 for name in measures}
 
 
+def local_table(frame: DataFrame) -> DataFrame:
+    """Compute a table whose size has a known small bound, and keep it in the plan, where it costs no more jobs."""
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. The limit lets the optimizer know, so that joins with it are planned away."""
     return spark.createDataFrame([], schema).limit(0)
@@ -67,6 +72,12 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless it is there already."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file."""
     file_system, path = _resolve(spark, location)
@@ -107,7 +118,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -119,9 +131,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+def _application_folder(spark: SparkSession, parent: str) -> str:
     """A folder of this application's own making, which Hadoop removes when the application ends."""
-    folder = f"{shared_folder.rstrip('/')}/firmatlas-{uuid4().hex}"
+    folder = f"{parent.rstrip('/')}/firmatlas-{uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)

@@ -4,26 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.geocoding.fallback import answer_cache, parse_replies
-from firmatlas.operators.repeats import thin_repeats
+from firmatlas.sources.outputs import grouped_for_writing, read_partitions, write_partitions
+from firmatlas.storage import matching_paths, materialize, materialize_measured
 from firmatlas.streaming.job import StreamingJob
 from firmatlas.streaming.keyed_table import KeyedTable
 
 # A reply that reaches the log this long after its request is counted as late.
 LATE_AFTER = "10 minutes"
 
+_HEALTH_COUNTS = {
+    "requests": "count(*)",
+    "http_errors": "count_if(outcome = 'http_error')",
+    "accepted": "count_if(outcome = 'accepted')",
+    "late_rows": "count_if(is_late)",
+}
 
-class _StoredAggregate(StreamingJob):
-    """A streaming aggregation whose changed groups are upserted into a table after each batch."""
+
+class GeocoderCache(StreamingJob):
+    """Keeps the newest accepted answer for each text, whatever the order in which replies arrive."""
 
     output_mode = "update"
-    schema: str
+    schema = (
+        "query_text string, responses bigint, last_fetched_at timestamp, "
+        "latitude double, longitude double, answered_at timestamp"
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{self.folder}/table", self.schema)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The same aggregation as in the batch jobs."""
+        return answer_cache(stream)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert the groups that the batch changed."""
+        """Upsert the texts that the batch changed."""
         self.table.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
@@ -31,50 +46,48 @@ class _StoredAggregate(StreamingJob):
         return self.table.read()
 
 
-class GeocoderCache(_StoredAggregate):
-    """Keeps the newest accepted answer for each text, whatever the order in which replies arrive."""
-
-    schema = (
-        "query_text string, responses bigint, last_fetched_at timestamp, "
-        "latitude double, longitude double, answered_at timestamp"
-    )
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The same aggregation as in the batch jobs."""
-        return answer_cache(stream)
-
-
-class GeocoderHealth(_StoredAggregate):
+class GeocoderHealth(StreamingJob):
     """Counts requests, errors, hits and late rows per UTC hour. A row that is logged twice counts once.
 
-    By default a row counts however late it is, so a digest of every row stays in the state. With
-    ``forget_after``, such as ``"30 days"``, the state is bounded and rows later than that are ignored.
+    A row counts however late it is, yet the stream keeps no state. Digests of the rows counted so far are
+    stored by the day of their request, and a batch is compared only with the days that it touches.
     """
 
-    schema = (
-        "hour_start timestamp, requests bigint, http_errors bigint, accepted bigint, late_rows bigint, hit_rate double"
-    )
-
-    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.forget_after = forget_after
+        counts = ", ".join(f"{name} bigint" for name in _HEALTH_COUNTS)
+        self.table = KeyedTable(spark, f"{self.folder}/table", f"hour_start timestamp, {counts}")
+        self._digests_path = f"{self.folder}/digests"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Drop repeats, then aggregate by the hour of the request."""
-        digest = F.unhex(F.sha2(F.to_json(F.struct("query_text", "response_body", "http_status")), 256)).alias("digest")
-        replies = thin_repeats(parse_replies(stream).select("fetched_at", "logged_at", digest, "outcome"))
-        if self.forget_after:
-            replies = replies.withWatermark("fetched_at", self.forget_after)
-        is_late = F.col("logged_at") > F.col("fetched_at") + F.expr(f"INTERVAL {LATE_AFTER}")
-        return (
-            replies.dropDuplicates(["fetched_at", "logged_at", "digest"])
-            .groupBy(F.window("fetched_at", "1 hour"))
-            .agg(
-                F.count("*").alias("requests"),
-                F.count_if(F.col("outcome") == "http_error").alias("http_errors"),
-                F.count_if(F.col("outcome") == "accepted").alias("accepted"),
-                F.count_if(is_late).alias("late_rows"),
-            )
-            .select(F.col("window.start").alias("hour_start"), "requests", "http_errors", "accepted", "late_rows")
-            .withColumn("hit_rate", F.col("accepted") / F.col("requests"))
+        """Reduce each reply to its digest and what is counted of it."""
+        times = (F.unix_micros(name).alias(name) for name in ("fetched_at", "logged_at"))
+        content = F.to_json(F.struct("query_text", "response_body", "http_status", *times))
+        hour = F.floor(F.unix_seconds("fetched_at") / 3600)
+        return parse_replies(stream).select(
+            F.unhex(F.sha2(content, 256)).alias("digest"),
+            F.timestamp_seconds(hour * 3600).alias("hour_start"),
+            "outcome",
+            F.expr(f"logged_at > fetched_at + INTERVAL {LATE_AFTER}").alias("is_late"),
+            F.floor(hour / 24).alias("day"),
         )
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the digests that no earlier batch had, and add their rows to the hours' counts."""
+        new, measured = materialize_measured(batch.distinct(), "replies", days=F.collect_set("day"))
+        days = ",".join(map(str, measured["days"] or ()))
+        stored = matching_paths(self.spark, self._digests_path, f"day={{{days}}}/batch=*") if days else []
+        if earlier := [path for path in stored if int(path.rpartition("=")[2]) < batch_id]:
+            counted = read_partitions(self.spark, self._digests_path, "digest binary", earlier)
+            new = materialize(new.join(counted.select("digest"), "digest", "left_anti"), "new-replies")
+        digests = grouped_for_writing(new.select("digest", "day", F.lit(batch_id).alias("batch")), "day")
+        write_partitions(digests, self._digests_path, ["day", "batch"])
+
+        added = new.groupBy("hour_start").agg(*(F.expr(count).alias(name) for name, count in _HEALTH_COUNTS.items()))
+        before = self.table.read(before_batch=batch_id).join(added, "hour_start", "left_semi")
+        totals = (F.sum(name).alias(name) for name in _HEALTH_COUNTS)
+        self.table.upsert(added.unionByName(before).groupBy("hour_start").agg(*totals), batch_id)
+
+    def result(self) -> DataFrame:
+        """The counts of each hour, with its ``hit_rate``."""
+        return self.table.read().withColumn("hit_rate", F.col("accepted") / F.col("requests"))

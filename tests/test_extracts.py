@@ -9,8 +9,9 @@ import pytest
 
 from firmatlas.cli import main
 from firmatlas.extracts.monthly import MonthlyInputs, run_month
+from firmatlas.extracts.municipalities import read_municipalities
 from firmatlas.ingest.store import RegistryStore
-from firmatlas.plans import extraction, registry
+from firmatlas.plans import extraction, registry, steps
 from firmatlas.plans.sql import statement
 from firmatlas.schemas import COMPANIES, COMPANY_COLUMNS, ESTABLISHMENTS, GEOCODED_COLUMNS
 from firmatlas.sources.tables import Tables
@@ -60,7 +61,7 @@ def test_municipality_extract_replaces_only_what_is_requested(spark, tmp_path, c
     written = pq.read_metadata(next((folder / TOWN_FOLDER).glob("*.parquet")))
     assert (tuple(written.schema.names), written.row_group(0).column(0).compression) == (GEOCODED_COLUMNS, "SNAPPY")
     for message in (
-        "Unknown IBGE codes: 42", "no point file: AC 5000002", "ESTAB_DESERTA", "0 by exact number, 3 with nearest"
+        "unknown_code 42", "no_point_file 5000002 AC", "ESTAB_DESERTA", "0 by exact number, 3 with nearest"
     ):
         assert message in caplog.text
 
@@ -74,12 +75,35 @@ def test_split_leaves_nothing_of_the_last_one(spark, tmp_path):
     assert subfolders(tmp_path / "out" / "by_municipality") == [NEXT_TOWN_FOLDER]
 
 
-def test_labels_keep_their_accents_where_folder_names_cannot(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("job", "output"),
+    [(steps.write_by_municipality, "by_municipality"), (extraction.extract_by_municipality, "municipio")],
+)
+def test_reruns_keep_other_outputs_and_retire_those_that_became_empty(spark, tmp_path, job, output):
+    def run(name, town, codes):
+        tables = write_tables(
+            tmp_path / name,
+            establishments=[establishment(1, municipio=code) for code in codes],
+            address_points=[point("12", -1, -41)],
+            municipality_map=[TOWN, NEXT_TOWN],
+            municipality_requests=[{"ibge": town["ibge"], "uf": "MS"}],
+        )
+        returned = job(spark, tables, str(tmp_path / "out")).collect()
+        current = read_municipalities(spark, str(tmp_path / "out"), output).collect()
+        return sum(row.asDict().get("row_count", 1) for row in returned), sorted(row.municipio for row in current)
+
+    spellings = ["0000000900", "000900", "0900", "900"]
+    assert run("first", TOWN, [*spellings, "901", "00009000"]) == (4, spellings)
+    assert run("other", NEXT_TOWN, ["901"]) == (1, [*spellings, "901"])
+    assert run("emptied", TOWN, ["901"]) == (0, ["901"])
+    assert run("back", TOWN, ["900"]) == (1, ["900", "901"])
+
+
+def test_a_locale_that_cannot_spell_the_folder_names_is_an_error(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("firmatlas.extracts.municipalities.allows_accented_names", lambda *_: False)
     tables = write_tables(tmp_path / "in", establishments=[establishment(1)], municipality_map=[TOWN])
-    sizes = extraction.split_by_municipality(spark, tables, str(tmp_path))
-    assert sizes.collect() == [(5000001, "ESTAB_SÃO_JOÃO-SUL_5000001", 1)]
-    assert subfolders(tmp_path / "by_municipality") == ["label=ESTAB_S_O_JO_O-SUL_5000001"]
+    with pytest.raises(OSError, match="UTF-8 locale"):
+        extraction.split_by_municipality(spark, tables, str(tmp_path))
 
 
 def test_extracts_without_matches_keep_their_columns(spark, tmp_path):
@@ -146,6 +170,7 @@ def test_command_line_runs_a_month_from_folders_of_files(spark, tmp_path, capsys
     (tmp_path / "codes.csv").write_bytes("a;b;c;d\n0900;5000001;SÃO JOÃO/SUL;MS\n".encode("latin-1"))
     (tmp_path / "ids.csv").write_text(cnpj(2))
     pq.write_table(pa.Table.from_pylist([point("10", -20.5, -54.5)]), tmp_path / "coord_MS.parquet")
+    (tmp_path / "coord_SP.parquet").write_text("made-up junk in a state that nobody needs")
 
     main(
         f"""monthly --archives-dir {tmp_path}/zips --base-dir {tmp_path} --outputs municipio cnpj_estab
@@ -154,6 +179,7 @@ def test_command_line_runs_a_month_from_folders_of_files(spark, tmp_path, capsys
     outputs = tmp_path / "snapshot_month=2026-02" / "outputs"
     assert pq.read_table(outputs / "municipio" / TOWN_FOLDER)["latitude"].to_pylist() == [-20.5, -20.5]
     assert pq.read_table(outputs / "cnpj_estab" / "ESTAB_CNPJ")["cnpj"].to_pylist() == [cnpj(2)]
+    assert sorted(pq.read_table(outputs / "summary")["row_count"].to_pylist()) == [1, 2]
     assert "ESTAB_CNPJ" in capsys.readouterr().out
 
 

@@ -80,7 +80,7 @@ def test_state_pools_include_neighbours_and_skip_uncovered_rows(spark, caplog):
         (cnpj(4), "99", "exact", -3.0),
     ]
     assert_same_rows(placed.collect(), expected + [(None, "Nº 1", "skipped", None)] * 3)
-    assert caplog.messages[-1].endswith(": AC")
+    assert ": AC (all 1 are in " in caplog.messages[-1]
 
 
 def test_replies_are_parsed_strictly(spark):
@@ -101,6 +101,7 @@ def test_replies_are_parsed_strictly(spark):
             f"[{good}],1",
             f"[{good},]",
             "[] []",
+            f'[{good}],["end"]] junk',
         ]
         + [f"[[{good}]]", f"[{{}},{good}]", "[null]", f"[{good}]".replace('"', "'"), '["{\\"lat\\":-1,\\"lon\\":-1}"]']
         + [
@@ -134,7 +135,7 @@ def test_fallback_tries_address_then_name_and_never_overwrites(spark):
         reply("PADARIA", hit(-7, -7)),
     ]
     placed = geocode(*inputs(spark, rows, [point("10", -1, -1)]))
-    filled = fill_from_answers(placed, best_answers(table(spark, "geocoder_responses", replies)))
+    filled = fill_from_answers(placed, table(spark, "geocoder_responses", replies))
     expected = [(cnpj(0), "address", -5.0), (cnpj(1), "name", -7.0), (cnpj(2), "exact", -1.0), (cnpj(3), "none", None)]
     assert_same_rows(filled.select("cnpj", "stage", "latitude").collect(), expected)
 

@@ -1,6 +1,8 @@
 """Conversion of archives: against Python's own readers, and through stops, retries and damage."""
 
+import io
 import logging
+import zipfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,18 +71,21 @@ def test_latest_month_is_stored_with_active_establishments_only(spark, sample_di
 
 
 def test_audit_counts_irregular_records(spark, sample_dir, sample_archives):
+    landed = pq.read_table(f"{sample_dir}/registry_archives.parquet").to_pylist()
+    contents = {(row["snapshot_month"], row["archive_name"]): io.BytesIO(row["zip_bytes"]) for row in landed}
     expected = []
     for month, name, kind, members in sample_archives:
         records = [record for found in (members or {}).values() for record in found]
         counts = [
             len(members or {}),
+            sum(len(zipfile.ZipFile(contents[month, name]).read(member)) for member in members or {}),
             len(records),
             sum(len(record) < WIDTHS[kind] for record in records),
             sum(len(record) > WIDTHS[kind] for record in records),
             sum("\n" in "".join(record) for record in records),
         ]
-        expected.append((month, name, False, *[None] * 5) if members is None else (month, name, True, *counts))
-    assert_same_rows(ingestion.audit_archives(spark, sample_dir).drop("unpacked_bytes").collect(), expected)
+        expected.append((month, name, False, *[None] * 6) if members is None else (month, name, True, *counts))
+    assert_same_rows(ingestion.audit_archives(spark, sample_dir).collect(), expected)
 
 
 def test_second_run_skips_converted_retries_failed_and_takes_new(spark, tmp_path):
@@ -99,7 +104,7 @@ def test_second_run_skips_converted_retries_failed_and_takes_new(spark, tmp_path
 
     assert files and files.items() <= stored_files(tmp_path).items()
     assert_same_rows(
-        compare_runs(store, first, second).collect(),
+        compare_runs(store, first, second).drop("href").collect(),
         [
             ("2026-02", "Estabelecimentos0.zip", ESTABLISHMENTS, "converted", "skipped", 2),
             ("2026-02", "Estabelecimentos1.zip", ESTABLISHMENTS, "failed", "converted", 1),
@@ -113,7 +118,8 @@ def test_second_run_skips_converted_retries_failed_and_takes_new(spark, tmp_path
 def test_rows_of_a_stopped_run_stay_hidden_and_are_replaced(spark, tmp_path):
     store = RegistryStore(spark, str(tmp_path))
     leftover = table(spark, "companies", [company(9, snapshot_month="2026-02", archive_name="Empresas1.zip")])
-    write_partitions(leftover.withColumn("kind", F.lit(COMPANIES)), store.folder, ARCHIVE_KEY)
+    identity = {"kind": F.lit(COMPANIES), "archive_id": F.md5(F.lit("/share/2026-02/Empresas1.zip"))}
+    write_partitions(leftover.withColumns(identity), store.folder, ARCHIVE_KEY)
     with pytest.raises(FileNotFoundError):
         store.read(COMPANIES, "2026-02")
 
@@ -122,6 +128,19 @@ def test_rows_of_a_stopped_run_stay_hidden_and_are_replaced(spark, tmp_path):
         assert sorted(row.cnpj_basico for row in store.read(COMPANIES, "2026-02").collect()) == stored
 
 
+def test_a_run_stopped_partway_through_a_kind_skips_its_finished_groups(spark, tmp_path, monkeypatch):
+    landed = [archive(f"Empresas{root}.zip", [company(root)]) for root in range(4)]
+    archives = with_kind(table(spark, "registry_archives", landed))
+    store = RegistryStore(spark, str(tmp_path), group_bytes=2 * len(csv_text([company(0)])))
+    writers = iter([write_partitions])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr("firmatlas.ingest.store.write_partitions", lambda *arguments: next(writers)(*arguments))
+        store.ingest(archives)
+    statuses = store.ingest(archives).orderBy("archive_name").collect()
+    assert [row.status for row in statuses] == ["skipped", "skipped", "converted", "converted"]
+    assert store.read(COMPANIES, "2026-02").count() == 4
+
+
 def test_archives_are_streamed_from_a_folder(spark, tmp_path):
     files = {
         "2026-01/Empresas0.zip": 1,

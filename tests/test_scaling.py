@@ -6,10 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from firmatlas.geocoding.states import geocode_by_state
 from firmatlas.operators.lookup import lookup
 from firmatlas.operators.ranking import first_per_group
-from firmatlas.plans import geocoding, registry
+from firmatlas.plans import geocoding, registry, steps
+from firmatlas.sources.tables import Tables
 from firmatlas.storage import brief_scratch, has_data_files, materialize, scratch_folder, session_settings
+from tests.tables import NEXT_TOWN, TOWN, establishment, point, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -81,3 +84,28 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "filters"),
+    [
+        (steps.filter_municipality, "establishments", ["In(municipio, [", "StringStartsWith(municipio,0000)"]),
+        (steps.scope_coords, "address_points", ["EqualTo(uf,MS)", "EqualTo(cod_municipio,5000001)"]),
+    ],
+)
+def test_requested_codes_reach_the_scans(spark, tmp_path, capsys, job, table, filters):
+    tables = write_tables(
+        tmp_path,
+        establishments=[establishment(1)],
+        address_points=[point("10", -1, -41)],
+        municipality_map=[TOWN, NEXT_TOWN],
+        municipality_requests=[{"ibge": TOWN["ibge"], "uf": "MS"}],
+    )
+    (pushed,) = re.findall(f"FileScan.*{table}.parquet.*PushedFilters(.*)", final_plan(job(spark, tables), capsys))
+    assert all(wanted in pushed for wanted in filters)
+
+
+def test_geocoding_by_state_reads_the_rows_only_twice_in_its_main_plan(spark, sample_dir, capsys):
+    tables = Tables(spark, sample_dir)
+    plan = final_plan(geocode_by_state(tables.establishments, tables.address_points, tables.municipality_map), capsys)
+    assert len(re.findall("FileScan.*establishments.parquet", plan)) == 2

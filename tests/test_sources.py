@@ -15,7 +15,7 @@ from firmatlas.sources.csv_files import field_count, read_municipality_file, rea
 from firmatlas.sources.id_lists import read_id_list
 from firmatlas.sources.point_files import read_point_files
 from firmatlas.sources.tables import Tables
-from firmatlas.sources.zip_files import archive_records, check_archives, split_records
+from firmatlas.sources.zip_files import QuoteTracker, archive_records, check_archives, split_records
 from tests.brute_force import csv_records, fitted
 from tests.comparison import assert_same_rows
 from tests.tables import frame, zipped
@@ -24,21 +24,32 @@ ODD_CSV = (
     '"01";"SÃO";""\n"02";"a;b";"x";"extra"\r\n"03";"short"\n\n"04";"say ""hi""";"z"\n"05";"end\\";"z"\n'
     '"06";"two\nlines";"nel\x85"\n07; padded ;\n#08;12" pipe;\\\n"09";"";"last"'
 )
+TRICKY_FILES = (
+    ODD_CSV,
+    "a;b;c\r\nd;e;f\ng;h;i\n",
+    "a;b;c\nd;e;f\r\n\r\ng;h;i\r\n",
+    'a;"kept\r\nas it is";c\r\n',
+    '1;TUBO 12" LTDA;"two\nlines";x\n2;b;c\n',
+)
 
 quoted_fields = st.text('a;"\r\n\x85ç\\ ').map(lambda text: '"' + text.replace('"', '""') + '"')
-csv_fields = quoted_fields | st.text("aç\x85 \\", min_size=1)
+csv_fields = quoted_fields | st.text("aç\x85 \\", min_size=1) | st.text('a"').map("1{}".format)
 
 
 @given(
     records=st.lists(st.lists(csv_fields, min_size=1, max_size=4).map(";".join), max_size=6),
-    line_end=st.sampled_from(["\n", "\r\n", "\n\r\n"]),
-    ends_open=st.booleans(),
+    line_ends=st.lists(st.sampled_from(["\n", "\r\n", "\n\r\n"]), min_size=6, max_size=6),
+    last=st.sampled_from(["", '"closed"', 'a;""', 'a;"open\nb;c', '"', 'a";"""']),
     block_bytes=st.integers(1, 40),
 )
-def test_records_are_found_wherever_the_blocks_end(records, line_end, ends_open, block_bytes):
-    text = line_end.join(records) + ("" if ends_open else line_end)
-    blocks = split_records(io.BytesIO(text.encode("latin-1")), block_bytes)
-    assert [record for block in blocks for record in block] == records
+def test_records_are_found_wherever_the_blocks_end(records, line_ends, last, block_bytes):
+    content = ("".join(map(str.__add__, records, line_ends)) + last).encode("latin-1")
+    blocks = split_records(io.BytesIO(content), block_bytes)
+    assert [record for block in blocks for record in block] == records + [last] * bool(last)
+    quotes = QuoteTracker()
+    for start in range(0, len(content), block_bytes):
+        quotes.read(content[start : start + block_bytes])
+    assert quotes.ends_inside() == (last not in ("", '"closed"', 'a;""'))
 
 
 def test_zipped_records_are_parsed_like_pythons_csv_reader(spark):
@@ -53,10 +64,10 @@ def test_zipped_records_are_parsed_like_pythons_csv_reader(spark):
     noise = "".join(
         ";".join(field() for _ in range(draw.randint(1, 5))) + draw.choice(["\n", "\r\n"]) for _ in range(3000)
     )
-    wide = ";".join(["x"] * 30_000)
-    archives = frame(spark, "href string, zip_bytes binary", [("a.zip", zipped(ODD_CSV, "", noise, wide))])
+    members = (*TRICKY_FILES, "", noise, ";".join(["x"] * 30_000))
+    archives = frame(spark, "href string, zip_bytes binary", [("a.zip", zipped(*members))])
     found = archive_records(archives).select(record_fields("record", "abc"), field_count("record"))
-    expected = [(*fitted(record, 3), len(record)) for text in (ODD_CSV, noise, wide) for record in csv_records(text)]
+    expected = [(*fitted(record, 3), len(record)) for text in members for record in csv_records(text)]
     assert_same_rows(found.collect(), expected)
 
 
@@ -101,9 +112,10 @@ def test_a_passing_storage_error_is_retried_and_a_lasting_one_reported(spark, tm
 
 
 def test_unpacked_files_follow_the_same_rules(spark, tmp_path):
-    (tmp_path / "part.csv").write_bytes(ODD_CSV.replace("\r\n", "\n").encode("latin-1"))
+    for number, text in enumerate(TRICKY_FILES):
+        (tmp_path / f"part {number}.csv").write_bytes(text.encode("latin-1"))
     found = read_registry_csv(spark, str(tmp_path), "abc")
-    assert_same_rows(found.collect(), [fitted(record, 3) for record in csv_records(ODD_CSV)])
+    assert_same_rows(found.collect(), [fitted(record, 3) for text in TRICKY_FILES for record in csv_records(text)])
 
 
 def test_municipality_file_is_read_by_position(spark, tmp_path, caplog):

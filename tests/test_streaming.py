@@ -14,7 +14,7 @@ from firmatlas.streaming.geocoder import GeocoderCache, GeocoderHealth
 from firmatlas.streaming.keyed_table import KeyedTable
 from firmatlas.streaming.registry import ArchiveIngest, EstablishmentGeocoder, Watchlist
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.tables import NOON, awkward_rows, company, csv_text, frame, reply, write_tables, zipped
+from tests.tables import NOON, archive, awkward_rows, company, csv_text, frame, reply, write_tables, zipped
 
 
 def deliver_with_a_stop(spark, tmp_path, monkeypatch, job, job_class, source):
@@ -89,14 +89,22 @@ def test_stream_of_a_missing_table_is_an_error(spark, tmp_path):
         streams.stream_geocoder_cache(spark, str(tmp_path))
 
 
-def test_health_with_bounded_state_ignores_only_what_is_too_late(spark, tmp_path):
-    job = GeocoderHealth(spark, str(tmp_path / "out"), forget_after="1 day")
-    for minutes in ([0, 10_000], [1, 10_000, 10_001]):
-        folder = write_tables(
-            tmp_path / "in", geocoder_responses=[reply("text", "[]", minute=minute) for minute in minutes]
-        )
-        result = job.catch_up(Tables(spark, folder).stream("geocoder_responses"))
-    assert [row.requests for row in result.orderBy("hour_start").collect()] == [1, 2]
+def test_a_repeat_that_arrives_months_late_counts_once_across_restarts(spark, tmp_path):
+    for minutes in ([0, 0], [200_000], [0, 1, 200_000]):
+        replies = [reply("text", "[]", minute=minute) for minute in minutes]
+        stream = Tables(spark, write_tables(tmp_path / "in", geocoder_responses=replies)).stream("geocoder_responses")
+        result = GeocoderHealth(spark, str(tmp_path / "out")).catch_up(stream)
+    assert [row.requests for row in result.orderBy("hour_start").collect()] == [2, 1]
+    assert not (tmp_path / "out" / "progress" / "state").exists()
+
+
+@pytest.mark.parametrize("batches", [[(0, 1)], [(0,), (1,)], [(1,), (0,)]])
+def test_archives_of_one_name_are_kept_apart_in_any_batching(spark, tmp_path, batches):
+    twins = [archive("Empresas0.zip", [company(1)] * rows) | {"href": f"/{rows}/Empresas0.zip"} for rows in (1, 2)]
+    for batch in batches:
+        tables = write_tables(tmp_path / "in", registry_archives=[twins[number] for number in batch])
+        result = streams.stream_archive_ingest(spark, tables, str(tmp_path / "out"))
+    assert result.select("converted_archives", "stored_rows").collect() == [(2, 3)]
 
 
 def test_keyed_table_carries_old_keys_into_its_whole_copies(spark, tmp_path):
