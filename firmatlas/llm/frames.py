@@ -23,6 +23,11 @@ def row_key(documents: DataFrame, *columns: str) -> Column:
     return F.struct(documents["doc_id"], text_hash, *(documents[name] for name in columns))
 
 
+def shuffle_partitions(table: DataFrame) -> int:
+    """The number of partitions that the table's session gives a shuffle."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
     """Mark a table of ``rows`` short rows for broadcast if they are few. Otherwise its joins shuffle as usual."""
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table

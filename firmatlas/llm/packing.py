@@ -4,7 +4,6 @@ import math
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import cut_bytes, flat_bytes, whole_groups
-from firmatlas.llm.queues import TokenQueues
+from firmatlas.llm.queues import queue_tokens
 from firmatlas.llm.round_robin import DeficitRoundRobin, Queue, sent_by, visiting_order
 from firmatlas.llm.tokens import Tokenizer
 from firmatlas.workers import ship_with_tasks
@@ -40,17 +39,20 @@ def pack_mixture(
 
     Each source named in ``weights`` has a queue. All others, and a null source, share the queue ``None``, which
     without a weight of its own is served after the rest. Once a queue is dry the others share its room. Without
-    ``weights`` the ``own_queues`` largest sources have a queue and all are weighted by their tokens, which is the
-    one mixture that lasts to the final window.
+    ``weights`` the ``own_queues`` commonest sources have a queue and all are weighted by their tokens, which is
+    the one mixture that lasts to the final window.
 
     A document is its ids and ``end_id``, so a null or empty text is one token. Long texts span many windows.
     Repeated rows and null ids are packed like any other, further columns are ignored, and no documents give no pieces.
     """
     if weights is not None and not (weights and all(weight > 0 for weight in weights.values())):
         raise ValueError("Mixture weights must be positive")
-    store = TokenQueues(documents, tokenizer, end_id)
-    queues = _plan_queues(store.source_tokens(), weights, own_queues)
-    queued = store.queued(partial(_queue_number, [queue.name for queue in queues]))
+    # Queue 0 is the shared one.
+    names = [None, *(_commonest_sources(documents, own_queues) if weights is None else sorted(weights.keys() - {None}))]
+    number = F.zeroifnull(_place_in(names[1:], "source", "string")).alias("queue")
+    store = queue_tokens(documents.select("doc_id", "source", "text", number), tokenizer, end_id)
+    queues = _plan_queues({names[number]: tokens for number, tokens in store.lengths.items()}, weights)
+    queued = store.documents.withColumn("queue", _place_in([names.index(q.name) for q in queues], "queue", "long") - 1)
 
     carried = queued.select("doc_id", "source", "doc_tokens").schema.toDDL()
     routed = queued.mapInArrow(
@@ -77,25 +79,21 @@ def packed_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Data
     return grouped.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), padded.alias("ids"))
 
 
-def _plan_queues(sources: DataFrame, weights: Mapping[str | None, float] | None, own_queues: int) -> tuple[Queue, ...]:
-    """The queues that have tokens. No more than one row a queue reaches this process."""
-    if weights is None:
-        largest = sources.where("source IS NOT NULL").orderBy(F.desc("tokens"), "source").take(own_queues)
-        names = [row.source for row in largest]
-    else:
-        names = [name for name in weights if name is not None]
-    name = F.when(F.col("source").isin(names), F.col("source")).alias("name")
-    supplies = sources.groupBy(name).agg(F.sum("tokens")).collect()
-    if weights is None:
-        return visiting_order([(name, tokens, tokens) for name, tokens in supplies])
-    step = sum(weights.values()) / _WEIGHT_STEPS
-    return visiting_order([(name, tokens, math.ceil(weights.get(name, 0) / step)) for name, tokens in supplies])
+def _commonest_sources(documents: DataFrame, count: int) -> list[str]:
+    sizes = documents.where("source IS NOT NULL").groupBy("source").count()
+    return [row.source for row in sizes.orderBy(F.desc("count"), "source").take(count)]
+
 
+def _place_in(values: list, column: str, value_type: str) -> Column:
+    """The place, from 1, of a column's value among ``values``; 0 if it is absent."""
+    return F.array_position(F.lit(values).cast(f"array<{value_type}>"), F.col(column))
 
-def _queue_number(names: list[str | None], source: Column) -> Column:
-    shared = F.lit(names.index(None) if None in names else 0)
-    numbers = [(F.lit(name), F.lit(number)) for number, name in enumerate(names) if name is not None]
-    return F.coalesce(F.create_map(*chain(*numbers))[source], shared) if numbers else shared
+
+def _plan_queues(supplies: Mapping[str | None, int], weights: Mapping[str | None, float] | None) -> tuple[Queue, ...]:
+    if weights is None:
+        return visiting_order([(name, tokens, tokens) for name, tokens in supplies.items()])
+    step = sum(weights.values()) / _WEIGHT_STEPS
+    return visiting_order([(name, tokens, math.ceil(weights.get(name, 0) / step)) for name, tokens in supplies.items()])
 
 
 def _route(

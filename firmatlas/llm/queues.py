@@ -1,61 +1,56 @@
 """Tokenized documents laid end to end in queues, so that every token has a position."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmatlas.llm.frames import side_table
+from firmatlas.llm.frames import shuffle_partitions, side_table
 from firmatlas.llm.tokens import Tokenizer, token_ids
 from firmatlas.operators.lookup import lookup
 from firmatlas.storage import materialize
 
-_BLOCKS_PER_PARTITION = 16
-
 
+@dataclass(frozen=True)
 class TokenQueues:
-    """The ids of all ``documents`` (``doc_id``, ``text``, ``source``), each followed by ``end_id``, stored once.
-
-    The documents of a source stand in the order of a hash of their id and content, which mixes them and does
-    not depend on how the input is partitioned. Ranges of that hash form blocks. Running totals are taken
-    within each block and then over the blocks, so that no source passes through one task.
+    """``documents`` has packed ``ids`` of ``id_bytes`` each instead of a text, their number ``doc_tokens``, and the
+    ``position`` of the first in its ``queue``. ``lengths`` has the tokens of each queue that is not empty.
     """
 
-    def __init__(self, documents: DataFrame, tokenizer: Tokenizer, end_id: int) -> None:
-        self.id_bytes = 2 if max(tokenizer.vocabulary_size - 1, end_id) < 2**16 else 4
-        end = F.lit(end_id.to_bytes(self.id_bytes, "little"))
-        ids = F.concat(token_ids(F.col("text"), tokenizer, self.id_bytes), end)
-        partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lot = F.xxhash64("doc_id", "ids")
-        blocked = documents.select("doc_id", "source", ids.alias("ids")).withColumns(
-            {
-                "doc_tokens": F.expr(f"octet_length(ids) div {self.id_bytes}"),
-                "lot": lot,
-                "block": F.shiftright(lot, 64 - (partitions * _BLOCKS_PER_PARTITION).bit_length()),
-            }
-        )
-        in_block = Window.partitionBy("block", "source").orderBy("lot", "doc_id")
-        placed = blocked.withColumn("position", _total_before("doc_tokens", in_block)).drop("lot")
-        self._documents = materialize(placed, "token-ids", compression="zstd")
-
-    def source_tokens(self) -> DataFrame:
-        """One row per ``source`` with its number of ``tokens``."""
-        return self._documents.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-
-    def queued(self, queue_of: Callable[[Column], Column]) -> DataFrame:
-        """``doc_id``, ``source``, ``ids`` and ``doc_tokens``, with the ``queue`` that ``queue_of`` gives the
-        source and the ``position`` of the document's first token in it.
-        """
-        # As part of a struct, a null source joins like any other.
-        documents = self._documents.withColumn("block", F.struct("block", "source"))
-        blocks = documents.groupBy("block").agg(F.sum("doc_tokens").alias("tokens"))
-        blocks = blocks.withColumn("queue", queue_of(F.col("block.source")))
-        start = _total_before("tokens", Window.partitionBy("queue").orderBy("block"))
-        starts, _ = side_table(blocks.select("block", "queue", start.alias("block_start")), "block-starts")
-        return lookup(documents, starts, ["block"], "inner").selectExpr(
-            "doc_id", "source", "ids", "doc_tokens", "queue", "block_start + position AS position"
-        )
-
-
-def _total_before(column: str, order: Window) -> Column:
+    documents: DataFrame
+    lengths: dict[int, int]
+    id_bytes: int
+
+
+def queue_tokens(documents: DataFrame, tokenizer: Tokenizer, end_id: int) -> TokenQueues:
+    """Tokenize and store ``documents`` (``doc_id``, ``text``, one of a few ``queue`` numbers), each with ``end_id``.
+
+    A queue's documents stand in the order of a hash of their id and content, which mixes them and does not depend
+    on how the input is partitioned. Equal ranges of that hash form blocks. Running totals are taken within each
+    block and then over the blocks, so that no queue passes through one task.
+    """
+    id_bytes = 2 if max(tokenizer.vocabulary_size - 1, end_id) < 2**16 else 4
+    ids = F.concat(token_ids(F.col("text"), tokenizer, id_bytes), F.lit(end_id.to_bytes(id_bytes, "little")))
+    encoded = documents.withColumn("ids", ids).drop("text")
+    blocks = shuffle_partitions(documents)
+    block = F.shiftrightunsigned((F.shiftright("lot", 32) + 2**31) * blocks, 32).cast("int")
+    blocked = encoded.withColumn("lot", F.xxhash64(*encoded.columns)).withColumns(
+        {"block": block, "doc_tokens": F.expr(f"octet_length(ids) div {id_bytes}")}
+    )
+    in_block = _total_before("doc_tokens", Window.partitionBy("block", "queue").orderBy("lot", "doc_id"))
+    placed = blocked.repartitionById(blocks, "block").withColumn("position", in_block).drop("lot")
+    stored = materialize(placed, "token-ids", compression="zstd")
+
+    sizes = stored.groupBy("block", "queue").agg(F.sum("doc_tokens").alias("block_tokens"))
+    block_start = _total_before("block_tokens", Window.partitionBy("queue").orderBy("block"))
+    starts, _ = side_table(sizes.withColumn("block_start", block_start), "block-starts")
+    located = lookup(stored, starts.drop("block_tokens"), ["block", "queue"], "inner")
+    return TokenQueues(
+        located.withColumn("position", F.col("block_start") + F.col("position")).drop("block", "block_start"),
+        dict(starts.groupBy("queue").sum("block_tokens").collect()),
+        id_bytes,
+    )
+
+
+def _total_before(column: str, order: WindowSpec) -> Column:
     return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import flat_bytes, whole_groups
 from firmatlas.llm.feistel import permute
-from firmatlas.llm.queues import TokenQueues
+from firmatlas.llm.frames import shuffle_partitions
+from firmatlas.llm.queues import queue_tokens
 from firmatlas.llm.tokens import Tokenizer
 from firmatlas.storage import RELEASE_SHUFFLES, brief_scratch, has_data_files, session_settings
 from firmatlas.workers import open_location, ship_with_tasks
@@ -80,16 +81,17 @@ def write_training_order(
     file_system, path = open_location(folder)
     file_system.create_dir(path)
     with brief_scratch(spark), session_settings(spark, RELEASE_SHUFFLES):
-        store = TokenQueues(documents.select("doc_id", "text", F.lit("").alias("source")), tokenizer, end_id)
-        tokens = store.source_tokens().agg(F.sum("tokens")).first()[0] or 0
-        sequences = -(-tokens // sequence_length)
+        store = queue_tokens(documents.select("doc_id", "text", F.lit(0).alias("queue")), tokenizer, end_id)
+        sequences = -(-store.lengths.get(0, 0) // sequence_length)
         layout = Layout(sequences, sequence_length, sequences_per_shard, store.id_bytes, end_id, key)
-        pieces = _slotted_pieces(store.queued(lambda source: F.lit(0)), layout)
+        pieces = _slotted_pieces(store.documents, layout)
         per_wave = max(1, -(-layout.shards // waves))
+        tasks = min(per_wave, shuffle_partitions(documents))
         for first in range(0, max(1, layout.shards), per_wave):
             shard_in_wave = F.col("shard") - first
             ranges = pieces.where(shard_in_wave.between(0, per_wave - 1))
-            ranges = ranges.repartitionById(per_wave, shard_in_wave.cast("int")).sortWithinPartitions("slot", "offset")
+            task = F.floor(shard_in_wave * tasks / per_wave).cast("int")
+            ranges = ranges.repartitionById(tasks, task).sortWithinPartitions("slot", "offset")
             index = ranges.mapInArrow(partial(_write_shards, folder, layout), INDEX_SCHEMA)
             index.write.mode("append").parquet(f"{folder}/index")
     _publish(f"{folder}/layout.json", json.dumps(asdict(layout)).encode())
@@ -147,7 +149,7 @@ def _slotted_pieces(queued: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _write_shards(folder: str, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write the one shard of a range partition and return its part of the index."""
+    """Write the shards of a range partition, one at a time, and return their part of the index."""
     for pieces in whole_groups(batches, "shard"):
         data, bounds = flat_bytes(pieces["ids"])
         _, firsts = np.unique(pieces["slot"].to_numpy(), return_index=True)
