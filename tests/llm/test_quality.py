@@ -71,7 +71,8 @@ def test_what_is_odd_depends_on_the_source(spark):
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, sample_dir):
-    labelled = jobs.quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labelled = jobs.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
     tally = Counter((row.quality, row.kept) for row in labelled.where("n_words >= 50").collect())
     assert tally[1, True] > 50 * tally[1, False] and tally[0, False] > 10 * tally[0, True]
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from firmatlas.llm.__main__ import main
 from firmatlas.llm.feistel import permute
 from firmatlas.llm.training_order import read_layout, read_training_order, shard_path, write_training_order
 from tests.llm.corpus import documents, odd_rows
@@ -82,3 +83,10 @@ def test_existing_shards_are_never_replaced(spark, codec, written):
 def test_no_documents_give_no_shards(spark, codec, tmp_path):
     assert write(documents(spark, []), codec, tmp_path) == []
     assert read_layout(str(tmp_path)).shards == 0 and list(read_training_order(str(tmp_path))) == []
+
+
+def test_the_command_line_writes_shards(spark, library_encoding, tmp_path):
+    documents(spark, [(1, "just one")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["training_shards", "--data-dir", str(tmp_path), "--output-dir", str(tmp_path)])
+    (sequence,) = read_training_order(f"{tmp_path}/training_shards/shards-epoch-0")
+    assert sequence.tolist() == library_encoding.encode_ordinary("just one") + [END] * 2046

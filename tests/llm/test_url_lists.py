@@ -78,7 +78,8 @@ def test_verdicts_equal_a_replay_of_the_list(spark):
         last = ([entry for entry in entries if day(entry[4]) <= day(fetched)] or [None])[-1]
         in_force = last and last[3] != "remove" and (last[5] is None or fetched < last[5])
         expected.append((day(fetched), *((last[3], day(last[4])) if in_force else (None, None))))
-    assert_same_rows([(row.fetched_at, row.action, row.listed_at) for row in judged(spark, captures, entries)], expected)
+    verdicts = judged(spark, captures, entries)
+    assert_same_rows([(row.fetched_at, row.action, row.listed_at) for row in verdicts], expected)
 
 
 def test_empty_tables(spark):
