@@ -5,7 +5,7 @@ demand. Put every text's trigrams in one order, rarest first. A similar partner
 them, so the first trigram that the two share comes early in both, the second at most one place
 later, and so on. A signature is a guess at the first shared trigrams, and texts meet only under a
 common signature. Where too many share one, it is lengthened by another trigram, which splits the
-crowd and loses no pair.
+crowd and loses no pair. A crowd that remains at full length is spread over tiles.
 """
 
 from collections.abc import Sequence
@@ -32,6 +32,8 @@ class Crowding(NamedTuple):
     comparisons_per_row: float = 32
     # So many comparisons under all crowded signatures together take less time than another pass.
     negligible_comparisons: float = 50e6
+    # A signature that is still crowded at full length is compared in tiles of this many texts a side.
+    tile_side: int = 1000
 
 
 def similar_texts(
@@ -81,7 +83,10 @@ def _profiles(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _signatures(profiles: DataFrame, keys: Sequence[str], threshold: float, crowding: Crowding) -> DataFrame:
-    """The signatures under which each text is compared. ``skipped`` counts the trigrams guessed not to be shared."""
+    """The signatures under which each text is compared, with the ``strips`` into which each one's texts are parted.
+
+    ``skipped`` counts the trigrams guessed not to be shared.
+    """
     growing = profiles.select(
         "id",
         "mask",
@@ -89,6 +94,7 @@ def _signatures(profiles: DataFrame, keys: Sequence[str], threshold: float, crow
         F.size("trigrams").alias("size"),
         F.xxhash64(*keys).alias("signature"),
         F.lit(0).alias("skipped"),
+        F.lit(1).alias("strips"),
     )
     may_skip = _spare_trigrams(threshold)
     settled = []
@@ -100,11 +106,10 @@ def _signatures(profiles: DataFrame, keys: Sequence[str], threshold: float, crow
             .withColumn("signature", F.xxhash64("signature", next_trigram))
             .drop("trigrams")
         )
-        if length == _LONGEST_SIGNATURE:
-            break
         costs = signatures.groupBy("signature").agg(
             (F.count_if(_can_be_smaller(threshold)).cast("double") * (F.count("*") - 1)).alias("comparisons"),
             F.sum(may_skip - F.col("skipped") + 1).alias("longer_rows"),
+            F.ceil(F.count("*") / crowding.tile_side).cast("int").alias("strips"),
         )
         crowded, measured = materialize_measured(
             costs.where(F.col("comparisons") > F.col("longer_rows") * crowding.comparisons_per_row),
@@ -114,6 +119,10 @@ def _signatures(profiles: DataFrame, keys: Sequence[str], threshold: float, crow
         if measured["comparisons"] <= crowding.negligible_comparisons:
             break
         settled.append(lookup(signatures, crowded, ["signature"], "left_anti"))
+        if length == _LONGEST_SIGNATURE:
+            tiling = crowded.select("signature", "strips")
+            signatures = lookup(signatures.drop("strips"), tiling, ["signature"], "inner")
+            break
         in_crowds = lookup(signatures, crowded, ["signature"], "left_semi")
         growing = materialize(in_crowds.join(profiles.select("id", "trigrams"), "id"), "growing-signatures")
     return reduce(DataFrame.unionByName, settled, signatures)
@@ -123,8 +132,10 @@ def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     """The distinct ID pairs that share a signature and pass the cheap tests of position and mask."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(
-            "signature", *(F.col(part).alias(f"{name}_{part}") for part in ("id", "size", "skipped", "mask"))
+        own, facing = F.pmod(F.hash("id"), "strips"), F.col("facing")
+        tile = F.xxhash64("signature", *((own, facing) if name == "small" else (facing, own))).alias("tile")
+        return rows.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("strips") - 1))).select(
+            tile, *(F.col(part).alias(f"{name}_{part}") for part in ("id", "size", "skipped", "mask"))
         )
 
     small_size, large_size = F.col("small_size"), F.col("large_size")
@@ -136,7 +147,7 @@ def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
         side(signatures.where(_can_be_smaller(threshold)), "small")
         # Spark's size estimate does not see the expansion, so it must not choose a broadcast by it.
         .hint("merge")
-        .join(side(signatures, "large"), "signature")
+        .join(side(signatures, "large"), "tile")
         .where(masks_agree & in_order & enough_left)
         .select("small_id", "large_id")
         .distinct()
