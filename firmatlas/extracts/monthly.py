@@ -1,9 +1,12 @@
 """The monthly run: from landed archives to the extracts, restartable at any point."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,19 +81,23 @@ def run_month(
 def _write_outputs(
     inputs: MonthlyInputs, registry: Mapping[str, DataFrame], outputs: Sequence[str], folder: str
 ) -> DataFrame:
+    """Write the outputs side by side, so that one's small steps do not leave the cluster idle, and sum them up."""
     listed = load_listed(inputs.id_list) if {ESTABLISHMENT_OUTPUT, COMPANY_OUTPUT} & set(outputs) else None
     geocoding = (inputs.points, inputs.municipality_map, inputs.geocoder_responses)
-    summaries = []
-    if MUNICIPALITY_OUTPUT in outputs:
-        stored = extract_municipalities(registry[ESTABLISHMENTS], inputs.requests, *geocoding, folder)
-        summaries.append(_summary(stored, MUNICIPALITY_OUTPUT))
-    if ESTABLISHMENT_OUTPUT in outputs:
-        stored = extract_listed_establishments(registry[ESTABLISHMENTS], listed, *geocoding, folder)
-        summaries.append(_summary(stored, ESTABLISHMENT_OUTPUT, ESTABLISHMENT_OUTPUT_NAME))
-    if COMPANY_OUTPUT in outputs:
-        stored = extract_listed_companies(registry[COMPANIES], listed, folder)
-        summaries.append(_summary(stored, COMPANY_OUTPUT, COMPANY_OUTPUT_NAME))
-    return reduce(DataFrame.unionByName, summaries)
+
+    def write(output: str) -> DataFrame:
+        rows = registry[SOURCE_KINDS[output]]
+        if output == MUNICIPALITY_OUTPUT:
+            return _summary(extract_municipalities(rows, inputs.requests, *geocoding, folder), output)
+        if output == ESTABLISHMENT_OUTPUT:
+            stored = extract_listed_establishments(rows, listed, *geocoding, folder)
+            return _summary(stored, output, ESTABLISHMENT_OUTPUT_NAME)
+        return _summary(extract_listed_companies(rows, listed, folder), output, COMPANY_OUTPUT_NAME)
+
+    in_thread = inheritable_thread_target(inputs.archives.sparkSession)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, in_thread(write), output) for output in OUTPUTS if output in outputs]
+    return reduce(DataFrame.unionByName, (summary.result() for summary in running))
 
 
 def _summary(stored: DataFrame, kind: str, name: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -18,6 +19,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 # Once a table is written, the shuffle files behind it need not wait for garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# For each changed setting, the blocks of any thread that hold it, and its value before the first of them.
+_held_settings: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_settings_lock = Lock()
+
 _block_folder: ContextVar[str | None] = ContextVar("scratch folder of the enclosing block", default=None)
 
 
@@ -104,18 +109,24 @@ def allows_accented_names(spark: SparkSession, folder: str) -> bool:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a block. The earlier values return when the last such block ends."""
+    with _settings_lock:
+        for name, value in settings.items():
+            blocks, earlier = _held_settings.get((spark, name), (0, spark.conf.get(name, None)))
+            _held_settings[spark, name] = blocks + 1, earlier
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                blocks, earlier = _held_settings.pop((spark, name))
+                if blocks > 1:
+                    _held_settings[spark, name] = blocks - 1, earlier
+                elif earlier is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier)
 
 
 def shared_folder(spark: SparkSession) -> str:
