@@ -1,5 +1,6 @@
 """Support for the few functions that run in Python on executors."""
 
+import os
 import re
 import sys
 from urllib.parse import quote
@@ -19,7 +20,7 @@ def ship_with_tasks(module_name: str) -> None:
 def open_location(location: str) -> tuple[FileSystem, str]:
     """The Arrow file system and the path in it for a location as Spark spells it."""
     location = re.sub("^s3[an]:", "s3:", location)
-    return FileSystem.from_uri(location if location.startswith("/") else quote(location, safe=":/@"))
+    return FileSystem.from_uri(quote(location, safe=":/@") if ":/" in location else os.path.abspath(location))
 
 
 ship_with_tasks(__name__)
