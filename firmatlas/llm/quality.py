@@ -3,6 +3,9 @@
 Everything here is DataFrame operations; no Python runs on executors.
 """
 
+from collections.abc import Callable
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +28,6 @@ FEATURE_SPREADS = {
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
 }
 
-_SPACE = r"\x20\x09-\x0D"
-
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts over a whole text, all 0 for a null one. Words lie between ASCII white space.
@@ -49,8 +50,8 @@ def text_statistics(text: Column) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
+    all_words = F.array_remove(F.split(text, r"\s"), "")
+    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
 
 
@@ -96,20 +97,27 @@ def _verdicts(documents: DataFrame, support: float, tail: float) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the three-word runs, find those that equal a neighbour, and count the positions that they cover."""
-    runs = F.size(words) - 2
-    shifted = [F.slice(words, skip + 1, runs).alias(f"word_{skip}") for skip in range(3)]
-    ordered = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), runs).alias("start")))
+    """The positions covered by three-word runs that occur twice. Cheap hashes rule out most; the rest are compared."""
+
+    def run(start: Column) -> list[Column]:
+        return [words[start + skip] for skip in range(3)]
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *run(start)).alias("run"), start.alias("start"))
+
+    # One integer holds a run's hash above its start.
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda at: F.shiftleft(F.xxhash64(*run(at)), 32) + at)
+    suspects = _twins(hashed, lambda item: F.shiftright(item, 32), lambda item: item.bitwiseAND(2**31 - 1).cast("int"))
+    repeated = _twins(F.transform(suspects, spelled), itemgetter("run"), itemgetter("start"))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.array(at, at + 1, at + 2)))))
 
-    def covered(ordered: Column) -> Column:
-        def repeats(at: Column) -> Column:
-            same = [ordered[at][f"word_{skip}"] == ordered[at - 1][f"word_{skip}"] for skip in range(3)]
-            return same[2] & same[1] & same[0]
 
-        def positions(at: Column) -> Column:
-            return F.array(*(ordered[at - back]["start"] + skip for back in range(2) for skip in range(3)))
+def _twins(items: Column, key: Callable[[Column], Column], start: Callable[[Column], Column]) -> Column:
+    """The ``start`` of each item that shares its ``key`` with another. Items must sort by their keys."""
 
-        repeated = F.filter(F.sequence(F.lit(1), runs - 1), repeats)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
+    def of_neighbours(ordered: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(ordered))
+        matching = F.filter(places, lambda at: key(F.get(ordered, at)) == key(F.get(ordered, at + 1)))
+        return F.flatten(F.transform(matching, lambda at: F.array(start(ordered[at]), start(ordered[at + 1]))))
 
-    return let(ordered, covered)
+    return F.array_distinct(let(F.sort_array(items), of_neighbours))
