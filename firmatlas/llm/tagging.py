@@ -64,6 +64,10 @@ class Tagger:
         return forward_backward(np.append(scores, -CERTAIN)[chain.word], self.transitions).tagged
 
 
+# The field before any example, which tags nothing.
+UNTAUGHT = Tagger((), (), np.array([[0, -CERTAIN], [0, -CERTAIN]]))
+
+
 def fit_tagger(chain: TokenChain, labels: np.ndarray) -> Tagger:
     """Fit the field to a label for each token: 1, 0 or ``UNLABELLED``.
 

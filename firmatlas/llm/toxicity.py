@@ -1,8 +1,10 @@
 """Toxic spans, tagged by a linear-chain conditional random field, and the document scores that follow from them.
 
-The field is fitted on a bounded sample. Scoring covers whole texts in the partitions that they come in.
+One task fits the field on a bounded sample. Scoring covers whole texts in the partitions that they come in.
 """
 
+import pickle
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import map_slices, once_per_worker
 from firmatlas.llm.frames import broadcast_if_few
-from firmatlas.llm.tagging import Tagger, TokenChain, fit_tagger
+from firmatlas.llm.tagging import UNTAUGHT, Tagger, TokenChain, fit_tagger
 from firmatlas.llm.weak_labels import infer_token_labels
 from firmatlas.workers import ship_with_tasks
 
@@ -30,20 +32,11 @@ def fit_on_spans(
 ) -> Tagger:
     """Fit the field on texts with marked ``spans``, an array of (``start``, ``end``) in code points.
 
-    A token is labelled toxic if it overlaps a span; null is no spans. The sample is the texts of lowest hash, up to
-    ``sample_documents`` and ``sample_bytes``.
+    A token is labelled toxic if it overlaps a span; nulls mark nothing. The sample is the texts of lowest hash, up
+    to ``sample_documents`` and ``sample_bytes``.
     """
     drawn = annotated.select("text", "spans", F.xxhash64("text").alias("lot")).orderBy("lot").limit(sample_documents)
-    sample = _within_bytes(drawn, Window.partitionBy(F.lit(0)), sample_bytes)
-    chain = TokenChain(sample["text"].combine_chunks())
-    everything = np.arange(len(chain.word))
-    starts, ends = chain.offsets(everything, everything)
-    labels = np.zeros(len(chain.word), np.int8)
-    for text, spans in enumerate(sample["spans"].to_pylist()):
-        tokens = slice(*np.searchsorted(chain.text, [text, text + 1]) - [0, 1])
-        for span in spans or ():
-            labels[tokens] |= (starts[tokens] < span["end"]) & (ends[tokens] > span["start"])
-    return fit_tagger(chain, labels)
+    return _fit(_within_bytes(drawn, Window.partitionBy(F.lit(0)), sample_bytes), _labels_from_spans)
 
 
 def fit_on_documents(
@@ -60,9 +53,7 @@ def fit_on_documents(
     chosen = broadcast_if_few(clean.unionByName(toxic), sample_documents)
     drawn = documents.select("doc_id", "text").join(chosen, "doc_id")
     distinct = drawn.groupBy("toxic", "text").agg(F.min("lot").alias("lot"))
-    sample = _within_bytes(distinct, Window.partitionBy("toxic"), sample_bytes // 2)
-    chain = TokenChain(sample["text"].combine_chunks())
-    return fit_tagger(chain, infer_token_labels(chain, sample["toxic"].to_numpy() == 1))
+    return _fit(_within_bytes(distinct, Window.partitionBy("toxic"), sample_bytes // 2), _labels_from_documents)
 
 
 def toxicity(text: Column, tagger: Tagger, lone_word_reach: float = 100) -> Column:
@@ -89,12 +80,41 @@ def drop_toxic(documents: DataFrame, tagger: Tagger, threshold: float = 0.5) ->
     return documents.where(toxicity(documents["text"], tagger)["score"] < threshold)
 
 
-def _within_bytes(drawn: DataFrame, strata: WindowSpec, limit: int) -> pa.Table:
-    """Fetch from each stratum of a bounded draw the texts of lowest ``lot`` that fit in ``limit`` bytes."""
+def _within_bytes(drawn: DataFrame, strata: WindowSpec, limit: int) -> DataFrame:
+    """From each stratum of a bounded draw, the texts of lowest ``lot`` that fit in ``limit`` bytes."""
     sized = drawn.withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
     fitting = sized.where(F.octet_length("text") <= limit)
     total = F.sum(F.octet_length("text")).over(strata.orderBy("lot").rowsBetween(Window.unboundedPreceding, 0))
-    return fitting.withColumn("total", total).where(F.col("total") <= limit).toArrow().sort_by("lot")
+    return fitting.withColumn("total", total).where(F.col("total") <= limit)
+
+
+def _fit(sample: DataFrame, label_tokens: Callable[[TokenChain, pa.Table], np.ndarray]) -> Tagger:
+    """Fit the field in one task, and fetch only its weights."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("lot", "ascending"), ("text", "ascending")])
+        chain = TokenChain(rows["text"].combine_chunks())
+        return pa.table({"fields": [pickle.dumps(vars(fit_tagger(chain, label_tokens(chain, rows))))]})
+
+    fitted = sample.groupBy().applyInArrow(fit, "fields binary").collect()
+    return Tagger(**pickle.loads(fitted[0].fields)) if fitted else UNTAUGHT
+
+
+def _labels_from_documents(chain: TokenChain, rows: pa.Table) -> np.ndarray:
+    return infer_token_labels(chain, rows["toxic"].to_numpy() == 1)
+
+
+def _labels_from_spans(chain: TokenChain, rows: pa.Table) -> np.ndarray:
+    everything = np.arange(len(chain.word))
+    starts, ends = chain.offsets(everything, everything)
+    labels = np.zeros(len(chain.word), np.int8)
+    for text, spans in enumerate(rows["spans"].to_pylist()):
+        first, after_border = np.searchsorted(chain.text, [text, text + 1])
+        tokens = slice(first, after_border - 1)
+        for span in spans or ():
+            if span and None not in (span["start"], span["end"]):
+                labels[tokens] |= (starts[tokens] < span["end"]) & (ends[tokens] > span["start"])
+    return labels
 
 
 def _judge(tagger: Tagger, lone_word_reach: float, texts: pa.Array) -> pa.Array:

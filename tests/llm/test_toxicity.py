@@ -90,7 +90,8 @@ def test_only_toxic_rows_are_dropped(spark, tagger):
 
 
 def test_marked_spans_teach_the_tagger(spark):
-    rows = [(f"é {INSULTS[seed % 2]} {prose(seed, 20)}", [(2, 9)]) for seed in range(40)] + [(None, None)]
+    rows = [(f"é {INSULTS[seed % 2]} {prose(seed, 20)}", [(2, 9)]) for seed in range(40)]
+    rows += [(None, None), ("ba ke", [None, (None, 2)])]
     annotated = spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>")
     (verdict,) = verdicts(spark, fit_on_spans(annotated), ["é bake grumfiz mino"])
     assert [(span.start, span.end) for span in verdict.spans] == [(7, 14)]
