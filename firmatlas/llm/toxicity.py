@@ -81,11 +81,10 @@ def drop_toxic(documents: DataFrame, tagger: Tagger, threshold: float = 0.5) ->
 
 
 def _within_bytes(drawn: DataFrame, strata: WindowSpec, limit: int) -> DataFrame:
-    """From each stratum of a bounded draw, the texts of lowest ``lot`` that fit in ``limit`` bytes."""
+    """From each stratum of a bounded draw, as many texts as fit in ``limit`` bytes: the longest are left out."""
     sized = drawn.withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
-    fitting = sized.where(F.octet_length("text") <= limit)
-    total = F.sum(F.octet_length("text")).over(strata.orderBy("lot").rowsBetween(Window.unboundedPreceding, 0))
-    return fitting.withColumn("total", total).where(F.col("total") <= limit)
+    shorter = strata.orderBy(F.octet_length("text"), "lot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sized.withColumn("total", F.sum(F.octet_length("text")).over(shorter)).where(F.col("total") <= limit)
 
 
 def _fit(sample: DataFrame, label_tokens: Callable[[TokenChain, pa.Table], np.ndarray]) -> Tagger:
