@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import whole_groups
-from firmatlas.llm.frames import row_key, side_table
+from firmatlas.llm.frames import broadcast_if_few, row_key, side_table
 from firmatlas.llm.links import Forest, tiled
 from firmatlas.operators.components import connected_components
 from firmatlas.operators.lookup import lookup
-from firmatlas.storage import materialize
+from firmatlas.storage import materialize, materialize_measured
 from firmatlas.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -68,11 +68,20 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
     It is the one with the smallest id, null last; of repeated rows one stays.
     """
-    firsts = _first_rows(_fingerprinted(documents, shingle_words), max_distance)
-    staying = firsts.where("fingerprint = first_row.fingerprint").select("first_row.key")
+    prints = _fingerprinted(documents, shingle_words)
+    grouped = lookup(prints, _first_rows(prints, max_distance), ["fingerprint"], "inner")
+    fates = grouped.groupBy("key", F.expr("key = first_row.key AS is_first")).count()
+    # Most rows are the first of their group and not repeated. They pass untouched, and only the others are listed.
+    listed, measured = materialize_measured(
+        fates.where("NOT is_first OR count > 1"), "duplicates", rows=F.count("*"), repeated=F.count_if("is_first")
+    )
     keyed = documents.select(row_key(documents).alias("key"), F.struct("*").alias("document"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    return keyed.join(staying, "key", "left_semi").withColumn("copy", copy).where("copy = 1").select("document.*")
+    kept = lookup(keyed, broadcast_if_few(listed, measured["rows"]), ["key"], "left_anti")
+    if measured["repeated"]:
+        repeated = lookup(keyed, broadcast_if_few(listed.where("is_first"), measured["repeated"]), ["key"], "left_semi")
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        kept = kept.unionByName(repeated.withColumn("copy", copy).where("copy = 1").drop("copy"))
+    return kept.select("document.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, list_size: int = LIST_SIZE) -> DataFrame:
