@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import cut_bytes, flat_bytes, whole_groups
+from firmatlas.llm.frames import shuffle_partitions
 from firmatlas.llm.queues import queue_tokens
 from firmatlas.llm.round_robin import DeficitRoundRobin, Queue, sent_by, visiting_order
 from firmatlas.llm.tokens import Tokenizer
@@ -60,7 +61,7 @@ def pack_mixture(
         f"{carried}, part long, queue long, position long, start long, ids binary",
     )
     return (
-        routed.repartition("part")
+        routed.repartitionById(shuffle_partitions(routed), F.col("part").cast("int"))
         .sortWithinPartitions("part", "queue", "position")
         .mapInArrow(
             partial(_fill_windows, queues, window, windows_per_partition, store.id_bytes),
