@@ -58,10 +58,14 @@ class LatticeHash:
         factors = random.integers(-(2**63), 2**63, shape)
         own = ((2 * centres).astype(np.int64) * factors).sum(axis=(2, 3)) + random.integers(2**63, size=self.tables)
         steps = (factors @ (2 * NEIGHBOUR_STEPS).astype(np.int64).T).reshape(self.tables, -1)
-        closeness = ((points - centres).reshape(-1, 8) @ NEIGHBOUR_STEPS.T).reshape(len(points), *steps.shape)
-        closest = np.argpartition(-closeness, self.probes, axis=-1)[..., : self.probes]
-        probed = own[..., None] + steps[np.arange(self.tables)[:, None], closest]
-        return np.concatenate([own[..., None], probed], axis=-1)
+        offsets = (points - centres).reshape(-1, 8).astype(np.float32)
+        closeness = (offsets @ NEIGHBOUR_STEPS.T.astype(np.float32)).reshape(len(points), *steps.shape)
+        cells = [own]
+        for _ in range(self.probes):
+            closest = closeness.argmax(axis=-1)
+            np.put_along_axis(closeness, closest[..., None], -np.inf, axis=-1)
+            cells.append(own + steps[np.arange(self.tables), closest])
+        return np.stack(cells, axis=-1)
 
     def _projection(self, random: np.random.Generator, dimensions: int) -> np.ndarray:
         """Random axes of equal length, at right angles within a table as far as the dimensions allow."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import whole_groups
 from firmatlas.llm.e8 import LatticeHash
+from firmatlas.llm.frames import side_table
 from firmatlas.llm.links import Forest, tiled
 from firmatlas.operators.components import connected_components
 from firmatlas.operators.lookup import lookup
@@ -55,11 +56,15 @@ def embedding_groups(
     linked = vectors.join(components, "node").select("component", "first_id")
     names = lookup(components, linked.groupBy("component").agg(F.min("first_id").alias("name")), ["component"], "inner")
     totals = found.groupBy("node").agg(F.sum("links").alias("links")).join(names, "node")
-    verdicts = vectors.join(totals, "node", "left").selectExpr(
-        "vector", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(name, first_id) AS component_id"
-    )
+    # Only a vector with copies has to be matched with its rows again.
+    verdicts = vectors.withColumn("vector", F.when(F.col("copies") > 1, F.col("vector"))).join(totals, "node", "left")
+    outcome = "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(name, first_id) AS component_id"
+    verdicts = materialize(verdicts.selectExpr("first_id", "vector", *outcome), "vector-verdicts")
+    single = verdicts.where("vector IS NULL").selectExpr("first_id AS vec_id", "n_links", "component_id")
+    copied = materialize(verdicts.where("vector IS NOT NULL"), "copied-vectors")
+    copied = lookup(searched, copied, ["vector"], "inner").select(*single.columns)
     alone = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    everyone = lookup(searched, verdicts, ["vector"], "inner").drop("vector").unionByName(alone)
+    everyone = single.unionByName(copied).unionByName(alone)
     return everyone.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
@@ -88,8 +93,8 @@ def _compared(vectors: DataFrame, hashing: LatticeHash, threshold: float, tile_s
     )
     at_home = F.col("visit") % (1 + hashing.probes) == 0
     buckets = visits.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or(at_home).alias("inhabited"))
-    meetings = materialize(buckets.where("size > 1 AND inhabited").drop("inhabited"), "shared-cells")
-    guests = materialize(lookup(visits, meetings, ["bucket"], "inner"), "cell-members")
+    meetings, _ = side_table(buckets.where("size > 1 AND inhabited").drop("inhabited"), "shared-cells")
+    guests = materialize(visits.join(meetings, "bucket"), "cell-members")
     members = lookup(guests, vectors.select("node", "copies", "vector.*", "cells"), ["node"], "inner")
     tiles = tiled(members, "bucket", "node", tile_side).drop("bucket").repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(partial(_compare_tiles, hashing, threshold), "node long, links long, root long")

@@ -55,7 +55,9 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (None, [1.0, 2.0], 1), (22, [1.0, 2.0, 0.0], 1)]
     linked = [(31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (30, [1e300, 2e300], 1)]
     expected = [(row[0], 0, row[0], True) for row in rows] + [(row[0], 2, 30, row[0] == 30) for row in linked]
-    assert_same_rows(embedding_groups(table(spark, rows + linked)).collect(), expected)
+    signed_zeros = [(40, [-0.0, 5.0], 1), (41, [0.0, 5.0], 1)]
+    expected += [(40, 1, 40, True), (41, 1, 40, False)]
+    assert_same_rows(embedding_groups(table(spark, rows + linked + signed_zeros)).collect(), expected)
 
 
 def test_links_are_followed_along_a_chain(spark):
