@@ -49,7 +49,12 @@ def map_slices(function: Callable[[pa.Array], pa.Array], values: pa.Array, slice
     """Apply ``function`` to runs of whole values of about ``slice_bytes`` each, and put the results together."""
     _, bounds = flat_bytes(values)
     starts = np.flatnonzero(np.diff(bounds[:-1] // slice_bytes)) + 1
-    return pa.concat_arrays([function(values[a:b]) for a, b in zip([0, *starts], [*starts, len(values)])])
+    results = []
+    for start, end in zip([0, *starts], [*starts, len(values)]):
+        results.append(function(values[start:end]))
+        # Arrow's allocator would hold on to the slice's working memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(results)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
