@@ -1,15 +1,20 @@
 """The conditional random field against enumeration, and the tagger on held-out texts. The insults are made up."""
 
 import random
+import subprocess
+import sys
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from firmatlas.llm import jobs
 from firmatlas.llm.crf import forward_backward
+from firmatlas.llm.tagging import fit_tagger
 from firmatlas.llm.toxicity import drop_toxic, fit_on_documents, fit_on_spans, toxicity
+from firmatlas.llm.weak_labels import infer_token_labels
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -116,3 +121,8 @@ def test_without_examples_nothing_is_tagged(spark, labels):
     untaught = fit_on_documents(documents(spark, [(1, "ba ke")]), spark.createDataFrame(labels, LABELS))
     assert verdicts(spark, untaught, [insulting(0)])[0].score < 0.01
     assert drop_toxic(documents(spark, []), untaught).collect() == []
+
+
+def test_the_fit_loads_on_an_executor_without_the_package():
+    load = "import pickle, sys; sys.modules['firmatlas'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((infer_token_labels, fit_tagger)), check=True)
