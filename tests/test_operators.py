@@ -149,7 +149,8 @@ def test_similar_texts_match_brute_force(spark, draw, threshold, comparisons_per
         for _ in range(400)
     }
     rows = frame(spark, "key string, text string", [*texts, *texts])
-    found = similar_texts(rows, ["key"], threshold, Crowding(comparisons_per_row, negligible_comparisons=0, tile_side=9))
+    crowding = Crowding(comparisons_per_row, negligible_comparisons=0, tile_side=9)
+    found = similar_texts(rows, ["key"], threshold, crowding)
 
     pieces = {text: {text[start : start + 3] for start in range(len(text) - 2)} for _, text in texts}
     pairs = (
