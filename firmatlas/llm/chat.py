@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmatlas.llm.frames import let
+from firmatlas.llm.frames import let, side_table
+from firmatlas.operators.lookup import lookup
+from firmatlas.storage import materialize
 from firmatlas.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -140,22 +142,44 @@ def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate =
 
 
 def digest_transcripts(rendered: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read rendered parts back and sum up each conversation, to audit it against its source. Ids are integers.
+    """Store rendered parts, read them back and sum up each conversation, to audit it. Ids are integers or null.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` all masked text.
-    A digest is sequential by nature, so a conversation's parts stream through it one at a time.
+    A conversation of one part is digested where it lies. A digest is sequential by nature, so the parts of a longer
+    one are brought in order and stream through it one at a time.
     """
+    # Inside a struct a null id matches itself.
+    stored = materialize(rendered, "transcripts", compression="zstd").withColumn("key", F.struct("conv_id"))
+    parted, any_parted = side_table(stored.groupBy("key").count().where("count > 1"), "long-conversations")
+    if not any_parted:
+        return _digest_whole(_read_back(stored, template))
+    whole, parts = (_read_back(lookup(stored, parted, ["key"], how), template) for how in ("left_anti", "left_semi"))
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    streamed = in_order.mapInArrow(_digest_batches, from_arrow_schema(pa.schema(_DIGESTS)))
+    return _digest_whole(whole).unionByName(streamed)
+
+
+def _read_back(rendered: DataFrame, template: ChatTemplate) -> DataFrame:
     turns = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    parts = rendered.withColumn("turns", template.parse(F.col("formatted"))).select(
+    return rendered.withColumn("turns", template.parse(F.col("formatted"))).select(
         "conv_id",
         "part",
-        F.size("turns").alias("n_turns"),
+        F.size("turns").cast("long").alias("n_turns"),
         F.concat_ws("", turns).alias("turns"),
         F.concat_ws("", masked_texts(F.col("formatted"), F.col("loss_spans"), template)).alias("loss"),
-        F.length("formatted").alias("formatted_chars"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def _digest_whole(conversations: DataFrame) -> DataFrame:
+    return conversations.selectExpr(
+        "bigint(conv_id) AS conv_id",
+        "n_turns",
+        "sha2(turns, 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "formatted_chars",
     )
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return in_order.mapInArrow(_digest_batches, from_arrow_schema(pa.schema(_DIGESTS)))
 
 
 def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

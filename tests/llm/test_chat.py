@@ -70,6 +70,21 @@ def test_a_long_conversation_is_split_and_digested_whole(spark):
     assert row[:5] == (None, 48, sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
 
 
+def test_digests_do_not_depend_on_how_conversations_are_parted(spark):
+    lengths = {None: 2, 1: 1, 2: 4, 3: 9}
+    texts = ["</s>é", None, "a\\b", ""]
+    events = [
+        (conv_id, turn, 0, 0, "message", ("user", "assistant", None)[turn % 3], texts[turn % 4])
+        for conv_id, length in lengths.items()
+        for turn in range(length)
+    ]
+    whole, mixed = (digest_transcripts(render(fold_events(log(spark, events), size))) for size in (256, 4))
+    assert {row.conv_id: row.n_turns for row in whole.collect()} == lengths
+    assert whole.dtypes == mixed.dtypes
+    assert_same_rows(mixed.collect(), whole.collect())
+    assert "Exchange" not in whole._jdf.queryExecution().executedPlan().toString()
+
+
 def test_folding_and_rendering_share_one_shuffle(spark):
     plan = render(fold_events(log(spark, [])))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
