@@ -1,6 +1,7 @@
 """Locality-sensitive hashing of directions into cells of the E8 lattice (Jégou et al., 2008)."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations, product
 
 import numpy as np
@@ -46,26 +47,46 @@ class LatticeHash:
     spread: float = 0.11
     seed: int = 0
 
+    @property
+    def code_type(self) -> np.dtype:
+        """A vector's code in one table: the name of its ``home`` cell, and the ``faces`` through which it probes."""
+        return np.dtype([("home", "<i8"), ("faces", "<u2", (self.probes,))])
+
     def cells(self, directions: np.ndarray, threshold: float) -> np.ndarray:
         """64-bit names of cells for unit vectors, by vector, table and probe. A vector's own cell comes first."""
+        return self.expand(self.codes(directions, threshold))
+
+    def codes(self, directions: np.ndarray, threshold: float) -> np.ndarray:
+        """The :meth:`cells` of unit vectors in less than half the bytes, by vector and table."""
         random = np.random.default_rng([self.seed, directions.shape[1]])
         shape = (self.tables, self.blocks, 8)
         projection = self._projection(random, directions.shape[1]) * self.spread / np.sqrt(2 - 2 * threshold)
         points = (directions @ projection).reshape(-1, *shape) + random.uniform(0, 2, shape)
         centres = nearest_points(points)
 
-        # A cell's name is linear in its doubled coordinates, so a neighbour's is one addition away.
-        factors = random.integers(-(2**63), 2**63, shape)
-        own = ((2 * centres).astype(np.int64) * factors).sum(axis=(2, 3)) + random.integers(2**63, size=self.tables)
-        steps = (factors @ (2 * NEIGHBOUR_STEPS).astype(np.int64).T).reshape(self.tables, -1)
+        codes = np.empty((len(points), self.tables), self.code_type)
+        origins = random.integers(2**63, size=self.tables)
+        codes["home"] = ((2 * centres).astype(np.int64) * self._factors).sum(axis=(2, 3)) + origins
         offsets = (points - centres).reshape(-1, 8).astype(np.float32)
-        closeness = (offsets @ NEIGHBOUR_STEPS.T.astype(np.float32)).reshape(len(points), *steps.shape)
-        cells = [own]
-        for _ in range(self.probes):
-            closest = closeness.argmax(axis=-1)
+        closeness = (offsets @ NEIGHBOUR_STEPS.T.astype(np.float32)).reshape(len(points), *self._steps.shape)
+        for probe in range(self.probes):
+            codes["faces"][..., probe] = closest = closeness.argmax(axis=-1)
             np.put_along_axis(closeness, closest[..., None], -np.inf, axis=-1)
-            cells.append(own + steps[np.arange(self.tables), closest])
-        return np.stack(cells, axis=-1)
+        return codes
+
+    def expand(self, codes: np.ndarray) -> np.ndarray:
+        """The cells that :meth:`codes` stand for. This takes integers only, so every machine gets the same ones."""
+        homes = codes["home"][..., None]
+        return np.concatenate([homes, homes + self._steps[np.arange(self.tables)[:, None], codes["faces"]]], axis=-1)
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """A cell's name is linear in its doubled coordinates, so a neighbour's is one of the ``_steps`` away."""
+        return np.random.default_rng(self.seed).integers(-(2**63), 2**63, (self.tables, self.blocks, 8))
+
+    @cached_property
+    def _steps(self) -> np.ndarray:
+        return (self._factors @ (2 * NEIGHBOUR_STEPS).astype(np.int64).T).reshape(self.tables, -1)
 
     def _projection(self, random: np.random.Generator, dimensions: int) -> np.ndarray:
         """Random axes of equal length, at right angles within a table as far as the dimensions allow."""

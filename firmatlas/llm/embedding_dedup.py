@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.batches import whole_groups
+from firmatlas.llm.batches import cut_bytes, flat_bytes, whole_groups
 from firmatlas.llm.e8 import LatticeHash
 from firmatlas.llm.frames import side_table
 from firmatlas.llm.links import Forest, tiled
@@ -69,37 +69,49 @@ def embedding_groups(
 
 
 def _hashed(distinct: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
-    """Number the vectors and store them with their ``cells``, so that every later step sees the same ones."""
+    """Number the vectors and store them with the ``codes`` of their cells, so that every later step sees the same."""
 
-    @F.arrow_udf("array<long>")
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        width = hashing.tables * (1 + hashing.probes)
-        cells = np.empty((len(embeddings), width), np.int64)
-        lengths = embeddings.value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
+    @F.arrow_udf("binary")
+    def codes_of(embeddings: pa.Array) -> pa.Array:
+        codes = np.empty((len(embeddings), hashing.tables), hashing.code_type)
+        for alike in _rows_by_length(embeddings):
             for rows in np.array_split(alike, -(-len(alike) // _VECTORS_PER_CALL)):
-                cells[rows] = hashing.cells(_directions(embeddings.take(rows)), threshold).reshape(-1, width)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * width, cells.ravel())
+                codes[rows] = hashing.codes(_directions(embeddings.take(rows)), threshold)
+        bounds = np.arange(len(codes) + 1) * hashing.tables * codes.itemsize
+        return cut_bytes(codes.ravel().view(np.uint8), bounds).cast(pa.binary())
 
-    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "cells": cells_of("vector.embedding")})
+    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "codes": codes_of("vector.embedding")})
     return materialize(numbered, "hashed-vectors")
 
 
 def _compared(vectors: DataFrame, hashing: LatticeHash, threshold: float, tile_side: int) -> DataFrame:
     """Per tile and ``node`` with links there: how many rows they reach, and a ``root`` that it is connected with."""
-    visits = vectors.select("node", "vector.label", F.posexplode("cells").alias("visit", "cell")).select(
-        "node", "visit", F.xxhash64("label", "cell").alias("bucket")
-    )
+
+    @F.arrow_udf("array<long>")
+    def cells_of(codes: pa.Array) -> pa.Array:
+        bounds = np.arange(len(codes) + 1) * hashing.tables * (1 + hashing.probes)
+        return pa.ListArray.from_arrays(bounds, _cells(codes, hashing).ravel())
+
+    visits = vectors.select("node", "vector.label", F.posexplode_outer(cells_of("codes")).alias("visit", "cell"))
+    visits = visits.select("node", "visit", F.xxhash64("label", "cell").alias("bucket"))
     at_home = F.col("visit") % (1 + hashing.probes) == 0
     buckets = visits.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or(at_home).alias("inhabited"))
     meetings, _ = side_table(buckets.where("size > 1 AND inhabited").drop("inhabited"), "shared-cells")
     guests = materialize(visits.join(meetings, "bucket"), "cell-members")
-    members = lookup(guests, vectors.select("node", "copies", "vector.*", "cells"), ["node"], "inner")
+    members = lookup(guests, vectors.select("node", "copies", "vector.*", "codes"), ["node"], "inner")
     tiles = tiled(members, "bucket", "node", tile_side).drop("bucket").repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(partial(_compare_tiles, hashing, threshold), "node long, links long, root long")
 
 
+def _cells(codes: pa.Array, hashing: LatticeHash) -> np.ndarray:
+    return hashing.expand(flat_bytes(codes)[0].view(hashing.code_type).reshape(-1, hashing.tables))
+
+
+def _rows_by_length(embeddings: pa.Array) -> list[np.ndarray]:
+    lengths = embeddings.value_lengths().to_numpy()
+    return [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
+
+
 def _directions(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length as unit rows in double precision. Scaling first keeps the squares finite."""
     matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
@@ -134,7 +146,7 @@ def _new_links(tile: pa.RecordBatch, hashing: LatticeHash, threshold: float) ->
     directions = _directions(tile["embedding"])
     a, b = np.nonzero((directions[residents] @ directions.T >= threshold) & (side[residents, None] == -side))
     a = residents[a]
-    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), hashing.tables, -1)
+    cells = _cells(tile["codes"], hashing)
     for table in range(tables[0]):
         unmet = ~(_probes(cells[:, table], a, b) | _probes(cells[:, table], b, a))
         a, b = a[unmet], b[unmet]
