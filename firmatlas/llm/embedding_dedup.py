@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 TILE_SIDE = 512
 
 _VECTORS_PER_CALL = 256
+_PAIRS_PER_PORTION = 2**16
 
 
 def embedding_groups(
@@ -122,38 +123,49 @@ def _directions(embeddings: pa.Array) -> np.ndarray:
 def _compare_tiles(
     hashing: LatticeHash, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "tile"):
+    groups = whole_groups(batches, "tile")
+    for batch in (tiles.take(rows) for tiles in groups for rows in _rows_by_length(tiles["embedding"])):
         nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
         links, forest = np.zeros(len(batch), np.int64), Forest(len(batch))
-        _, firsts, sizes = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
-        for first, size in zip(firsts, sizes):
-            a, b = (rows + first for rows in _new_links(batch.slice(first, size), hashing, threshold))
+        for a, b in _new_links(batch, hashing, threshold):
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             forest.link(a, b)
         yield pa.record_batch({"node": nodes, "links": links, "root": nodes[forest.roots()]}).filter(links > 0)
 
 
-def _new_links(tile: pa.RecordBatch, hashing: LatticeHash, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _new_links(tiles: pa.RecordBatch, hashing: LatticeHash, threshold: float) -> Iterator[np.ndarray]:
     """The close pairs of a cell's resident and any visitor that no other cell reports.
 
     A pair belongs to the first table in which it meets. If there each probes the other's cell, it belongs to
     the cell of the lower node.
     """
-    nodes, side = tile["node"].to_numpy(), tile["side"].to_numpy()
-    tables, probe = np.divmod(tile["visit"].to_numpy(), 1 + hashing.probes)
-    residents = np.flatnonzero(probe == 0)
-    directions = _directions(tile["embedding"])
-    a, b = np.nonzero((directions[residents] @ directions.T >= threshold) & (side[residents, None] == -side))
-    a = residents[a]
-    cells = _cells(tile["codes"], hashing)
-    for table in range(tables[0]):
-        unmet = ~(_probes(cells[:, table], a, b) | _probes(cells[:, table], b, a))
-        a, b = a[unmet], b[unmet]
-    labels = tile["label"].to_numpy(zero_copy_only=False)
-    owned = ((nodes[a] < nodes[b]) | ~_probes(cells[:, tables[0]], a, b)) & (labels[a] == labels[b])
-    return a[owned], b[owned]
-
-
-def _probes(cells: np.ndarray, visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
-    return (cells[visitors] == cells[residents, :1]).any(axis=1)
+    nodes, labels = tiles["node"].to_numpy(), tiles["label"].to_numpy(zero_copy_only=False)
+    tables, probe = np.divmod(tiles["visit"].to_numpy(), 1 + hashing.probes)
+    cells = _cells(tiles["codes"], hashing)
+
+    def probes(table: int | np.ndarray, visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
+        return (cells[visitors, table] == cells[residents, table, :1]).any(axis=1)
+
+    for a, b in _close_pairs(tiles, probe == 0, threshold):
+        for table in range(tables[a].max(initial=0)):
+            unmet = (tables[a] <= table) | ~(probes(table, a, b) | probes(table, b, a))
+            a, b = a[unmet], b[unmet]
+        owned = ((nodes[a] < nodes[b]) | ~probes(tables[a], a, b)) & (labels[a] == labels[b])
+        yield np.stack([a[owned], b[owned]])
+
+
+def _close_pairs(tiles: pa.RecordBatch, at_home: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """The rows of residents and of the close vectors that face them, gathered over tiles into bounded portions."""
+    directions, side = _directions(tiles["embedding"]), tiles["side"].to_numpy()
+    _, firsts, sizes = np.unique(tiles["tile"].to_numpy(), return_index=True, return_counts=True)
+    portion, pairs = [], 0
+    for first, after in zip(firsts.tolist(), (firsts + sizes).tolist()):
+        residents = at_home[first:after].nonzero()[0] + first
+        close = directions[residents] @ directions[first:after].T >= threshold
+        a, b = (close & (side[residents, None] == -side[first:after])).nonzero()
+        portion.append((residents[a], b + first))
+        pairs += len(a)
+        if pairs >= _PAIRS_PER_PORTION or after == len(tiles):
+            yield np.concatenate(portion, axis=1)
+            portion, pairs = [], 0

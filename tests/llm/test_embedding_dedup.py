@@ -60,6 +60,12 @@ def test_odd_vectors_link_with_nothing(spark):
     assert_same_rows(embedding_groups(table(spark, rows + linked + signed_zeros)).collect(), expected)
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rows = [(10 * length + at, [1.0 + at / 100] + [1.0] * length, 0) for length in range(1, 6) for at in range(3)]
+    expected = [(vec_id, 2, vec_id - vec_id % 10, vec_id % 10 == 0) for vec_id, _, _ in rows]
+    assert_same_rows(embedding_groups(table(spark, rows)).collect(), expected)
+
+
 def test_links_are_followed_along_a_chain(spark):
     rows = [(9 - step, [math.cos(0.15 * step), math.sin(0.15 * step)], 0) for step in range(4)]
     expected = [(9, 1, 6, False), (8, 2, 6, False), (7, 2, 6, False), (6, 1, 6, True)]
