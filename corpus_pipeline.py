@@ -10,8 +10,9 @@ from firmatlas.llm.jobs import packing_plan, toxicity_tagger
 from firmatlas.llm.quality import drop_low_quality
 from firmatlas.llm.simhash import drop_near_duplicates
 from firmatlas.llm.toxicity import drop_toxic
+from firmatlas.sources.outputs import write_output
 from firmatlas.sources.tables import read_table
-from firmatlas.storage import materialize
+from firmatlas.storage import RELEASE_SHUFFLES, brief_scratch, scratch_folder, session_settings
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +44,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read again."""
-    docs = read_table(spark, f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read again.
+
+    A stage's input and working tables are released once its result is complete, so that scratch storage never
+    holds more than two copies of the corpus.
+    """
+
+    def result_of(last: int) -> DataFrame:
+        if last < 0:
+            return read_table(spark, f"{sf_dir}/documents.parquet")
+        name, stage = STAGES[last]
+        folder = scratch_folder(spark, "stage")
+        with brief_scratch(spark), session_settings(spark, RELEASE_SHUFFLES):
+            return write_output(stage(spark, result_of(last - 1), sf_dir), folder, name)
+
+    return result_of(len(STAGES) - 1)
