@@ -1,6 +1,10 @@
 """The whole pipeline over a made-up corpus with a planted case for each stage."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import corpus_pipeline
+from firmatlas.storage import brief_scratch, scratch_folder
 from tests.llm.corpus import documents, prose
 from tests.llm.test_toxicity import LABELS, insulting, labelled_corpus
 
@@ -17,7 +21,10 @@ def test_each_stage_takes_effect_and_clean_documents_are_packed_once(spark, tmp_
     rows += [(500, prose(500, 90), None, None), (None, prose(501, 90))]
     rows += [(600, insulting(600)), (601, None), (602, prose(602, 80).replace(" ", "$$$ "))]
     rows += [rows[1], (603, rows[2][1].replace(" ", "  "))]
-    firsts = [piece.doc_id for piece in run(spark, tmp_path, rows, labels) if piece.start == 0]
+    with brief_scratch(spark):
+        scratch = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+        firsts = [piece.doc_id for piece in run(spark, tmp_path, rows, labels) if piece.start == 0]
+        assert {path.parent.name for path in scratch.rglob("*.parquet")} == {"packing"}
     assert sorted(firsts, key=str) == sorted(clean, key=str)
 
 
