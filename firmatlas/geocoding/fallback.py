@@ -92,8 +92,10 @@ def fill_from_answers(placed: DataFrame, responses: DataFrame | None, accept: Co
         return placed
     placed = materialize(placed, "placed-rows")
     missed = placed.where("stage = 'none'")
-    # Hashes stand in for the texts: a reply that matches by chance is parsed and then not used.
-    asked = missed.select(F.explode(F.array(F.xxhash64(address_text()), F.xxhash64(name_text()))).alias("text_hash"))
+    # Hashes stand in for the texts: a reply that matches by chance is parsed and then not used. All rows without a
+    # name share one, and Spark cannot split a hot key on this side of a semi-join, so each is listed once.
+    hashes = F.array(F.xxhash64(address_text()), F.xxhash64(name_text()))
+    asked = missed.select(F.explode(hashes).alias("text_hash")).distinct()
     needed = lookup(responses.withColumn("text_hash", F.xxhash64("query_text")), asked, ["text_hash"], "left_semi")
     answers = best_answers(needed, accept)
     for stage, text in (("address", address_text()), ("name", name_text())):
