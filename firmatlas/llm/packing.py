@@ -1,8 +1,7 @@
 """Mixture-controlled packing: every training window holds the sources in their target proportions."""
 
 import math
-from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -12,15 +11,19 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import cut_bytes, flat_bytes, whole_groups
 from firmatlas.llm.frames import shuffle_partitions
-from firmatlas.llm.queues import queue_tokens
-from firmatlas.llm.round_robin import DeficitRoundRobin, Queue, sent_by, visiting_order
+from firmatlas.llm.queues import TokenQueues, queue_tokens, queue_tree
+from firmatlas.llm.round_robin import DeficitRoundRobin, NestedRoundRobin, Queue, sent_by, visiting_order
 from firmatlas.llm.tokens import Tokenizer
+from firmatlas.operators.lookup import lookup
 from firmatlas.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _WEIGHT_STEPS = 2**40
 _WINDOWS_PER_BATCH = 256
+_ROUTED_PER_BATCH = 2**16
+_CARRIED = ("doc_id", "source", "doc_tokens")
+_ROUTED = (*_CARRIED, "queue", "leaf", "subtotals")
 
 
 def pack_mixture(
@@ -38,31 +41,30 @@ def pack_mixture(
     its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit integers. Every token lies in
     exactly one piece, and every window but the last is full. The result does not depend on the partitioning.
 
-    Each source named in ``weights`` has a queue. All others, and a null source, share the queue ``None``, which
-    without a weight of its own is served after the rest. Once a queue is dry the others share its room. Without
-    ``weights`` the ``own_queues`` commonest sources have a queue and all are weighted by their tokens, which is
-    the one mixture that lasts to the final window.
+    Every source, the null one too, has its own target and deficit, however many there are. Without ``weights`` the
+    target is its share of all tokens, which is the one mixture that lasts to the final window. The ``own_queues``
+    sources of most tokens are then served directly, and the rest through the queue ``None``, whose room a second
+    round-robin deals among them by their tokens. With ``weights`` the sources named there are served directly, and
+    the queue ``None`` comes after them unless it has a weight too. Once a queue is dry the others share its room.
 
     A document is its ids and ``end_id``, so a null or empty text is one token. Long texts span many windows.
     Repeated rows and null ids are packed like any other, further columns are ignored, and no documents give no pieces.
     """
     if weights is not None and not (weights and all(weight > 0 for weight in weights.values())):
         raise ValueError("Mixture weights must be positive")
-    # Queue 0 is the shared one.
-    names = [None, *(_commonest_sources(documents, own_queues) if weights is None else sorted(weights.keys() - {None}))]
-    number = F.zeroifnull(_place_in(names[1:], "source", "string")).alias("queue")
-    store = queue_tokens(documents.select("doc_id", "source", "text", number), tokenizer, end_id)
-    queues = _plan_queues({names[number]: tokens for number, tokens in store.lengths.items()}, weights)
-    queued = store.documents.withColumn("queue", _place_in([names.index(q.name) for q in queues], "queue", "long") - 1)
-
-    carried = queued.select("doc_id", "source", "doc_tokens").schema.toDDL()
+    # Inside a struct, a null source joins like any other.
+    store = queue_tokens(documents.select("doc_id", "text", F.struct("source").alias("queue")), tokenizer, end_id)
+    names = _largest_sources(store.totals, own_queues) if weights is None else sorted(weights.keys() - {None})
+    queues, queued = _assign_queues(store, names, weights)
+
+    carried = queued.select(*_CARRIED).schema.toDDL()
     routed = queued.mapInArrow(
         partial(_route, queues, window * windows_per_partition, store.id_bytes),
-        f"{carried}, part long, queue long, position long, start long, ids binary",
+        f"{carried}, queue long, leaf long, subtotals array<long>, part long, position long, start long, ids binary",
     )
     return (
         routed.repartitionById(shuffle_partitions(routed), F.col("part").cast("int"))
-        .sortWithinPartitions("part", "queue", "position")
+        .sortWithinPartitions("part", "queue", "leaf", "position")
         .mapInArrow(
             partial(_fill_windows, queues, window, windows_per_partition, store.id_bytes),
             f"{carried}, start long, length long, sequence_id long, offset long, ids binary",
@@ -80,9 +82,30 @@ def packed_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Data
     return grouped.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), padded.alias("ids"))
 
 
-def _commonest_sources(documents: DataFrame, count: int) -> list[str]:
-    sizes = documents.where("source IS NOT NULL").groupBy("source").count()
-    return [row.source for row in sizes.orderBy(F.desc("count"), "source").take(count)]
+def _largest_sources(totals: DataFrame, count: int) -> list[str]:
+    sizes = totals.select("queue.source", "tokens").where("source IS NOT NULL")
+    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(count)]
+
+
+def _assign_queues(
+    store: TokenQueues, names: list[str], weights: Mapping[str | None, float] | None
+) -> tuple[tuple[Queue, ...], DataFrame]:
+    """A queue for each of ``names`` and one for all other sources, and the documents with their ``queue`` number.
+
+    Documents of the shared queue also have their source's ``leaf`` and ``subtotals``; see :func:`queue_tree`.
+    """
+    # Number 0 is the shared queue.
+    number = F.zeroifnull(_place_in(names, "queue.source", "string"))
+    sizes = store.totals.groupBy(number.alias("number")).agg(F.sum("tokens"), F.count("*")).collect()
+    numbered = [None, *names]
+    queues = _plan_queues({numbered[at]: tokens for at, tokens, _ in sizes}, weights)
+    if sharing := sum(sources for at, _, sources in sizes if at == 0):
+        placed = lookup(store.documents, queue_tree(store.totals.where(number == 0), sharing), ["queue"])
+    else:
+        placed = store.documents.selectExpr("*", "bigint(NULL) AS leaf", "CAST(NULL AS array<long>) AS subtotals")
+    placed = placed.withColumns({"source": F.col("queue.source"), "number": number})
+    visit = _place_in([numbered.index(queue.name) for queue in queues], "number", "long") - 1
+    return queues, placed.withColumn("queue", visit).drop("number")
 
 
 def _place_in(values: list, column: str, value_type: str) -> Column:
@@ -101,22 +124,23 @@ def _route(
     queues: Sequence[Queue], part_tokens: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Address each document to the partition that will send it, cutting it where it runs into the next."""
+
+    def part_of(queue: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = (sent_by(queues, queue, places) - 1) // part_tokens
+        distinct, which = np.unique(parts, return_inverse=True)
+        heads = np.array([DeficitRoundRobin(queues, (part + 1) * part_tokens).sent for part in distinct.tolist()])
+        return parts, heads[which, queue]
+
     for batch in filter(len, batches):
-        queue, position, tokens = (batch[name].to_numpy() for name in ("queue", "position", "doc_tokens"))
-        rows, starts = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-        cuts = []
-        while len(rows):
-            parts = (sent_by(queues, queue[rows], position[rows] + starts) - 1) // part_tokens
-            cuts.append(np.stack([rows, starts, parts]))
-            distinct, which = np.unique(parts, return_inverse=True)
-            heads = np.array([DeficitRoundRobin(queues, (part + 1) * part_tokens).sent for part in distinct.tolist()])
-            ends = heads[which, queue[rows]] - position[rows]
-            rows, starts = rows[ends < tokens[rows]], ends[ends < tokens[rows]]
-        cuts = np.concatenate(cuts, axis=1)
-        rows, starts, parts = cuts[:, np.argsort(cuts[0], kind="stable")]
+        cuts = _cut(batch, batch["doc_tokens"].to_numpy(), part_of)
+        order = np.argsort(cuts[0], kind="stable")
         data, bounds = flat_bytes(batch["ids"])
-        ids = cut_bytes(data, np.append(bounds[rows] + starts * id_bytes, len(data)))
-        yield _rows(batch, rows, ids, part=parts, queue=queue[rows], position=position[rows] + starts, start=starts)
+        for at in range(0, len(order), _ROUTED_PER_BATCH):
+            rows, starts, lengths, parts = cuts[:, order[at : at + _ROUTED_PER_BATCH]]
+            firsts = bounds[rows] + starts * id_bytes
+            ids = cut_bytes(data, np.append(firsts, firsts[-1] + lengths[-1] * id_bytes))
+            positions = batch["position"].to_numpy()[rows] + starts
+            yield _rows(batch, _ROUTED, rows, ids, part=parts, position=positions, start=starts)
 
 
 def _fill_windows(
@@ -127,49 +151,70 @@ def _fill_windows(
         parts, firsts, sizes = np.unique(batch["part"].to_numpy(), return_index=True, return_counts=True)
         for part, first, size in zip(parts.tolist(), firsts, sizes):
             sequence_ids = range(part * windows, (part + 1) * windows)
-            scheduler = DeficitRoundRobin(queues, sequence_ids.start * window)
-            stock = _Stock(batch.slice(first, size), len(queues), id_bytes)
-            for at in range(0, windows, _WINDOWS_PER_BATCH):
-                some = sequence_ids[at : at + _WINDOWS_PER_BATCH]
-                if pieces := [piece for number in some for piece in stock.send(number, scheduler.fill(window))]:
-                    yield stock.as_batch(pieces)
-
-
-class _Stock:
-    """The documents that wait in one partition's queues."""
-
-    def __init__(self, documents: pa.RecordBatch, queues: int, id_bytes: int) -> None:
-        self._documents = documents
-        data, bounds = flat_bytes(documents["ids"])
-        self._ids, self._bounds = data.view(f"<u{id_bytes}"), bounds // id_bytes
-        self._waiting = [deque() for _ in range(queues)]
-        for row, (queue, length) in enumerate(zip(documents["queue"].to_pylist(), np.diff(self._bounds).tolist())):
-            self._waiting[queue].append((row, 0, length))
-
-    def send(self, sequence_id: int, grants: Sequence[int]) -> Iterator[tuple[int, ...]]:
-        """Take each queue's granted tokens from its head, as (row, start, length, sequence, offset)."""
-        offset = 0
-        for waiting, granted in zip(self._waiting, grants):
-            while granted:
-                row, start, left = waiting.popleft()
-                length = min(left, granted)
-                if length < left:
-                    waiting.appendleft((row, start + length, left - length))
-                yield row, start, length, sequence_id, offset
-                offset += length
-                granted -= length
-
-    def as_batch(self, pieces: list[tuple[int, ...]]) -> pa.RecordBatch:
-        """The pieces that :meth:`send` described, with their ids."""
-        rows, starts, lengths, sequence_ids, offsets = np.array(pieces).T
-        bounds = np.append(0, np.cumsum(lengths))
-        taken = np.arange(bounds[-1]) + np.repeat(self._bounds[rows] + starts - bounds[:-1], lengths)
-        ids = cut_bytes(self._ids[taken].astype("<u4"), 4 * bounds)
-        starts = starts + self._documents["start"].to_numpy()[rows]
-        return _rows(self._documents, rows, ids, start=starts, length=lengths, sequence_id=sequence_ids, offset=offsets)
-
-
-def _rows(documents: pa.RecordBatch, rows: np.ndarray, ids: pa.Array, **numbers: np.ndarray) -> pa.RecordBatch:
-    carried = {name: documents[name].take(rows) for name in ("doc_id", "source", "doc_tokens")}
+            yield from _fill_part(queues, window, sequence_ids, id_bytes, batch.slice(first, size))
+
+
+def _fill_part(
+    queues: Sequence[Queue], window: int, sequence_ids: range, id_bytes: int, documents: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of one partition's ``documents``, with their ids, window by window."""
+    scheduler = DeficitRoundRobin(queues, sequence_ids.start * window)
+    inherited = np.array(scheduler.sent)
+    heads = (inherited + np.cumsum([scheduler.fill(window) for _ in sequence_ids], axis=0)).T
+    # With the queues laid end to end, one search finds the window of a token in any of them.
+    origins = np.cumsum([0, *(queue.tokens for queue in queues[:-1])])
+    ends = (origins[:, None] + heads).ravel()
+
+    def window_of(queue: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = np.searchsorted(ends, origins[queue] + places, side="right") % len(sequence_ids)
+        return sequence_ids.start + found, heads[queue, found]
+
+    data, bounds = flat_bytes(documents["ids"])
+    stock, bounds = data.view(f"<u{id_bytes}"), bounds // id_bytes
+    cuts = _cut(documents, np.diff(bounds), window_of)
+    cuts = cuts[:, np.lexsort((cuts[0], cuts[3]))]
+    breaks = np.flatnonzero(np.diff(cuts[3] // _WINDOWS_PER_BATCH)) + 1
+    for rows, starts, lengths, sequences in np.split(cuts, breaks, axis=1):
+        filled = np.append(0, np.cumsum(lengths))
+        taken = np.arange(filled[-1]) + np.repeat(bounds[rows] + starts - filled[:-1], lengths)
+        ids = cut_bytes(stock[taken].astype("<u4"), 4 * filled)
+        starts, offsets = starts + documents["start"].to_numpy()[rows], filled[:-1] % window
+        yield _rows(documents, _CARRIED, rows, ids, start=starts, length=lengths, sequence_id=sequences, offset=offsets)
+
+
+def _cut(
+    documents: pa.RecordBatch,
+    tokens: np.ndarray,
+    stretch_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+) -> np.ndarray:
+    """Cut ``documents`` of so many ``tokens`` where a stretch of the output ends, as (row, start, length, stretch).
+
+    Given queues and positions in them, ``stretch_of`` says which stretch sends each and where the queue stands after.
+    """
+    queue, position = (documents[name].to_numpy() for name in ("queue", "position"))
+    sources = _source_turns(documents)
+    rows, starts = np.arange(len(documents)), np.zeros(len(documents), np.int64)
+    cuts = []
+    while len(rows):
+        stretches, heads = stretch_of(queue[rows], sources.places(rows, position[rows] + starts))
+        ends = np.minimum(sources.sent(rows, heads) - position[rows], tokens[rows])
+        cuts.append(np.stack([rows, starts, ends - starts, stretches]))
+        rows, starts = rows[ends < tokens[rows]], ends[ends < tokens[rows]]
+    return np.concatenate(cuts, axis=1)
+
+
+def _source_turns(documents: pa.RecordBatch) -> NestedRoundRobin:
+    shared = np.flatnonzero(documents["subtotals"].is_valid().to_numpy(zero_copy_only=False))
+    paths = documents["subtotals"].flatten().to_numpy()
+    nodes = len(paths) // len(shared) if len(shared) else 1
+    subtotals = np.ones((len(documents), nodes), np.int64)
+    subtotals[shared] = paths.reshape(-1, nodes)
+    return NestedRoundRobin(documents["leaf"].fill_null(0).to_numpy(), subtotals)
+
+
+def _rows(
+    documents: pa.RecordBatch, columns: Sequence[str], rows: np.ndarray, ids: pa.Array, **numbers: np.ndarray
+) -> pa.RecordBatch:
+    carried = {name: documents[name].take(rows) for name in columns}
     numbers = {name: pa.array(values, pa.int64()) for name, values in numbers.items()}
     return pa.record_batch({**carried, **numbers, "ids": ids.cast(pa.binary())})

@@ -14,16 +14,21 @@ from firmatlas.storage import materialize
 @dataclass(frozen=True)
 class TokenQueues:
     """``documents`` has packed ``ids`` of ``id_bytes`` each instead of a text, their number ``doc_tokens``, and the
-    ``position`` of the first in its ``queue``. ``lengths`` has the tokens of each queue that is not empty.
+    ``position`` of the first in its ``queue``. ``totals`` has the ``tokens`` of each ``queue`` that is not empty.
     """
 
     documents: DataFrame
-    lengths: dict[int, int]
+    totals: DataFrame
     id_bytes: int
 
+    @property
+    def lengths(self) -> dict[int, int]:
+        """The ``totals`` in memory, for callers with few queues."""
+        return dict(self.totals.collect())
+
 
 def queue_tokens(documents: DataFrame, tokenizer: Tokenizer, end_id: int) -> TokenQueues:
-    """Tokenize and store ``documents`` (``doc_id``, ``text``, one of a few ``queue`` numbers), each with ``end_id``.
+    """Tokenize and store ``documents`` (``doc_id``, ``text``, a ``queue`` that is not null), each with ``end_id``.
 
     A queue's documents stand in the order of a hash of their id and content, which mixes them and does not depend
     on how the input is partitioned. Equal ranges of that hash form blocks. Running totals are taken within each
@@ -47,10 +52,31 @@ def queue_tokens(documents: DataFrame, tokenizer: Tokenizer, end_id: int) -> Tok
     located = lookup(stored, starts.drop("block_tokens"), ["block", "queue"], "inner")
     return TokenQueues(
         located.withColumn("position", F.col("block_start") + F.col("position")).drop("block", "block_start"),
-        dict(starts.groupBy("queue").sum("block_tokens").collect()),
+        starts.groupBy("queue").agg(F.sum("block_tokens").alias("tokens")),
         id_bytes,
     )
 
 
+def queue_tree(totals: DataFrame, count: int) -> DataFrame:
+    """Make the ``count`` queues of ``totals`` the leaves of a binary tree, without gathering them in one place.
+
+    Each ``queue`` gets its ``leaf`` number and the ``subtotals`` of tokens under the nodes from the root down to it.
+    Queues of like size are neighbours, so that none has to absorb the rounding of many smaller ones.
+    """
+    blocks = shuffle_partitions(totals)
+    bucketed = totals.withColumn("bucket", F.pmod(F.xxhash64("queue"), blocks) - F.floor(F.log2("tokens")) * blocks)
+    first = _total_before("count", Window.partitionBy(F.lit(0)).orderBy("bucket"))
+    firsts = bucketed.groupBy("bucket").count().select("bucket", first.alias("first"))
+    ranked = bucketed.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("queue")))
+    leaves = lookup(ranked, firsts, ["bucket"], "inner").selectExpr("queue", "tokens", "first + rank - 1 AS leaf")
+
+    heights = F.explode(F.sequence(F.lit(0), F.lit((count - 1).bit_length())))
+    paths = leaves.withColumn("height", heights).withColumn("node", F.expr("shiftright(leaf, height)"))
+    nodes = paths.groupBy("height", "node").agg(F.sum("tokens").alias("subtotal"))
+    subtotals = F.sort_array(F.collect_list("subtotal"), asc=False).alias("subtotals")
+    tree = lookup(paths, nodes, ["height", "node"], "inner").groupBy("queue", "leaf").agg(subtotals)
+    return side_table(tree, "queue-tree")[0]
+
+
 def _total_before(column: str, order: WindowSpec) -> Column:
     return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)

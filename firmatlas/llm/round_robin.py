@@ -74,3 +74,44 @@ def sent_by(queues: Sequence[Queue], queue_numbers: np.ndarray, positions: np.nd
             passed_on = np.minimum(passed_on, (needed[later] - 1) * queue.price // later_weight + 1)
         needed[later] = passed_on
     return needed.astype(np.int64)
+
+
+class NestedRoundRobin:
+    """Deficit round-robin among any number of sources that share a queue, each weighted by its tokens.
+
+    The sources are the leaves of a binary tree. Every node deals what it sends to its two children in proportion to
+    their tokens, and carries a deficit of at most half a token. A source's turns thus follow from its own path alone:
+    a row of ``subtotals``, the tokens under each node from the root down, and its number in ``leaves``, whose bits
+    tell left from right. A path of equal subtotals is that of a source with a queue to itself.
+    """
+
+    def __init__(self, leaves: np.ndarray, subtotals: np.ndarray) -> None:
+        self._leaves, self._subtotals = leaves, subtotals
+        self._depth = subtotals.shape[1] - 1
+
+    def sent(self, rows: np.ndarray, done: np.ndarray) -> np.ndarray:
+        """The tokens that the sources of ``rows`` have sent once their queue has sent ``done``."""
+        for level in range(self._depth):
+            weight, price, credit = self._terms(rows, level)
+            done = _scaled(done, weight, credit, price)
+        return done
+
+    def places(self, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """For tokens given by their position in the sources of ``rows``, their position in the queue."""
+        needed = positions + 1
+        for level in reversed(range(self._depth)):
+            weight, price, credit = self._terms(rows, level)
+            needed = _scaled(needed, price, weight - 1 - credit, weight)
+        return needed - 1
+
+    def _terms(self, rows: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A child's weight, price and opening credit. Siblings' credits add up to price - 1, so they leave no gap."""
+        price, is_right = self._subtotals[rows, level], self._leaves[rows] >> (self._depth - 1 - level) & 1
+        return self._subtotals[rows, level + 1], price, (price - is_right) // 2
+
+
+def _scaled(values: np.ndarray, factors: np.ndarray, addends: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    """Exactly ``(values * factors + addends) // divisors``, even where the product outgrows 64 bits."""
+    guess = (values / divisors * factors).astype(np.int64)
+    # Both products wrap around alike, and their true difference is small.
+    return guess + (values * factors - guess * divisors + addends) // divisors

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from firmatlas.llm import jobs
 from firmatlas.llm.packing import pack_mixture, packed_sequences
-from firmatlas.llm.round_robin import DeficitRoundRobin, sent_by, visiting_order
+from firmatlas.llm.round_robin import DeficitRoundRobin, NestedRoundRobin, sent_by, visiting_order
 from firmatlas.llm.tokens import vocabulary_path
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
@@ -48,6 +48,18 @@ def test_a_partition_starts_with_the_deficits_that_its_predecessor_ends_with(sup
             assert ((done < times) & (times <= done + window)).all()
 
 
+@given(st.lists(st.integers(1, 9) | st.integers(1, 10**15), min_size=1, max_size=20), st.data())
+@settings(deadline=None)
+def test_each_place_in_a_shared_queue_goes_to_exactly_one_source(tokens, data):
+    tokens, leaves, depth = np.array(tokens), np.arange(len(tokens)), (len(tokens) - 1).bit_length()
+    paths = [[tokens[leaves >> up == leaf >> up].sum() for up in range(depth, -1, -1)] for leaf in leaves]
+    turns = NestedRoundRobin(leaves, np.array(paths))
+    place = data.draw(st.integers(0, int(tokens.sum()) - 1))
+    before, after = (turns.sent(leaves, np.full(len(leaves), done)) for done in (place, place + 1))
+    assert (before.sum(), after.sum()) == (place, place + 1) and (after <= tokens).all()
+    assert (after - before == (turns.places(leaves, before) == place)).all()
+
+
 def test_every_id_lies_in_exactly_one_piece(spark):
     library = tokenizers.Tokenizer.from_file(vocabulary_path(jobs.WORD_TOKENIZER))
     encoded = [(row[0], library.encode(row[1] or "", add_special_tokens=False).ids + [2]) for row in odd_rows()]
@@ -84,6 +96,28 @@ def test_partitioning_does_not_change_the_packing(spark, codec):
     assert all(abs(tokens_by_source(window)["a"] - 64 * share) < 2 for window in windows_of(whole)[:-1])
 
 
+def test_each_of_hundreds_of_sources_has_its_share_of_every_window(spark, codec, library_encoding):
+    names = [None, *(f"site-{number}" for number in range(299))]
+    rows = [(number, prose(number, 20 + number % 50), "en", names[number % 300]) for number in range(900)]
+    rows += [(number, prose(number, 6000), "en", "books") for number in (900, 901)]
+    table = documents(spark, rows)
+    pieces = pack_mixture(table, codec.tokenizer, END).collect()
+    parted = pack_mixture(table.repartition(5), codec.tokenizer, END, windows_per_partition=3)
+    assert_same_rows(parted.collect(), pieces)
+
+    totals, mixtures = tokens_by_source(pieces), [tokens_by_source(window) for window in windows_of(pieces)[:-1]]
+    assert len(mixtures) > 20 and {mixture.total() for mixture in mixtures} == {4096}
+    for name, tokens in totals.items():
+        errors = [mixture[name] - 4096 * tokens / totals.total() for mixture in mixtures]
+        assert np.abs([errors, np.cumsum(errors)]).max() < (10 if name == "books" else 2), name
+
+    ids = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.sequence_id):
+        assert piece.start == len(ids[piece.doc_id])
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids == {row[0]: [*library_encoding.encode_ordinary(row[1]), END] for row in rows}
+
+
 def test_unnamed_sources_come_last_and_sequences_are_padded(spark, codec, library_encoding):
     table = documents(spark, [(1, "left over", "en", None), (2, "the first of all", "en", "a")])
     pieces = pack_mixture(table, codec.tokenizer, END, 5, {"a": 1, "absent": 2})
