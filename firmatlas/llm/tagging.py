@@ -1,6 +1,6 @@
 """Texts as one chain of word tokens, and the conditional random field that tags it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ ship_with_tasks(__name__)
 # A word's features are itself and ever shorter beginnings, which carry what is learnt to other forms of a stem.
 _SLICE_ENDS = (None, 7, 6, 5, 4, 3)
 _UPDATES_PER_EPOCH = 16
+# Where this many harmless uses of a word are expected, chance leaves it with none in one sample of twenty.
+_TELLING_ABSENCE = 3
 
 
 class TokenChain:
@@ -50,11 +52,15 @@ class TokenChain:
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field: for each slice of a word its known ``values`` and their ``weights``, and the ``transitions``."""
+    """A fitted field: for each slice of a word its known ``values`` and their ``weights``, and the ``transitions``.
+
+    ``doubtful`` says of each value whether a word of which nothing more specific is known may be harmless.
+    """
 
     values: tuple[pa.Array, ...]
     weights: tuple[np.ndarray, ...]
     transitions: np.ndarray
+    doubtful: tuple[np.ndarray, ...] = ()
 
     def marginals(self, chain: TokenChain) -> np.ndarray:
         """The chance that each token is tagged."""
@@ -63,6 +69,14 @@ class Tagger:
             scores += np.append(weights, 0)[pc.index_in(part, values).fill_null(len(values)).to_numpy()]
         return forward_backward(np.append(scores, -CERTAIN)[chain.word], self.transitions).tagged
 
+    def ambiguous(self, chain: TokenChain) -> np.ndarray:
+        """Whether each token's word may be harmless. A new word is judged by its longest known beginning."""
+        found = np.ones(len(chain.words), bool)
+        for part, values, doubtful in reversed(list(zip(word_slices(chain.words), self.values, self.doubtful))):
+            places = pc.index_in(part, values).fill_null(-1).to_numpy()
+            found[places >= 0] = doubtful[places[places >= 0]]
+        return np.append(found, True)[chain.word]
+
 
 # The field before any example, which tags nothing.
 UNTAUGHT = Tagger((), (), np.array([[0, -CERTAIN], [0, -CERTAIN]]))
@@ -88,7 +102,11 @@ def fit_tagger(chain: TokenChain, labels: np.ndarray) -> Tagger:
     borders = np.flatnonzero(chain.word == len(chain.words))
     cuts = borders[len(borders) // _UPDATES_PER_EPOCH :: len(borders) // _UPDATES_PER_EPOCH + 1]
     weights, transitions = fit(list(zip(np.split(numbers[chain.word], cuts), np.split(labels, cuts))), unknown)
-    return Tagger(values, tuple(np.split(weights, firsts[1:-1])), transitions)
+    tagger = Tagger(values, tuple(np.split(weights, firsts[1:-1])), transitions)
+    by_word, by_stem = _doubtful(chain, labels == 0, tagger.marginals(chain) >= 0.5, parts[-1])
+    doubtful = np.zeros(unknown + 1, bool)
+    doubtful[numbers[:-1, 0]], doubtful[numbers[:-1, 1:]] = by_word, by_stem[:, None]
+    return replace(tagger, doubtful=tuple(np.split(doubtful[:unknown], firsts[1:-1])))
 
 
 def word_slices(words: pa.Array) -> list[pa.Array]:
@@ -96,6 +114,21 @@ def word_slices(words: pa.Array) -> list[pa.Array]:
     return [pc.utf8_slice_codeunits(words, 0, end) for end in _SLICE_ENDS]
 
 
+def _doubtful(chain: TokenChain, harmless: np.ndarray, tagged: np.ndarray, stems: pa.Array) -> tuple[np.ndarray, ...]:
+    """For each word, whether it is ambiguous and whether its stem is, given the ``harmless`` and ``tagged`` tokens.
+
+    A stem is if the field tags a harmless token of it. A word is if it has a harmless token itself, or if its stem
+    is and the word is too rare for its lack of one to set it apart.
+    """
+
+    def count(tokens: np.ndarray) -> np.ndarray:
+        return np.bincount(chain.word[tokens], minlength=len(chain.words) + 1)[:-1]
+
+    stem, uses = stems.dictionary_encode().indices.to_numpy(), count(tagged)
+    share = (np.bincount(stem, count(tagged & harmless)) / np.maximum(np.bincount(stem, uses), 1))[stem]
+    return (count(harmless) > 0) | (share > 0) & (uses * share < _TELLING_ABSENCE), share > 0
+
+
 def _word_bytes(data: np.ndarray) -> np.ndarray:
     """Which bytes of valid UTF-8 belong to words."""
     in_word = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])[data]

@@ -60,8 +60,9 @@ def toxicity(text: Column, tagger: Tagger, lone_word_reach: float = 100) -> Colu
     """A struct of a whole text's ``score`` and offending ``spans`` (``start``, ``end``, ``probability``).
 
     A span is a run of tokens whose marginals reach 0.5, in code points with the end excluded. The score lies between
-    the two highest marginals, so length alone never raises it, and two toxic tokens anywhere condemn a text. A lone
-    one may be a homonym or a quotation: it suffices in up to ``lone_word_reach`` words, and counts ever less beyond.
+    the two highest marginals, so length alone never raises it. Two toxic tokens anywhere condemn a text of any length,
+    and so does one unambiguous token. A lone word that training shows may be harmless, as a homonym or a quotation,
+    suffices in up to ``lone_word_reach`` words, and counts ever less beyond.
 
     A null or wordless text scores 0 and has no spans. Rows are scored each on their own, so repeats, other columns
     and empty tables need no care.
@@ -119,7 +120,7 @@ def _labels_from_spans(chain: TokenChain, rows: pa.Table) -> np.ndarray:
 def _judge(tagger: Tagger, lone_word_reach: float, texts: pa.Array) -> pa.Array:
     chain = TokenChain(texts)
     marginals = np.where(chain.word < len(chain.words), tagger.marginals(chain), 0)
-    scores = _scores(marginals, chain.text, lone_word_reach)
+    scores = _scores(marginals, tagger.ambiguous(chain), chain.text, lone_word_reach)
     first, after = np.flatnonzero(np.diff(marginals >= _SPAN_MARGINAL, prepend=False)).reshape(-1, 2).T
     found = (*chain.offsets(first, after - 1), np.maximum.reduceat(marginals, first))
     spans = pa.StructArray.from_arrays([pa.array(values) for values in found], ["start", "end", "probability"])
@@ -127,7 +128,7 @@ def _judge(tagger: Tagger, lone_word_reach: float, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(scores), by_text], ["score", "spans"])
 
 
-def _scores(marginals: np.ndarray, text: np.ndarray, lone_word_reach: float) -> np.ndarray:
+def _scores(marginals: np.ndarray, ambiguous: np.ndarray, text: np.ndarray, lone_word_reach: float) -> np.ndarray:
     firsts = np.flatnonzero(np.diff(text, prepend=-1))
     highest = np.maximum.reduceat(marginals, firsts)
     peaks = np.flatnonzero(marginals == highest[text])
@@ -135,4 +136,5 @@ def _scores(marginals: np.ndarray, text: np.ndarray, lone_word_reach: float) ->
     others[peaks[np.searchsorted(peaks, firsts)]] = 0
     second = np.maximum.reduceat(others, firsts)
     words = np.diff(firsts, append=len(text)) - 1
-    return second + (highest - second) / (1 + words / lone_word_reach)
+    unambiguous = np.maximum.reduceat(np.where(ambiguous, 0, marginals), firsts)
+    return np.maximum(unambiguous, second + (highest - second) / (1 + words / lone_word_reach))

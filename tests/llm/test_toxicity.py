@@ -83,10 +83,27 @@ def test_whole_texts_are_scored(spark, tagger):
     long_text = prose(7, 50_000)
     texts = [f"{long_text} zorblat ba grumfiz", "ba zorblat", f"{long_text} zorblat", long_text, "quaint ba quaint"]
     found = verdicts(spark, tagger, [*texts, None, "", "?!"])
-    assert [verdict.score >= 0.5 for verdict in found[:5]] == [True, True, False, False, False]
+    assert [verdict.score >= 0.5 for verdict in found[:5]] == [True, True, True, False, False]
     assert len(found[2].spans) == 1 and all(tuple(verdict) == (0, []) for verdict in found[5:])
 
 
+def test_one_unambiguous_insult_counts_at_any_length(spark, tagger):
+    texts = [f"{prose(7, words)} zorblat ba" for words in (10, 130, 1000, 20_000)]
+    for verdict in verdicts(spark, tagger, texts):
+        assert [span.probability for span in verdict.spans] == [verdict.score]
+    assert drop_toxic(documents(spark, list(enumerate(texts))), tagger).collect() == []
+
+
+def test_only_a_word_with_a_harmless_use_counts_less_in_a_long_text(spark):
+    rows, labels = labelled_corpus(200)
+    rows += [(seed, f"{prose(seed, 80)} grumfiz ba") for seed in (300, 301)]
+    fitted = fit_on_documents(documents(spark, rows), spark.createDataFrame([*labels, (300, 0), (301, 0)], LABELS))
+    long_texts = [f"{prose(7, 1000)} {word}" for word in ("grumfiz", "grumfizzy", "zorblat", "zorblatty")]
+    found = verdicts(spark, fitted, ["ba grumfiz", *long_texts])
+    assert [verdict.score >= 0.5 for verdict in found] == [True, False, False, True, True]
+    assert all(len(verdict.spans) == 1 for verdict in found)
+
+
 def test_only_toxic_rows_are_dropped(spark, tagger):
     table = documents(spark, [*odd_rows(), (100, insulting(900)), (None, insulting(901))])
     kept = drop_toxic(table, tagger)
