@@ -1,7 +1,6 @@
 """What lies near a place: competitors, neighbours, services and known addresses."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +15,8 @@ from firmatlas.storage import materialize_measured
 # The divisions of retail, education and health.
 SERVICES = ("47", "85", "86")
 
-# Most addresses have a provider nearby, so the search widens only for the rest. The last radius spans the globe.
-_SEARCH_RADII_M = (1_000, 100_000, 21_000_000)
+# No two places on the globe are this far apart.
+_ANY_DISTANCE_M = 21_000_000
 
 
 def competitors(sites: DataFrame, listed: DataFrame, count: int = 3, radius_m: float = 5_000) -> DataFrame:
@@ -73,20 +72,17 @@ def service_distances(placed: DataFrame, points: DataFrame, services: Sequence[s
     providers, measured = materialize_measured(providers.distinct(), "providers", offered=F.collect_set("division"))
     providers = providers.withColumn("position", F.col("target"))
     addresses = distinct_addresses(points).where(in_range()).select(*ADDRESS_KEY, "position")
-    wanted = addresses.withColumn("division", F.explode(F.lit(list(services))))
-    is_offered = F.col("division").isin(list(measured["offered"] or ()))
-
-    settled, waiting = [wanted.where(~is_offered).withColumn("distance_m", F.lit(None))], wanted.where(is_offered)
-    for radius_m in _SEARCH_RADII_M:
-        found = nearest_within(waiting, providers, radius_m, keys=["division"], capacity=32).drop("rank", "target")
-        tried, measured = materialize_measured(
-            lookup(waiting, found, ["division", "position"]), "service-search", left=F.count_if(F.isnull("distance_m"))
-        )
-        settled.append(tried.where("distance_m IS NOT NULL"))
-        if not measured["left"]:
-            break
-        waiting = tried.where("distance_m IS NULL").drop("distance_m")
-    return reduce(DataFrame.unionByName, settled).select(*ADDRESS_KEY, "position.*", "division", "distance_m")
+    offered = [service for service in services if service in (measured["offered"] or ())]
+
+    def wanting(divisions: list[str]) -> DataFrame:
+        return addresses.withColumn("division", F.explode(F.lit(divisions).cast("array<string>")))
+
+    found = nearest_within(
+        wanting(offered), providers, _ANY_DISTANCE_M, keys=["division"], capacity=32, identity=ADDRESS_KEY
+    )
+    if lacking := [service for service in services if service not in offered]:
+        found = found.unionByName(wanting(lacking), allowMissingColumns=True)
+    return found.select(*ADDRESS_KEY, "position.*", "division", "distance_m")
 
 
 def access_by_municipality(distances: DataFrame) -> DataFrame:

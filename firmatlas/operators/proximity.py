@@ -1,9 +1,13 @@
 """Exact nearest-neighbour search and radius counts on the globe.
 
-Targets are filed in cubes of three-dimensional space, which needs no special case for the poles or
-the date line. A cube with too many targets is split, level by level, until all are small. Probes
-descend through the levels by equi-joins and open only the cubes that can still change their answer,
-so a crowded town centre costs a few more levels and never all of its pairs.
+Both work in three-dimensional space, which needs no special case for the poles or the date line.
+
+For counts, targets are filed in cubes, and a cube with too many is split, level by level, until all are
+small. Probes descend through the levels by equi-joins and open only the cubes that their circle cuts.
+
+For neighbours, each probe is shuffled to the tile of targets in which it lies, and goes on to other tiles
+only if they are closer than what it found there. Pairs that cannot win never leave a task, so the data
+that is moved depends neither on how crowded a town is nor on the radius.
 """
 
 import math
@@ -12,12 +16,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.geo import EARTH_RADIUS_M, metres
+from firmatlas.functions.geo import EARTH_RADIUS_M, cartesian, metres
 from firmatlas.operators.lookup import lookup
 from firmatlas.operators.ranking import first_per_group
+from firmatlas.operators.regions import SLACK_M
+from firmatlas.operators.tiles import TiledTargets
 from firmatlas.storage import materialize, materialize_measured
 
 CUBE_CAPACITY = 128
@@ -28,9 +34,6 @@ _SPLITS_PER_AXIS = 4
 # Another level pays only if some cube holds more than this many times its capacity.
 _TOLERATED_CROWDING = 3
 
-# Covers floating-point error in the bounds, so that only the exact distance decides a close call.
-_SLACK_M = 1e-6
-
 
 class _Level(NamedTuple):
     """What the cubes of one level hold: single targets, or smaller cubes (``inner_cube``) with their boxes."""
@@ -56,7 +59,7 @@ def sum_within(
     touches = F.when(is_single, metres("position", "target_position") <= radius_m).otherwise(True)
 
     parts = []
-    for contents, is_last in _levels(targets, [], radius_m, capacity, totals):
+    for contents, is_last in _levels(targets, radius_m, capacity, totals):
         step = (
             lookup(frontier, contents, ["cube"], "inner")
             .where((_closest() <= reach) & touches)
@@ -78,6 +81,7 @@ def nearest_within(
     keys: Sequence[str] = (),
     owner: str | None = None,
     capacity: int = CUBE_CAPACITY,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """The ``count`` closest targets within the radius of each distinct probe.
 
@@ -85,36 +89,31 @@ def nearest_within(
     ``owner`` names a non-null column of both, it must differ. ``targets`` also has a unique ``target``,
     of which the smallest wins a tie. The result has the keys, the owner, the probe's ``position``,
     ``rank``, ``target`` and ``distance_m``.
+
+    ``identity`` may name columns that, with the keys, are unique among the probes. The result then has
+    them too, which saves merging equal probes and joining the answers back.
     """
     owners = [owner] if owner else []
-    probe = [*keys, *owners, "position"]
-    targets = _contenders(targets, count, keys, owner).select(
-        *keys,
-        "target",
-        F.col("position").alias("target_position"),
-        (F.col(owner) if owner else F.lit(0)).alias("sole_owner"),
-    )
-    sole_owner = F.when(F.min("sole_owner") == F.max("sole_owner"), F.min("sole_owner")).alias("sole_owner")
-    eligible = ~F.col("sole_owner").eqNullSafe(F.col(owner)) if owner else F.lit(True)
-    distance = F.when(F.isnull("inner_cube"), metres("position", "target_position"))
-
-    frontier = _enter(probes.select(*probe).distinct(), radius_m).withColumn("reach", F.lit(_chord(radius_m)))
-    found = None
-    for contents, is_last in _levels(targets, keys, radius_m, capacity, [sole_owner]):
-        step = (
-            lookup(frontier, contents, [*keys, "cube"], "inner")
-            .where(eligible & (_closest() <= F.col("reach")))
-            .withColumns({"closest": _closest(), "farthest": _farthest(), "distance_m": distance})
-            .select(*probe, *_AXES, "reach", "closest", "farthest", "target", "distance_m", "inner_cube")
-        )
-        found = step if found is None else step.unionByName(found)
-        if not is_last:
-            step = materialize(_drop_outranked(found, probe, count), "nearest-search")
-            found = step.where("inner_cube IS NULL")
-            opened = step.where("inner_cube IS NOT NULL")
-            frontier = opened.select(*probe, *_AXES, "reach", F.col("inner_cube").alias("cube"))
-    in_reach = found.where(F.col("distance_m") <= radius_m).select(*probe, "target", "distance_m")
-    return first_per_group(in_reach, probe, ["distance_m", "target"], count)
+    probe = [*keys, *owners, *identity, "position"]
+    targets = _contenders(targets, count, keys, owner).withColumnRenamed("position", "target_position")
+    tiles = TiledTargets(targets.select(*keys, *owners, "target", "target_position"), keys, owner)
+
+    probes = probes.select(*probe) if identity else probes.select(*probe).distinct()
+    probes = probes.withColumns({"tile": tiles.home_tile("position"), "reach": F.lit(_chord(radius_m) + SLACK_M)})
+    at_home = tiles.search(materialize(probes, "tiled-probes"), count, capacity, refer=True)
+    at_home, measured = materialize_measured(at_home, "nearest-search", referred=F.count("tile"))
+    found = at_home.where("tile IS NULL")
+    settled, contested = found.where("is_sole"), found.where("NOT is_sole")
+    if measured["referred"]:
+        referred = at_home.where("tile IS NOT NULL").select(*probes.columns)
+        contested = contested.unionByName(tiles.search(referred, count, capacity, refer=False))
+
+    def in_radius(pairs: DataFrame) -> DataFrame:
+        distance = metres("position", "target_position").alias("distance_m")
+        return pairs.select(*probe, "target", distance).where(F.col("distance_m") <= radius_m)
+
+    ranked = first_per_group(in_radius(contested), probe, ["distance_m", "target"], count)
+    return ranked.unionByName(in_radius(settled).withColumn("rank", F.lit(1)))
 
 
 def _contenders(targets: DataFrame, count: int, keys: Sequence[str], owner: str | None) -> DataFrame:
@@ -126,37 +125,26 @@ def _contenders(targets: DataFrame, count: int, keys: Sequence[str], owner: str
     return first_per_group(per_owner, [*keys, "position"], ["target"], 2 * count)
 
 
-def _drop_outranked(entries: DataFrame, probe: Sequence[str], count: int) -> DataFrame:
-    """Each entry holds an eligible target, so nothing beyond the ``count`` closest entries' far sides can win."""
-    by_far_side = Window.partitionBy(*probe).orderBy("farthest")
-    whole = by_far_side.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reach = F.least("reach", F.nth_value("farthest", count).over(whole))
-    return entries.withColumn("reach", reach).where("closest <= reach")
-
-
-def _levels(
-    targets: DataFrame, keys: Sequence[str], radius_m: float, capacity: int, summaries: Sequence[Column]
-) -> Iterator[_Level]:
+def _levels(targets: DataFrame, radius_m: float, capacity: int, summaries: Sequence[Column]) -> Iterator[_Level]:
     """Split crowded cubes while that pays. ``summaries`` aggregate the targets of an inner cube."""
     side = _top_side(radius_m)
-    place = _cartesian("target_position")
+    place = cartesian("target_position")
     box = {f"{end}_{axis}": place[axis] for axis in _AXES for end in ("min", "max")}
     box_bounds = [(F.min if name.startswith("min") else F.max)(name).alias(name) for name in box]
-    cube_key = [*keys, "cube"]
     members = materialize(targets.withColumn("cube", _cube(place.values(), side)), "cube-members")
     while True:
-        sizes = members.groupBy(*cube_key).count()
+        sizes = members.groupBy("cube").count()
         crowded, measured = materialize_measured(
             sizes.where(F.col("count") > capacity), "crowded-cubes", fullest=F.max("count")
         )
-        if measured["fullest"] <= _TOLERATED_CROWDING * capacity or side < _SLACK_M:
+        if measured["fullest"] <= _TOLERATED_CROWDING * capacity or side < SLACK_M:
             yield _Level(members.withColumns({**box, "inner_cube": F.lit(None).cast("long")}), True)
             return
         side /= _SPLITS_PER_AXIS
-        singles = lookup(members, crowded, cube_key, "left_anti").withColumns(box)
-        split = lookup(members, crowded, cube_key, "left_semi").withColumn("inner_cube", _cube(place.values(), side))
+        singles = lookup(members, crowded, ["cube"], "left_anti").withColumns(box)
+        split = lookup(members, crowded, ["cube"], "left_semi").withColumn("inner_cube", _cube(place.values(), side))
         split = materialize(split, "cube-members")
-        inner_cubes = split.withColumns(box).groupBy(*cube_key, "inner_cube").agg(*box_bounds, *summaries)
+        inner_cubes = split.withColumns(box).groupBy("cube", "inner_cube").agg(*box_bounds, *summaries)
         yield _Level(singles.unionByName(inner_cubes, allowMissingColumns=True), False)
         members = split.drop("cube").withColumnRenamed("inner_cube", "cube")
 
@@ -164,7 +152,7 @@ def _levels(
 def _enter(probes: DataFrame, radius_m: float) -> DataFrame:
     """Each probe with the eight top-level cubes at its nearest cube corner, which enclose its circle."""
     side = _top_side(radius_m)
-    probes = probes.withColumns(_cartesian("position")).withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    probes = probes.withColumns(cartesian("position")).withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
     indexes = (F.floor(F.col(axis) / side - 0.5) + F.getbit("corner", F.lit(bit)) for bit, axis in enumerate(_AXES))
     return probes.withColumn("cube", F.xxhash64(*indexes)).drop("corner")
 
@@ -174,27 +162,21 @@ def _cube(place: Iterable[Column], side: float) -> Column:
 
 
 def _top_side(radius_m: float) -> float:
-    return 2 * (radius_m + _SLACK_M)
+    return 2 * (radius_m + SLACK_M)
 
 
 def _chord(arc_m: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
 
 
-def _cartesian(position: str) -> dict[str, Column]:
-    latitude, longitude = F.radians(f"{position}.latitude"), F.radians(f"{position}.longitude")
-    from_axis = F.cos(latitude) * EARTH_RADIUS_M
-    return {"x": from_axis * F.cos(longitude), "y": from_axis * F.sin(longitude), "z": F.sin(latitude) * EARTH_RADIUS_M}
-
-
 def _closest() -> Column:
     """A lower bound on the straight-line distance from the probe to anything in the entry's box."""
-    return _length(F.expr(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)") for axis in _AXES) - _SLACK_M
+    return _length(F.expr(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)") for axis in _AXES) - SLACK_M
 
 
 def _farthest() -> Column:
     """An upper bound on the straight-line distance from the probe to anything in the entry's box."""
-    return _length(F.expr(f"greatest({axis} - min_{axis}, max_{axis} - {axis})") for axis in _AXES) + _SLACK_M
+    return _length(F.expr(f"greatest({axis} - min_{axis}, max_{axis} - {axis})") for axis in _AXES) + SLACK_M
 
 
 def _length(offsets: Iterable[Column]) -> Column:

@@ -124,6 +124,28 @@ def test_nearest_targets_match_brute_force(spark, draw, capacity, owner):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize(("radius_m", "count", "owner"), [(21e6, 1, None), (21e6, 3, "owner"), (250, 3, "owner")])
+def test_nearest_targets_are_found_across_tiles_and_shares(spark, draw, monkeypatch, radius_m, count, owner):
+    monkeypatch.setattr("firmatlas.operators.tiles.TILE_TARGETS", 64)
+    monkeypatch.setattr("firmatlas.operators.tiles.PROBES_PER_GROUP", 10)
+    keys = [*draw.choices(["x", "y", "rare", "absent"], k=300), "rare", "rare", *draw.choices("xxxy", k=898)]
+    places = [
+        (place, key, draw.choice("aaaabc"), number)
+        for number, (place, key) in enumerate(zip(scattered_positions(draw, 1200), keys))
+    ]
+    rows = frame(spark, f"{POSITION}, key string, owner string, target int", places)
+    probes = rows.where("target < 300").withColumnRenamed("target", "id")
+    found = nearest_within(probes, rows.where("target >= 300"), radius_m, count, ["key"], owner, 4, ["id"])
+
+    expected = []
+    for probe, key, own, number in places[:300]:
+        rivals = sorted(
+            (great_circle(probe, p), n) for p, k, o, n in places[300:] if k == key and not (owner and o == own)
+        )
+        expected += [(number, rank, n) for rank, (apart, n) in enumerate(rivals[:count], start=1) if apart <= radius_m]
+    assert_same_rows(found.select("id", "rank", "target").collect(), expected)
+
+
 def test_names_within_one_edit_match_brute_force(spark, draw):
     def names(count):
         return [(draw.choice([1, 2]), "".join(draw.choices("ABº😀", k=draw.randint(1, 6)))) for _ in range(count)]

@@ -1,13 +1,17 @@
 """Properties of the plans and of scratch storage that small inputs do not show in results."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from firmatlas.functions.geo import position
 from firmatlas.geocoding.states import geocode_by_state
 from firmatlas.operators.lookup import lookup
+from firmatlas.operators.proximity import nearest_within
 from firmatlas.operators.ranking import first_per_group
 from firmatlas.plans import geocoding, registry, steps
 from firmatlas.sources.tables import Tables
@@ -67,6 +71,17 @@ def test_nearest_number_search_reads_and_shuffles_the_points_once(spark, sample_
     assert re.search("ReusedExchange.*block", plan)
 
 
+def test_nearest_search_in_a_crowded_town_writes_few_rows_for_each_probe(spark):
+    def town(size, seed):
+        place = position(F.rand(seed) / 100 - 20, F.rand(seed + 100) / 100 - 50)
+        return spark.range(size, numPartitions=2).select(F.col("id").alias("target"), place.alias("position"))
+
+    with brief_scratch(spark):
+        folder = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
+        assert nearest_within(town(4000, 1), town(2000, 5), 100_000, capacity=32).count() == 4000
+        assert 0 < sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")) <= 2 * (4000 + 2000)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
