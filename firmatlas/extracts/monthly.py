@@ -74,7 +74,10 @@ def run_month(
     with brief_scratch(store.spark), reporting_to(store.folder):
         month = store.ingest_month(inputs.archives, kinds, month)
         folder = f"{store.month_folder(month)}/outputs"
-        summary = _write_outputs(inputs, {kind: store.read(kind, month) for kind in kinds}, outputs, folder)
+        # The municipality output alone scans the establishments twice; each other output scans its kind once.
+        reused = {ESTABLISHMENTS} if MUNICIPALITY_OUTPUT in outputs else set()
+        registry = {kind: (store.read_for_reuse if kind in reused else store.read)(kind, month) for kind in kinds}
+        summary = _write_outputs(inputs, registry, outputs, folder)
         return write_output(summary.select(F.lit(month).alias("snapshot_month"), "*"), folder, SUMMARY_OUTPUT)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from firmatlas.reporting import log, reporting_to
 from firmatlas.schemas import ESTABLISHMENTS, KINDS, ORIGIN_COLUMNS, RECORD_LAYOUTS, STORED_LAYOUTS, text_schema
 from firmatlas.sources.csv_files import record_fields
 from firmatlas.sources.outputs import read_partitions, write_partitions
-from firmatlas.storage import empty_table, has_data_files, matching_paths
+from firmatlas.storage import empty_table, has_data_files, matching_paths, materialize
 
 LATEST = "latest"
 ARCHIVE_KEY = ["snapshot_month", "kind", "archive_name", "archive_id"]
@@ -22,10 +23,14 @@ ARCHIVE_KEY = ["snapshot_month", "kind", "archive_name", "archive_id"]
 # By default, progress is saved after this much text for each core.
 GROUP_BYTES_PER_CORE = 2**30
 
+# Beyond this many archives of a kind and month, opening their files is a large part of every scan.
+MANY_ARCHIVES = 256
+
 _LOG_SCHEMA = (
     "snapshot_month string, kind string, archive_name string, href string, "
     "landed_at timestamp, status string, error string, attempted_at timestamp"
 )
+_FILE_SCHEMA = f"path string, modificationTime timestamp, length long, content binary, {text_schema(ARCHIVE_KEY)}"
 
 
 class RegistryStore:
@@ -69,8 +74,9 @@ class RegistryStore:
             F.current_timestamp().alias("attempted_at"),
         )
         for kind in pending.kinds:
+            all_new = not self._has_leftovers(kind, pending.manifest)
             for group in pending.groups(kind, self.group_bytes):
-                self._store(kind, pending.records([kind], group))
+                self._store(kind, pending.records([kind], group), all_new)
                 finished = attempts.where((F.col("kind") == kind) & group)
                 finished.hint("rebalance").write.parquet(self._log_path, mode="append")
 
@@ -101,6 +107,12 @@ class RegistryStore:
             raise FileNotFoundError(f"{self.folder} holds no {kind} data for month {month}")
         return self._rows(kind, month).select(*STORED_LAYOUTS[kind], *ORIGIN_COLUMNS)
 
+    def read_for_reuse(self, kind: str, month: str) -> DataFrame:
+        """:meth:`read` for rows that are scanned repeatedly. Many files are copied to a few in scratch storage."""
+        rows = self.read(kind, month)
+        archives = in_month(self._converted(), month).where(F.col("kind") == kind).count()
+        return materialize(rows, "month-rows") if archives > MANY_ARCHIVES else rows
+
     def status(self) -> DataFrame:
         """One row per archive ever tried: its last attempt, and ``stored_rows`` as counted in the store."""
         attempts = self._log()
@@ -113,10 +125,23 @@ class RegistryStore:
             .select(*ARCHIVE_KEY, "last.*", F.zeroifnull("count").alias("stored_rows"))
         )
 
-    def _store(self, kind: str, records: DataFrame) -> None:
+    def _has_leftovers(self, kind: str, pending: DataFrame) -> bool:
+        """Whether a stopped run left files of any pending archive of this kind. No file is opened."""
+        subfolders = matching_paths(self.spark, self.folder, f"snapshot_month=*/kind={kind}")
+        if not subfolders:
+            return False
+        months = pending.select("snapshot_month").fillna("").distinct().collect()
+        endings = tuple(f"{month}/kind={kind}" for (month,) in months)
+        subfolders = [subfolder for subfolder in subfolders if unquote(subfolder).endswith(endings)]
+        if not subfolders:
+            return False
+        files = read_partitions(self.spark, self.folder, _FILE_SCHEMA, subfolders, "binaryFile")
+        return not pending.join(files, "archive_id", "left_semi").isEmpty()
+
+    def _store(self, kind: str, records: DataFrame, all_new: bool) -> None:
         rows = records.select(record_fields("record", RECORD_LAYOUTS[kind]), *ARCHIVE_KEY)
         kept = active(rows) if kind == ESTABLISHMENTS else rows
-        write_partitions(kept.select(*STORED_LAYOUTS[kind], *ARCHIVE_KEY), self.folder, ARCHIVE_KEY)
+        write_partitions(kept.select(*STORED_LAYOUTS[kind], *ARCHIVE_KEY), self.folder, ARCHIVE_KEY, True, all_new)
 
     def _rows(self, kind: str, month_pattern: str) -> DataFrame:
         schema = text_schema((*STORED_LAYOUTS[kind], *ARCHIVE_KEY))

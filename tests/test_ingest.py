@@ -1,5 +1,6 @@
 """Conversion of archives: against Python's own readers, and through stops, retries and damage."""
 
+import hashlib
 import io
 import logging
 import zipfile
@@ -46,6 +47,14 @@ def stored_files(folder):
     return {path: path.stat().st_mtime_ns for path in folder.glob("snapshot_month=*/**/*.parquet")}
 
 
+def leave_file(folder, landed):
+    """A made-up, unreadable file where the rows of a company archive belong."""
+    identity = landed | {"kind": COMPANIES, "archive_id": hashlib.md5(landed["href"].encode()).hexdigest()}
+    subfolder = folder.joinpath(*(f"{name}={identity[name]}" for name in ARCHIVE_KEY))
+    subfolder.mkdir(parents=True)
+    (subfolder / "part-0.parquet").write_text("made-up junk")
+
+
 def test_raw_scans_match_pythons_readers(spark, sample_dir, sample_archives, caplog):
     assert_same_rows(
         ingestion.scan_registry_archives(spark, sample_dir).collect(), raw_rows(sample_archives, ESTABLISHMENTS)
@@ -141,6 +150,43 @@ def test_a_run_stopped_partway_through_a_kind_skips_its_finished_groups(spark, t
     assert store.read(COMPANIES, "2026-02").count() == 4
 
 
+def test_folders_are_replaced_one_by_one_only_where_a_stopped_run_left_files(spark, tmp_path, monkeypatch):
+    all_new = []
+
+    def recording(*arguments):
+        all_new.append(arguments[-1])
+        write_partitions(*arguments)
+
+    monkeypatch.setattr("firmatlas.ingest.store.write_partitions", recording)
+    store = RegistryStore(spark, str(tmp_path))
+    landed = [archive(f"Empresas{root}.zip", [company(root)]) for root in range(3)]
+    store.ingest(with_kind(table(spark, "registry_archives", landed[:1])))
+    leave_file(tmp_path, landed[2])
+    for count in (2, 3):
+        store.ingest(with_kind(table(spark, "registry_archives", landed[:count])))
+    assert all_new == [True, True, False]
+    assert sorted(int(row.cnpj_basico) for row in store.read(COMPANIES, "2026-02").collect()) == [0, 1, 2]
+
+
+def test_finished_tasks_of_a_killed_write_are_not_published(spark, tmp_path):
+    landed = archive("Empresas0.zip", [company(1)])
+    leave_file(tmp_path / "_temporary/0/task_202602120000_0001_m_000000", landed)
+    store = RegistryStore(spark, str(tmp_path))
+    store.ingest(with_kind(table(spark, "registry_archives", [landed])))
+    assert [row.cnpj_basico for row in store.read(COMPANIES, "2026-02").collect()] == ["00000001"]
+
+
+def test_rows_of_many_archives_are_reused_from_fewer_files(spark, tmp_path, monkeypatch):
+    roots = range(2 * spark.sparkContext.defaultParallelism + 2)
+    landed = [archive(f"Empresas{root}.zip", [company(root), company(root)]) for root in roots]
+    store = RegistryStore(spark, str(tmp_path))
+    month = store.ingest_month(table(spark, "registry_archives", landed), [COMPANIES])
+    monkeypatch.setattr("firmatlas.ingest.store.MANY_ARCHIVES", 2)
+    reused = store.read_for_reuse(COMPANIES, month)
+    assert len(reused.inputFiles()) < len(stored_files(tmp_path)) == len(landed)
+    assert_same_rows(reused.collect(), store.read(COMPANIES, month).collect())
+
+
 def test_archives_are_streamed_from_a_folder(spark, tmp_path):
     files = {
         "2026-01/Empresas0.zip": 1,
