Compare mistyped names directly in match_list_by_name

Symptom: match_list_by_name shuffled almost four times its input: 73 MB written and 74 MB read for 19 MB of tables.
Evidence: 57 MB were gapped forms. Any company that shared half its name with any listed name, even one already matched exactly, became about 57 rows: 3,306,193 rows to find 526 pairs.
Fix: Equal names are settled first. The rest are compared inside the join on halves, at most 32 to a half; only more crowded halves go on to gapped forms. Small sides are stored so that Spark plans from their size. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 391 -> 202 s, shuffle 2.29 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 236 -> 68 MB; at 6 GB of input CPU 1586 -> 565 s, shuffle 20.18 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.49 GB, longest task 57 -> 8 s, peak JVM execution memory of a task 370 -> 303 MB; with hot keys, at 1 GB of input CPU 360 -> 270 s, shuffle 2.29 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 236 -> 68 MB.

@@ -25,8 +25,10 @@ def companies_by_name(id_list: DataFrame, companies: DataFrame) -> DataFrame:
     named = materialize(
         named.select(folded("razao_social").alias("known"), company_root().alias("root")), "legal-names"
     )
+    # Once they are written Spark knows the size of the matches, and shuffles the companies only if they are many.
+    closest = materialize(closest_names(typed, named), "matched-names")
     matches = (
-        lookup(named, closest_names(typed, named), ["known"], "inner")
+        lookup(named, closest, ["known"], "inner")
         .groupBy("typed", "edits")
         .agg(F.min("root").alias("root"), F.count_distinct("root").alias("candidates"))
     )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from firmatlas.operators.lookup import lookup
 from firmatlas.storage import materialize
 
+# Comparing a name with this many others costs less than shuffling its gapped forms, two for each character.
+COMPARISONS_PER_HALF = 32
+
 
 def closest_names(typed: DataFrame, known: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Match each ``typed`` name to the equal ``known`` name or, failing that, to all one edit away.
@@ -16,26 +19,28 @@ def closest_names(typed: DataFrame, known: DataFrame, keys: Sequence[str] = ())
     repeats do not matter. An edit inserts, deletes or replaces one character. The result has one row
     per match with the keys, ``typed``, ``known`` and ``edits``.
 
-    Two names are one edit apart if they are equal around a gap of one character or none. Names are
-    joined on those gapped forms, which are shared by at most one name per letter of the alphabet,
-    however many names begin or end alike. ``known`` may be far larger than ``typed``: it is read once,
-    and only names that share a half with some typed name are expanded.
+    ``known`` may be far larger than ``typed``, and is read twice. Equal names are settled first. Each
+    remaining name is compared with the known names that share a half with it. Where too many of them
+    begin or end alike for that, names are joined on their gapped forms instead, which are shared by at
+    most one name per letter of the alphabet. Either way the work for one known name is bounded.
     """
-    typed = typed.select(*keys, "typed").distinct()
-    known = materialize(_sharing_a_half(known, typed, keys), "similar-names")
-    equal_known = known.withColumnRenamed("known", "typed")
-    equal = typed.join(equal_known, [*keys, "typed"], "left_semi").withColumn("known", F.col("typed"))
-    mistyped = typed.join(equal_known, [*keys, "typed"], "left_anti")
+    typed, known = typed.select(*keys, "typed").distinct(), known.select(*keys, "known")
+    equal = lookup(known.withColumnRenamed("known", "typed"), typed, [*keys, "typed"], "left_semi")
+    equal = materialize(equal.distinct(), "equal-names")
+    wanted = materialize(_wanted_halves(typed.join(equal, [*keys, "typed"], "left_anti"), keys), "wanted-halves")
+    similar = materialize(_sharing_a_half(known, wanted, keys), "similar-names")
     near = (
-        with_gapped_forms(mistyped, "typed")
+        with_gapped_forms(wanted.where("is_crowded").select(*keys, "typed").distinct(), "typed")
         # Spark's size estimate does not see the expansion, so it must not choose a broadcast by it.
         .hint("merge")
-        .join(with_gapped_forms(known, "known"), ["gapped", *keys])
-        .where(F.levenshtein("typed", "known", 1) == 1)
+        .join(with_gapped_forms(similar.where("typed IS NULL").drop("typed"), "known"), ["gapped", *keys])
+        .where(_one_edit_apart())
         .select(*keys, "typed", "known")
+        .unionByName(similar.where("typed IS NOT NULL"))
         .distinct()
     )
-    return equal.withColumn("edits", F.lit(0)).unionByName(near.withColumn("edits", F.lit(1)))
+    equal = equal.withColumns({"known": F.col("typed"), "edits": F.lit(0)})
+    return equal.unionByName(near.withColumn("edits", F.lit(1)))
 
 
 def with_gapped_forms(names: DataFrame, name: str) -> DataFrame:
@@ -52,14 +57,28 @@ def with_gapped_forms(names: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _sharing_a_half(known: DataFrame, typed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One edit leaves one half of a known name intact. A semi-join on halves forms no pairs."""
+def _wanted_halves(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each typed name with every ``half`` that a match could have, and whether that half ``is_crowded``."""
     length = F.length("typed")
-    wanted = typed.withColumn("known_length", F.explode(F.sequence(length - 1, length + 1))).select(
-        F.explode(_halves("typed", F.col("known_length"), keys)).alias("half")
+    halves = typed.withColumn("known_length", F.explode(F.sequence(length - 1, length + 1))).select(
+        *keys, "typed", F.explode(_halves("typed", F.col("known_length"), keys)).alias("half")
     )
-    offered = known.select(*keys, "known", F.explode(_halves("known", F.length("known"), keys)).alias("half"))
-    return lookup(offered, wanted.distinct(), ["half"], "left_semi").drop("half").distinct()
+    crowded = halves.groupBy("half").agg((F.count("*") > COMPARISONS_PER_HALF).alias("is_crowded")).where("is_crowded")
+    return lookup(halves, crowded, ["half"]).fillna({"is_crowded": False})
+
+
+def _sharing_a_half(known: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs that are one edit apart, found by the half of the known name that the edit leaves intact.
+
+    A crowded half forms no pairs. Its known names come once each, with a null for ``typed``.
+    """
+    asking = wanted.select(*keys, "half", F.when(~F.col("is_crowded"), F.col("typed")).alias("typed")).distinct()
+    offered = known.withColumn("half", F.explode(_halves("known", F.length("known"), keys)))
+    return offered.join(asking, ["half", *keys]).where(F.isnull("typed") | _one_edit_apart()).drop("half").distinct()
+
+
+def _one_edit_apart() -> Column:
+    return F.levenshtein("typed", "known", 1) == 1
 
 
 def _halves(name: str, known_length: Column, keys: Sequence[str]) -> Column:
