Join narrow, measured tables in geocode_by_street_name

Symptom: For 12.7 times the input, geocode_by_street_name shuffled 18.8 times as much: 4.8 MB, then 89.7 MB.
Evidence: Spark could not see how small the postcode and street tables were, so it shuffled every address point (33 MB) and every numbered establishment with unused text columns (25 MB). The points were read and cleaned three times.
Fix: One pass lists the points' postcodes and streets. The small side of each join is stored first, so that Spark plans from its real size, and rows carry only the columns that the caller asks for. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 534 s, shuffle 0.85 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.42 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 134 -> 118 MB; at 6 GB of input CPU 1709 -> 1251 s, shuffle 5.53 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.46 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 420 -> 420 MB; with hot keys, at 1 GB of input CPU 730 -> 537 s, shuffle 1.31 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.49 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 202 -> 159 MB.

@@ -28,9 +28,12 @@ def closest_names(typed: DataFrame, known: DataFrame, keys: Sequence[str] = ())
     equal = lookup(known.withColumnRenamed("known", "typed"), typed, [*keys, "typed"], "left_semi")
     equal = materialize(equal.distinct(), "equal-names")
     wanted = materialize(_wanted_halves(typed.join(equal, [*keys, "typed"], "left_anti"), keys), "wanted-halves")
-    similar = materialize(_sharing_a_half(known, wanted, keys), "similar-names")
+    crowded = wanted.groupBy("half", *keys).count().where(F.col("count") > COMPARISONS_PER_HALF)
+    crowded = materialize(crowded.drop("count"), "crowded-halves")
+    similar = materialize(_sharing_a_half(known, wanted, crowded, keys), "similar-names")
+    unsettled = wanted.join(crowded, ["half", *keys], "left_semi").drop("half").distinct()
     near = (
-        with_gapped_forms(wanted.where("is_crowded").select(*keys, "typed").distinct(), "typed")
+        with_gapped_forms(unsettled, "typed")
         # Spark's size estimate does not see the expansion, so it must not choose a broadcast by it.
         .hint("merge")
         .join(with_gapped_forms(similar.where("typed IS NULL").drop("typed"), "known"), ["gapped", *keys])
@@ -58,21 +61,19 @@ def with_gapped_forms(names: DataFrame, name: str) -> DataFrame:
 
 
 def _wanted_halves(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each typed name with every ``half`` that a match could have, and whether that half ``is_crowded``."""
+    """Each typed name with every ``half`` that a name one edit away could share with it."""
     length = F.length("typed")
-    halves = typed.withColumn("known_length", F.explode(F.sequence(length - 1, length + 1))).select(
+    return typed.withColumn("known_length", F.explode(F.sequence(length - 1, length + 1))).select(
         *keys, "typed", F.explode(_halves("typed", F.col("known_length"), keys)).alias("half")
     )
-    crowded = halves.groupBy("half").agg((F.count("*") > COMPARISONS_PER_HALF).alias("is_crowded")).where("is_crowded")
-    return lookup(halves, crowded, ["half"]).fillna({"is_crowded": False})
 
 
-def _sharing_a_half(known: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sharing_a_half(known: DataFrame, wanted: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The pairs that are one edit apart, found by the half of the known name that the edit leaves intact.
 
-    A crowded half forms no pairs. Its known names come once each, with a null for ``typed``.
+    A ``crowded`` half forms no pairs. Its known names come once each, with a null for ``typed``.
     """
-    asking = wanted.select(*keys, "half", F.when(~F.col("is_crowded"), F.col("typed")).alias("typed")).distinct()
+    asking = wanted.join(crowded, ["half", *keys], "left_anti").unionByName(crowded, allowMissingColumns=True)
     offered = known.withColumn("half", F.explode(_halves("known", F.length("known"), keys)))
     return offered.join(asking, ["half", *keys]).where(F.isnull("typed") | _one_edit_apart()).drop("half").distinct()
 

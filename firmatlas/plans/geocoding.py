@@ -76,7 +76,9 @@ def geocode_by_area_centre(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_by_street_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """A position for establishments with a wrong or missing postcode, by street name with up to one typo."""
     tables = Tables(spark, data_dir)
-    placed = refinements.place_by_street(_current_addresses(tables), tables.address_points, tables.municipality_map)
+    placed = refinements.place_by_street(
+        _current_addresses(tables), tables.address_points, tables.municipality_map, columns=["numero"]
+    )
     return placed.select("cnpj", "numero", "street", "edits", "matched_number", "latitude", "longitude")
 
 
