Cut documents where they are queued in mixture_pieces

Symptom: mixture_pieces, which is also the pipeline's packing stage, shuffled 1.96 times its input: 998 MB for 0.51 GB.
Evidence: Every token crossed two shuffles: 500 MB to order the queues, then 498 MB to gather each window's documents so that their offsets could be counted up.
Fix: The deficit round-robin already determines where a token lies, so each task works out window and offset for the documents that it reads, for sources in the shared queue too. The second shuffle and its sort are gone. Pieces are the same, but are no longer written in window order.
Effect: at 0.6 GB of input CPU 444 -> 464 s, shuffle 1.17 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.06 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2406 -> 2354 s, shuffle 11.71 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 10.46 GB, longest task 42 -> 51 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 347 -> 281 s, shuffle 0.35 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,7 +1,7 @@
 """Mixture-controlled packing: every training window holds the sources in their target proportions."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import cut_bytes, flat_bytes, whole_groups
-from firmatlas.llm.frames import shuffle_partitions
 from firmatlas.llm.queues import TokenQueues, queue_tokens, queue_tree
 from firmatlas.llm.round_robin import DeficitRoundRobin, NestedRoundRobin, Queue, sent_by, visiting_order
 from firmatlas.llm.tokens import Tokenizer
@@ -20,10 +19,8 @@ from firmatlas.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 _WEIGHT_STEPS = 2**40
-_WINDOWS_PER_BATCH = 256
-_ROUTED_PER_BATCH = 2**16
+_PIECES_PER_BATCH = 2**13
 _CARRIED = ("doc_id", "source", "doc_tokens")
-_ROUTED = (*_CARRIED, "queue", "leaf", "subtotals")
 
 
 def pack_mixture(
@@ -47,6 +44,10 @@ def pack_mixture(
     round-robin deals among them by their tokens. With ``weights`` the sources named there are served directly, and
     the queue ``None`` comes after them unless it has a weight too. Once a queue is dry the others share its room.
 
+    A token's window and offset follow from its position in its queue, so tokens are not shuffled by window. Each
+    task cuts the documents that it reads, in parts of about as many tokens as fill ``windows_per_partition`` windows.
+    The pieces of a window therefore come from many tasks; :func:`packed_sequences` puts them together.
+
     A document is its ids and ``end_id``, so a null or empty text is one token. Long texts span many windows.
     Repeated rows and null ids are packed like any other, further columns are ignored, and no documents give no pieces.
     """
@@ -58,17 +59,9 @@ def pack_mixture(
     queues, queued = _assign_queues(store, names, weights)
 
     carried = queued.select(*_CARRIED).schema.toDDL()
-    routed = queued.mapInArrow(
-        partial(_route, queues, window * windows_per_partition, store.id_bytes),
-        f"{carried}, queue long, leaf long, subtotals array<long>, part long, position long, start long, ids binary",
-    )
-    return (
-        routed.repartitionById(shuffle_partitions(routed), F.col("part").cast("int"))
-        .sortWithinPartitions("part", "queue", "leaf", "position")
-        .mapInArrow(
-            partial(_fill_windows, queues, window, windows_per_partition, store.id_bytes),
-            f"{carried}, start long, length long, sequence_id long, offset long, ids binary",
-        )
+    return queued.mapInArrow(
+        partial(_fill_windows, queues, window, windows_per_partition, store.id_bytes),
+        f"{carried}, start long, length long, sequence_id long, offset long, ids binary",
     )
 
 
@@ -120,87 +113,83 @@ def _plan_queues(supplies: Mapping[str | None, int], weights: Mapping[str | None
     return visiting_order([(name, tokens, math.ceil(weights.get(name, 0) / step)) for name, tokens in supplies.items()])
 
 
-def _route(
-    queues: Sequence[Queue], part_tokens: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Address each document to the partition that will send it, cutting it where it runs into the next."""
-
-    def part_of(queue: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        parts = (sent_by(queues, queue, places) - 1) // part_tokens
-        distinct, which = np.unique(parts, return_inverse=True)
-        heads = np.array([DeficitRoundRobin(queues, (part + 1) * part_tokens).sent for part in distinct.tolist()])
-        return parts, heads[which, queue]
-
+def _route(part_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Address each of a task's documents to a ``part`` of about ``part_tokens``, however long or short they are."""
+    read = 0
     for batch in filter(len, batches):
-        cuts = _cut(batch, batch["doc_tokens"].to_numpy(), part_of)
-        order = np.argsort(cuts[0], kind="stable")
-        data, bounds = flat_bytes(batch["ids"])
-        for at in range(0, len(order), _ROUTED_PER_BATCH):
-            rows, starts, lengths, parts = cuts[:, order[at : at + _ROUTED_PER_BATCH]]
-            firsts = bounds[rows] + starts * id_bytes
-            ids = cut_bytes(data, np.append(firsts, firsts[-1] + lengths[-1] * id_bytes))
-            positions = batch["position"].to_numpy()[rows] + starts
-            yield _rows(batch, _ROUTED, rows, ids, part=parts, position=positions, start=starts)
+        ends = read + np.cumsum(batch["doc_tokens"].to_numpy())
+        read = ends[-1]
+        parts = (ends - 1) // part_tokens
+        routed = batch.append_column("part", pa.array(parts))
+        _, firsts, sizes = np.unique(parts, return_index=True, return_counts=True)
+        yield from map(routed.slice, firsts, sizes)
 
 
 def _fill_windows(
     queues: Sequence[Queue], window: int, windows: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Fill the windows of each partition from its stretch of every queue, at most ``window * windows`` tokens."""
-    for batch in whole_groups(batches, "part"):
-        parts, firsts, sizes = np.unique(batch["part"].to_numpy(), return_index=True, return_counts=True)
-        for part, first, size in zip(parts.tolist(), firsts, sizes):
-            sequence_ids = range(part * windows, (part + 1) * windows)
-            yield from _fill_part(queues, window, sequence_ids, id_bytes, batch.slice(first, size))
+    """The pieces that a task's documents contribute to their windows, part by part so that memory stays bounded."""
+    for documents in whole_groups(_route(window * windows, batches), "part"):
+        yield from _fill_part(queues, window, id_bytes, documents)
 
 
 def _fill_part(
-    queues: Sequence[Queue], window: int, sequence_ids: range, id_bytes: int, documents: pa.RecordBatch
+    queues: Sequence[Queue], window: int, id_bytes: int, documents: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    """The pieces of one partition's ``documents``, with their ids, window by window."""
-    scheduler = DeficitRoundRobin(queues, sequence_ids.start * window)
-    inherited = np.array(scheduler.sent)
-    heads = (inherited + np.cumsum([scheduler.fill(window) for _ in sequence_ids], axis=0)).T
-    # With the queues laid end to end, one search finds the window of a token in any of them.
-    origins = np.cumsum([0, *(queue.tokens for queue in queues[:-1])])
-    ends = (origins[:, None] + heads).ravel()
-
-    def window_of(queue: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = np.searchsorted(ends, origins[queue] + places, side="right") % len(sequence_ids)
-        return sequence_ids.start + found, heads[queue, found]
-
+    """The pieces of one part's ``documents``, with their ids, document by document."""
     data, bounds = flat_bytes(documents["ids"])
     stock, bounds = data.view(f"<u{id_bytes}"), bounds // id_bytes
-    cuts = _cut(documents, np.diff(bounds), window_of)
-    cuts = cuts[:, np.lexsort((cuts[0], cuts[3]))]
-    breaks = np.flatnonzero(np.diff(cuts[3] // _WINDOWS_PER_BATCH)) + 1
-    for rows, starts, lengths, sequences in np.split(cuts, breaks, axis=1):
-        filled = np.append(0, np.cumsum(lengths))
-        taken = np.arange(filled[-1]) + np.repeat(bounds[rows] + starts - filled[:-1], lengths)
-        ids = cut_bytes(stock[taken].astype("<u4"), 4 * filled)
-        starts, offsets = starts + documents["start"].to_numpy()[rows], filled[:-1] % window
+    for rows, starts, lengths, sequences, offsets in _cut(queues, window, documents):
+        first, filled = bounds[rows[0]] + starts[0], np.append(0, np.cumsum(lengths))
+        ids = cut_bytes(stock[first : first + filled[-1]].astype("<u4"), 4 * filled)
         yield _rows(documents, _CARRIED, rows, ids, start=starts, length=lengths, sequence_id=sequences, offset=offsets)
 
 
-def _cut(
-    documents: pa.RecordBatch,
-    tokens: np.ndarray,
-    stretch_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
-) -> np.ndarray:
-    """Cut ``documents`` of so many ``tokens`` where a stretch of the output ends, as (row, start, length, stretch).
-
-    Given queues and positions in them, ``stretch_of`` says which stretch sends each and where the queue stands after.
-    """
-    queue, position = (documents[name].to_numpy() for name in ("queue", "position"))
+def _cut(queues: Sequence[Queue], window: int, documents: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Cut ``documents`` where a window ends, as batches of (row, start, length, sequence, offset) in reading order."""
+    queue, position, tokens = (documents[name].to_numpy() for name in ("queue", "position", "doc_tokens"))
     sources = _source_turns(documents)
-    rows, starts = np.arange(len(documents)), np.zeros(len(documents), np.int64)
-    cuts = []
-    while len(rows):
-        stretches, heads = stretch_of(queue[rows], sources.places(rows, position[rows] + starts))
-        ends = np.minimum(sources.sent(rows, heads) - position[rows], tokens[rows])
-        cuts.append(np.stack([rows, starts, ends - starts, stretches]))
-        rows, starts = rows[ends < tokens[rows]], ends[ends < tokens[rows]]
-    return np.concatenate(cuts, axis=1)
+
+    def window_of(rows: np.ndarray, starts: np.ndarray | int) -> np.ndarray:
+        return (sent_by(queues, queue[rows], sources.places(rows, position[rows] + starts)) - 1) // window
+
+    first, last = (window_of(np.arange(len(documents)), start) for start in (0, tokens - 1))
+    # A document is walked window by window, or token by token if it has fewer tokens than it spans windows.
+    by_token = tokens <= last - first
+    for rows, steps in _steps(np.minimum(tokens, last - first + 1)):
+        sequences, is_token = first[rows] + steps, by_token[rows]
+        sequences[is_token] = window_of(rows[is_token], steps[is_token])
+        opening, closing, queue_offsets = _queue_turns(queues, window, queue[rows], sequences)
+        # The source's turn, counted from the document's first token. It may begin and end in other documents.
+        turn_starts, turn_ends = (sources.sent(rows, done) - position[rows] for done in (opening, closing))
+        turn_offsets = queue_offsets + sources.sent_ahead(rows, closing) - sources.sent_ahead(rows, opening)
+        starts, ends = np.maximum(turn_starts, 0), np.minimum(turn_ends, tokens[rows])
+        opens_piece = np.where(is_token, starts == steps, starts < ends)
+        if opens_piece.any():
+            cuts = np.stack([rows, starts, ends - starts, sequences, turn_offsets + starts - turn_starts])
+            yield cuts[:, opens_piece]
+
+
+def _steps(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row with the steps from 0 to below its count, in batches of bounded size."""
+    bounds = np.append(0, np.cumsum(counts))
+    for first in range(0, bounds[-1], _PIECES_PER_BATCH):
+        numbers = np.arange(first, min(first + _PIECES_PER_BATCH, bounds[-1]))
+        rows = np.searchsorted(bounds, numbers, side="right") - 1
+        yield rows, numbers - bounds[rows]
+
+
+def _queue_turns(
+    queues: Sequence[Queue], window: int, queue_numbers: np.ndarray, sequences: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For pairs of a queue and a window: the queue's head before and after the window, and its offset in it."""
+    distinct, which = np.unique(sequences, return_inverse=True)
+    # What a queue sends does not depend on those that are visited after it.
+    scheduler = DeficitRoundRobin(queues[: queue_numbers.max() + 1], distinct * window)
+    opening = np.array(scheduler.sent)[queue_numbers, which]
+    filled = np.cumsum(scheduler.fill(window), axis=0)[queue_numbers, which]
+    closing = np.array(scheduler.sent)[queue_numbers, which]
+    return opening, closing, filled - (closing - opening)
 
 
 def _source_turns(documents: pa.RecordBatch) -> NestedRoundRobin:

@@ -39,41 +39,42 @@ class DeficitRoundRobin:
     whole tokens as its credit pays for, and keeps the remainder, its deficit, for the next window. Credit is
     counted in integers, so the deficits after any number of windows follow by one division a queue. A partition
     therefore starts with exactly the deficits that its predecessor ends with, without waiting for it.
+
+    With an array for ``done``, that many windows are filled side by side, and each figure of a queue is an array.
     """
 
-    def __init__(self, queues: Sequence[Queue], done: int = 0) -> None:
-        self._queues = queues
-        self.sent, self.deficits = [], []
-        for queue in queues:
-            paid, deficit = divmod(done * queue.weight, queue.price)
-            self.sent.append(min(paid, queue.tokens))
-            self.deficits.append(deficit)
-            done -= self.sent[-1]
+    def __init__(self, queues: Sequence[Queue], done: int | np.ndarray = 0) -> None:
+        self._queues, self._shape = queues, np.shape(done)
+        self.sent, self.deficits = [0] * len(queues), [0] * len(queues)
+        self.fill(done)
 
-    def fill(self, room: int) -> list[int]:
+    def fill(self, room: int | np.ndarray) -> list[np.ndarray]:
         """Visit every queue once and return the tokens that each sends. They fill ``room`` unless all run dry."""
-        sending = []
+        room, sending = np.full(self._shape, room, np.int64), []
         for at, queue in enumerate(self._queues):
-            paid, self.deficits[at] = divmod(self.deficits[at] + room * queue.weight, queue.price)
-            tokens = min(paid, queue.tokens - self.sent[at])
+            paid = _scaled(room, queue.weight, self.deficits[at], queue.price)
+            # Both products may wrap around, but their difference is exact.
+            self.deficits[at] = self.deficits[at] + room * queue.weight - paid * queue.price
+            tokens = np.minimum(paid, queue.tokens - self.sent[at])
             sending.append(tokens)
-            self.sent[at] += tokens
-            room -= tokens
+            self.sent[at] = self.sent[at] + tokens
+            room = room - tokens
         return sending
 
 
 def sent_by(queues: Sequence[Queue], queue_numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """For tokens given by their queue and position in it, the least ``done`` at which they have been sent."""
-    # Products of token counts and weights outgrow 64 bits.
-    needed = positions.astype(object) + 1
+    needed = positions + 1
     for at, queue in reversed(list(enumerate(queues))):
         own, later = queue_numbers == at, queue_numbers > at
-        needed[own] = -(-needed[own] * queue.price // queue.weight)
-        passed_on = needed[later] + queue.tokens
+        needed[own] = _scaled(needed[own], queue.price, queue.weight - 1, queue.weight)
+        sent_first = queue.tokens
         if later_weight := queue.price - queue.weight:
-            passed_on = np.minimum(passed_on, (needed[later] - 1) * queue.price // later_weight + 1)
-        needed[later] = passed_on
-    return needed.astype(np.int64)
+            # Counting stops where this queue runs dry, which keeps its share within 64 bits.
+            passed_on = np.minimum(needed[later] - 1, -(-queue.tokens * later_weight // queue.weight))
+            sent_first = np.minimum(_scaled(passed_on, queue.weight, 0, later_weight), queue.tokens)
+        needed[later] += sent_first
+    return needed
 
 
 class NestedRoundRobin:
@@ -96,6 +97,16 @@ class NestedRoundRobin:
             done = _scaled(done, weight, credit, price)
         return done
 
+    def sent_ahead(self, rows: np.ndarray, done: np.ndarray) -> np.ndarray:
+        """Like :meth:`sent`, but for all sources together whose leaves lie to the left of each row's."""
+        ahead = np.zeros_like(done)
+        for level in range(self._depth):
+            weight, price, credit = self._terms(rows, level)
+            share = _scaled(done, weight, credit, price)
+            ahead += self._is_right(rows, level) * (done - share)
+            done = share
+        return ahead
+
     def places(self, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """For tokens given by their position in the sources of ``rows``, their position in the queue."""
         needed = positions + 1
@@ -106,8 +117,11 @@ class NestedRoundRobin:
 
     def _terms(self, rows: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A child's weight, price and opening credit. Siblings' credits add up to price - 1, so they leave no gap."""
-        price, is_right = self._subtotals[rows, level], self._leaves[rows] >> (self._depth - 1 - level) & 1
-        return self._subtotals[rows, level + 1], price, (price - is_right) // 2
+        price = self._subtotals[rows, level]
+        return self._subtotals[rows, level + 1], price, (price - self._is_right(rows, level)) // 2
+
+    def _is_right(self, rows: np.ndarray, level: int) -> np.ndarray:
+        return self._leaves[rows] >> (self._depth - 1 - level) & 1
 
 
 def _scaled(values: np.ndarray, factors: np.ndarray, addends: np.ndarray, divisors: np.ndarray) -> np.ndarray:

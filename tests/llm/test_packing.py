@@ -1,7 +1,9 @@
 """Deficit round-robin, and the windows that it fills."""
 
+import re
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -11,12 +13,14 @@ from hypothesis import strategies as st
 
 from firmatlas.llm import jobs
 from firmatlas.llm.packing import pack_mixture, packed_sequences
+from firmatlas.llm.queues import queue_tokens
 from firmatlas.llm.round_robin import DeficitRoundRobin, NestedRoundRobin, sent_by, visiting_order
 from firmatlas.llm.tokens import vocabulary_path
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
 END = 50_256
+AMOUNTS = st.integers(1, 9) | st.integers(1, 10**15)
 SOURCES = [(number, prose(number, 40 + number), "en", "aaabbc"[number % 6]) for number in range(60)]
 
 
@@ -60,6 +64,63 @@ def test_each_place_in_a_shared_queue_goes_to_exactly_one_source(tokens, data):
     assert (after - before == (turns.places(leaves, before) == place)).all()
 
 
+@given(st.lists(st.integers(1, 9) | st.integers(1, 10**15), min_size=1, max_size=20), st.data())
+@settings(deadline=None)
+def test_a_source_knows_what_those_ahead_of_it_have_sent(tokens, data):
+    tokens, leaves, depth = np.array(tokens), np.arange(len(tokens)), (len(tokens) - 1).bit_length()
+    paths = [[tokens[leaves >> up == leaf >> up].sum() for up in range(depth, -1, -1)] for leaf in leaves]
+    turns = NestedRoundRobin(leaves, np.array(paths))
+    done = np.full(len(leaves), data.draw(st.integers(0, int(tokens.sum()))))
+    sent = turns.sent(leaves, done)
+    assert (turns.sent_ahead(leaves, done) == np.cumsum(sent) - sent).all()
+
+
+@given(st.lists(st.tuples(AMOUNTS, st.just(0) | AMOUNTS), min_size=1, max_size=6), st.data())
+@settings(deadline=None, max_examples=500)
+def test_windows_filled_side_by_side_are_exact_where_products_outgrow_64_bits(supplies, data):
+    queues = visiting_order([(str(name), *supply) for name, supply in enumerate(supplies)])
+
+    def heads(done):
+        sent = []
+        for queue in queues:
+            sent.append(min((done - sum(sent)) * queue.weight // queue.price, queue.tokens))
+        return sent
+
+    starts = data.draw(st.lists(st.integers(0, sum(queue.tokens for queue in queues) - 1), min_size=1, max_size=5))
+    scheduler = DeficitRoundRobin(queues, np.array(starts))
+    scheduler.fill(2**20)
+    assert np.transpose(scheduler.sent).tolist() == [heads(start + 2**20) for start in starts]
+    for start in starts:
+        sender = np.flatnonzero(np.subtract(heads(start + 1), heads(start)))
+        assert sent_by(queues, sender, np.array(heads(start))[sender]).tolist() == [start + 1]
+
+
+def test_queued_tokens_are_cut_without_a_further_shuffle(spark, codec, capsys):
+    pack_mixture(documents(spark, SOURCES), codec.tokenizer, END, 64, own_queues=1).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and not re.search(r"\b(Exchange|Sort)\b", plan)
+
+
+def test_null_empty_and_repeated_rows_lie_where_one_pass_over_all_windows_puts_them(spark, codec):
+    table, weights = documents(spark, odd_rows()), {"source-0": 4094, "source-1": 1, None: 1}
+    store = queue_tokens(table.selectExpr("doc_id", "text", "struct(source) AS queue"), codec.tokenizer, END)
+    waiting = defaultdict(deque)
+    for row in store.documents.orderBy("position").collect():
+        waiting[row.queue.source] += [(row.doc_id, *token) for token in enumerate(np.frombuffer(row.ids, "<u2"))]
+    queues = visiting_order([(name, len(tokens), weights[name]) for name, tokens in waiting.items()])
+    scheduler, expected = DeficitRoundRobin(queues), []
+    while any(waiting.values()):
+        for queue, tokens in zip(queues, scheduler.fill(7)):
+            expected += [waiting[queue.name].popleft() for _ in range(tokens)]
+
+    windows = windows_of(pack_mixture(table, codec.tokenizer, END, 7, weights).collect())
+    assert expected == [
+        (piece.doc_id, *token)
+        for piece in chain.from_iterable(windows)
+        for token in enumerate(np.frombuffer(piece.ids, "<u4"), piece.start)
+    ]
+
+
 def test_every_id_lies_in_exactly_one_piece(spark):
     library = tokenizers.Tokenizer.from_file(vocabulary_path(jobs.WORD_TOKENIZER))
     encoded = [(row[0], library.encode(row[1] or "", add_special_tokens=False).ids + [2]) for row in odd_rows()]
